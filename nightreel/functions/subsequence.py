@@ -1,0 +1,57 @@
+"""The length of the longest common subsequence of two texts.
+
+Spark's `levenshtein` is a different measure, since it counts a substitution as one edit, not two.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from nightreel.functions.shipping import shipped
+from nightreel.functions.text import ColumnOrName
+
+_WORD = 32
+
+
+def common_subsequence_length(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The length in code points. Neither text may be null."""
+    return F.pandas_udf(subsequence_lengths, LongType())(left, right)
+
+
+@shipped
+def subsequence_lengths(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Score a batch of pairs. Pairs of similar length go together, so little padding is needed."""
+    left_sizes, right_sizes = (texts.map(len).to_numpy(np.int64) for texts in (left, right))
+    words = (np.maximum(left_sizes, right_sizes) - 1).clip(0) // _WORD + 1
+    lengths = np.zeros(len(left), np.int64)
+    for count in np.unique(words):
+        rows = words == count
+        lengths[rows] = _bit_parallel(
+            _code_points(left[rows], left_sizes[rows], count * _WORD, padding=-1),
+            _code_points(right[rows], right_sizes[rows], max(right_sizes[rows].max(), 1), padding=-2),
+        )
+    return pd.Series(lengths)
+
+
+def _code_points(texts: pd.Series, sizes: np.ndarray, width: int, padding: int) -> np.ndarray:
+    points = texts.to_numpy(f"U{width}").view(np.int32).reshape(len(texts), width)
+    return np.where(np.arange(width) < sizes[:, None], points, np.int32(padding))
+
+
+def _bit_parallel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The recurrence of Crochemore et al. (2001), for all pairs at once and a word at a time."""
+    all_bits = (1 << _WORD) - 1
+    carries = np.zeros(right.shape[::-1], np.uint64)
+    lengths = np.zeros(len(left), np.int64)
+    for start in range(0, left.shape[1], _WORD):
+        letters = left[:, start : start + _WORD]
+        unused = np.full(len(left), all_bits, np.uint64)
+        for place, letter in enumerate(right.T):
+            equal = np.packbits(letters == letter[:, None], bitorder="little").view("<u4")
+            total = unused + (unused & equal) + carries[place]
+            carries[place] = total >> _WORD
+            unused = (total | (unused & ~equal)) & all_bits
+        lengths += _WORD - np.bitwise_count(unused)
+    return lengths
