@@ -3,45 +3,59 @@
 Two texts are compared with their words sorted. With lengths m and n and a longest common
 subsequence of length L, their score is 200 L / (m + n), from 0 to 100.
 
-Only pairs that can reach the threshold are scored, and no such pair is missed:
+This is a prefix-filter join in the manner of Vernica, Carey and Li (2010). It misses no match:
 
 1. Each side is reduced to its distinct texts, so copies of a text cost nothing.
-2. A pair above the threshold shares at least 3 L - m - n + 1 bigrams (Gravano et al., 2001), so
-   it shares one among the rarest few of each text (Chaudhuri et al., 2006). The sides are
-   equi-joined on those. A frequent bigram is salted into tiles of bounded size.
-3. The join condition rejects a pair whose letter counts, lengths or bigram positions are too far
-   apart (Xiao et al., 2008), before a row is made of it.
+2. A pair shares at least 3 L - m - n + 1 bigrams (Gravano et al., 2001). So if it reaches the
+   threshold, it shares one of the rarest few of each text, and texts are shuffled by just those.
+3. A frequent bigram is salted on both sides into tiles of bounded size.
+4. In a tile, bounds on lengths and letter counts reject nearly all pairs. The rest are scored, and
+   only each text's best partner leaves the task.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.functions.literals import literal
-from nightreel.functions.subsequence import common_subsequence_length
 from nightreel.functions.text import sorted_words
 from nightreel.operators.conform import union_all
 from nightreel.operators.dedup import first_per_key
 from nightreel.operators.joins import skew_join
+from nightreel.operators.tile_search import best_in_tiles
+from nightreel.schemas import DOUBLE, TEXT, record
 from nightreel.sources.workspace import materialize
 
-TILE_ROWS = 4096
-PAIRS_PER_TASK = 1_000_000_000
-MAX_TASKS = 200_000
+TILE_ROWS = 8192
 
-_GRAM_SLOTS = 4093
-_LETTER_LEVELS = 3
+_ROWS_PER_TASK = 500_000
+_MAX_TASKS = 1_000_000
 
+# Grams are hashed to this many slots, which bounds the table of their frequencies.
+_SLOTS = 4093
 
-@dataclass(frozen=True)
-class _GramCounts:
-    """How often grams occur on each side, in a table of fixed size indexed by their hash."""
+_CODE_POINTS = "transform(split(_text, ''), letter -> ascii(letter))"
+
+# Bit sets of the letters that a text holds at least once, twice and three times. One edit flips at
+# most one bit, so the bits in which two texts differ are a lower bound on the edits between them.
+_LETTER_SETS = f"""aggregate(
+    transform({_CODE_POINTS}, point -> shiftleft(1L, point % 64)),
+    array(0L, 0L, 0L),
+    (sets, bit) -> array(sets[0] | bit, sets[1] | (sets[0] & bit), sets[2] | (sets[1] & bit)),
+    sets -> array(sets[0], sets[1] ^ shiftleft(sets[2], 32) ^ shiftrightunsigned(sets[2], 32))
+)"""
+
+
+class _SlotCounts(NamedTuple):
+    """Per slot, the texts of each side under the keys that have the most, and all texts."""
 
     left: list[int]
     right: list[int]
-    pairs: float
+    total: list[int]
 
 
 def best_match_join(
@@ -66,178 +80,117 @@ def best_match_join(
         min_score: the lowest score that counts, from 1 to 100.
         tie_break: columns of `right`; among equal scores the smallest values win.
         keys: columns of both sides that must be equal.
-        tile_rows: how many texts of each side may meet under one join key.
+        tile_rows: about how many texts of each side may meet in one tile.
     """
     if not 0 < min_score <= 100:
         raise ValueError(f"min_score must be from 1 to 100, not {min_score}")
 
     seekers = left.withColumn("_text", sorted_words(left_text))
-    both_sides = union_all(
-        [
-            seekers.select(*keys, "_text", F.lit(True).alias("_is_left")),
-            right.withColumns({"_text": sorted_words(right_text), "_is_left": F.lit(False)}),
-        ]
-    )
-    texts = materialize(
-        first_per_key(both_sides, ["_text", "_is_left", *keys], tie_break).withColumns(
-            {"_id": F.monotonically_increasing_id(), "_letters": _letter_counts("_text")}
-        )
+    offers = right.select(*keys, sorted_words(right_text).alias("_text"), F.struct("*").alias("_offer"))
+    preference = [f"_offer.{name}" for name in tie_break]
+    both_sides = union_all([seekers.select(*keys, "_text"), offers])
+    texts = first_per_key(
+        both_sides.withColumn("_is_left", F.isnull("_offer")), ["_text", "_is_left", *keys], preference
     )
-    payload = [name for name in right.columns if name not in keys]
-    sought = texts.where("_is_left").select(F.col("_id").alias("_left_id"), "_text", *keys)
-    offered = texts.where("NOT _is_left").select(
-        F.col("_id").alias("_right_id"), F.col("_text").alias("_offer"), *payload
+    texts = materialize(texts.selectExpr("*", _gram_slots(min_score), f"{_LETTER_SETS} AS _letters"))
+    texts = texts.where("_text <> ''").dropna(subset=["_text", *keys])
+
+    counts = _count_slots(texts, keys)
+    result = record(_text=TEXT, _offer=texts.schema["_offer"].dataType, score=DOUBLE)
+    found = (
+        _tiled(_rarest_slots(texts, counts, min_score), keys, counts, tile_rows)
+        .repartition(_tasks(texts, counts, tile_rows), "_tile")
+        .sortWithinPartitions("_tile", "_is_left", *preference, "_size", "_reach")
+        .mapInArrow(partial(best_in_tiles, min_score), result)
+        .select("_text", "_offer.*", "score")
     )
+    best = first_per_key(found, ["_text", *keys], [F.desc("score"), *tie_break])
+    added = [name for name in right.columns if name not in keys]
+    return skew_join(seekers, best, ["_text", *keys], "left").select(*left.columns, *added, "score")
 
-    pairs = _possible_pairs(texts.where("_text <> ''"), keys, min_score, tile_rows)
-    pairs = skew_join(skew_join(pairs, offered, ["_right_id"], "inner"), sought, ["_left_id"], "inner")
-    score = common_subsequence_length("_text", "_offer") * 200 / F.length(F.concat("_text", "_offer"))
-    scored = pairs.withColumn("score", score).where(F.col("score") >= min_score)
-    best = first_per_key(scored, ["_left_id"], [F.desc("score"), *tie_break])
-    best = best.select("_text", *keys, *payload, "score")
-    return skew_join(seekers, best, ["_text", *keys], "left").select(*left.columns, *payload, "score")
 
+def _uses_bigrams(min_score: int) -> bool:
+    """Below two thirds, similar texts need not share a bigram, and letters take their place."""
+    return 3 * min_score > 200
 
-def _possible_pairs(
-    texts: DataFrame, keys: Sequence[str], min_score: int, tile_rows: int
-) -> DataFrame:
-    """The distinct (`_left_id`, `_right_id`) that pass every bound for the threshold."""
-    # Below two thirds, similar texts need not share a bigram, and single letters take their place.
-    uses_bigrams = 3 * min_score > 200
-
-    def fewest_common(lengths: str) -> str:
-        return f"(({min_score:d}L * ({lengths}) + 199) div 200)"
-
-    def fewest_shared(lengths: str) -> str:
-        common = fewest_common(lengths)
-        return f"(3 * {common} - ({lengths}) + 1)" if uses_bigrams else common
-
-    grams = texts.withColumns({"_size": F.length("_text"), "_grams": _grams("_text", uses_bigrams)})
-    counts = _count_grams(grams, keys)
-    parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(parallelism, int(counts.pairs // PAIRS_PER_TASK)), MAX_TASKS)
-
-    # The shortest possible partner demands the smallest overlap, so it sets the prefix length.
-    shortest_pair = f"(200L * _size + {199 - min_score:d}) div {200 - min_score:d}"
-    slope, extra = (3 * min_score - 200, 1) if uses_bigrams else (min_score, 0)
-    overlap = f"({slope:d} * ({shortest_pair}) + 199) div 200 + {extra:d}"
-    probes = _rarest_grams(grams, keys, counts, F.expr(f"int(size(_grams) - ({overlap}) + 1)"))
-
-    tile = ["_tile", "_gram", *keys]
-    left, right = (
-        _tiled(probes, keys, counts, tile_rows, is_left).repartition(tasks, *tile).alias(name)
-        for name, is_left in (("l", True), ("r", False))
-    )
-    lengths = "l._size + r._size"
-    different_letters = " + ".join(
-        f"bit_count(l._letters{level} ^ r._letters{level})" for level in range(_LETTER_LEVELS)
-    )
-    bounds = [
-        f"100L * ({different_letters}) <= {100 - min_score:d}L * ({lengths})",
-        f"least(l._place, r._place) + least(l._size - l._place, r._size - r._place)"
-        f" >= {fewest_common(lengths)}",
-        f"least(l._remaining, r._remaining) >= {fewest_shared(lengths)}",
-    ]
-    return (
-        left.join(right.hint("merge"), tile)
-        .where(" AND ".join(bounds))
-        .selectExpr("l._id AS _left_id", "r._id AS _right_id")
-        .distinct()
-    )
 
+def _gram_slots(min_score: int) -> str:
+    """The slot of each gram of the text. Bigrams include a pad at each end."""
+    before = f"array_prepend({_CODE_POINTS}, 0)" if _uses_bigrams(min_score) else "array()"
+    return f"zip_with({before}, {_CODE_POINTS}, (a, b) -> pmod(hash(a, b), {_SLOTS})) AS _slots"
 
-def _code_points(text: str) -> str:
-    return f"transform(split({text}, ''), letter -> bigint(ascii(letter)))"
 
-
-def _grams(text: str, uses_bigrams: bool) -> Column:
-    """The text's letters, or its bigrams with a pad at each end, as numbers."""
-    points = _code_points(text)
-    if not uses_bigrams:
-        return F.expr(points)
-    return F.expr(
-        f"zip_with(array_prepend({points}, 0L), {points},"
-        " (first, second) -> shiftleft(first, 21) + coalesce(second, 0L))"
+def _count_slots(texts: DataFrame, keys: Sequence[str]) -> _SlotCounts:
+    """Count the texts in each slot. At most `_SLOTS` rows are collected."""
+    rows = (
+        texts.select("_is_left", *keys, F.explode(F.array_distinct("_slots")).alias("slot"))
+        .groupBy("slot", *keys)
+        .agg(F.count_if("_is_left").alias("seekers"), F.count("*").alias("texts"))
+        .groupBy("slot")
+        .agg(F.max("seekers"), F.expr("max(texts - seekers)"), F.sum("texts"))
+        .collect()
     )
+    counts = _SlotCounts(*([0] * _SLOTS for _ in _SlotCounts._fields))
+    for slot, on_left, on_right, total in rows:
+        counts.left[slot], counts.right[slot], counts.total[slot] = on_left, on_right, total
+    return counts
 
 
-def _letter_counts(text: str) -> Column:
-    """Bit sets of the letters that occur at least once, twice and so on.
+def _rarest_slots(texts: DataFrame, counts: _SlotCounts, min_score: int) -> DataFrame:
+    """One row per text and `_slot` that can be the rarest one it shares with a match.
 
-    Inserting or deleting a letter flips at most one bit, so the bits in which two texts differ
-    are a lower bound on the edits between them.
+    A longer partner must share more grams, and only those from this one on are left to share.
+    `_reach` is the longest partner for which they suffice.
     """
-    bit = "shiftleft(1L, int(point % 64))"
-    levels = [f"sets[0] | {bit}"] + [
-        f"sets[{level}] | (sets[{level - 1}] & {bit})" for level in range(1, _LETTER_LEVELS)
-    ]
-    return F.expr(
-        f"aggregate({_code_points(text)}, array_repeat(0L, {_LETTER_LEVELS}),"
-        f" (sets, point) -> array({', '.join(levels)}))"
-    )
-
-
-def _slot(gram: Column | str) -> Column:
-    return F.pmod(F.hash(gram), F.lit(_GRAM_SLOTS))
-
-
-def _count_grams(grams: DataFrame, keys: Sequence[str]) -> _GramCounts:
-    """Count grams under the keys where they are most frequent. At most `_GRAM_SLOTS` rows return."""
-    rows = (
-        grams.select("_is_left", *keys, F.explode_outer("_grams").alias("_gram"))
-        .groupBy(_slot("_gram").alias("slot"), *keys)
-        .agg(F.expr("count_if(_is_left) AS l"), F.expr("count_if(NOT _is_left) AS r"))
-        .groupBy("slot")
-        .agg(F.max("l"), F.max("r"), F.expr("sum(double(l) * r)"))
-        .collect()
+    frequency = literal(counts.total, "array<bigint>")
+    by_rarity = F.transform("_slots", lambda slot: F.get(frequency, slot) * _SLOTS + slot)
+    shared_per_200 = 3 * min_score - 200 if _uses_bigrams(min_score) else min_score
+    longest_match = f"{200 - min_score:d}L * _size div {min_score:d}"
+    return (
+        texts.withColumns({"_size": F.length("_text"), "_slots": F.sort_array(by_rarity)})
+        .select("*", F.posexplode_outer("_slots").alias("_rank", "_slot"))
+        .withColumns(
+            {
+                "_slot": F.expr(f"int(_slot % {_SLOTS})"),
+                "_rarer_slot": F.expr(f"int(coalesce(get(_slots, _rank - 1) % {_SLOTS}, -1))"),
+                "_reach": F.expr(
+                    f"least(200L * (_size - _rank) div {shared_per_200:d} - _size, {longest_match})"
+                ),
+            }
+        )
+        .where(f"_slot <> _rarer_slot AND 200 * _reach >= {min_score:d} * (_size + _reach)")
     )
-    left, right = [0] * _GRAM_SLOTS, [0] * _GRAM_SLOTS
-    for slot, on_left, on_right, _ in rows:
-        left[slot], right[slot] = on_left, on_right
-    return _GramCounts(left, right, sum(row[-1] for row in rows))
 
 
-def _rarest_grams(
-    grams: DataFrame, keys: Sequence[str], counts: _GramCounts, how_many: Column
-) -> DataFrame:
-    """One row per text and rare gram, with its `_place` and the grams `_remaining` from it on."""
-    frequency = literal([sum(pair) for pair in zip(counts.left, counts.right)], "array<bigint>")
+def _tiled(probes: DataFrame, keys: Sequence[str], counts: _SlotCounts, tile_rows: int) -> DataFrame:
+    """Put each row in one share of its side of the slot, once for each share of the other side."""
 
-    def by_rarity(gram: Column, place: Column) -> Column:
-        return F.struct(F.get(frequency, _slot(gram)), gram.alias("gram"), place.alias("place"))
+    def shares(texts: list[int]) -> Column:
+        table = [count // tile_rows + 1 for count in texts]
+        return F.get(literal(table, "array<int>"), "_slot") if max(table) > 1 else F.lit(1)
 
-    rarest = F.slice(F.sort_array(F.transform("_grams", by_rarity)), 1, how_many)
-    letters = [f"_letters[{level}] AS _letters{level}" for level in range(_LETTER_LEVELS)]
+    own = "pmod(hash(_text), IF(_is_left, _left_shares, _right_shares))"
+    cell = F.expr(f"IF(_is_left, array({own}, _other), array(_other, {own}))")
     return (
-        grams.withColumn("_count", F.size("_grams"))
-        .select("*", F.posexplode(rarest).alias("_rank", "_rare"))
+        probes.withColumns({"_left_shares": shares(counts.left), "_right_shares": shares(counts.right)})
+        .selectExpr("*", "explode(sequence(0, IF(_is_left, _right_shares, _left_shares) - 1)) _other")
+        .withColumn("_tile", F.xxhash64("_slot", cell, *keys))
         .selectExpr(
-            "_id",
+            "_tile",
             "_is_left",
+            "_text",
+            "_offer",
             "_size",
-            *(f"`{key}`" for key in keys),
-            *letters,
-            "_rare.gram AS _gram",
-            "_rare.place AS _place",
-            "_count - _rank AS _remaining",
+            "_reach",
+            "_rarer_slot",
+            "_letters[0] AS _once",
+            "_letters[1] AS _again",
         )
     )
 
 
-def _tiled(
-    probes: DataFrame, keys: Sequence[str], counts: _GramCounts, tile_rows: int, is_left: bool
-) -> DataFrame:
-    """Put each row of one side in one share of its gram, once for each share of the other side."""
-
-    def shares(occurrences: list[int]) -> Column:
-        table = [count // tile_rows + 1 for count in occurrences]
-        return F.get(literal(table, "array<int>"), _slot("_gram")) if max(table) > 1 else F.lit(1)
-
-    own, other = (counts.left, counts.right) if is_left else (counts.right, counts.left)
-    own_share = F.pmod(F.hash("_id"), shares(own)) + 1
-    cell = (own_share, "_other_share") if is_left else ("_other_share", own_share)
-    return (
-        probes.where(F.col("_is_left") == is_left)
-        .withColumn("_other_share", F.explode(F.sequence(F.lit(1), shares(other))))
-        .withColumn("_tile", F.xxhash64("_gram", *keys, *cell))
-    )
+def _tasks(texts: DataFrame, counts: _SlotCounts, tile_rows: int) -> int:
+    """Enough tasks to bound the rows of each. Spark would size them by bytes, not by work."""
+    rows = sum(total * (max(left, right) // tile_rows + 1) for left, right, total in zip(*counts))
+    needed = min(math.ceil(rows / _ROWS_PER_TASK), _MAX_TASKS)
+    return max(needed, texts.sparkSession.sparkContext.defaultParallelism)

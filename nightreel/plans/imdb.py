@@ -1,5 +1,7 @@
 """IMDb: keep the titles of the genre and find each one's rating, by id and then by title."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,49 +14,47 @@ from nightreel.operators.joins import with_partner
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.workspace import materialize_and_measure
 
-_RATING_COLUMNS = ["rating_id", "best_match", "average_rating", "num_votes"]
+# The dump's column names that the clean tables spell differently.
+TITLE_NAMES = {"tconst": "imdb_id", "primary_title": "title"}
+
+_TITLE_COLUMNS = ["imdb_id", "title", "release_date_year", "genres", "runtime"]
+
+
+class IdPairs(NamedTuple):
+    """The result of matching titles and ratings by id.
+
+    Attributes:
+        exact: the titles that have a rating under their own id, with it.
+        unrated: the other titles.
+        candidates: the ratings that no title has claimed and that have a title themselves, if any.
+        is_searchable: whether a search by title takes place, be it among no candidates.
+    """
+
+    exact: DataFrame
+    unrated: DataFrame
+    candidates: DataFrame | None
+    is_searchable: bool
 
 
 def typed_titles(basics: DataFrame) -> DataFrame:
-    """Add `imdb_id`, `title`, `release_date_year` (0 if unknown) and `runtime` to raw titles."""
-    renamed = nullify(basics, IMDB_NULL_TOKENS).withColumnsRenamed(
-        {"tconst": "imdb_id", "primary_title": "title"}
-    )
-    return renamed.withColumns(
+    """Raw titles with `imdb_id`, `title`, `release_date_year` (0 if unknown) and `runtime`."""
+    typed = basics.withColumns(
         {
             "release_date_year": whole_number_or_zero("start_year", "int"),
             "runtime": number("runtime_minutes"),
         }
     )
+    return nullify(typed, IMDB_NULL_TOKENS).withColumnsRenamed(TITLE_NAMES)
 
 
 def standard_titles(basics: DataFrame, genres: GenreBook) -> DataFrame:
     """All titles, typed, with `in_genre` marking those of the genre under study."""
-    return typed_titles(basics).withColumn("in_genre", genres.lists_target("genres"))
-
-
-def link_ratings(
-    titles: DataFrame,
-    ratings: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    suggest: bool = False,
-    wanted: DataFrame | None = None,
-) -> DataFrame:
-    """One row per title of the genre, with its rating and how it was found.
-
-    `match_kind` is `exact` for a rating under the title's own id. Other titles take the most
-    similar title among the ratings that no title of the genre has claimed: `fuzzy` if its `score`
-    reaches `rules.match_score`, else null. `needs_review` marks the titles for which that search
-    failed. With `suggest`, they keep a near miss down to `rules.review_score` in `best_match`.
-    The search is skipped if the ratings have no title column.
-
-    The search is the costly part. A caller that needs only some titles can name their `title` and
-    `release_date_year` in `wanted`, and other titles without an exact match are then left out.
-    """
-    titles = titles.where("in_genre").select(
-        "imdb_id", "title", "release_date_year", "genres", "runtime"
-    )
+    return typed_titles(basics.withColumn("in_genre", genres.lists_target("genres")))
+
+
+def pair_by_id(titles: DataFrame, ratings: DataFrame) -> IdPairs:
+    """Match the genre's titles to ratings by id. One stored join also gives both sides' leftovers."""
+    titles = titles.where("in_genre").select(_TITLE_COLUMNS)
     has_titles = "title" in ratings.columns
     ratings = nullify(ratings, IMDB_NULL_TOKENS).selectExpr(
         "tconst AS rating_id",
@@ -63,43 +63,52 @@ def link_ratings(
         "num_votes",
     )
     same_id = F.expr("imdb_id = rating_id")
-
-    # One join yields the exact matches and the leftovers of both sides.
     paired, found = materialize_and_measure(
         titles.withColumn("is_title", F.lit(True))
         .join(ratings, same_id, "full")
         .where("is_title OR best_match IS NOT NULL"),
         candidates=F.count_if(F.isnull("is_title")),
     )
-    exact = paired.where(same_id).selectExpr(
-        *titles.columns,
-        *_RATING_COLUMNS,
-        "double(NULL) AS score",
-        "'exact' AS match_kind",
-        "false AS needs_review",
-    )
-    leftovers = paired.where("is_title AND rating_id IS NULL").select(titles.columns)
-    if wanted is not None:
-        leftovers = with_partner(leftovers, wanted, "title", "release_date_year")
+    exact = paired.where("is_title AND rating_id IS NOT NULL").drop("is_title")
+    unrated = paired.where("is_title AND rating_id IS NULL").select(_TITLE_COLUMNS)
     if found["candidates"]:
-        candidates = paired.where("is_title IS NULL").select(_RATING_COLUMNS)
+        return IdPairs(exact, unrated, paired.where("is_title IS NULL").select(ratings.columns), True)
+    is_searchable = has_titles and not ratings.join(titles, same_id, "left_anti").isEmpty()
+    return IdPairs(exact, unrated, None, is_searchable)
+
+
+def link_ratings(pairs: IdPairs, rules: Rules = DEFAULT_RULES, *, suggest: bool = False) -> DataFrame:
+    """One row per title, with its rating and how it was found.
+
+    `match_kind` is `exact` for a rating under the title's own id. Other titles take the candidate
+    with the most similar title: `fuzzy` if its `score` reaches `rules.match_score`, else null.
+    `needs_review` marks the titles for which that search failed. With `suggest`, they keep a near
+    miss down to `rules.review_score` in `best_match`.
+    """
+    if pairs.candidates is None:
+        searched = pairs.unrated.withColumn("score", F.expr("double(NULL)"))
+    else:
         floor = min(rules.review_score, rules.match_score) if suggest else rules.match_score
-        leftovers = best_match_join(
-            leftovers, candidates, "title", "best_match", floor, tie_break=["rating_id"]
+        searched = best_match_join(
+            pairs.unrated, pairs.candidates, "title", "best_match", floor, tie_break=["rating_id"]
         )
-        was_searched = True
-    else:
-        leftovers = leftovers.withColumn("score", F.expr("double(NULL)"))
-        was_searched = has_titles and not ratings.join(titles, same_id, "left_anti").isEmpty()
-
-    is_match = F.coalesce(F.col("score") >= rules.match_score, F.lit(False))
-    searched = leftovers.withColumns(
-        {
-            "match_kind": F.when(is_match, "fuzzy"),
-            "needs_review": F.isnotnull("title") & ~is_match & was_searched,
-        }
+    is_match = f"coalesce(score >= {rules.match_score:d}, false)"
+    return union_all(
+        [
+            pairs.exact.selectExpr("*", "'exact' AS match_kind", "false AS needs_review"),
+            searched.selectExpr(
+                "*",
+                f"IF({is_match}, 'fuzzy', NULL) AS match_kind",
+                f"{pairs.is_searchable} AND title IS NOT NULL AND NOT {is_match} AS needs_review",
+            ),
+        ]
     )
-    return union_all([exact, searched])
+
+
+def seeking_only(pairs: IdPairs, films: DataFrame) -> IdPairs:
+    """Drop the unrated titles that none of the films could join, to spare their costly search."""
+    wanted = films.selectExpr("title", "release_year AS release_date_year")
+    return pairs._replace(unrated=with_partner(pairs.unrated, wanted, *wanted.columns))
 
 
 def rated_titles(links: DataFrame, genres: GenreBook) -> DataFrame:

@@ -27,13 +27,13 @@ REVIEW_NAMES = {"id": "rt_id", "publicatio_name": "publication_name"}
 
 def standard_listings(listings: DataFrame, genres: GenreBook) -> DataFrame:
     """All listings under clean names, with `release_date_year` (0 if unknown) and `in_genre`."""
-    renamed = nullify(listings, RT_NULL_TOKENS).withColumnsRenamed(LISTING_NAMES)
-    return renamed.withColumns(
+    typed = listings.withColumns(
         {
-            "release_date_year": year_or_unknown(source_timestamp("release_date")),
-            "in_genre": genres.lists_target("genres"),
+            "release_date_year": year_or_unknown(source_timestamp("release_date_theaters")),
+            "in_genre": genres.lists_target("genre"),
         }
     )
+    return nullify(typed, RT_NULL_TOKENS).withColumnsRenamed(LISTING_NAMES)
 
 
 def clean_movies(listings: DataFrame, genres: GenreBook) -> DataFrame:

@@ -1,7 +1,10 @@
 """The folder of raw input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from nightreel.concurrency import side_by_side
 from nightreel.operators.conform import conform, require_columns
 from nightreel.schemas import Source, record
 from nightreel.sources import files
@@ -35,8 +38,7 @@ class Inputs:
 
     def check(self, *sources: Source) -> None:
         """Raise if a table is absent or lacks required columns, before a job writes anything."""
-        for source in sources:
-            self.table(source)
+        side_by_side(self.spark, (partial(self.table, source) for source in sources))
 
     def table_or_empty(self, source: Source) -> DataFrame:
         """The table, or one without rows if the folder does not have it."""

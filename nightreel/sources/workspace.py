@@ -35,9 +35,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute the table once, store it in the shared folder and cut its lineage."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
+    """Compute the table once, store it in the shared folder and cut its lineage.
+
+    Unlike a checkpoint, Parquet lets later steps read only what they need and see its true size.
+    """
+    spark = table.sparkSession
+    path = new_folder(spark, "scratch")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def materialize_and_measure(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nightreel import schemas
+from nightreel.concurrency import side_by_side
 from nightreel.functions.genres import GenreBook
 from nightreel.plans import combined, crawl, finance, imdb, rt, tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
@@ -14,6 +15,13 @@ from nightreel.sources.workspace import materialize
 
 LOOKUP_FOLDER = "lookups"
 
+_COMBINED_INPUTS = (
+    schemas.TMDB_FILMS,
+    schemas.IMDB_TITLE_BASICS,
+    schemas.IMDB_TITLE_RATINGS,
+    schemas.RT_MOVIE_LISTINGS,
+)
+
 
 class Study:
     """Derives each cleaned table from a folder of raw inputs, when it is first asked for."""
@@ -103,15 +111,20 @@ class Study:
         """All IMDb titles, typed and marked `in_genre`."""
         return imdb.standard_titles(self.inputs.table(schemas.IMDB_TITLE_BASICS), self.genres)
 
+    @cached_property
+    def imdb_pairs(self) -> imdb.IdPairs:
+        """The genre's IMDb titles matched to ratings by id, and the leftovers of both."""
+        return imdb.pair_by_id(self.imdb_titles, self.raw_ratings)
+
     @cached_property
     def imdb_links(self) -> DataFrame:
         """Every IMDb title of the genre, and how its rating was found."""
-        return imdb.link_ratings(self.imdb_titles, self.raw_ratings, self.rules)
+        return imdb.link_ratings(self.imdb_pairs, self.rules)
 
     @cached_property
     def imdb_links_with_suggestions(self) -> DataFrame:
         """The same with near misses, which take a wider search."""
-        return imdb.link_ratings(self.imdb_titles, self.raw_ratings, self.rules, suggest=True)
+        return imdb.link_ratings(self.imdb_pairs, self.rules, suggest=True)
 
     @cached_property
     def imdb_ratings(self) -> DataFrame:
@@ -160,14 +173,16 @@ class Study:
     @cached_property
     def reception_films(self) -> DataFrame:
         """The films with both RT scores and enough IMDb votes, each once."""
-        scored = materialize(combined.scored_films(self.films_clean, self.rt_movies))
-        return combined.reception_films(scored, self._imdb_ratings_of(scored), self.rules)
-
-    def _imdb_ratings_of(self, films: DataFrame) -> DataFrame:
-        """At least the films' rows of `imdb_ratings`, without searching for any other title."""
-        wanted = films.selectExpr("title", "release_year AS release_date_year")
-        links = imdb.link_ratings(self.imdb_titles, self.raw_ratings, self.rules, wanted=wanted)
-        return imdb.rated_titles(links, self.genres)
+        self.inputs.check(*_COMBINED_INPUTS)
+        scored, pairs = side_by_side(
+            self.spark,
+            [
+                lambda: materialize(combined.scored_films(self.films_clean, self.rt_movies)),
+                lambda: self.imdb_pairs,
+            ],
+        )
+        links = imdb.link_ratings(imdb.seeking_only(pairs, scored), self.rules)
+        return combined.reception_films(scored, imdb.rated_titles(links, self.genres), self.rules)
 
 
 def _stored(name: str) -> cached_property:
@@ -190,5 +205,8 @@ class StoredStudy(Study):
         super().__init__(warehouse.spark, warehouse.path(LOOKUP_FOLDER), rules)
         self.warehouse = warehouse
 
-    def _imdb_ratings_of(self, films: DataFrame) -> DataFrame:
-        return self.imdb_ratings
+    @cached_property
+    def reception_films(self) -> DataFrame:
+        """The films with both RT scores and enough IMDb votes, each once."""
+        scored = combined.scored_films(self.films_clean, self.rt_movies)
+        return combined.reception_films(scored, self.imdb_ratings, self.rules)
