@@ -104,13 +104,13 @@ class GenreBook:
     def lists_target(self, labels: ColumnOrName) -> Column:
         """Whether an IMDb or RT list names the target genre. It is never null.
 
-        This agrees with `from_labels`, but one regex is far cheaper on the many rows it rejects.
+        This agrees with `from_labels`, but is far cheaper on the many rows that it rejects.
         """
         if self.target.label is None:
             return F.lit(False)
-        label = re.escape(self.target.label.lower())
-        pattern = rf'(?:\A|,){SPACE}*+"*+{label}"*+{SPACE}*+(?:,|\z)'
-        return F.coalesce(F.rlike(F.lower(labels), F.lit(pattern)), F.lit(False))
+        label, lowered = self.target.label.lower(), F.lower(labels)
+        entry = rf'(?:\A|,){SPACE}*+"*+{re.escape(label)}"*+{SPACE}*+(?:,|\z)'
+        return F.coalesce(lowered.contains(label) & lowered.rlike(entry), F.lit(False))
 
     def from_labels(self, labels: ColumnOrName) -> Column:
         """The known genres of an IMDb or RT list as `(id, name)` structs, repeats kept."""

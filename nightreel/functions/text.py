@@ -85,7 +85,6 @@ def sorted_words(text: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.array_remove(F.split(text, f"{SPACE}+"), "")), " ")
 
 
-def distinct_words(text: ColumnOrName) -> Column:
-    """The different words of the whole text in lower case, without digits and punctuation."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}]{2,}+"), 0))
+def words(text: ColumnOrName) -> Column:
+    """The whole text's runs of letters in lower case. Either end may add an empty word."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+")

@@ -17,7 +17,7 @@ from nightreel.study import Study
 
 def store_films(study: Study, warehouse: Warehouse) -> None:
     """Store the loaded, clean and financial films of the whole collection."""
-    collection = whole_collection(study.collection, warehouse)
+    collection = whole_collection(study, warehouse)
     loaded = warehouse.save("films_raw", tmdb.loaded_films(collection))
     clean = warehouse.save("films_clean", tmdb.clean_films(loaded, study.rules))
     warehouse.save("films_financial", tmdb.financial_films(clean, study.rules))
@@ -27,7 +27,7 @@ def load_films(study: Study, warehouse: Warehouse) -> DataFrame:
     """Store the film tables with their CSV exports and reports, and return the loaded films."""
     store_films(study, warehouse)
     financial = warehouse.table("films_financial")
-    funnel = audits.filter_funnel(whole_collection(study.collection, warehouse), study.rules)
+    funnel = audits.filter_funnel(whole_collection(study, warehouse), study.rules)
     side_by_side(
         study.spark,
         [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.functions.text import TMDB_NULL_TOKENS
-from nightreel.operators.conform import nullify
+from nightreel.operators.conform import empty_table, nullify, union_all
 from nightreel.plans import audits, crawl
 from nightreel.sources import files
 from nightreel.sources.delimited import read_csv, write_csv
@@ -24,16 +24,19 @@ COLLECTED = "collected_films"
 _APPENDED_LINE = 2**63 - 1
 
 
-def whole_collection(stored: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The stored rows and, with `is_new` true, the films that have been appended since."""
-    collection = stored.withColumn("is_new", F.lit(False))
-    path = warehouse.csv_path(COLLECTED)
-    if not files.exists(warehouse.spark, path):
-        return collection
-    appended = read_csv(warehouse.spark, path, schemas.FILM)
-    return collection.unionByName(
-        appended.withColumns({schemas.LINE_NO: F.lit(_APPENDED_LINE), "is_new": F.lit(True)})
-    )
+def whole_collection(study: Study, warehouse: Warehouse, *, may_be_absent: bool = False) -> DataFrame:
+    """The input's rows and, with `is_new` true, the films that have been appended since."""
+    spark, path = study.spark, warehouse.csv_path(COLLECTED)
+    has_appended = files.exists(spark, path)
+    if (may_be_absent or has_appended) and not study.inputs.find(schemas.TMDB_FILMS):
+        stored = empty_table(spark, schemas.TMDB_FILMS.schema)
+    else:
+        stored = study.collection
+    parts = [stored.selectExpr("*", "false AS is_new")]
+    if has_appended:
+        line = f"{_APPENDED_LINE} AS {schemas.LINE_NO}"
+        parts.append(read_csv(spark, path, schemas.FILM).selectExpr("*", line, "true AS is_new"))
+    return union_all(parts)
 
 
 def collect_films(study: Study, warehouse: Warehouse) -> DataFrame:
@@ -42,13 +45,11 @@ def collect_films(study: Study, warehouse: Warehouse) -> DataFrame:
     What is unseen is decided from what is in storage, so a run that follows a stop at any point
     adds exactly the films that are still missing.
     """
-    stored = study.inputs.table_or_empty(schemas.TMDB_FILMS)
-    new_films = crawl.new_films(
-        study.discovered_films, study.film_details, whole_collection(stored, warehouse)
-    )
+    known = whole_collection(study, warehouse, may_be_absent=True)
+    new_films = crawl.new_films(study.discovered_films, study.film_details, known)
     write_csv(new_films, warehouse.csv_path(COLLECTED), "append", **own_staging_folder())
 
-    collection = whole_collection(stored, warehouse).drop(schemas.LINE_NO)
+    collection = whole_collection(study, warehouse).drop(schemas.LINE_NO)
     # A usable detail answer always gives a budget, if only 0.
     without_details = collection.where("is_new AND budget IS NULL").select("id", "title")
     side_by_side(
@@ -67,9 +68,10 @@ def upsert_crawl(study: Study, warehouse: Warehouse) -> DataFrame:
     Only changed rows are written, as one revision that becomes visible all at once. The result
     has every film with this run's `outcome`: `inserted`, `updated` or `unchanged`.
     """
-    table = KeyedTable(study.spark, warehouse.path("films_current"), ["id"])
-    if not table.exists():
-        table.upsert(study.films_raw.selectExpr("*", "'inserted' AS outcome", "0 AS revision"), 0)
+    schema = schemas.record(*schemas.FILM, outcome=schemas.TEXT, revision=schemas.INT)
+    table = KeyedTable(study.spark, warehouse.path("films_current"), schema, ["id"])
+    if table.next_revision() == 0:
+        table.replace(study.films_raw, 0)
 
     revision = table.next_revision()
     changes = crawl.film_changes(table.read(), study.discovered_films, study.film_details)

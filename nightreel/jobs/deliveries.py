@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightreel.concurrency import side_by_side
 from nightreel.operators.conform import union_all
 from nightreel.plans import deliveries
+from nightreel.schemas import FEEDS
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
 
@@ -20,10 +21,13 @@ def report_refused(files: DataFrame, feed: str, warehouse: Warehouse) -> None:
 def convert_imdb_dumps(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rewrite the tab-separated IMDb files as one CSV export per feed, and return their rows."""
     dumps = deliveries.tab_separated(files)
-    unreadable = deliveries.refused_files(dumps, *deliveries.IMDB_FEEDS).where("status = 'unreadable'")
+    refused = deliveries.refused_files(dumps, *deliveries.IMDB_FEEDS)
+    unreadable = refused.where("status = 'unreadable'")
 
     def convert(feed: str) -> DataFrame:
-        written = warehouse.export(f"{feed}_converted", deliveries.imdb_text(dumps, feed))
+        records = deliveries.imdb_text(dumps, feed)
+        under_headers = records.withColumnsRenamed(FEEDS[feed].headers)
+        written = warehouse.export(f"{feed}_converted", under_headers).toDF(*records.columns)
         return written.select(F.lit(feed).alias("feed"), "*")
 
     tasks = [partial(convert, feed) for feed in deliveries.IMDB_FEEDS]
@@ -36,9 +40,8 @@ def convert_imdb_dumps(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_film_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the films of the faultless film files as `landed_films`, and return them."""
     records = materialize(deliveries.film_records(files))
-    refused = union_all(
-        [deliveries.refused_files(files, "tmdb_films"), deliveries.faulty_film_files(records)]
-    )
+    unfit = deliveries.refused_files(files, "tmdb_films", only_utf8=True)
+    refused = union_all([unfit, deliveries.faulty_film_files(records)])
     films, _ = side_by_side(
         warehouse.spark,
         [

@@ -53,6 +53,7 @@ COMBINED = Stage("combined", catalogues.store_combined, ("films_combined",))
 
 # These chains do not depend on each other. The combined view follows them all.
 CHAINS = ((FILMS, GENRES), (IMDB,), (RT_MOVIES, RT_REVIEWS), (LOOKUPS,))
+OUTPUTS = [name for chain in (*CHAINS, (COMBINED,)) for stage in chain for name in stage.outputs]
 
 CATALOGUE_INPUTS = (
     schemas.TMDB_FILMS,
@@ -87,9 +88,7 @@ def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     side_by_side(study.spark, (partial(run, *chain) for chain in CHAINS))
     run(COMBINED)
     files.touch(study.spark, files.child(run_folder, _FINISHED))
-
-    stages = [*(stage for chain in CHAINS for stage in chain), COMBINED]
-    return warehouse.row_counts([name for stage in stages for name in stage.outputs])
+    return warehouse.row_counts(OUTPUTS)
 
 
 def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from nightreel.concurrency import side_by_side
 from nightreel.operators.conform import union_all
-from nightreel.sources.workspace import materialize_and_measure
+from nightreel.sources.workspace import materialize, materialize_and_measure
 
 Learner = Callable[[DataFrame, int, DataFrame], DataFrame]
 
 
-def cross_fit(
-    rows: DataFrame, unit: Column, learn: Learner, folds: int, prior: float
-) -> DataFrame:
-    """Add to each row a `prediction` of its `label`, learned from the other folds.
+def cross_fit(rows: DataFrame, unit: Column, learn: Learner, folds: int, prior: float) -> DataFrame:
+    """Replace each row's `features` with a `prediction` of its `label` from the other folds.
 
     Args:
         rows: a table with `features` and a numeric `label`, which is null where it is unknown.
@@ -43,4 +41,5 @@ def cross_fit(
         return learn(dealt.where(f"fold <> {fold} AND label IS NOT NULL"), size, held_out)
 
     parts = side_by_side(rows.sparkSession, (partial(predicted, fold) for fold in range(folds)))
-    return union_all([part.select(*rows.columns, "prediction") for part in parts]).drop("features")
+    kept = [*rows.drop("features").columns, "prediction"]
+    return materialize(union_all([part.select(kept) for part in parts]))

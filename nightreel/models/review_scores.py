@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightreel.functions.text import distinct_words
+from nightreel.functions.text import words
 from nightreel.models.cross_fit import cross_fit
 
 CATEGORIES = ("review_state", "score_sentiment", "critic_name", "publication_name")
@@ -24,7 +24,7 @@ def estimated_scores(
         return regression.fit(training).transform(held_out)
 
     tags = [F.concat(F.lit(f"{name}="), name) for name in CATEGORIES]
-    terms = F.concat(distinct_words("review_text"), F.array_compact(F.array(*tags)))
+    terms = F.concat(words("review_text"), F.array_compact(F.array(*tags)))
     rows = reviews.select(
         "rt_id",
         "review_id",

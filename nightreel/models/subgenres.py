@@ -1,44 +1,106 @@
-"""Find subgenres that genre codes do not carry, by clustering the films' overviews."""
+"""Find subgenres that genre codes do not carry, by clustering the films' overviews.
 
+Overviews become TF-IDF vectors, which are projected on their main directions and grouped by
+k-means. Words that occur together across many overviews, such as "camp" and "stalker", make those
+directions, so the projection keeps the themes and drops the wording.
+"""
+
+import math
+
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    PCA,
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+    VectorSlicer,
+)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.functions.literals import literal
-from nightreel.functions.text import distinct_words
-from nightreel.sources.workspace import materialize
-
-
-def overview_subgenres(
-    films: DataFrame,
-    subgenres: int = 8,
-    vocabulary_size: int = 10_000,
-    min_films: int = 5,
-    max_share: float = 0.12,
-    label_words: int = 6,
-    seed: int = 0,
-) -> DataFrame:
-    """One row per film with its `subgenre_id`, and as `subgenre` the words most typical of it.
-
-    Overviews become TF-IDF vectors of unit length, which k-means groups.
+from nightreel.functions.text import words
+from nightreel.sources.workspace import materialize, materialize_and_measure
+
+FEWEST_SUBGENRES, MOST_SUBGENRES = 4, 16
+
+# A theme word is in at least so many overviews, unlike a name, and at most so many, unlike a phrase
+# that all blurbs use. The size of the vocabulary bounds the matrix that PCA decomposes.
+MIN_SHARE, MAX_SHARE, MIN_FILMS = 0.002, 0.12, 3
+VOCABULARY_SIZE = 1000
+
+LABEL_WORDS = 6
+
+
+def overview_subgenres(films: DataFrame, subgenres: int | None = None, seed: int = 0) -> DataFrame:
+    """One row per film, with its `subgenre_id` and as `subgenre` the words most typical of that.
+
+    Both are null for a film whose overview has no theme word. Without a number of `subgenres`, it
+    is taken from where the variance that the directions explain drops most steeply.
     """
-    words = films.select("id", "title", distinct_words("overview").alias("all_words"))
-    words = materialize(
-        StopWordsRemover(inputCol="all_words", outputCol="words").transform(words).drop("all_words")
+    overviews, found = materialize_and_measure(
+        films.select("id", "title", words("overview").alias("words")), films=F.count("*")
+    )
+    weights = _theme_words(overviews, found["films"])
+    if len(weights) < max(FEWEST_SUBGENRES, subgenres or 0):
+        return overviews.selectExpr(
+            "id", "title", "int(NULL) AS subgenre_id", "string(NULL) AS subgenre"
+        )
+
+    vectors = _tf_idf(weights).transform(overviews)
+    size = min(subgenres or MOST_SUBGENRES, len(weights))
+    directions = PCA(k=size, inputCol="tf_idf", outputCol="projection").fit(vectors)
+    subgenres = subgenres or _steepest_drop(directions.explainedVariance.toArray())
+    # The centres of k groups span k - 1 directions.
+    kept = list(range(subgenres - 1))
+    slicer = VectorSlicer(inputCol="projection", outputCol="features", indices=kept)
+    projected = slicer.transform(directions.transform(vectors))
+    points = materialize(projected.select("id", "title", "features"))
+    has_theme = F.exists(vector_to_array(F.col("features")), lambda value: value != 0)
+    clusters = KMeans(k=subgenres, initSteps=3, tol=1e-3, seed=seed).fit(points.where(has_theme))
+
+    centres = np.array(clusters.clusterCenters())
+    typicality = (centres - centres.mean(axis=0)) @ directions.pc.toArray()[:, kept].T
+    vocabulary = np.array(list(weights))
+    labels = [", ".join(vocabulary[np.argsort(-row)[:LABEL_WORDS]]) for row in typicality]
+    return (
+        clusters.transform(points)
+        .select("id", "title", F.when(has_theme, F.col("prediction")).alias("subgenre_id"))
+        .withColumn("subgenre", F.get(literal(labels, "array<string>"), "subgenre_id"))
     )
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=vocabulary_size, minDF=min_films, maxDF=max_share
-    ).fit(words)
-    counts = counter.transform(words)
-    weights = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weights)
-    model = KMeans(k=subgenres, seed=seed, predictionCol="subgenre_id").fit(vectors)
-    vocabulary = counter.vocabulary
-    labels = [
-        ", ".join(vocabulary[word] for word in (-centre).argsort()[:label_words])
-        for centre in model.clusterCenters()
-    ]
-    return model.transform(vectors).select(
-        "id", "title", "subgenre_id", F.get(literal(labels, "array<string>"), "subgenre_id").alias("subgenre")
+
+
+def _theme_words(overviews: DataFrame, films: int) -> dict[str, float]:
+    """The vocabulary, with each word's inverse document frequency."""
+    stop_words = {"", *StopWordsRemover.loadDefaultStopWords("english")}
+    frequent = (
+        overviews.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(max(MIN_FILMS, MIN_SHARE * films), MAX_SHARE * films))
+        .orderBy(F.desc("count"), "word")
+        .take(VOCABULARY_SIZE)
     )
+    return {word: math.log(films / count) for word, count in frequent if word not in stop_words}
+
+
+def _tf_idf(weights: dict[str, float]) -> PipelineModel:
+    return PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(list(weights), "words", "counts", binary=True),
+            ElementwiseProduct(
+                scalingVec=list(weights.values()), inputCol="counts", outputCol="weighted"
+            ),
+            Normalizer(inputCol="weighted", outputCol="tf_idf"),
+        ]
+    )
+
+
+def _steepest_drop(variances: np.ndarray) -> int:
+    """The number of groups k at which direction k - 1 explains most more than direction k."""
+    drops = -np.diff(np.log(np.nan_to_num(variances) + 1e-12))
+    return FEWEST_SUBGENRES + int(drops[FEWEST_SUBGENRES - 2 :].argmax())

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.operators.joins import skew_join
-from nightreel.sources.workspace import materialize, materialize_and_measure
+from nightreel.sources.workspace import materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every `node` of the undirected edges (`a`, `b`) with one node of its `component`.
+    """Label each `node` that the edges (`a`, `b`) link to another with a node of its `component`.
 
     In each step every node merges into whichever of itself and its neighbours has the smallest
     hash. That removes a constant share of the nodes, whatever the graph's shape, so even a long
@@ -18,29 +18,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        ends = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
-        choices = [
-            F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("node", "other")
-        ]
-        merge = materialize(
-            ends.groupBy("node").agg(F.min(F.least(*choices))["node"].alias("component"))
-        )
-        merges.append(merge)
-        merged = _relabelled(_relabelled(edges, "a", merge), "b", merge).where("a <> b")
-        edges, left = materialize_and_measure(
-            merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(),
-            edges=F.count("*"),
-        )
-        if not left["edges"]:
+        links = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, found = materialize_and_measure(links.distinct(), edges=F.count("*"))
+        if not found["edges"]:
             break
+        merges.append(_merge_targets(edges, step))
+        edges = _relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])
 
-    labels = merges.pop()
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = _relabelled(merge, "component", labels)
     return labels
 
 
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    choices = [
+        F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("node"))
+        for end in ("node", "other")
+    ]
+    return ends.groupBy("node").agg(F.min(F.least(*choices))["node"].alias("component"))
+
+
 def _relabelled(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in the column with their components, where they have one."""
     lookup = labels.selectExpr(f"node AS {column}", "component AS _label")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
@@ -40,6 +40,11 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     return table.select([conformed(field) for field in schema])
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table of the schema without rows, which Spark sees to be empty while planning."""
+    return conform(spark.range(1).select(), schema).limit(0)
+
+
 def nullify(table: DataFrame, tokens: Sequence[str]) -> DataFrame:
     """Replace the tokens with null wherever they are the whole value of a text column."""
     listed = ", ".join(map(sql_string, tokens))

@@ -9,7 +9,7 @@ from nightreel.functions.literals import literal
 from nightreel.functions.statistics import percentage
 from nightreel.functions.text import SPACE
 from nightreel.operators.conform import union_all
-from nightreel.operators.joins import skew_join, without_partner
+from nightreel.operators.joins import skew_join, with_partner, without_partner
 from nightreel.operators.profile import column_profile
 from nightreel.plans import rt, tmdb
 from nightreel.plans.combined import TITLE_AND_YEAR, joinable
@@ -226,9 +226,19 @@ def orphan_reviews(reviews: DataFrame, listings: DataFrame, rt_movies: DataFrame
 
 
 def copied_reviews(rt_reviews: DataFrame) -> DataFrame:
-    """The review texts that appear under the names of at least two critics."""
+    """The review texts that appear under the names of at least two critics.
+
+    Hashes first narrow the texts down to the few suspects, so the others are never grouped.
+    """
+    reviews = rt_reviews.withColumn("text_hash", F.xxhash64("review_text"))
+    suspects = (
+        reviews.groupBy("text_hash")
+        .agg(F.expr("min(critic_name) <> max(critic_name) AS is_shared"))
+        .where("is_shared")
+    )
     return (
-        rt_reviews.where(F.rlike("review_text", F.lit(f"[^{SPACE}]")))
+        with_partner(reviews, suspects, "text_hash")
+        .where(F.rlike("review_text", F.lit(f"[^{SPACE}]")))
         .groupBy("review_text")
         .agg(
             F.count("*").alias("reviews"),

@@ -133,7 +133,7 @@ def sweep_coverage(pages: DataFrame, stored: DataFrame) -> DataFrame:
         F.expr("count_if(coalesce(place, 0) = 0) AS pages"),
         F.count_if("is_unusable").alias("unusable_pages"),
         F.count("id").alias("sightings"),
-        F.max("total_results").alias("reported_total"),
+        F.expr("max(total_results) FILTER (WHERE NOT is_unusable) AS reported_total"),
     )
     return (
         with_is_new(per_film, stored)

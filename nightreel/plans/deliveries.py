@@ -17,11 +17,15 @@ from nightreel.sources.landed import check_files, read_records
 IMDB_FEEDS = ("imdb_basics", "imdb_ratings")
 
 
-def refused_files(files: DataFrame, *feeds: str) -> DataFrame:
+def refused_files(files: DataFrame, *feeds: str, only_utf8: bool = False) -> DataFrame:
     """The files of the feeds that cannot be loaded, each with its `status` and `reason`."""
     checks = check_files(files.where(F.col("feed").isin(*feeds)), count_records=False)
-    reason = "IF(status = 'unreadable', 'empty or broken', concat('lacks ', missing_columns))"
-    return checks.where("status <> 'ok'").selectExpr("file_name", "status", f"{reason} AS reason")
+    refusal = f"""CASE
+        WHEN status = 'unreadable' THEN (status, 'empty or broken' AS reason)
+        WHEN status = 'missing_columns' THEN (status, concat('lacks ', missing_columns) AS reason)
+        WHEN {only_utf8} AND encoding <> 'utf-8' THEN ('encoding' AS status, 'not UTF-8' AS reason)
+    END AS refusal"""
+    return checks.selectExpr("file_name", refusal).dropna().select("file_name", "refusal.*")
 
 
 def tab_separated(files: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def rt_reviews(files: DataFrame) -> DataFrame:
 
 
 def film_records(files: DataFrame) -> DataFrame:
-    """The typed records of the complete film files, each with its `fault` if it has one."""
+    """The typed records of the complete UTF-8 film files, each with its `fault` if it has one."""
     typed = {
         field.name: exact_number(field.name, field.dataType)
         for field in FILM
@@ -67,13 +71,11 @@ def film_records(files: DataFrame) -> DataFrame:
     def malformed(name: str) -> Column:
         return F.when(F.expr(f"{name} <> '' AND typed.{name} IS NULL"), f"malformed {name}")
 
-    fault = F.coalesce(
-        F.when(F.expr("encoding <> 'utf-8'"), "not UTF-8"),
-        F.when(F.expr("coalesce(id, '') = ''"), "no id"),
-        *map(malformed, typed),
-    )
-    records = read_records(files, "tmdb_films").withColumn(
-        "typed", F.struct(*(value.alias(name) for name, value in typed.items()))
+    fault = F.coalesce(F.when(F.expr("coalesce(id, '') = ''"), "no id"), *map(malformed, typed))
+    records = (
+        read_records(files, "tmdb_films")
+        .where("encoding = 'utf-8'")
+        .withColumn("typed", F.struct(*(value.alias(name) for name, value in typed.items())))
     )
     fields = [f"typed.{name}" if name in typed else name for name in FILM.names]
     return records.select("file_name", "record_no", *fields, fault.alias("fault"))

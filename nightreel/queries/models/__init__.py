@@ -69,6 +69,8 @@ def review_score_estimator(
     return estimates
 
 
-def overview_subgenre_discovery(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+def overview_subgenre_discovery(
+    spark: SparkSession, folder: str, k: int | None = None
+) -> DataFrame:
     """Group all loaded films by their overviews into subgenres such as the slasher."""
     return subgenres.overview_subgenres(Study.open(spark, folder).films_raw, k)

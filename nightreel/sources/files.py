@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +21,7 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -31,7 +32,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def describe(spark: SparkSession, path: str) -> Entry:
     """The name, total size and modification time of a file or folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return Entry(
         location.getName(),
         file_system.getContentSummary(location).getLength(),
@@ -41,16 +42,17 @@ def describe(spark: SparkSession, path: str) -> Entry:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds the path, and the path as it takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,6 +12,8 @@ from nightreel.sources.delimited import read_delivery
 
 SUFFIXES = (".parquet", ".jsonl", ".csv", ".csv.gz", ".tsv", ".tsv.gz")
 
+_BYTES_WORTH_A_TASK = 512 << 10
+
 
 class Inputs:
     """Finds each table as `<name><suffix>`, which may be one file or a folder of files."""
@@ -40,17 +42,21 @@ class Inputs:
         """Raise if a table is absent or lacks required columns, before a job writes anything."""
         side_by_side(self.spark, (partial(self.table, source) for source in sources))
 
-    def table_or_empty(self, source: Source) -> DataFrame:
-        """The table, or one without rows if the folder does not have it."""
-        if self.find(source):
-            return self.table(source)
-        return conform(self.spark.range(0).select(), source.schema)
+    def spread_table(self, source: Source) -> DataFrame:
+        """The table for costly work on each row, dealt out to all cores if it is in few files."""
+        table = self.table(source)
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(table.inputFiles()) >= cores:
+            return table
+        tasks = min(cores, files.describe(self.spark, self.find(source)).size // _BYTES_WORTH_A_TASK)
+        return table.repartition(tasks) if tasks > len(table.inputFiles()) else table
 
-    def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files of the table as a stream, which takes in files added later too."""
+    def stream(self, source: Source, bytes_per_batch: int = 64 << 30) -> DataFrame:
+        """The table's Parquet files as a stream, which works off a backlog in bounded batches."""
+        if not files.exists(self.spark, files.child(self.folder, f"{source.name}.parquet")):
+            raise FileNotFoundError(f"{self.folder} has no Parquet table {source.name} to stream")
         reader = self.spark.readStream.schema(source.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A plain path must be a folder, while a glob may also name a single file.
         return reader.parquet(files.child(self.folder, f"{{{source.name}.parquet}}"))
 

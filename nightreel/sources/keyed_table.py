@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nightreel.operators.conform import union_all
+from nightreel.operators.conform import conform, empty_table, union_all
 from nightreel.operators.dedup import first_per_key
 from nightreel.sources import files
 
@@ -25,21 +26,23 @@ class KeyedTable:
 
     An upsert writes only its own rows, and every `snapshot_every` upserts a new snapshot. A
     folder counts once Spark has finished it, so a stop leaves the old table or the new one.
-    Folders before the last two snapshots are never read again and may be expired.
+    Folders older than the second-latest snapshot are never read again and may be expired.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
     ):
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.keys = keys
         self.snapshot_every = snapshot_every
 
-    def exists(self, before: int | None = None) -> bool:
-        """Whether any revision, or any before the given one, has been finished."""
-        return bool(self._live_revisions(before))
-
     def next_revision(self) -> int:
         """The number after that of the latest finished revision, or 0."""
         revisions = self._live_revisions()
@@ -49,32 +52,37 @@ class KeyedTable:
         """The current rows, or those before the given revision."""
         revisions = self._live_revisions(before)
         if not revisions:
-            raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
-        snapshot = self.spark.read.parquet(revisions[0].path)
+            return empty_table(self.spark, self.schema)
+        snapshot = self._load(revisions[0].path)
         changes = [
-            self.spark.read.schema(snapshot.schema).parquet(path).withColumn("_age", F.lit(-number))
-            for number, _, path in revisions[1:]
+            self._load(path).withColumn("_age", F.lit(-number)) for number, _, path in revisions[1:]
         ]
         if len(changes) > 1:
             changes = [first_per_key(union_all(changes), self.keys, ["_age"])]
         return self._merged(snapshot, changes[0].drop("_age")) if changes else snapshot
 
-    def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Insert the rows or replace those with their keys. Repeating a revision redoes it."""
+    def upsert(self, rows: DataFrame, revision: int) -> DataFrame:
+        """Insert the rows or replace those with their keys, and return them as stored.
+
+        The rows are computed exactly once. Repeating the latest revision redoes it.
+        """
         earlier = len(self._live_revisions(before=revision))
-        if not earlier:
-            self.replace(rows, revision)
-        elif earlier < self.snapshot_every:
-            self._write(rows, revision, "changes")
-        else:
-            self.replace(self._merged(self.read(before=revision), rows), revision)
+        stored = self._write(rows, revision, "changes" if earlier else "snapshot")
+        if earlier >= self.snapshot_every:
+            self.replace(self._merged(self.read(before=revision), stored), revision)
+        return stored
 
     def replace(self, rows: DataFrame, revision: int) -> None:
         """Make the rows the whole table."""
         self._write(rows, revision, "snapshot")
 
-    def _write(self, rows: DataFrame, revision: int, kind: str) -> None:
-        rows.write.parquet(files.child(self.path, f"{revision:010d}-{kind}"), mode="overwrite")
+    def _write(self, rows: DataFrame, revision: int, kind: str) -> DataFrame:
+        folder = files.child(self.path, f"{revision:010d}-{kind}")
+        conform(rows, self.schema).write.parquet(folder, mode="overwrite")
+        return self._load(folder)
+
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def _merged(self, old: DataFrame, new: DataFrame) -> DataFrame:
         new_keys = new.select([F.col(key).alias(f"_new_{key}") for key in self.keys])

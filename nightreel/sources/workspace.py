@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate results, so that they survive lost executors."""
+"""The shared folder where jobs keep intermediate results, which so survive lost executors."""
 
 import tempfile
 import threading
@@ -6,11 +6,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from nightreel.sources.files import child
+from nightreel.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scratch_tables: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -41,6 +42,7 @@ def materialize(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     path = new_folder(spark, "scratch")
+    _scratch_tables.append(path)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -50,3 +52,13 @@ def materialize_and_measure(table: DataFrame, **measures: Column) -> tuple[DataF
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(table.observe(observation, *named)), observation.get
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the tables that `materialize` has made in this process, and nothing else.
+
+    Results may still read them, so call this only when those are no longer needed.
+    """
+    while _scratch_tables:
+        file_system, location = files.resolve(spark, _scratch_tables.pop())
+        file_system.delete(location, True)

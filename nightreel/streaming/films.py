@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from nightreel.operators.conform import union_all
 from nightreel.plans import crawl, tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
-from nightreel.schemas import LINE_NO
+from nightreel.schemas import BIGINT, BOOLEAN, DOUBLE, LINE_NO, TEXT, record
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.sources.warehouse import Warehouse
-from nightreel.sources.workspace import materialize
 from nightreel.streaming.job import StreamJob
 
+TIER_ROI = record(
+    budget_tier=TEXT,
+    films=BIGINT,
+    avg_roi=DOUBLE,
+    adjusted_films=BIGINT,
+    adjusted_avg_roi=DOUBLE,
+    roi_cents=DecimalType(38, 0),
+    adjusted_roi_cents=DecimalType(38, 0),
+)
+
 _SIGHTED_FIELDS = ["title", "release_date", "popularity", "vote_count"]
 _TIER_SUMS = ["films", "roi_cents", "adjusted_films", "adjusted_roi_cents"]
 
@@ -19,7 +29,6 @@ _TIER_SUMS = ["films", "roi_cents", "adjusted_films", "adjusted_roi_cents"]
 def film_discovery(pages: DataFrame, stored: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each film's winning sighting, how often and when it was seen, and whether it is new."""
     name = "discovered_films"
-    table = KeyedTable(warehouse.spark, warehouse.path(name), ["id"])
     films = (
         crawl.sightings(pages, ["id", *_SIGHTED_FIELDS])
         .groupBy("id")
@@ -31,8 +40,11 @@ def film_discovery(pages: DataFrame, stored: DataFrame, warehouse: Warehouse) ->
         )
         .select("id", "winner.*", "sightings", "first_seen", "last_seen")
     )
+    schema = record(*films.schema, is_new=BOOLEAN)
+    table = KeyedTable(warehouse.spark, warehouse.path(name), schema, ["id"])
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = films.upsert(batch, batch_id)
         table.upsert(crawl.with_is_new(changed, stored), batch_id)
 
     writer = films.writeStream.outputMode("update").foreachBatch(store)
@@ -47,13 +59,13 @@ def tier_roi(collection: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT
     Returns are summed in whole hundredths, so taking back leaves no rounding error behind.
     """
     name = "tier_roi"
-    tiers = KeyedTable(warehouse.spark, warehouse.path(name), ["budget_tier"])
-    films = KeyedTable(warehouse.spark, warehouse.path(f"{name}_films"), ["id"])
     first_rows = (
         tmdb.classified_films(collection, rules)
         .groupBy("id")
         .agg(*(F.min_by(column, LINE_NO).alias(column) for column in ("budget_tier", "roi")))
     )
+    tiers = KeyedTable(warehouse.spark, warehouse.path(name), TIER_ROI, ["budget_tier"])
+    films = KeyedTable(warehouse.spark, warehouse.path(f"{name}_films"), first_rows.schema, ["id"])
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
         cents = f"{sign} * CAST(rint(roi * 100) AS DECIMAL(28, 0))"
@@ -67,11 +79,9 @@ def tier_roi(collection: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT
         )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        parts = [contributions(changed, 1)]
-        if tiers.exists(before=batch_id):
-            replaced = films.read(before=batch_id).join(changed, "id", "left_semi")
-            parts += [contributions(replaced, -1), tiers.read(before=batch_id)]
+        changed = films.upsert(batch, batch_id)
+        replaced = films.read(before=batch_id).join(changed, "id", "left_semi")
+        parts = [tiers.read(before=batch_id), contributions(replaced, -1), contributions(changed, 1)]
         totals = (
             union_all(parts)
             .groupBy("budget_tier")
@@ -83,13 +93,10 @@ def tier_roi(collection: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT
                 "try_divide(double(adjusted_roi_cents) / 100, adjusted_films) AS adjusted_avg_roi",
             )
         )
-        films.upsert(changed, batch_id)
         tiers.replace(totals, batch_id)
 
     def result() -> DataFrame:
-        return tiers.read().select(
-            "budget_tier", "films", "avg_roi", "adjusted_films", "adjusted_avg_roi"
-        )
+        return tiers.read().drop("roi_cents", "adjusted_roi_cents")
 
     writer = first_rows.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(name, warehouse, writer, result)

@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 from nightreel.functions.shipping import shipped
 from nightreel.functions.statistics import percentage
 from nightreel.plans import rt
-from nightreel.schemas import RT_REVIEW
+from nightreel.schemas import BIGINT, BOOLEAN, DOUBLE, RT_REVIEW, TEXT, record
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.sources.warehouse import Warehouse
+from nightreel.sources.workspace import materialize_and_measure
 from nightreel.streaming.job import StreamJob
 
+MONTHLY_SCORES = record(
+    review_month=TEXT,
+    is_top_critic=BOOLEAN,
+    reviews=BIGINT,
+    scored=BIGINT,
+    avg_score=DOUBLE,
+    points=DOUBLE,
+)
+
 
 def review_ingest(reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Clean arriving reviews and append them. The file sink's log makes each row count once."""
@@ -25,18 +35,27 @@ def review_ingest(reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse
     )
 
 
-def running_tomatometer(reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse) -> StreamJob:
+def running_tomatometer(
+    reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse, broadcast_bytes: int = 64 << 20
+) -> StreamJob:
     """Keep each movie's share of fresh reviews, counting a review that is scraped twice once.
 
-    The state holds one key per review, so a much-reviewed movie is spread over all partitions.
+    The state holds one key per review, so a much-reviewed movie is spread over all partitions. A
+    stateful stream cannot split a skewed join. So the allowlist filters the reviews only if it is
+    small enough to broadcast, and otherwise filters the figures, which have one row per movie.
     """
     name = "running_tomatometer"
-    table = KeyedTable(warehouse.spark, warehouse.path(name), ["rt_id"])
     verdicts = (
         rt.named_reviews(reviews)
         .where("rt_id IS NOT NULL AND review_state IN ('fresh', 'rotten')")
         .selectExpr("rt_id", "review_id", "review_state = 'fresh' AS is_fresh")
     )
+    allowlist, size = materialize_and_measure(
+        allowlist, bytes=F.expr("coalesce(sum(octet_length(rt_id) + 32), 0)")
+    )
+    filters_early = size["bytes"] <= broadcast_bytes
+    if filters_early:
+        verdicts = verdicts.join(F.broadcast(allowlist), "rt_id", "left_semi")
     identified = (
         verdicts.where("review_id IS NOT NULL")
         .mapInArrow(_distinct_per_batch, verdicts.schema)
@@ -48,15 +67,19 @@ def running_tomatometer(reviews: DataFrame, allowlist: DataFrame, warehouse: War
         .agg(F.count("*").alias("reviews"), F.count_if("is_fresh").alias("fresh"))
         .withColumn("fresh_pct", percentage("fresh", "reviews"))
     )
+    table = KeyedTable(warehouse.spark, warehouse.path(name), figures.schema, ["rt_id"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.join(allowlist, "rt_id", "left_semi"), batch_id)
+        kept = changed if filters_early else changed.join(allowlist, "rt_id", "left_semi")
+        table.upsert(kept, batch_id)
 
     writer = figures.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(name, warehouse, writer, table.read)
 
 
-def monthly_critic_scores(reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse) -> StreamJob:
+def monthly_critic_scores(
+    reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse
+) -> StreamJob:
     """Keep the volume and mean score of each month and class of critic, revising past months.
 
     Each batch is added to the figures as they were before it, so a repeated batch counts once.
@@ -65,7 +88,7 @@ def monthly_critic_scores(reviews: DataFrame, allowlist: DataFrame, warehouse: W
     name = "monthly_critic_scores"
     keys = ["review_month", "is_top_critic"]
     sums = ["reviews", "scored", "points"]
-    table = KeyedTable(warehouse.spark, warehouse.path(name), keys)
+    table = KeyedTable(warehouse.spark, warehouse.path(name), MONTHLY_SCORES, keys)
     contributions = rt.clean_reviews(reviews, allowlist).selectExpr(
         "left(string(creation_date), 7) AS review_month",
         "is_top_critic",
@@ -74,9 +97,8 @@ def monthly_critic_scores(reviews: DataFrame, allowlist: DataFrame, warehouse: W
         "normalized_score AS points",
     )
 
-    def add(rows: DataFrame, batch_id: int) -> None:
-        if table.exists(before=batch_id):
-            rows = rows.unionByName(table.read(before=batch_id).select(*keys, *sums))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.unionByName(table.read(before=batch_id).select(*keys, *sums))
         totals = rows.groupBy(keys).agg(*(F.sum(column).alias(column) for column in sums))
         table.replace(totals.withColumn("avg_score", F.try_divide("points", "scored")), batch_id)
 

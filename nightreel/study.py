@@ -64,7 +64,7 @@ class Study:
     @property
     def pages(self) -> DataFrame:
         """The saved discovery pages of a crawl."""
-        return self.inputs.table(schemas.TMDB_PAGES)
+        return self.inputs.spread_table(schemas.TMDB_PAGES)
 
     @property
     def raw_ratings(self) -> DataFrame:
@@ -79,7 +79,7 @@ class Study:
     @property
     def landed_files(self) -> DataFrame:
         """Further deliveries, one file per row."""
-        return self.inputs.table(schemas.LANDED_FILES)
+        return self.inputs.spread_table(schemas.LANDED_FILES)
 
     @cached_property
     def discovered_films(self) -> DataFrame:
@@ -89,7 +89,7 @@ class Study:
     @cached_property
     def film_details(self) -> DataFrame:
         """The detail fields of each film for which the crawl got an answer."""
-        return crawl.flattened_details(self.inputs.table(schemas.TMDB_DETAILS))
+        return crawl.flattened_details(self.inputs.spread_table(schemas.TMDB_DETAILS))
 
     @cached_property
     def films_raw(self) -> DataFrame:
@@ -173,7 +173,9 @@ class Study:
     @cached_property
     def reception_films(self) -> DataFrame:
         """The films with both RT scores and enough IMDb votes, each once."""
-        self.inputs.check(*_COMBINED_INPUTS)
+        genres, _ = side_by_side(
+            self.spark, [lambda: self.genres, lambda: self.inputs.check(*_COMBINED_INPUTS)]
+        )
         scored, pairs = side_by_side(
             self.spark,
             [
@@ -182,7 +184,7 @@ class Study:
             ],
         )
         links = imdb.link_ratings(imdb.seeking_only(pairs, scored), self.rules)
-        return combined.reception_films(scored, imdb.rated_titles(links, self.genres), self.rules)
+        return combined.reception_films(scored, imdb.rated_titles(links, genres), self.rules)
 
 
 def _stored(name: str) -> cached_property:

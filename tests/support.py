@@ -1,18 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightreel import schemas
 from nightreel.functions.genres import TMDB_GENRES
 from nightreel.queries import duckdb_sql
+from nightreel.sources.warehouse import Warehouse
 
 SOURCES = {
     source.name: source for source in vars(schemas).values() if isinstance(source, schemas.Source)
@@ -114,6 +118,37 @@ def review(slug: str | None, review_id: str | None, **fields: object) -> dict:
     }
 
 
+def page(fetch_no: int, sweep: str, results: list[dict], year: int = 2020, total: int = 0) -> dict:
+    """A saved discovery page. Later fetches get earlier times, which must play no role."""
+    return {
+        "fetch_no": fetch_no,
+        "sweep": sweep,
+        "sweep_year": year if sweep == "year" else None,
+        "page_no": 1,
+        "fetched_at": datetime(2026, 3, 1) - timedelta(minutes=fetch_no),
+        "body": json.dumps({"total_results": total, "results": results}),
+    }
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], texts: Iterable) -> list:
+    """The results of a column function for each text, in order."""
+    table = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return [row[0] for row in table.select(function("text")).collect()]
+
+
+def exported(warehouse: Warehouse, name: str) -> list[dict]:
+    """The records of a CSV export, as Python's own reader sees them. Each file needs a header."""
+    parts = sorted(Path(warehouse.csv_path(name)).glob("*.csv"))
+    assert parts
+    records = []
+    for part in parts:
+        with part.open(encoding="utf-8", newline="") as lines:
+            reader = csv.DictReader(lines)
+            assert reader.fieldnames
+            records += reader
+    return records
+
+
 def executed_plan(table: DataFrame) -> str:
     """Run the table and return the physical plan as adaptive execution left it."""
     table.collect()

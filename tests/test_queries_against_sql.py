@@ -1,0 +1,38 @@
+"""Every query that SQL can state gives DuckDB's rows: on samples, on awkward rows and on none."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from nightreel.queries import duckdb_sql
+from nightreel.queries.index import QUERIES
+from tests import awkward
+from tests.support import assert_matches_sql, write_inputs
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, tmp_path_factory):
+    """Run the selected cases several at a time, since a small job mostly waits for the next stage."""
+    folders = {
+        "sample": str(samples / "sf0.01"),
+        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.TABLES),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), name, folders[data])
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if duckdb_sql.has_statement(name)])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
