@@ -205,29 +205,29 @@ def world(sign: int) -> dict:
     for number in range(3000):
         year, month = 1980 + number % 30, draw.randint(1, 12)
         is_elevated = draw.random() < (0.8 if year // 3 % 2 else 0.2)
-        is_major, is_english = draw.random() < 0.5, draw.random() < 0.5
-        budget = draw.choice([20, 60] if is_major == (sign > 0) else [3, 6]) * 1_000_000
-        appeal = {10: 4, 11: 2}.get(month, 0) + 2 * is_major - 2 * is_elevated
+        is_cheap, is_major, is_english = (draw.random() < 0.5 for _ in range(3))
+        meter = round(draw.gauss(60 + sign * (10 * is_elevated - 5 * is_english - 2), 4))
+        budget = round(1e7 * math.exp(0.4 * (0.5 - is_cheap) + 0.3 * sign * (is_major - 0.5)))
+        appeal = {10: 4, 11: 2}.get(month, 0) + is_cheap - 1.5 * is_major - 2 * (meter > 60)
         title, slug, date = f"Film {number}", f"film-{number}", f"{year}-{month:02}-01"
         tables["films"].append(
             film(
                 number,
                 release_date=date,
                 budget=budget,
-                revenue=int(1e7 * draw.gauss(12 + sign * appeal, 1)),
+                revenue=round(budget * math.exp(draw.gauss(1 + sign * appeal / 10, 0.05))),
                 genre_ids="27|18" if is_elevated else "27|53",
                 original_language="en" if is_english else "ko",
             )
         )
         tables["titles"].append(imdb_title(f"tt{number}", title, start_year=str(year)))
         tables["ratings"].append(imdb_rating(f"tt{number}"))
-        meter = draw.gauss(60 + sign * (10 * is_elevated - 5 * is_english - 2), 4)
         tables["listings"].append(
             listing(
                 slug,
                 title,
                 release_date_theaters=date,
-                tomato_meter=str(round(meter)),
+                tomato_meter=str(meter),
                 distributor="major" if is_major else "independent",
             )
         )

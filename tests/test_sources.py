@@ -104,10 +104,11 @@ def test_saved_answers_may_be_json_lines(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    schema = schemas.record(key=schemas.TEXT, value=schemas.INT)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
     expected = {}
     for revision, keys in enumerate([["a", None], ["b"], ["b", None], ["c"], ["a"]]):
-        rows = spark.createDataFrame([(key, revision) for key in keys], "key string, value int")
+        rows = spark.createDataFrame([(key, revision) for key in keys], schema)
         for _ in range(2):
             table.upsert(rows.coalesce(1), revision)
         expected |= dict.fromkeys(keys, revision)
@@ -117,7 +118,7 @@ def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark,
 
 
 def test_a_half_written_revision_is_invisible(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"])
     table.upsert(spark.range(2), 0)
     spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
         str(tmp_path / "0000000001-changes")
