@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -17,8 +18,6 @@ from nightreel.session import build_session
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import release_scratch
 
-_RULE_TYPES = {rule.name: rule.type for rule in dataclasses.fields(Rules) if rule.type in (int, str)}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -75,11 +74,18 @@ def _listing() -> str:
     return "\n".join(lines)
 
 
-def _rule(assignment: str) -> tuple[str, int | str]:
-    name, _, value = assignment.partition("=")
-    if name not in _RULE_TYPES:
-        raise argparse.ArgumentTypeError(f"choose a rule from {', '.join(_RULE_TYPES)}")
-    return name, _RULE_TYPES[name](value)
+def _rule(assignment: str) -> tuple[str, object]:
+    """Read `name=value`. The value of a rule that is not text is written as JSON."""
+    name, _, text = assignment.partition("=")
+    defaults = dataclasses.asdict(DEFAULT_RULES)
+    if name not in defaults:
+        raise argparse.ArgumentTypeError(f"choose a rule from {', '.join(defaults)}")
+    value = text if isinstance(defaults[name], str) else json.loads(text)
+    if isinstance(value, list):
+        value = tuple(map(tuple, value))
+    if type(value) is not type(defaults[name]):
+        raise argparse.ArgumentTypeError(f"{name} takes a value like {json.dumps(defaults[name])}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -101,8 +101,10 @@ def clean_rt(study: Study, warehouse: Warehouse) -> DataFrame:
 
 def store_combined(study: Study, warehouse: Warehouse) -> DataFrame:
     """Join the three stored catalogues, store the result and return it."""
-    catalogues = map(warehouse.table, ("films_clean", "imdb_ratings", "rt_movies"))
-    return warehouse.save(combined.VIEW_NAME, combined.films_combined(*catalogues, study.rules))
+    clean, rt_movies = warehouse.table("films_clean"), warehouse.table("rt_movies")
+    films = materialize(combined.films_with_rt(clean, rt_movies))
+    view = combined.films_combined(films, warehouse.table("imdb_ratings"), study.rules)
+    return warehouse.save(combined.VIEW_NAME, view)
 
 
 def export_genre_rejects(study: Study, warehouse: Warehouse) -> DataFrame:

@@ -4,40 +4,30 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from nightreel import schemas
 from nightreel.concurrency import side_by_side
-from nightreel.plans import finance, reception, tmdb, trends
+from nightreel.plans import finance, reception, trends
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
 from nightreel.study import Study
 
-_FILM_COLUMNS = [
-    "id",
-    "title",
-    "release_date",
-    "genre_ids",
-    "budget",
-    "revenue",
-    "production_countries",
-]
-
 
 def analysis_tables(study: Study) -> dict[str, DataFrame]:
     """The ten result tables by name. The cleaning and linking behind them are done once."""
-    genres, rules = study.genres, study.rules
-    tiers, timeline = study.distributor_tiers, study.timeline
-    clean = materialize(study.films_clean.select(_FILM_COLUMNS))
+    study.inputs.check(schemas.DISTRIBUTOR_TIERS, schemas.CULTURAL_TIMELINE)
     received = materialize(study.reception_films)
-    financial = tmdb.financial_films(clean, rules)
-    distributed = finance.with_distributor_tier(financial, study.rt_movies, tiers)
+    films, financial = study.films_with_rt, study.distributed_films
+    genres, rules = study.genres, study.rules
+    cycles = trends.subgenre_cycles(films, genres)
     return {
         "roi_by_budget_tier": finance.roi_summary(financial, ["budget_tier"], rules),
         "release_month_performance": finance.month_performance(financial, rules),
         "genre_divergence": reception.genre_divergence(received, genres),
         "genre_divergence_finance": reception.divergence_and_finance(received, genres, rules),
         "top_critic_effect": reception.top_critic_effect(received, study.joinable_reviews, genres),
-        "distributor_tier_performance": finance.distributor_performance(distributed, rules=rules),
-        "timeline_overlay": trends.timeline_overlay(trends.subgenre_cycles(clean, genres), timeline),
-        "production_geography": trends.production_geography(clean),
+        "distributor_tier_performance": finance.distributor_performance(financial, rules=rules),
+        "timeline_overlay": trends.timeline_overlay(cycles, study.timeline),
+        "production_geography": trends.production_geography(films),
         "divergence_by_language": reception.divergence_by_language(received),
         "divergence_by_country": reception.divergence_by_country(received),
     }

@@ -66,7 +66,7 @@ def evidence(study: Study) -> DataFrame:
             _finance_samples(study.distributed_films, study.rules),
             _reception_samples(films, study.rules),
             _top_critic_samples(films, study.joinable_reviews),
-            _genre_shift_samples(study.films_clean, study.timeline, study.genres),
+            _genre_shift_samples(study.films_with_rt, study.timeline, study.genres),
         ]
     )
     groups = (

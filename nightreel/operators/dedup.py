@@ -9,7 +9,7 @@ from nightreel.operators.ranking import top_per_group
 
 
 def first_per_key(
-    table: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    table: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Keep the first row of each key in the given order. Null keys are equal.
 

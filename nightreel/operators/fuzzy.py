@@ -104,7 +104,7 @@ def best_match_join(
         .mapInArrow(partial(best_in_tiles, min_score), result)
         .select("_text", "_offer.*", "score")
     )
-    best = first_per_key(found, ["_text", *keys], [F.desc("score"), *tie_break])
+    best = materialize(first_per_key(found, ["_text", *keys], [F.desc("score"), *tie_break]))
     added = [name for name in right.columns if name not in keys]
     return skew_join(seekers, best, ["_text", *keys], "left").select(*left.columns, *added, "score")
 

@@ -17,7 +17,7 @@ def top(table: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
 
 def top_per_group(
     table: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     order: Sequence[ColumnOrName],
     k: int,
     name: str = "place",

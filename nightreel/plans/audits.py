@@ -9,7 +9,7 @@ from nightreel.functions.literals import literal
 from nightreel.functions.statistics import percentage
 from nightreel.functions.text import SPACE
 from nightreel.operators.conform import union_all
-from nightreel.operators.joins import skew_join, with_partner, without_partner
+from nightreel.operators.joins import skew_join, without_partner
 from nightreel.operators.profile import column_profile
 from nightreel.plans import rt, tmdb
 from nightreel.plans.combined import TITLE_AND_YEAR, joinable
@@ -122,6 +122,26 @@ def unmatched_titles(links: DataFrame) -> DataFrame:
     return _logged(links.where("match_kind IS NULL").select("imdb_id", "title"), *UNMATCHED_TITLE)
 
 
+def unclaimed_ratings(ratings: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
+    """The ratings whose id no title of the genre has, and how many titles they serve all the same.
+
+    The `reason` is `other_genre` if the titles hold the id, and `unlisted` for a retired one.
+    """
+    listed = titles.selectExpr("imdb_id AS rating_id", "in_genre")
+    served = links.where("match_kind = 'fuzzy'").groupBy("rating_id").count()
+    return (
+        ratings.selectExpr("tconst AS rating_id")
+        .join(listed, "rating_id", "left")
+        .where("in_genre IS NOT TRUE")
+        .join(served, "rating_id", "left")
+        .selectExpr(
+            "rating_id",
+            "IF(in_genre IS NULL, 'unlisted', 'other_genre') AS reason",
+            "coalesce(count, 0) AS fuzzy_matches",
+        )
+    )
+
+
 def missing_years(rt_movies: DataFrame) -> DataFrame:
     """The clean RT movies without a year, which can never be joined to a film."""
     undated = rt_movies.where(f"release_date_year = {UNKNOWN_YEAR}")
@@ -225,19 +245,16 @@ def orphan_reviews(reviews: DataFrame, listings: DataFrame, rt_movies: DataFrame
     )
 
 
-def copied_reviews(rt_reviews: DataFrame) -> DataFrame:
-    """The review texts that appear under the names of at least two critics.
+def copied_reviews(reviews: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """The texts of the allowed movies' reviews that appear under at least two critics' names.
 
-    Hashes first narrow the texts down to the few suspects, so the others are never grouped.
+    Hashes first narrow the texts down to those that come twice, so the others are never grouped.
     """
-    reviews = rt_reviews.withColumn("text_hash", F.xxhash64("review_text"))
-    suspects = (
-        reviews.groupBy("text_hash")
-        .agg(F.expr("min(critic_name) <> max(critic_name) AS is_shared"))
-        .where("is_shared")
-    )
+    hashed = reviews.where("review_text IS NOT NULL").withColumn("hash", F.xxhash64("review_text"))
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    suspects = skew_join(hashed, repeated, ["hash"], "left_semi")
     return (
-        with_partner(reviews, suspects, "text_hash")
+        skew_join(suspects, allowlist, ["rt_id"], "left_semi")
         .where(F.rlike("review_text", F.lit(f"[^{SPACE}]")))
         .groupBy("review_text")
         .agg(

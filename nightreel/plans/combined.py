@@ -3,6 +3,8 @@
 A film has at most one RT movie, but may have any number of IMDb namesakes. Only the view itself
 lists those pairs. Analyses use one row per film, weighted by its number of pairs, so a stock title
 shared by many films and many IMDb titles does not multiply their work.
+
+`films` always stands for the result of `films_with_rt`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,18 @@ from nightreel.rules import DEFAULT_RULES, Rules
 VIEW_NAME = "films_combined"
 TITLE_AND_YEAR = ["title", "release_year"]
 
-_HAS_BOTH_SCORES = "tomatometer IS NOT NULL AND audience_score IS NOT NULL"
-_DELTA = "tomatometer - audience_score AS critic_audience_delta"
+_FILM_COLUMNS = [
+    "id",
+    "title",
+    "release_date",
+    "original_language",
+    "production_countries",
+    "genre_ids",
+    "budget",
+    "revenue",
+]
+_MOVIE_COLUMNS = ["rt_id", "tomatometer", "audience_score", "distributor"]
+_HAS_BOTH_SCORES = "critic_audience_delta IS NOT NULL"
 
 
 def joinable(catalogue: DataFrame, *columns: str | Column) -> DataFrame:
@@ -28,16 +40,22 @@ def joinable(catalogue: DataFrame, *columns: str | Column) -> DataFrame:
     return known.select("title", F.expr("release_date_year AS release_year"), *columns)
 
 
-def with_rt(films: DataFrame, rt_movies: DataFrame, *columns: str | Column) -> DataFrame:
-    """Add the release year and month, and columns of the film's RT movie if it has one."""
-    return skew_join(tmdb.with_release(films), joinable(rt_movies, *columns), TITLE_AND_YEAR, "left")
+def films_with_rt(clean: DataFrame, rt_movies: DataFrame) -> DataFrame:
+    """One row per clean film: what the analyses need of it, and of its RT movie if it `has_rt`."""
+    films = tmdb.with_release(clean.select(_FILM_COLUMNS))
+    movies = joinable(rt_movies, *_MOVIE_COLUMNS, F.lit(True).alias("has_rt"))
+    return skew_join(films, movies, TITLE_AND_YEAR, "left").withColumns(
+        {
+            "has_rt": F.isnotnull("has_rt"),
+            "critic_audience_delta": F.expr("tomatometer - audience_score"),
+        }
+    )
 
 
 def films_combined(
-    clean: DataFrame, imdb_ratings: DataFrame, rt_movies: DataFrame, rules: Rules = DEFAULT_RULES
+    films: DataFrame, imdb_ratings: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per clean film and IMDb namesake. A film stays where a catalogue lacks it."""
-    films = with_rt(clean, rt_movies, "rt_id", "tomatometer", "audience_score", "distributor")
+    """One row per film and IMDb namesake. A film stays where a catalogue lacks it."""
     titles = joinable(
         imdb_ratings,
         "imdb_id",
@@ -62,45 +80,28 @@ def films_combined(
         "imdb_id",
         "imdb_vote_average",
         "imdb_vote_count",
-        "rt_id",
-        "tomatometer",
-        "audience_score",
-        "distributor",
-        F.expr(_DELTA),
+        *_MOVIE_COLUMNS,
+        "critic_audience_delta",
         F.expr(f"{_HAS_BOTH_SCORES} AND {has_votes} AS in_reception"),
     )
 
 
-def scored_films(clean: DataFrame, rt_movies: DataFrame) -> DataFrame:
-    """The clean films whose RT movie has both a critic and an audience score."""
-    films = with_rt(clean, rt_movies, "rt_id", "tomatometer", "audience_score")
-    return films.where(_HAS_BOTH_SCORES).selectExpr(
-        "id",
-        *TITLE_AND_YEAR,
-        "release_date",
-        "original_language",
-        "production_countries",
-        "genre_ids",
-        "budget",
-        "revenue",
-        "rt_id",
-        "tomatometer",
-        "audience_score",
-        _DELTA,
-    )
+def scored(films: DataFrame) -> DataFrame:
+    """The films whose RT movie has both a critic and an audience score."""
+    return films.where(_HAS_BOTH_SCORES)
 
 
 def reception_films(
-    scored: DataFrame, imdb_ratings: DataFrame, rules: Rules = DEFAULT_RULES
+    films: DataFrame, imdb_ratings: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The scored films with enough IMDb votes. `view_rows` counts their reception rows in the view."""
+    """The scored films with enough IMDb votes, and as `view_rows` the namesakes that have them."""
     voted = joinable(imdb_ratings.where(F.col("vote_count") > rules.reception_votes))
     namesakes = voted.groupBy(TITLE_AND_YEAR).agg(F.count("*").alias("view_rows"))
-    return skew_join(scored, namesakes, TITLE_AND_YEAR, "inner")
+    return skew_join(scored(films), namesakes, TITLE_AND_YEAR, "inner")
 
 
 def match_coverage(
-    clean: DataFrame, imdb_ratings: DataFrame, rt_movies: DataFrame, rules: Rules = DEFAULT_RULES
+    films: DataFrame, imdb_ratings: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per decade, how many films the join finds in each catalogue and how many it multiplies."""
     namesakes = (
@@ -108,19 +109,18 @@ def match_coverage(
         .groupBy(TITLE_AND_YEAR)
         .agg(F.count("*").alias("namesakes"), F.max("vote_count").alias("most_votes"))
     )
-    films = with_rt(clean, rt_movies, F.expr(f"{_HAS_BOTH_SCORES} AS is_scored"))
-    in_imdb, in_rt = "(namesakes IS NOT NULL)", "(is_scored IS NOT NULL)"
-    conditions = {
+    counted = {
         "films": "true",
-        "with_imdb": in_imdb,
-        "with_rt": in_rt,
-        "with_both": f"{in_imdb} AND {in_rt}",
-        "with_neither": f"NOT ({in_imdb} OR {in_rt})",
+        "with_imdb": "has_imdb",
+        "with_rt": "has_rt",
+        "with_both": "has_imdb AND has_rt",
+        "with_neither": "NOT (has_imdb OR has_rt)",
         "multiplied": "namesakes > 1",
-        "reception_films": f"is_scored AND most_votes > {rules.reception_votes:d}",
+        "reception_films": f"{_HAS_BOTH_SCORES} AND most_votes > {rules.reception_votes:d}",
     }
     return (
         skew_join(films, namesakes, TITLE_AND_YEAR, "left")
+        .withColumn("has_imdb", F.isnotnull("namesakes"))
         .groupBy(decade_label("release_date").alias("decade"))
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()))
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()))
     )

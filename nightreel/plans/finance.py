@@ -14,7 +14,7 @@ from nightreel.functions.finance import roi_measures, without_unicorns
 from nightreel.functions.statistics import percentage
 from nightreel.operators import ranking
 from nightreel.operators.joins import skew_join
-from nightreel.plans import combined, tmdb
+from nightreel.plans import tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 
 FILM_FIGURES = ["id", "title", "release_date", "budget", "revenue", "roi", "decade", "budget_tier"]
@@ -136,10 +136,9 @@ def budget_curve(financial: DataFrame, bands: int = 20, rules: Rules = DEFAULT_R
     )
 
 
-def with_distributor_tier(financial: DataFrame, rt_movies: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Add the `tier` of the distributor that RT names for the film, or `unknown`."""
-    movies = skew_join(rt_movies, tiers, ["distributor"], "inner")
-    return combined.with_rt(financial, movies, "tier").fillna("unknown", ["tier"])
+def with_distributor_tier(films: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Add the `tier` of the film's `distributor`, or `unknown` if it has none or an unlisted one."""
+    return skew_join(films, tiers, ["distributor"], "left").fillna("unknown", ["tier"])
 
 
 def with_era(films: DataFrame, first_streaming_year: int) -> DataFrame:

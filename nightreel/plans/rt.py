@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightreel.functions.dates import source_timestamp, year_or_unknown
+from nightreel.functions.dates import UNKNOWN_YEAR, source_timestamp, year_or_unknown
 from nightreel.functions.genres import GenreBook, serialised_genres
 from nightreel.functions.numbers import digits_as_number, number
 from nightreel.functions.scores import normalized_score, score_form
@@ -11,6 +11,7 @@ from nightreel.functions.text import RT_NULL_TOKENS, flag
 from nightreel.operators.conform import nullify
 from nightreel.operators.dedup import distinct_keys, first_per_key
 from nightreel.operators.joins import skew_join
+from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.schemas import LINE_NO, RT_MOVIE, RT_REVIEW
 
 # The scrape's column names that the clean tables spell differently.
@@ -36,9 +37,12 @@ def standard_listings(listings: DataFrame, genres: GenreBook) -> DataFrame:
     return nullify(typed, RT_NULL_TOKENS).withColumnsRenamed(LISTING_NAMES)
 
 
-def clean_movies(listings: DataFrame, genres: GenreBook) -> DataFrame:
+def clean_movies(listings: DataFrame, genres: GenreBook, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The genre's movies, typed: the first listing of each title and year, with its `line_no`."""
-    movies = first_per_key(listings.where("in_genre"), ["title", "release_date_year"], [LINE_NO])
+    identity = ["title", "release_date_year"]
+    if not rules.merge_undated:
+        identity.append(F.expr(f"IF(release_date_year = {UNKNOWN_YEAR}, rt_id, NULL)"))
+    movies = first_per_key(listings.where("in_genre"), identity, [LINE_NO])
     typed = {name: number(name) for name in ("runtime", "audience_score", "tomatometer")}
     typed["revenue"] = digits_as_number("revenue")
     typed["genre_ids"] = serialised_genres(genres.from_labels("genres"))

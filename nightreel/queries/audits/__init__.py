@@ -75,6 +75,14 @@ def imdb_unmatched_log(
     return Warehouse(spark, output).export("imdb_unmatched", unmatched)
 
 
+def imdb_unclaimed_ratings(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """List the ratings that the join by id leaves over, and how often titles borrow them."""
+    study = Study(spark, folder, rules)
+    return audits.unclaimed_ratings(study.raw_ratings, study.imdb_titles, study.imdb_links)
+
+
 def rt_missing_year_log(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -109,4 +117,5 @@ def copied_review_audit(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Find review texts that were pasted under several critics' names."""
-    return audits.copied_reviews(Study.open(spark, folder, rules).rt_reviews)
+    study = Study.open(spark, folder, rules)
+    return audits.copied_reviews(study.joinable_reviews, study.review_allowlist)

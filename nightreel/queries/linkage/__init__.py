@@ -56,4 +56,5 @@ def catalogue_match_coverage(
 ) -> DataFrame:
     """Show by decade how many films the join on title and year finds and multiplies."""
     study = Study.open(spark, folder, rules)
-    return combined.match_coverage(study.films_clean, study.imdb_ratings, study.rt_movies, rules)
+    films = study.link_catalogues()
+    return combined.match_coverage(films, study.imdb_ratings_of(films), rules)

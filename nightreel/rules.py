@@ -20,6 +20,8 @@ class Rules:
         reception_votes: IMDb votes that a film must exceed to enter reception analyses.
         match_score: title similarity (0 to 100) from which a fuzzy match is accepted.
         review_score: title similarity from which a near miss is suggested to a person.
+        merge_undated: whether undated RT listings of one title count as copies. Otherwise they do
+            so only under one slug, which keeps different films such as the many "Dracula" apart.
     """
 
     target_genre: str = "27"
@@ -38,6 +40,7 @@ class Rules:
     reception_votes: int = 25
     match_score: int = 80
     review_score: int = 75
+    merge_undated: bool = True
 
     @property
     def tier_names(self) -> list[str]:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from nightreel.operators.conform import MissingColumnsError, union_all
 from nightreel.schemas import LINE_NO, Source, text_record
+from nightreel.sources.workspace import materialize
 
 TAB_SUFFIXES = (".tsv", ".tsv.gz")
 
@@ -56,19 +57,21 @@ def read_delivery(spark: SparkSession, path: str, source: Source) -> DataFrame:
 
     The files may differ in separator, compression, column order and encoding. A file with any
     byte that is not UTF-8 is read wholly as Latin-1. If the source has a `line_no`, it numbers
-    the records from 1 by file name and place in the file.
+    the records from 1 by file name and place in the file. The text is parsed only once, into
+    Parquet, which later steps can split and prune.
     """
     layouts = _layouts(spark, path)
     if not layouts:
         raise MissingColumnsError(f"{path} has no header")
-    records = union_all([_scan(spark, paths, layout, source) for layout, paths in layouts.items()])
+    scans = [_scan(spark, paths, layout, source) for layout, paths in layouts.items()]
+    records = materialize(union_all(scans))
     if LINE_NO in source.schema.names:
         records = _with_line_numbers(records)
     return records.drop("_file", "_split", "_row")
 
 
 def _position() -> list[Column]:
-    """Where a row lies. A scan of the same files gives the same values on every attempt."""
+    """Where a row lies: its file, the split of that, and a number that counts up in the split."""
     return [
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),

@@ -15,7 +15,7 @@ from nightreel.sources.workspace import materialize
 
 LOOKUP_FOLDER = "lookups"
 
-_COMBINED_INPUTS = (
+_LINKED_INPUTS = (
     schemas.TMDB_FILMS,
     schemas.IMDB_TITLE_BASICS,
     schemas.IMDB_TITLE_RATINGS,
@@ -139,7 +139,7 @@ class Study:
     @cached_property
     def rt_movies(self) -> DataFrame:
         """The RT movies of the genre: one per title and year."""
-        return rt.clean_movies(self.rt_listings, self.genres)
+        return rt.clean_movies(self.rt_listings, self.genres, self.rules)
 
     @cached_property
     def review_allowlist(self) -> DataFrame:
@@ -156,35 +156,39 @@ class Study:
         """At least the rows of `rt_reviews`. A later join to movies needs no allowlist first."""
         return rt.typed_reviews(rt.named_reviews(self.raw_reviews))
 
+    @cached_property
+    def films_with_rt(self) -> DataFrame:
+        """The clean films beside their RT movie. It is stored, since most uses read it twice."""
+        return materialize(combined.films_with_rt(self.films_clean, self.rt_movies))
+
     @cached_property
     def films_combined(self) -> DataFrame:
         """The view of the three catalogues."""
-        return combined.films_combined(
-            self.films_clean, self.imdb_ratings, self.rt_movies, self.rules
-        )
+        films = self.link_catalogues()
+        return combined.films_combined(films, self.imdb_ratings_of(films), self.rules)
+
+    @cached_property
+    def reception_films(self) -> DataFrame:
+        """The films with both RT scores and enough IMDb votes, each once."""
+        films = combined.scored(self.link_catalogues())
+        return combined.reception_films(films, self.imdb_ratings_of(films), self.rules)
 
     @cached_property
     def distributed_films(self) -> DataFrame:
         """The financial films with the `tier` of their distributor."""
-        return finance.with_distributor_tier(
-            self.films_financial, self.rt_movies, self.distributor_tiers
-        )
+        financial = tmdb.financial_films(self.films_with_rt, self.rules)
+        return finance.with_distributor_tier(financial, self.distributor_tiers)
 
-    @cached_property
-    def reception_films(self) -> DataFrame:
-        """The films with both RT scores and enough IMDb votes, each once."""
-        genres, _ = side_by_side(
-            self.spark, [lambda: self.genres, lambda: self.inputs.check(*_COMBINED_INPUTS)]
-        )
-        scored, pairs = side_by_side(
-            self.spark,
-            [
-                lambda: materialize(combined.scored_films(self.films_clean, self.rt_movies)),
-                lambda: self.imdb_pairs,
-            ],
-        )
-        links = imdb.link_ratings(imdb.seeking_only(pairs, scored), self.rules)
-        return combined.reception_films(scored, imdb.rated_titles(links, genres), self.rules)
+    def link_catalogues(self) -> DataFrame:
+        """Return `films_with_rt`, and meanwhile match IMDb's ids, which does not depend on it."""
+        side_by_side(self.spark, [lambda: self.genres, lambda: self.inputs.check(*_LINKED_INPUTS)])
+        films, _ = side_by_side(self.spark, [lambda: self.films_with_rt, lambda: self.imdb_pairs])
+        return films
+
+    def imdb_ratings_of(self, films: DataFrame) -> DataFrame:
+        """At least the rows of `imdb_ratings` that the films can join. No others are searched."""
+        links = imdb.link_ratings(imdb.seeking_only(self.imdb_pairs, films), self.rules)
+        return imdb.rated_titles(links, self.genres)
 
 
 def _stored(name: str) -> cached_property:
@@ -199,6 +203,7 @@ class StoredStudy(Study):
     films_financial = _stored("films_financial")
     imdb_ratings = _stored("imdb_ratings")
     rt_movies = _stored("rt_movies")
+    review_allowlist = _stored("rt_review_allowlist")
     rt_reviews = _stored("rt_reviews")
     joinable_reviews = _stored("rt_reviews")
     films_combined = _stored(combined.VIEW_NAME)
@@ -207,8 +212,10 @@ class StoredStudy(Study):
         super().__init__(warehouse.spark, warehouse.path(LOOKUP_FOLDER), rules)
         self.warehouse = warehouse
 
-    @cached_property
-    def reception_films(self) -> DataFrame:
-        """The films with both RT scores and enough IMDb votes, each once."""
-        scored = combined.scored_films(self.films_clean, self.rt_movies)
-        return combined.reception_films(scored, self.imdb_ratings, self.rules)
+    def link_catalogues(self) -> DataFrame:
+        """Return `films_with_rt`. IMDb's ratings are stored already."""
+        return self.films_with_rt
+
+    def imdb_ratings_of(self, films: DataFrame) -> DataFrame:
+        """All stored ratings, which include those that the films can join."""
+        return self.imdb_ratings
