@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from nightreel.jobs.refresh import OUTPUTS
 from nightreel.operators.conform import MissingColumnsError
 from nightreel.queries.index import AREAS, QUERIES
-from nightreel.rules import DEFAULT_RULES, Rules
+from nightreel.rules import DEFAULT_RULES
 from nightreel.session import build_session
 from nightreel.sources.warehouse import Warehouse
-from nightreel.sources.workspace import release_scratch
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,8 +36,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, MissingColumnsError) as error:
         print(f"nightreel: {error}", file=sys.stderr)
         return 1
-    finally:
-        release_scratch(spark)
     return 0
 
 

@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from nightreel.functions.text import ColumnOrName
-from nightreel.schemas import BOOLEAN, record
+from nightreel.schemas import BOOLEAN, TEXT, record
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "troubled",
+}
 
 
 def complete_object(body: ColumnOrName, schema: StructType) -> Column:
     """The body as a struct if it is exactly one complete JSON object, else null.
 
-    `from_json` stops at the end of the first value and ignores what follows. The body is
-    therefore parsed inside an envelope, whose last field is only reached if nothing else does.
+    `from_json` alone is too forgiving in two ways. It ignores what follows the first value, so the
+    body is parsed inside an envelope whose end must be reached. And it reads on after an error, so
+    a troubled body is checked again: a field of the wrong type is just null, but bad syntax is not.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}')),
-        record(values=ArrayType(schema), closed=BOOLEAN),
-        _STANDARD_JSON,
+        record(values=ArrayType(schema), closed=BOOLEAN, troubled=TEXT),
+        _OPTIONS,
     )
 
     def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & (F.size(values) == 1), F.get(values, 0))
+        values, troubled = parsed["values"], parsed["troubled"]
+        is_json = F.isnull(troubled) | F.isnotnull(F.try_parse_json(troubled))
+        return F.when(parsed["closed"] & (F.size(values) == 1) & is_json, F.get(values, 0))
 
     # Binding the envelope to a lambda's argument parses it once, however often it is used there.
     return F.get(F.transform(F.array(envelope), only_value), 0)

@@ -41,7 +41,7 @@ def load_films(study: Study, warehouse: Warehouse) -> DataFrame:
 
 
 def store_genres(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Store the genre tags of the stored clean films, and return them."""
+    """Store the genre tags of the stored clean films, log their number and return them."""
     bridge = tmdb.genre_bridge(warehouse.table("films_clean"), study.genres)
     return warehouse.save("film_genres", bridge)
 
@@ -94,7 +94,7 @@ def store_rt_reviews(study: Study, warehouse: Warehouse) -> DataFrame:
 
 def clean_rt(study: Study, warehouse: Warehouse) -> DataFrame:
     """Run the movie pass and then the review pass, and return the clean reviews."""
-    study.inputs.check(schemas.RT_MOVIE_LISTINGS, schemas.RT_CRITIC_REVIEWS)
+    study.check(schemas.RT_MOVIE_LISTINGS, schemas.RT_CRITIC_REVIEWS)
     store_rt_movies(study, warehouse)
     return store_rt_reviews(study, warehouse)
 

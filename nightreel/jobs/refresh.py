@@ -72,8 +72,7 @@ def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     A run marks each finished stage under `<root>/_runs`. If the last run stopped early and the
     inputs and rules are still the same, its finished stages are kept. Otherwise all are redone.
     """
-    study.inputs.check(*CATALOGUE_INPUTS)
-    log.info("refreshing %s for the genre %s", warehouse.root, study.genres.target.name)
+    study.check(*CATALOGUE_INPUTS)
     run_folder = _open_run(study, warehouse)
 
     def run(*stages: Stage) -> None:
@@ -98,7 +97,7 @@ def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     new again, and adds them to just the tables that lack them. The result has one row per clean
     film with its finance columns and its number of `genre_tags`.
     """
-    study.inputs.check(schemas.TMDB_FILMS, schemas.TMDB_PAGES, schemas.TMDB_DETAILS)
+    study.check(schemas.TMDB_FILMS, schemas.TMDB_PAGES, schemas.TMDB_DETAILS)
     if not all(map(warehouse.has, FILMS.outputs + GENRES.outputs)):
         FILMS.run(study, warehouse)
         GENRES.run(study, warehouse)

@@ -5,8 +5,6 @@ et al., 2012). In a small group nearly every row has a bucket of its own, which
 bootstrap. In a large one, random buckets vary just as their rows do.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,8 +32,8 @@ def mean_intervals(
         F.count(value).alias("n"), F.sum(value).alias("total")
     )
     schema = record(table.schema[group], n=BIGINT, mean=DOUBLE, low=DOUBLE, high=DOUBLE)
-    resample = partial(_interval, confidence=confidence, resamples=resamples, seed=seed)
-    return buckets.where("n > 0").groupBy(group).applyInPandas(lambda rows: resample(rows), schema)
+    groups = buckets.where("n > 0").groupBy(group)
+    return groups.applyInPandas(lambda rows: _interval(rows, confidence, resamples, seed), schema)
 
 
 def roi_intervals(financial: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from nightreel.functions.literals import literal
 from nightreel.functions.text import words
+from nightreel.operators.dedup import distinct_keys
 from nightreel.sources.workspace import materialize, materialize_and_measure
 
 FEWEST_SUBGENRES, MOST_SUBGENRES = 4, 16
 
 # A theme word is in at least so many overviews, unlike a name, and at most so many, unlike a phrase
 # that all blurbs use. The size of the vocabulary bounds the matrix that PCA decomposes.
-MIN_SHARE, MAX_SHARE, MIN_FILMS = 0.002, 0.12, 3
+MIN_SHARE, MAX_SHARE, MIN_OVERVIEWS = 0.002, 0.12, 3
 VOCABULARY_SIZE = 1000
 
 LABEL_WORDS = 6
@@ -40,52 +41,54 @@ def overview_subgenres(films: DataFrame, subgenres: int | None = None, seed: int
     """One row per film, with its `subgenre_id` and as `subgenre` the words most typical of that.
 
     Both are null for a film whose overview has no theme word. Without a number of `subgenres`, it
-    is taken from where the variance that the directions explain drops most steeply.
+    is taken from where the variance that the directions explain drops most steeply. The model
+    learns from each distinct overview once, so a much-copied text does not become a subgenre.
     """
     overviews, found = materialize_and_measure(
-        films.select("id", "title", words("overview").alias("words")), films=F.count("*")
+        distinct_keys(films, "overview").select(words("overview").alias("words")), n=F.count("*")
     )
-    weights = _theme_words(overviews, found["films"])
+    weights = _theme_words(overviews, found["n"])
     if len(weights) < max(FEWEST_SUBGENRES, subgenres or 0):
-        return overviews.selectExpr(
-            "id", "title", "int(NULL) AS subgenre_id", "string(NULL) AS subgenre"
-        )
+        return films.selectExpr("id", "title", "int(NULL) AS subgenre_id", "string(NULL) AS subgenre")
 
-    vectors = _tf_idf(weights).transform(overviews)
+    tf_idf = _tf_idf(weights)
+    vectors = materialize(tf_idf.transform(overviews).select("tf_idf"))
     size = min(subgenres or MOST_SUBGENRES, len(weights))
     directions = PCA(k=size, inputCol="tf_idf", outputCol="projection").fit(vectors)
     subgenres = subgenres or _steepest_drop(directions.explainedVariance.toArray())
     # The centres of k groups span k - 1 directions.
     kept = list(range(subgenres - 1))
-    slicer = VectorSlicer(inputCol="projection", outputCol="features", indices=kept)
-    projected = slicer.transform(directions.transform(vectors))
-    points = materialize(projected.select("id", "title", "features"))
+    project = PipelineModel(
+        [directions, VectorSlicer(inputCol="projection", outputCol="features", indices=kept)]
+    )
     has_theme = F.exists(vector_to_array(F.col("features")), lambda value: value != 0)
-    clusters = KMeans(k=subgenres, initSteps=3, tol=1e-3, seed=seed).fit(points.where(has_theme))
+    points = materialize(project.transform(vectors).select("features")).where(has_theme)
+    clusters = KMeans(k=subgenres, initSteps=3, tol=1e-3, seed=seed).fit(points)
 
     centres = np.array(clusters.clusterCenters())
     typicality = (centres - centres.mean(axis=0)) @ directions.pc.toArray()[:, kept].T
     vocabulary = np.array(list(weights))
     labels = [", ".join(vocabulary[np.argsort(-row)[:LABEL_WORDS]]) for row in typicality]
     return (
-        clusters.transform(points)
+        PipelineModel([tf_idf, project, clusters])
+        .transform(films.select("id", "title", words("overview").alias("words")))
         .select("id", "title", F.when(has_theme, F.col("prediction")).alias("subgenre_id"))
         .withColumn("subgenre", F.get(literal(labels, "array<string>"), "subgenre_id"))
     )
 
 
-def _theme_words(overviews: DataFrame, films: int) -> dict[str, float]:
+def _theme_words(overviews: DataFrame, total: int) -> dict[str, float]:
     """The vocabulary, with each word's inverse document frequency."""
     stop_words = {"", *StopWordsRemover.loadDefaultStopWords("english")}
     frequent = (
         overviews.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count").between(max(MIN_FILMS, MIN_SHARE * films), MAX_SHARE * films))
+        .where(F.col("count").between(max(MIN_OVERVIEWS, MIN_SHARE * total), MAX_SHARE * total))
         .orderBy(F.desc("count"), "word")
         .take(VOCABULARY_SIZE)
     )
-    return {word: math.log(films / count) for word, count in frequent if word not in stop_words}
+    return {word: math.log(total / count) for word, count in frequent if word not in stop_words}
 
 
 def _tf_idf(weights: dict[str, float]) -> PipelineModel:

@@ -34,6 +34,7 @@ def win_probabilities(
 
     def learn(training: DataFrame, size: int, held_out: DataFrame) -> DataFrame:
         model = LogisticRegression(regParam=penalty / size, maxIter=50, tol=1e-4).fit(training)
+        # The fitted model holds on to the session and so cannot be sent to the executors.
         weights = F.lit(model.coefficients.toArray().tolist())
         terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, w: x * w)
         log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)

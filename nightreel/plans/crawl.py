@@ -10,13 +10,8 @@ from nightreel.functions.genres import joined_codes
 from nightreel.functions.json_bodies import complete_object
 from nightreel.operators.dedup import distinct_keys, first_per_key
 from nightreel.plans import tmdb
-from nightreel.schemas import (
-    DETAIL_BODY,
-    DETAIL_FIELDS,
-    DISCOVERY_FIELDS,
-    FILM,
-    page_body,
-)
+from nightreel.schemas import DETAIL_BODY, DETAIL_FIELDS, DISCOVERY_FIELDS, FILM, page_body
+from nightreel.sources.workspace import materialize
 
 # The fields of a stored film that change from crawl to crawl.
 VOTE_FIELDS = ("popularity", "vote_average", "vote_count")
@@ -93,7 +88,9 @@ def film_changes(stored: DataFrame, discovered: DataFrame, details: DataFrame) -
 
     A stored film takes the crawl's vote figures, and its details if it never got any.
     """
-    crawled = tmdb.standardise(_collection_rows(discovered, details, "full"))
+    crawled = materialize(tmdb.standardise(_collection_rows(discovered, details, "full")))
+    # If the crawl is small, Spark picks its films out of the stored table without shuffling that.
+    touched = stored.select(FILM.names).join(crawled.select("id"), "id", "left_semi")
     is_new = F.expr("old.id IS NULL")
     takes_details = F.expr("old.id IS NULL OR (old.status IS NULL AND has_details)")
 
@@ -106,7 +103,7 @@ def film_changes(stored: DataFrame, discovered: DataFrame, details: DataFrame) -
 
     return (
         crawled.alias("new")
-        .join(stored.select(FILM.names).alias("old"), F.expr("new.id = old.id"), "left")
+        .join(touched.alias("old"), F.expr("new.id = old.id"), "left")
         .where("is_discovered OR old.id IS NOT NULL")
         .select(
             F.struct(*map(merged, FILM.names)).alias("after"),

@@ -228,6 +228,35 @@ def review_scorecard(rt_movies: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def subgenre_performance(
+    subgenres: DataFrame,
+    financial: DataFrame,
+    films: DataFrame,
+    reviews: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Return, critic-audience gap and top-critic gap of each subgenre, each with its sample size.
+
+    `subgenres` gives films' `id` a `subgenre`. Films without one form a row of their own.
+    """
+    returns = financial.select("id", without_unicorns("roi", rules).alias("roi"))
+    received = skew_join(films, top_critic_gaps(reviews), ["rt_id"], "left")
+    return (
+        subgenres.join(returns, "id", "left")
+        .join(received.select("id", DELTA, "gap"), "id", "left")
+        .groupBy("subgenre")
+        .agg(
+            F.count("*").alias("films"),
+            F.count("roi").alias("adjusted_films"),
+            F.avg("roi").alias("adjusted_avg_roi"),
+            F.count(DELTA).alias("reception_films"),
+            F.avg(DELTA).alias("avg_delta"),
+            F.count("gap").alias("paired_films"),
+            F.avg("gap").alias("avg_top_critic_gap"),
+        )
+    )
+
+
 def critic_reach(rt_reviews: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Estimated distinct critics, publications and movies per review year and for `all` years.
 

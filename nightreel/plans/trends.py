@@ -14,6 +14,8 @@ from nightreel.functions.text import pipe_list
 from nightreel.plans import tmdb
 from nightreel.sources.workspace import materialize
 
+MAX_MIXED_GENRES = 22
+
 _LAST_YEAR = 9999
 _ANY_GENRE = ""
 
@@ -164,6 +166,8 @@ def frequent_mixes(clean: DataFrame, genres: GenreBook, min_per_mille: int = 2)
     Subsets are taken of the distinct genre sets, not of the films, so beyond the first aggregate
     the work depends on the genre list alone. The empty set counts all films.
     """
+    if len(genres.co_genres) > MAX_MIXED_GENRES:
+        raise ValueError(f"mixes can be listed for at most {MAX_MIXED_GENRES} genres")
     names = F.sort_array(F.array_distinct(genres.names("genre_ids", with_target=False)))
     sets = _genre_lists(clean).groupBy(names.alias("names")).agg(F.sum("films").alias("films"))
     supports = materialize(

@@ -11,6 +11,7 @@ from nightreel.models import (
     tier_effects,
     winners,
 )
+from nightreel.plans import reception
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.warehouse import Warehouse
 from nightreel.study import Study
@@ -74,3 +75,14 @@ def overview_subgenre_discovery(
 ) -> DataFrame:
     """Group all loaded films by their overviews into subgenres such as the slasher."""
     return subgenres.overview_subgenres(Study.open(spark, folder).films_raw, k)
+
+
+def overview_subgenre_performance(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, k: int | None = None
+) -> DataFrame:
+    """Compare those subgenres by return, and by how critics and top critics receive them."""
+    study = Study.open(spark, folder, rules)
+    groups = subgenres.overview_subgenres(study.films_raw, k)
+    return reception.subgenre_performance(
+        groups, study.films_financial, study.reception_films, study.joinable_reviews, rules
+    )

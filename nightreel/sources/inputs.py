@@ -53,10 +53,15 @@ class Inputs:
 
     def stream(self, source: Source, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table's Parquet files as a stream, which works off a backlog in bounded batches."""
-        if not files.exists(self.spark, files.child(self.folder, f"{source.name}.parquet")):
+        path = files.child(self.folder, f"{source.name}.parquet")
+        if not files.exists(self.spark, path):
             raise FileNotFoundError(f"{self.folder} has no Parquet table {source.name} to stream")
-        reader = self.spark.readStream.schema(source.schema)
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        if files.describe(self.spark, path).size:
+            self.check(source)
+        # By default Spark silently skips a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(source.schema).options(
+            maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
+        )
         # A plain path must be a folder, while a glob may also name a single file.
         return reader.parquet(files.child(self.folder, f"{{{source.name}.parquet}}"))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightreel.operators.conform import union_all
-from nightreel.operators.joins import without_partner
 from nightreel.sources import files
 from nightreel.sources.delimited import read_csv, write_csv
 from nightreel.sources.workspace import new_folder
@@ -45,7 +44,9 @@ class Warehouse:
         return files.is_complete(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        """A stored table, as it is now."""
+        """A stored table, as it is now. A half-written one is refused."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.root} has no finished table {name}")
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
@@ -60,8 +61,10 @@ class Warehouse:
 
     def append_new(self, name: str, table: DataFrame, key: str) -> None:
         """Append the rows whose key is not stored yet, so that repeating the call adds nothing."""
+        # Looking up just the offered keys lets Spark scan a large table without shuffling it.
+        known = self.table(name).select(key).join(table.select(key), key, "left_semi")
         # All rows of a key go to one file, so a stop between files never leaves half of them.
-        unseen = without_partner(table, self.table(name), key).repartition(key)
+        unseen = table.join(known, key, "left_anti").select(table.columns).repartition(key)
         with _counting(unseen, self.path(name)) as rows:
             rows.write.options(**own_staging_folder()).parquet(self.path(name), mode="append")
 

@@ -1,8 +1,8 @@
-"""The shared folder where jobs keep intermediate results, which so survive lost executors."""
+"""The shared folder where jobs keep intermediate results, so that they survive lost executors."""
 
 import tempfile
-import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,40 +10,38 @@ from nightreel.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
-_scratch_tables: list[str] = []
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+    """The folder that the session names in `spark.checkpoint.dir`.
 
-    Where the setting is absent, a local session takes a temporary folder. A cluster must set it,
-    because its executors do not share a local disk.
+    Where it names none, a local session takes a temporary folder. A cluster must set it, because
+    its executors do not share a local disk.
     """
     context = spark.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="nightreel-"))
-        return context.getCheckpointDir()
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _temporary_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    application = f"nightreel-{spark.sparkContext.applicationId}"
+    return files.child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute the table once, store it in the shared folder and cut its lineage.
 
     Unlike a checkpoint, Parquet lets later steps read only what they need and see its true size.
+    The new folder is removed when the application ends.
     """
     spark = table.sparkSession
     path = new_folder(spark, "scratch")
-    _scratch_tables.append(path)
-    table.write.parquet(path)
+    table.write.parquet(path, mode="errorifexists")
+    file_system, own_folder = files.resolve(spark, path)
+    file_system.deleteOnExit(own_folder)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -54,11 +52,6 @@ def materialize_and_measure(table: DataFrame, **measures: Column) -> tuple[DataF
     return materialize(table.observe(observation, *named)), observation.get
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the tables that `materialize` has made in this process, and nothing else.
-
-    Results may still read them, so call this only when those are no longer needed.
-    """
-    while _scratch_tables:
-        file_system, location = files.resolve(spark, _scratch_tables.pop())
-        file_system.delete(location, True)
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="nightreel-")

@@ -39,6 +39,10 @@ class Study:
             return StoredStudy(warehouse, rules)
         return study
 
+    def check(self, *sources: schemas.Source) -> None:
+        """Open the genre list and the given inputs, so that a fault shows before any write."""
+        side_by_side(self.spark, [lambda: self.genres.target, lambda: self.inputs.check(*sources)])
+
     @cached_property
     def genres(self) -> GenreBook:
         """The genre list of the inputs, or TMDB's own if they have none."""
@@ -181,7 +185,7 @@ class Study:
 
     def link_catalogues(self) -> DataFrame:
         """Return `films_with_rt`, and meanwhile match IMDb's ids, which does not depend on it."""
-        side_by_side(self.spark, [lambda: self.genres, lambda: self.inputs.check(*_LINKED_INPUTS)])
+        self.check(*_LINKED_INPUTS)
         films, _ = side_by_side(self.spark, [lambda: self.films_with_rt, lambda: self.imdb_pairs])
         return films
 

@@ -1,5 +1,6 @@
 """Column expressions, on the values where a plain cast or trim would go wrong."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from nightreel.functions import dates, finance, numbers, scores, statistics, tex
 from nightreel.functions.genres import GenreBook, serialised_genres
 from nightreel.functions.json_bodies import complete_object
 from nightreel.rules import Rules
-from nightreel.schemas import INT, record
+from nightreel.schemas import INT, page_body, record
 from tests.support import evaluate, rows_of
 
 GENRES = GenreBook()
@@ -130,7 +131,7 @@ CASES = {
     "complete_object": (
         lambda column: F.isnotnull(complete_object(column, record(a=INT))),
         {
-            **dict.fromkeys(['{"a": 1}', " {}\n", '{"b": [{"a": "}"}]}'], True),
+            **dict.fromkeys(['{"a": 1}', '{"a": "text"}', " {}\n", '{"b": [{"a": "}"}]}'], True),
             **dict.fromkeys(['{"a": 1', '{"a": 1}}', "{}{}", "{},{}", "{}]", '{"b": [{}'], False),
             **dict.fromkeys(["{'a': 1}", '[{"a": 1}]', "null", "7", '""', "<html>", "", None], False),
         },
@@ -152,6 +153,27 @@ def test_white_space_list_and_regex_class_agree(spark):
     assert "".join(c for c, is_space in zip(characters, found) if is_space) == text.WHITE_SPACE
 
 
+def test_cut_and_garbled_bodies_count_only_where_they_are_still_an_object(spark):
+    results = [{"id": 1, "title": 'a"]}', "genre_ids": [27, 53], "x": {"y": [True]}}, None, {"id": 2}]
+    body = json.dumps({"page": 1, "results": results, "total_results": 2})
+    bodies = [
+        body[:place] + damage + ending
+        for place in range(len(body) + 1)
+        for damage in ("", *'"{}[],:x')
+        for ending in ("", body[place:], body[place + 1 :])
+    ]
+
+    def is_object(candidate: str) -> bool:
+        try:
+            return isinstance(json.loads(candidate), dict)
+        except ValueError:
+            return False
+
+    schema = page_body(["id", "title", "genre_ids"])
+    found = evaluate(spark, lambda column: F.isnotnull(complete_object(column, schema)), bodies)
+    assert [body for body, counts in zip(bodies, found) if counts != is_object(body)] == []
+
+
 def test_roi_rounds_every_half_away_from_zero(spark):
     budget = 20_000
     revenues = spark.range(10_001, 60_000, 2)

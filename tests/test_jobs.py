@@ -145,6 +145,12 @@ def test_ratings_without_titles_skip_the_search(spark, tmp_path, warehouse):
     assert sum(warehouse.table(name).count() for name in outcomes) == len(awkward.TITLES)
 
 
+@pytest.mark.parametrize(("merge_undated", "slugs"), [(True, ["leap"]), (False, ["leap", "leap-2"])])
+def test_undated_namesakes_can_be_kept_apart(spark, folder, merge_undated, slugs):
+    movies = Study(spark, folder, Rules(merge_undated=merge_undated)).rt_movies
+    assert sorted(row.rt_id for row in movies.where("title = 'Leap'").collect()) == slugs
+
+
 def test_missing_columns_stop_a_refresh_before_any_write(spark, folder, tmp_path, warehouse):
     inputs = tmp_path / "inputs"
     shutil.copytree(folder, inputs, ignore=shutil.ignore_patterns("rt_critic_reviews*"))

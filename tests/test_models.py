@@ -198,6 +198,20 @@ def test_planted_subgenres_are_found_and_named(spark, tmp_path):
     assert all(set(name.split(", ")) <= set(themes[theme].split()) for theme, name in groups)
 
 
+def test_subgenre_performance_equals_a_recount(spark, sample, financial, reviews):
+    films = models.overview_subgenre_discovery(spark, sample).toPandas().set_index("id")
+    received = Study(spark, sample).reception_films.toPandas().set_index("id")
+    means = reviews.groupby(["rt_id", "is_top_critic"])["normalized_score"].mean().unstack()
+    films["roi"] = financial.set_index("id")["roi"].where(lambda roi: roi <= 10_000)
+    films["delta"] = received["critic_audience_delta"]
+    films["gap"] = received["rt_id"].map(means[True] - means[False])
+    expected = films.groupby("subgenre", dropna=False).agg(
+        {"title": "size", **dict.fromkeys(["roi", "delta", "gap"], ["count", "mean"])}
+    )
+    found = models.overview_subgenre_performance(spark, sample).toPandas().set_index("subgenre")
+    np.testing.assert_allclose(found.sort_index(), expected.sort_index())
+
+
 def world(sign: int) -> dict:
     """Made-up catalogues in which every assumption holds or, for a sign of -1, its opposite does."""
     draw = random.Random(6)

@@ -126,14 +126,11 @@ def test_a_half_written_revision_is_invisible(spark, tmp_path):
     assert (table.read().count(), table.next_revision()) == (2, 1)
 
 
-def test_scratch_lies_in_the_checkpoint_folder_and_only_scratch_is_released(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "_scratch_tables", [])
-    scratch = Path(urlparse(workspace.materialize(spark.range(3)).inputFiles()[0]).path).parent
-    neighbour = scratch.with_name("not-ours")
-    neighbour.mkdir()
-    assert scratch.is_relative_to(spark.conf.get(workspace.CHECKPOINT_SETTING))
-    workspace.release_scratch(spark)
-    assert (scratch.exists(), neighbour.exists()) == (False, True)
+def test_intermediate_results_are_files_in_the_checkpoint_folder(spark):
+    table = workspace.materialize(spark.range(3))
+    folder = spark.conf.get(workspace.CHECKPOINT_SETTING)
+    assert table.count() == 3
+    assert all(Path(urlparse(file).path).is_relative_to(folder) for file in table.inputFiles())
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

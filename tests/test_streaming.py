@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the arrival order, and also after a restart."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -32,7 +33,11 @@ def inputs_without(complete: str, table: str, folder: Path) -> str:
 
 
 def deliver(folder: str, table: str, number: int, rows: list[dict]) -> None:
-    write_table(Path(folder, f"{table}.parquet", f"{number}.parquet"), table, rows)
+    """Add a file. Each is dated a month before the last, as if restored from an archive."""
+    path = Path(folder, f"{table}.parquet", f"{number}.parquet")
+    write_table(path, table, rows)
+    written = path.stat().st_mtime - number * 30 * 86_400
+    os.utime(path, (written, written))
 
 
 def backwards_in_parts(table: str, parts: int) -> list[list[dict]]:
