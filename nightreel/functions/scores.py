@@ -56,7 +56,7 @@ def _fraction(score: ColumnOrName) -> Column:
         strip(F.substring_index(score, "/", side)).try_cast("double") for side in (1, -1)
     )
     percentage = F.try_divide(numerator * 100, denominator)
-    # The inner rounding removes binary noise, so that a decimal tie is seen as one and goes to even.
+    # The inner rounding removes binary noise, so a decimal tie is seen as one and goes to even.
     tenths = F.rint(F.rint(percentage * 1e9) / 1e8)
     is_fraction = matches(score, f"{NUMBER}{SPACE}*+/{SPACE}*+{NUMBER}")
     return F.when(is_fraction & (F.abs(percentage) < _LARGEST_PERCENTAGE), tenths / 10)

@@ -1,4 +1,4 @@
-"""Clean each catalogue into stored tables and reports. Later steps read what earlier ones stored."""
+"""Clean each catalogue into tables and reports. Later steps read what earlier ones stored."""
 
 from functools import partial
 
@@ -108,7 +108,7 @@ def store_combined(study: Study, warehouse: Warehouse) -> DataFrame:
 
 
 def export_genre_rejects(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Export only the two genre reject reports, and return them as one table with their `source`."""
+    """Export only the two genre reject reports, and return their rows with their `source`."""
 
     def export(source: str, records: DataFrame) -> DataFrame:
         rejects = audits.genre_rejects(records, f"{source}_id", study.genres)

@@ -24,7 +24,9 @@ COLLECTED = "collected_films"
 _APPENDED_LINE = 2**63 - 1
 
 
-def whole_collection(study: Study, warehouse: Warehouse, *, may_be_absent: bool = False) -> DataFrame:
+def whole_collection(
+    study: Study, warehouse: Warehouse, *, may_be_absent: bool = False
+) -> DataFrame:
     """The input's rows and, with `is_new` true, the films that have been appended since."""
     spark, path = study.spark, warehouse.csv_path(COLLECTED)
     has_appended = files.exists(spark, path)

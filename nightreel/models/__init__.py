@@ -1 +1 @@
-"""Statistical models. Spark handles all rows; at most a fixed number of coefficients is collected."""
+"""Statistical models. Spark handles all rows; only a bounded set of coefficients is collected."""

@@ -15,7 +15,7 @@ from nightreel.functions.literals import small_table
 from nightreel.functions.statistics import moments, upper_tail, welch_t
 from nightreel.operators.conform import union_all
 from nightreel.operators.dedup import first_per_key
-from nightreel.plans import finance, reception, tmdb, trends
+from nightreel.plans import reception, tmdb, trends
 from nightreel.rules import Rules
 from nightreel.study import Study
 
@@ -51,7 +51,7 @@ CLAIMS = (
     Claim(4, "prestige_bias", "top minus other critics' score", "elevated"),
     Claim(5, "independents_return_more", "roi without extreme hits", "independent"),
     Claim(5, "majors_earn_more", "revenue", "major"),
-    Claim(6, "events_shift_genres", "change of the genre mix since the year before", "event starts"),
+    Claim(6, "events_shift_genres", "yearly change of the genre mix", "event starts"),
     Claim(7, "critics_favour_non_english", "critic minus audience score", "non_english"),
 )
 
@@ -77,7 +77,12 @@ def evidence(study: Study) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list((side, sample))) AS samples"))
     )
     claims = small_table(
-        study.spark, CLAIMS, assumption_no="int", claim="string", measure="string", favoured="string"
+        study.spark,
+        CLAIMS,
+        assumption_no="int",
+        claim="string",
+        measure="string",
+        favoured="string",
     )
     t_value, degrees = welch_t(F.col("own"), F.col("other"))
     return (
@@ -109,14 +114,19 @@ def verdicts(comparisons: DataFrame, significance: float = 0.05) -> DataFrame:
     statement = F.element_at(F.lit(list(ASSUMPTIONS.values())), F.col("assumption_no"))
     verdict = F.when(F.col("p_value") < significance, "confirmed").otherwise("rejected")
     return weakest.select(
-        "assumption_no", statement.alias("assumption"), verdict.alias("verdict"), *weakest.columns[1:]
+        "assumption_no",
+        statement.alias("assumption"),
+        verdict.alias("verdict"),
+        *weakest.columns[1:],
     )
 
 
 def _samples(table: DataFrame, **claims: tuple[Column, str]) -> DataFrame:
     """One row per claim and input row, given each claim's group and its measured column."""
     rows = [
-        F.struct(F.lit(claim).alias("claim"), side.alias("side"), F.expr(f"double({value}) AS value"))
+        F.struct(
+            F.lit(claim).alias("claim"), side.alias("side"), F.expr(f"double({value}) AS value")
+        )
         for claim, (side, value) in claims.items()
     ]
     return table.select(F.inline(F.array(*rows)))
@@ -126,7 +136,7 @@ def _finance_samples(films: DataFrame, rules: Rules) -> DataFrame:
     budget_tier = F.col("budget_tier")
     cost = F.when(budget_tier.isin(rules.tier_names[:2]), "cheap").otherwise(budget_tier)
     month = F.expr("monthname(make_date(2000, release_month, 1))")
-    halo = F.expr("CASE WHEN release_month = 11 THEN 'Nov' WHEN release_month <> 10 THEN 'rest' END")
+    halo = F.when(month == "Nov", "Nov").when(month != "Oct", "rest")
     distributor = F.expr("IF(tier IN ('major', 'independent'), tier, NULL)")
     adjusted_roi = f"IF(roi <= {rules.unicorn_roi}, roi, NULL)"
     return _samples(
@@ -186,4 +196,5 @@ def _genre_shift_samples(clean: DataFrame, timeline: DataFrame, genres: GenreBoo
     )
     starts = trends.dated_events(timeline).selectExpr("start_year AS year", "true AS starts")
     years = shifts.join(starts.distinct(), "year", "left")
-    return _samples(years, events_shift_genres=(F.expr("IF(starts, 'event starts', 'quiet')"), "shift"))
+    kind_of_year = F.expr("IF(starts, 'event starts', 'quiet')")
+    return _samples(years, events_shift_genres=(kind_of_year, "shift"))

@@ -54,7 +54,11 @@ def critic_and_movie_effects(
         )
     )
     critics = summed("critic", cells, "explained").select(
-        "critic", "n", "points", weight.alias("weight"), (excess - F.col("explained")).alias("residual")
+        "critic",
+        "n",
+        "points",
+        weight.alias("weight"),
+        (excess - F.col("explained")).alias("residual"),
     )
     # The system is diagonally dominant by `penalty`, so no error exceeds residual / penalty.
     critics = _solve(cells, critics, tolerance * penalty, max_iterations)
@@ -75,7 +79,9 @@ def critic_and_movie_effects(
     return report("critic", critics).unionByName(report("movie", movies))
 
 
-def _solve(cells: DataFrame, critics: DataFrame, max_residual: float, max_iterations: int) -> DataFrame:
+def _solve(
+    cells: DataFrame, critics: DataFrame, max_residual: float, max_iterations: int
+) -> DataFrame:
     """Find the critics' `effect`, starting from 0, at which no `residual` exceeds the bound."""
     fixed = ["critic", "n", "points", "weight"]
     critics = critics.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image")

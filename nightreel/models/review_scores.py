@@ -20,7 +20,9 @@ def estimated_scores(
     """
 
     def learn(training: DataFrame, size: int, held_out: DataFrame) -> DataFrame:
-        regression = LinearRegression(solver="l-bfgs", regParam=penalty / size, maxIter=15, tol=1e-3)
+        regression = LinearRegression(
+            solver="l-bfgs", regParam=penalty / size, maxIter=15, tol=1e-3
+        )
         return regression.fit(training).transform(held_out)
 
     tags = [F.concat(F.lit(f"{name}="), name) for name in CATEGORIES]

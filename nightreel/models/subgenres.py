@@ -49,7 +49,9 @@ def overview_subgenres(films: DataFrame, subgenres: int | None = None, seed: int
     )
     weights = _theme_words(overviews, found["n"])
     if len(weights) < max(FEWEST_SUBGENRES, subgenres or 0):
-        return films.selectExpr("id", "title", "int(NULL) AS subgenre_id", "string(NULL) AS subgenre")
+        return films.selectExpr(
+            "id", "title", "int(NULL) AS subgenre_id", "string(NULL) AS subgenre"
+        )
 
     tf_idf = _tf_idf(weights)
     vectors = materialize(tf_idf.transform(overviews).select("tf_idf"))

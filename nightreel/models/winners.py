@@ -30,7 +30,7 @@ FEATURES = (
 def win_probabilities(
     financial: DataFrame, rules: Rules = DEFAULT_RULES, folds: int = 4, penalty: float = 1.0
 ) -> DataFrame:
-    """Each film's `is_winner` and its `win_probability` under a cross-fitted logistic regression."""
+    """Each film's `is_winner` and `win_probability`, by a cross-fitted logistic regression."""
 
     def learn(training: DataFrame, size: int, held_out: DataFrame) -> DataFrame:
         model = LogisticRegression(regParam=penalty / size, maxIter=50, tol=1e-4).fit(training)
@@ -57,7 +57,7 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
     )
     return running_totals(per_probability, [], ["win_probability"], F.col("others")).selectExpr(
         "coalesce(sum(winners + others), 0) AS films",
-        "try_divide(sum(winners * (before + others / 2)), double(sum(winners)) * sum(others)) AS auc",
+        "try_divide(sum(winners * (before + others / 2)), 1D * sum(winners) * sum(others)) AS auc",
         "sum(winners) / sum(winners + others) AS winner_share",
         "sum(win_probability * (winners + others)) / sum(winners + others) AS mean_probability",
     )

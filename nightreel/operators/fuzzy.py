@@ -38,12 +38,11 @@ _MAX_TASKS = 1_000_000
 # Grams are hashed to this many slots, which bounds the table of their frequencies.
 _SLOTS = 4093
 
-_CODE_POINTS = "transform(split(_text, ''), letter -> ascii(letter))"
-
 # Bit sets of the letters that a text holds at least once, twice and three times. One edit flips at
 # most one bit, so the bits in which two texts differ are a lower bound on the edits between them.
-_LETTER_SETS = f"""aggregate(
-    transform({_CODE_POINTS}, point -> shiftleft(1L, point % 64)),
+# The third set is folded into the little-used half of the second.
+_LETTER_SETS = """aggregate(
+    transform(_points, point -> shiftleft(1L, point % 64)),
     array(0L, 0L, 0L),
     (sets, bit) -> array(sets[0] | bit, sets[1] | (sets[0] & bit), sets[2] | (sets[1] & bit)),
     sets -> array(sets[0], sets[1] ^ shiftleft(sets[2], 32) ^ shiftrightunsigned(sets[2], 32))
@@ -86,13 +85,16 @@ def best_match_join(
         raise ValueError(f"min_score must be from 1 to 100, not {min_score}")
 
     seekers = left.withColumn("_text", sorted_words(left_text))
-    offers = right.select(*keys, sorted_words(right_text).alias("_text"), F.struct("*").alias("_offer"))
+    offers = right.withColumns(
+        {"_text": sorted_words(right_text), "_offer": F.struct(*right.columns)}
+    )
     preference = [f"_offer.{name}" for name in tie_break]
-    both_sides = union_all([seekers.select(*keys, "_text"), offers])
-    texts = first_per_key(
-        both_sides.withColumn("_is_left", F.isnull("_offer")), ["_text", "_is_left", *keys], preference
+    both_sides = union_all(
+        [seekers.select(*keys, "_text"), offers.select(*keys, "_text", "_offer")]
     )
-    texts = materialize(texts.selectExpr("*", _gram_slots(min_score), f"{_LETTER_SETS} AS _letters"))
+    both_sides = both_sides.withColumn("_is_left", F.isnull("_offer"))
+    distinct = first_per_key(both_sides, ["_text", "_is_left", *keys], preference)
+    texts = materialize(_with_signatures(distinct, min_score))
     texts = texts.where("_text <> ''").dropna(subset=["_text", *keys])
 
     counts = _count_slots(texts, keys)
@@ -114,10 +116,15 @@ def _uses_bigrams(min_score: int) -> bool:
     return 3 * min_score > 200
 
 
-def _gram_slots(min_score: int) -> str:
-    """The slot of each gram of the text. Bigrams include a pad at each end."""
-    before = f"array_prepend({_CODE_POINTS}, 0)" if _uses_bigrams(min_score) else "array()"
-    return f"zip_with({before}, {_CODE_POINTS}, (a, b) -> pmod(hash(a, b), {_SLOTS})) AS _slots"
+def _with_signatures(texts: DataFrame, min_score: int) -> DataFrame:
+    """Add the text's `_letters` and the `_slots` of its grams. Bigrams have a pad at each end."""
+    before = "array_prepend(_points, 0)" if _uses_bigrams(min_score) else "array()"
+    slots = f"zip_with({before}, _points, (a, b) -> pmod(hash(a, b), {_SLOTS}))"
+    return (
+        texts.withColumn("_points", F.transform(F.split("_text", ""), F.ascii))
+        .withColumns({"_slots": F.expr(slots), "_letters": F.expr(_LETTER_SETS)})
+        .drop("_points")
+    )
 
 
 def _count_slots(texts: DataFrame, keys: Sequence[str]) -> _SlotCounts:
@@ -162,18 +169,22 @@ def _rarest_slots(texts: DataFrame, counts: _SlotCounts, min_score: int) -> Data
     )
 
 
-def _tiled(probes: DataFrame, keys: Sequence[str], counts: _SlotCounts, tile_rows: int) -> DataFrame:
+def _tiled(
+    probes: DataFrame, keys: Sequence[str], counts: _SlotCounts, tile_rows: int
+) -> DataFrame:
     """Put each row in one share of its side of the slot, once for each share of the other side."""
 
     def shares(texts: list[int]) -> Column:
         table = [count // tile_rows + 1 for count in texts]
         return F.get(literal(table, "array<int>"), "_slot") if max(table) > 1 else F.lit(1)
 
+    grid = {"_left_shares": shares(counts.left), "_right_shares": shares(counts.right)}
+    others = "sequence(0, IF(_is_left, _right_shares, _left_shares) - 1)"
     own = "pmod(hash(_text), IF(_is_left, _left_shares, _right_shares))"
     cell = F.expr(f"IF(_is_left, array({own}, _other), array(_other, {own}))")
     return (
-        probes.withColumns({"_left_shares": shares(counts.left), "_right_shares": shares(counts.right)})
-        .selectExpr("*", "explode(sequence(0, IF(_is_left, _right_shares, _left_shares) - 1)) _other")
+        probes.withColumns(grid)
+        .withColumn("_other", F.explode(F.expr(others)))
         .withColumn("_tile", F.xxhash64("_slot", cell, *keys))
         .selectExpr(
             "_tile",

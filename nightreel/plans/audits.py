@@ -170,9 +170,10 @@ def unmapped_tokens(titles: DataFrame, listings: DataFrame, genres: GenreBook) -
             {"tokens": label_tokens("genres"), "in_genre": genres.lists_target("genres")}
         )
         .withColumn("token", F.explode(F.array_except("tokens", known)))
+        .withColumn("repeats", F.expr("size(tokens) - size(array_remove(tokens, token))"))
         .groupBy("source", "token")
         .agg(
-            F.expr("sum(count * (size(tokens) - size(array_remove(tokens, token)))) AS occurrences"),
+            F.expr("sum(count * repeats) AS occurrences"),
             F.expr("sum(count) AS records"),
             F.expr("sum(IF(in_genre, count, 0)) AS horror_records"),
         )

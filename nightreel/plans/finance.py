@@ -96,7 +96,7 @@ def roi_distribution(financial: DataFrame) -> DataFrame:
 
 
 def roi_quantile_estimates(financial: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Percentiles of return per decade and tier from a sketch, off by at most 1/accuracy in rank."""
+    """Sketched percentiles of return per decade and tier, off by at most 1/accuracy in rank."""
     percents = (10, 50, 90, 99)
     sketch = F.percentile_approx("roi", [percent / 100 for percent in percents], accuracy)
     return (
@@ -137,7 +137,7 @@ def budget_curve(financial: DataFrame, bands: int = 20, rules: Rules = DEFAULT_R
 
 
 def with_distributor_tier(films: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Add the `tier` of the film's `distributor`, or `unknown` if it has none or an unlisted one."""
+    """Add the `tier` of the film's `distributor`, or `unknown` if that is null or unlisted."""
     return skew_join(films, tiers, ["distributor"], "left").fillna("unknown", ["tier"])
 
 

@@ -53,7 +53,7 @@ def standard_titles(basics: DataFrame, genres: GenreBook) -> DataFrame:
 
 
 def pair_by_id(titles: DataFrame, ratings: DataFrame) -> IdPairs:
-    """Match the genre's titles to ratings by id. One stored join also gives both sides' leftovers."""
+    """Match the genre's titles to ratings by id. The same join gives both sides' leftovers."""
     titles = titles.where("in_genre").select(_TITLE_COLUMNS)
     has_titles = "title" in ratings.columns
     ratings = nullify(ratings, IMDB_NULL_TOKENS).selectExpr(
@@ -72,12 +72,15 @@ def pair_by_id(titles: DataFrame, ratings: DataFrame) -> IdPairs:
     exact = paired.where("is_title AND rating_id IS NOT NULL").drop("is_title")
     unrated = paired.where("is_title AND rating_id IS NULL").select(_TITLE_COLUMNS)
     if found["candidates"]:
-        return IdPairs(exact, unrated, paired.where("is_title IS NULL").select(ratings.columns), True)
+        candidates = paired.where("is_title IS NULL").select(ratings.columns)
+        return IdPairs(exact, unrated, candidates, is_searchable=True)
     is_searchable = has_titles and not ratings.join(titles, same_id, "left_anti").isEmpty()
     return IdPairs(exact, unrated, None, is_searchable)
 
 
-def link_ratings(pairs: IdPairs, rules: Rules = DEFAULT_RULES, *, suggest: bool = False) -> DataFrame:
+def link_ratings(
+    pairs: IdPairs, rules: Rules = DEFAULT_RULES, *, suggest: bool = False
+) -> DataFrame:
     """One row per title, with its rating and how it was found.
 
     `match_kind` is `exact` for a rating under the title's own id. Other titles take the candidate

@@ -36,7 +36,7 @@ def language_side() -> Column:
 
 
 def genre_divergence(films: DataFrame, genres: GenreBook) -> DataFrame:
-    """The scores and their gap per genre, ranked by the gap. The target's row is the overall one."""
+    """The scores and their gap per genre, ranked by the gap. The target's row is the total."""
     tagged = (
         films.withColumn("tags", genres.names("genre_ids"))
         .select("*", F.posexplode("tags").alias("place", "genre_name"))
@@ -130,7 +130,8 @@ def finance_correlation(films: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .selectExpr("id", "population", f"stack({len(variables)}, {stacked}) AS (variable, value)")
     )
     scale = ["population", "variable"]
-    ranked = skew_join(values, ranking.mean_ranks(values, scale, "value"), [*scale, "value"], "inner")
+    ranks = ranking.mean_ranks(values, scale, "value")
+    ranked = skew_join(values, ranks, [*scale, "value"], "inner")
     points = (
         ranked.groupBy("population", "id")
         .pivot("variable", list(variables))
@@ -187,7 +188,9 @@ def top_critic_effect(films: DataFrame, reviews: DataFrame, genres: GenreBook) -
 def top_critic_gaps(reviews: DataFrame) -> DataFrame:
     """Per movie that both classes scored, the top critics' mean minus the others' as `gap`."""
     both = scores_by_critic_class(reviews).where("top_reviews > 0 AND other_reviews > 0")
-    return both.selectExpr("rt_id", "top_points / top_reviews - other_points / other_reviews AS gap")
+    return both.selectExpr(
+        "rt_id", "top_points / top_reviews - other_points / other_reviews AS gap"
+    )
 
 
 def top_critic_paired_test(films: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -223,7 +226,11 @@ def review_scorecard(rt_movies: DataFrame, reviews: DataFrame) -> DataFrame:
         .fillna(0, counts)
         .withColumn("fresh_pct", percentage("fresh", F.expr("fresh + rotten")))
         .selectExpr(
-            *movies.columns, *counts, "fresh_pct", "avg_score", "tomatometer - fresh_pct AS meter_gap"
+            *movies.columns,
+            *counts,
+            "fresh_pct",
+            "avg_score",
+            "tomatometer - fresh_pct AS meter_gap",
         )
     )
 
@@ -265,7 +272,7 @@ def critic_reach(rt_reviews: DataFrame, precision_bits: int = 14) -> DataFrame:
     subjects = {"critics": "critic_name", "publications": "publication_name", "movies": "rt_id"}
     sketches = rt_reviews.groupBy(F.year("creation_date").alias("year")).agg(
         F.count("*").alias("reviews"),
-        *(F.hll_sketch_agg(column, precision_bits).alias(name) for name, column in subjects.items()),
+        *(F.hll_sketch_agg(field, precision_bits).alias(name) for name, field in subjects.items()),
     )
     periods = F.expr("explode(array(coalesce(lpad(string(year), 4, '0'), 'unknown'), 'all'))")
     return (

@@ -91,7 +91,7 @@ def by_genre(
 
 
 def with_release(films: DataFrame) -> DataFrame:
-    """Add `release_year` and `release_month`, which are 0 and null unless the date is a real day."""
+    """Add `release_year` and `release_month`: 0 and null unless the date is a real day."""
     day = iso_day("release_date")
     return films.withColumns({"release_year": year_or_unknown(day), "release_month": F.month(day)})
 

@@ -181,15 +181,15 @@ def frequent_mixes(clean: DataFrame, genres: GenreBook, min_per_mille: int = 2)
     )
     return (
         supports.where("size(mix) > 1")
-        .withColumn("films_with", small_sets.scalar())
-        .withColumn("total", F.try_element_at("films_with", F.lit(_ANY_GENRE)))
+        .withColumn("holding", small_sets.scalar())
+        .withColumn("total", F.try_element_at("holding", F.lit(_ANY_GENRE)))
         .where(f"1000 * films >= {min_per_mille:d} * total")
         .selectExpr(
             "array_join(mix, '|') AS genres",
             "size(mix) AS genre_count",
             "films",
             "100D * films / total AS support_pct",
-            "aggregate(mix, films / total, (lift, name) -> lift * total / films_with[name]) AS lift",
+            "aggregate(mix, films / total, (lift, name) -> lift * total / holding[name]) AS lift",
         )
     )
 

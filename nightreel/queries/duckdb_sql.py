@@ -22,7 +22,8 @@ _CONSTANTS = {
         " '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
     ),
     "date_formats": (
-        "['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%b %d, %Y', '%B %d, %Y', '%m/%d/%Y']"
+        "['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S',"
+        " '%b %d, %Y', '%B %d, %Y', '%m/%d/%Y']"
     ),
     "roi_measures": (
         "count(*) AS films, avg(roi) AS avg_roi, count(*) FILTER (roi <= 10000) AS adjusted_films,"

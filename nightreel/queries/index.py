@@ -18,7 +18,9 @@ from nightreel.queries import (
     trends,
 )
 
-AREAS = (crawl, deliveries, catalogues, linkage, audits, finance, reception, trends, models, streams)
+AREAS = (
+    crawl, deliveries, catalogues, linkage, audits, finance, reception, trends, models, streams
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

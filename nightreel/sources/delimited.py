@@ -133,5 +133,5 @@ def _with_line_numbers(records: DataFrame) -> DataFrame:
     )
     last_line = F.sum("_records").over(Window.orderBy("_file", "_split"))
     shifts = splits.select("_file", "_split", (last_line - F.col("_last_row")).alias("_shift"))
-    numbered = records.join(shifts, ["_file", "_split"]).withColumn(LINE_NO, F.expr("_row + _shift"))
-    return numbered.drop("_shift")
+    shifted = records.join(shifts, ["_file", "_split"])
+    return shifted.withColumn(LINE_NO, F.expr("_row + _shift")).drop("_shift")

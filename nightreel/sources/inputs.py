@@ -48,7 +48,8 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         if len(table.inputFiles()) >= cores:
             return table
-        tasks = min(cores, files.describe(self.spark, self.find(source)).size // _BYTES_WORTH_A_TASK)
+        size = files.describe(self.spark, self.find(source)).size
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         return table.repartition(tasks) if tasks > len(table.inputFiles()) else table
 
     def stream(self, source: Source, bytes_per_batch: int = 64 << 30) -> DataFrame:

@@ -12,6 +12,7 @@ import sys
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightreel.functions.shipping import shipped
-from nightreel.schemas import BIGINT, FEEDS, TEXT, record, text_record
+from nightreel.schemas import BIGINT, FEEDS, TEXT, record
 from nightreel.sources.delimited import TAB_SUFFIXES
 
 FILE_CHECK = record(
@@ -56,7 +57,7 @@ def read_records(files: DataFrame, feed: str, *, only_complete: bool = True) ->
     columns = {
         name: header for name, header in source.file_headers.items() if name not in source.optional
     }
-    schema = record(*record(file_name=TEXT, encoding=TEXT, record_no=BIGINT), *text_record(*columns))
+    schema = record(file_name=TEXT, encoding=TEXT, record_no=BIGINT, **dict.fromkeys(columns, TEXT))
     required = source.required_headers if only_complete else []
     read = partial(_read_batches, list(columns.values()), required, to_arrow_schema(schema))
     chosen = files.where(files["feed"] == feed).select("file_name", "file_bytes")
@@ -74,7 +75,9 @@ def _check_batches(
         file = _open(name, content)
         if file is None:
             return name, feed, "unreadable", None, None, None
-        missing = ",".join(header for header in required.get(feed, []) if header not in file.headers)
+        missing = ",".join(
+            header for header in required.get(feed, []) if header not in file.headers
+        )
         records = sum(1 for _ in file.records) if count_records else None
         return name, feed, "missing_columns" if missing else "ok", file.encoding, records, missing
 
@@ -140,5 +143,5 @@ def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := [row for _, row in zip(range(_BATCH_ROWS), rows)]:
+    while chunk := list(islice(rows, _BATCH_ROWS)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)

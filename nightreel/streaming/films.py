@@ -50,7 +50,9 @@ def film_discovery(pages: DataFrame, stored: DataFrame, warehouse: Warehouse) ->
     return StreamJob(name, warehouse, writer, table.read)
 
 
-def tier_roi(collection: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> StreamJob:
+def tier_roi(
+    collection: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+) -> StreamJob:
     """Keep the return by budget tier current.
 
     A late row with a lower `line_no` replaces its film, which may then change tier or drop out.
@@ -80,7 +82,9 @@ def tier_roi(collection: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT
     def store(batch: DataFrame, batch_id: int) -> None:
         changed = films.upsert(batch, batch_id)
         replaced = films.read(before=batch_id).join(changed, "id", "left_semi")
-        parts = [tiers.read(before=batch_id), contributions(replaced, -1), contributions(changed, 1)]
+        parts = [
+            tiers.read(before=batch_id), contributions(replaced, -1), contributions(changed, 1)
+        ]
         totals = (
             union_all(parts)
             .groupBy("budget_tier")

@@ -32,7 +32,9 @@ FILMS = [
     film(11, release_date="", vote_count=None),
     film(12, vote_count=9),
     film(13, vote_count=10, budget=10_000, popularity=1.5),
-    film(14, budget=10_001, revenue=None, popularity=1.5, original_language=None, title="Evil Dead"),
+    film(
+        14, budget=10_001, revenue=None, popularity=1.5, original_language=None, title="Evil Dead"
+    ),
     film(15, status=None, budget=None, revenue=None),
     film(16, title="Crimson Harvest Moon", release_date="1980-05-01", genre_ids="27|18|35|53"),
     film(17, title="Night Shift", release_date="1990-01-01", production_countries=""),
@@ -108,9 +110,13 @@ REVIEWS = [
 ]
 
 PAGES = [
-    page(1, "broad", [_found(20, vote_count=1), _found(21, genre_ids=[]), _found(21, title="Second")]),
+    page(
+        1, "broad", [_found(20, vote_count=1), _found(21, genre_ids=[]), _found(21, title="Second")]
+    ),
     page(2, "year", [_found(20, vote_count=2), _found(None), _found(1, vote_count=77)], total=3),
-    page(3, "year", [_found(20, vote_count=3), _found(20, vote_count=40, genre_ids=[27, 10770, 53])]),
+    page(
+        3, "year", [_found(20, vote_count=3), _found(20, vote_count=40, genre_ids=[27, 10770, 53])]
+    ),
     page(4, "year", [_found(2), _found(22, title="", overview='say "no",\nplease')], year=1999),
     page(5, "year", [], year=1950),
     {**page(6, "year", []), "body": '{"results":[{"id":23},{"id":2'},

@@ -83,7 +83,9 @@ def film(film_id: int, **fields: object) -> dict:
 
 def imdb_title(tconst: str, title: str | None, **fields: object) -> dict:
     """A raw IMDb horror title of 2001."""
-    return {"tconst": tconst, "primary_title": title, "start_year": "2001", "genres": "Horror", **fields}
+    return {
+        "tconst": tconst, "primary_title": title, "start_year": "2001", "genres": "Horror", **fields
+    }
 
 
 def imdb_rating(tconst: str, title: str | None = None, **fields: object) -> dict:

@@ -21,6 +21,10 @@ def film_file(*records: dict) -> bytes:
     return "\n".join([",".join(FILM.names), *lines]).encode()
 
 
+def refusals(warehouse, feed: str) -> dict[str, str]:
+    return {row["file_name"]: row["reason"] for row in exported(warehouse, f"{feed}_refused")}
+
+
 FILES = {
     "imdb_basics": {
         "plain.tsv": f'{BASICS}tt1\t Café, "x" \t1999.9\t\\N\n\ntt2\t"NA"\n'.encode(),
@@ -34,11 +38,14 @@ FILES = {
     "imdb_ratings": {"ratings.tsv": b"tconst\taverageRating\tnumVotes\ntt1\t7.5\t1,204\n"},
     "rt_reviews": {
         "reviews.csv": (
-            f'{REVIEWS}TRUE,m,"Jun 7, 2003",B-,Daily," a ""b""\r\nc\\",x\r\n,n,,,,{"y" * 200_000}\r\n'
+            f'{REVIEWS}TRUE,m,"Jun 7, 2003",B-,Daily," a ""b""\r\nc\\",x\r\n'
+            f',n,,,,{"y" * 200_000}\r\n'
         ).encode()
     },
     "tmdb_films": {
-        "good.csv": film_file({"id": " 1 ", "title": "NA", "runtime": "9e1"}, {"id": 1}, {"id": "+2"}),
+        "good.csv": film_file(
+            {"id": " 1 ", "title": "NA", "runtime": "9e1"}, {"id": 1}, {"id": "+2"}
+        ),
         "fraction.csv": film_file({"id": 3}, {"id": 3, "budget": "1.5"}),
         "huge.csv": film_file({"id": 2**63}),
         "blank-number.csv": film_file({"id": 4, "popularity": " "}),
@@ -87,7 +94,7 @@ def test_titles_are_typed_and_refused_files_reported(spark, folder, warehouse):
             ("latin.tsv.gz", "tt3", "CafÃ©", 0, None, "é"),
         ],
     )
-    assert {row["file_name"]: row["reason"] for row in exported(warehouse, "imdb_basics_refused")} == {
+    assert refusals(warehouse, "imdb_basics") == {
         **dict.fromkeys(["cut.tsv.gz", "not-gzip.tsv.gz", "empty.tsv"], "empty or broken"),
         "partial.tsv": "lacks genres,startYear",
     }
@@ -101,7 +108,9 @@ def test_ratings_are_typed(spark, folder):
 def test_reviews_keep_their_whole_text(spark, folder):
     first, second = deliveries.rt_review_file_scan(spark, folder).orderBy("rt_id").collect()
     assert (first.creation_date, first.is_top_critic) == (datetime(2003, 6, 7), True)
-    assert (first.normalized_score, first.publication_name, first.review_id) == (82.0, "Daily", None)
+    assert (first.normalized_score, first.publication_name, first.review_id) == (
+        82.0, "Daily", None
+    )
     assert (first.review_text, second.review_text) == (' a "b"\r\nc\\', "y" * 200_000)
 
 
@@ -130,7 +139,7 @@ def test_a_film_file_loads_wholly_or_not_at_all(spark, folder, warehouse):
         rows_of(films.select("file_name", "id", "title", "runtime", "budget", "vote_count")),
         [("good.csv", 1, "NA", 90.0, 0, None), ("good.csv", 2, None, None, 0, None)],
     )
-    assert {row["file_name"]: row["reason"] for row in exported(warehouse, "tmdb_films_refused")} == {
+    assert refusals(warehouse, "tmdb_films") == {
         "fraction.csv": "record 2: malformed budget",
         "huge.csv": "record 1: malformed id",
         "blank-number.csv": "record 1: malformed popularity",
@@ -144,13 +153,23 @@ def test_a_film_file_loads_wholly_or_not_at_all(spark, folder, warehouse):
 @pytest.mark.parametrize(
     ("feed", "scan", "columns"),
     [
-        ("imdb_basics", deliveries.imdb_basics_file_scan, {"tconst": "imdb_id", "genres": "genres"}),
-        ("rt_reviews", deliveries.rt_review_file_scan, {"id": "rt_id", "reviewText": "review_text"}),
+        (
+            "imdb_basics",
+            deliveries.imdb_basics_file_scan,
+            {"tconst": "imdb_id", "genres": "genres"},
+        ),
+        (
+            "rt_reviews",
+            deliveries.rt_review_file_scan,
+            {"id": "rt_id", "reviewText": "review_text"},
+        ),
     ],
 )
 def test_sample_files_read_as_pandas_reads_them(spark, samples, feed, scan, columns):
     sample = samples / "sf0.01"
-    contents = {row["file_name"]: row for row in pq.read_table(sample / "landed_files.parquet").to_pylist()}
+    contents = {
+        row["file_name"]: row for row in pq.read_table(sample / "landed_files.parquet").to_pylist()
+    }
     checks = deliveries.landed_file_validation(spark, str(sample))
     expected = []
     for check in checks.where(f"feed = '{feed}' AND status = 'ok'").collect():
@@ -166,4 +185,6 @@ def test_sample_files_read_as_pandas_reads_them(spark, samples, feed, scan, colu
         cells = frame.astype(object).where(frame.notna(), None)
         expected += [(check.file_name, *record) for record in cells.values]
     assert expected
-    assert_same_rows(rows_of(scan(spark, str(sample)).select("file_name", *columns.values())), expected)
+    assert_same_rows(
+        rows_of(scan(spark, str(sample)).select("file_name", *columns.values())), expected
+    )

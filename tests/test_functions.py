@@ -95,7 +95,9 @@ CASES = {
             "\xa0jun 7, 2003 ": datetime(2003, 6, 7),
             "SEPTEMBER 30, 2003": datetime(2003, 9, 30),
             "06/7/2003": datetime(2003, 6, 7),
-            **dict.fromkeys(["2003", "2003-06", "Feb 30, 2003", "13/1/2003", "2003-06-07 25:00:00"]),
+            **dict.fromkeys(
+                ["2003", "2003-06", "Feb 30, 2003", "13/1/2003", "2003-06-07 25:00:00"]
+            ),
         },
     ),
     "decade": (dates.decade_label, {"1999-12-31": "1990s", "2000": "2000s", None: None}),
@@ -119,7 +121,7 @@ CASES = {
     "serialised_genres": (
         lambda column: serialised_genres(GENRES.from_labels(column)),
         {
-            "Horror,Sci-Fi": "[{'id': 27, 'name': 'Horror'}, {'id': 878, 'name': 'Science Fiction'}]",
+            "War,Sci-Fi": "[{'id': 10752, 'name': 'War'}, {'id': 878, 'name': 'Science Fiction'}]",
             None: "[]",
         },
     ),
@@ -133,7 +135,9 @@ CASES = {
         {
             **dict.fromkeys(['{"a": 1}', '{"a": "text"}', " {}\n", '{"b": [{"a": "}"}]}'], True),
             **dict.fromkeys(['{"a": 1', '{"a": 1}}', "{}{}", "{},{}", "{}]", '{"b": [{}'], False),
-            **dict.fromkeys(["{'a': 1}", '[{"a": 1}]', "null", "7", '""', "<html>", "", None], False),
+            **dict.fromkeys(
+                ["{'a': 1}", '[{"a": 1}]', "null", "7", '""', "<html>", "", None], False
+            ),
         },
     ),
 }
@@ -154,7 +158,9 @@ def test_white_space_list_and_regex_class_agree(spark):
 
 
 def test_cut_and_garbled_bodies_count_only_where_they_are_still_an_object(spark):
-    results = [{"id": 1, "title": 'a"]}', "genre_ids": [27, 53], "x": {"y": [True]}}, None, {"id": 2}]
+    results = [
+        {"id": 1, "title": 'a"]}', "genre_ids": [27, 53], "x": {"y": [True]}}, None, {"id": 2}
+    ]
     body = json.dumps({"page": 1, "results": results, "total_results": 2})
     bodies = [
         body[:place] + damage + ending

@@ -45,7 +45,7 @@ def refreshed(spark, folder, tmp_path_factory):
 
 
 def watch(monkeypatch, method: str, stop_at: str) -> list[str]:
-    """Record the tables that a warehouse method writes, and stop once, just before the given one."""
+    """Record the tables that a warehouse method writes, and stop once just before one of them."""
     write, written, pending = getattr(Warehouse, method), [], {stop_at}
 
     def watched(warehouse, name, *arguments):
@@ -145,7 +145,9 @@ def test_ratings_without_titles_skip_the_search(spark, tmp_path, warehouse):
     assert sum(warehouse.table(name).count() for name in outcomes) == len(awkward.TITLES)
 
 
-@pytest.mark.parametrize(("merge_undated", "slugs"), [(True, ["leap"]), (False, ["leap", "leap-2"])])
+@pytest.mark.parametrize(
+    ("merge_undated", "slugs"), [(True, ["leap"]), (False, ["leap", "leap-2"])]
+)
 def test_undated_namesakes_can_be_kept_apart(spark, folder, merge_undated, slugs):
     movies = Study(spark, folder, Rules(merge_undated=merge_undated)).rt_movies
     assert sorted(row.rt_id for row in movies.where("title = 'Leap'").collect()) == slugs
@@ -172,7 +174,7 @@ def test_stored_tables_have_their_declared_types(refreshed):
         assert refreshed.spark.read.parquet(refreshed.path(name)).schema == schema
 
 
-def test_a_restart_keeps_finished_stages_and_a_rerun_does_not(spark, folder, warehouse, monkeypatch):
+def test_a_restart_keeps_finished_stages_unlike_a_rerun(spark, folder, warehouse, monkeypatch):
     written = watch(monkeypatch, "save", stop_at="films_financial")
     with pytest.raises(Stop):
         catalogues.warehouse_full_refresh(spark, folder, warehouse.root)
@@ -224,7 +226,9 @@ def test_published_tables_equal_the_single_analyses(spark, folder, refreshed, wa
 
 def test_the_combined_view_answers_sql(spark, folder):
     catalogues.films_combined_view(spark, folder)
-    twins = spark.sql("SELECT count(*), count_if(in_reception) FROM films_combined WHERE title = 'Twin'")
+    twins = spark.sql(
+        "SELECT count(*), count_if(in_reception) FROM films_combined WHERE title = 'Twin'"
+    )
     assert rows_of(twins) == [(9, 6)]
 
 

@@ -58,7 +58,8 @@ def test_quantile_estimates_are_close_in_rank(spark, sample, financial):
         values = groups.get_group((decade, tier))
         assert films == len(values)
         for fraction, estimate in zip((0.1, 0.5, 0.9, 0.99), quantiles):
-            assert (values < estimate).mean() - 0.001 <= fraction <= (values <= estimate).mean() + 0.001
+            assert (values < estimate).mean() <= fraction + 0.001
+            assert (values <= estimate).mean() >= fraction - 0.001
 
 
 def test_reach_estimates_are_close(spark, sample, reviews):
@@ -85,7 +86,9 @@ def test_bootstrap_bounds_agree_with_resampling_the_films(spark, sample, financi
 
 def test_bootstrap_of_a_large_group_and_of_a_small_one(spark):
     size = 300_000
-    table = spark.range(size + 29).selectExpr("id", f"id < {size} AS is_large", "double(id % 2) AS v")
+    table = spark.range(size + 29).selectExpr(
+        "id", f"id < {size} AS is_large", "double(id % 2) AS v"
+    )
     small, large = sorted(rows_of(bootstrap.mean_intervals(table, "is_large", "v", "id")))
     assert (small[1], *small[3:]) == (29, None, None)
     assert large[4] - large[3] == pytest.approx(2 * 1.96 * 0.5 / math.sqrt(size), rel=0.08)
@@ -113,7 +116,9 @@ def test_tier_effects_solve_the_ridge_problem(spark, sample, financial):
 
 def assert_effects_are_optimal(fitted, reviews: pd.DataFrame) -> None:
     scored = reviews.dropna(subset=["critic_name", "normalized_score"])
-    design = pd.get_dummies(scored[["critic_name", "rt_id"]], prefix=["critic", "movie"], dtype=float)
+    design = pd.get_dummies(
+        scored[["critic_name", "rt_id"]], prefix=["critic", "movie"], dtype=float
+    )
     scores = scored["normalized_score"]
     effects = np.linalg.solve(
         design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (scores - scores.mean())
@@ -135,7 +140,11 @@ def test_critic_effects_on_the_sample(spark, sample, reviews):
 def test_critic_effects_with_a_hot_movie_and_circles_that_barely_meet(spark):
     draw = random.Random(2)
     rows = [
-        (f"critic {circle}.{draw.randrange(4)}", f"movie {circle}.{draw.randrange(5)}", 20.0 * circle)
+        (
+            f"critic {circle}.{draw.randrange(4)}",
+            f"movie {circle}.{draw.randrange(5)}",
+            20.0 * circle,
+        )
         for circle in range(5)
         for _ in range(40 * 3**circle)
     ]
@@ -188,7 +197,9 @@ def test_planted_subgenres_are_found_and_named(spark, tmp_path):
         "demon priest ritual coven curse relic altar exorcism",
     ]
     draw = random.Random(4)
-    overviews = [f"A story of {', '.join(draw.sample(themes[n % 5].split(), 3))}." for n in range(600)]
+    overviews = [
+        f"A story of {', '.join(draw.sample(themes[n % 5].split(), 3))}." for n in range(600)
+    ]
     films = [film(n, overview=text) for n, text in enumerate([*overviews, None, "", "Unrelated."])]
     found = models.overview_subgenre_discovery(spark, write_inputs(tmp_path, tmdb_films=films))
     rows = sorted(rows_of(found))
@@ -213,7 +224,7 @@ def test_subgenre_performance_equals_a_recount(spark, sample, financial, reviews
 
 
 def world(sign: int) -> dict:
-    """Made-up catalogues in which every assumption holds or, for a sign of -1, its opposite does."""
+    """Made-up catalogues in which every assumption holds or, for a sign of -1, its opposite."""
     draw = random.Random(6)
     tables = {name: [] for name in ("films", "titles", "ratings", "listings", "reviews")}
     for number in range(3000):
@@ -254,7 +265,9 @@ def world(sign: int) -> dict:
         "imdb_title_ratings": tables["ratings"],
         "rt_movie_listings": tables["listings"],
         "rt_critic_reviews": tables["reviews"],
-        "distributor_tiers": [{"distributor": tier, "tier": tier} for tier in ("major", "independent")],
+        "distributor_tiers": [
+            {"distributor": tier, "tier": tier} for tier in ("major", "independent")
+        ],
         "cultural_timeline": [
             {"event_id": year, "event_name": "Event", "start_year": year + (sign < 0)}
             for year in range(1980, 2010, 3)

@@ -115,7 +115,10 @@ def test_percentiles_and_ranks_are_exact(spark, configure):
     positions = ranking.value_positions(table, ["g"], "v")
     assert_same_rows(
         rows_of(positions.groupBy("g").agg(*ranking.exact_percentiles("v", fractions))),
-        [(g, *np.quantile(v, list(fractions.values())).tolist()) for g, v in frame.groupby("g")["v"]],
+        [
+            (g, *np.quantile(v, list(fractions.values())).tolist())
+            for g, v in frame.groupby("g")["v"]
+        ],
     )
     ranks = frame.assign(rank=frame.groupby("g")["v"].rank()).drop_duplicates()
     assert_same_rows(rows_of(ranking.mean_ranks(table, ["g"], "v")), ranks.values.tolist())

@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, write_inputs
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, samples, tmp_path_factory):
-    """Run the selected cases several at a time, since a small job mostly waits for the next stage."""
+    """Run the selected cases several at a time, since a small job leaves most cores idle."""
     folders = {
         "sample": str(samples / "sf0.01"),
         "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.TABLES),

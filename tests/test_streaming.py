@@ -103,7 +103,9 @@ def test_a_running_stream_with_an_allowlist_too_large_to_broadcast(
     for number, rows in enumerate(backwards_in_parts(table, 2)):
         deliver(study.inputs.folder, table, number, rows)
     arrivals = study.inputs.stream(schemas.RT_CRITIC_REVIEWS, bytes_per_batch=1)
-    job = reviews.running_tomatometer(arrivals, study.review_allowlist, warehouse, broadcast_bytes=0)
+    job = reviews.running_tomatometer(
+        arrivals, study.review_allowlist, warehouse, broadcast_bytes=0
+    )
     running = job.follow("100 milliseconds")
     try:
         running.processAllAvailable()
