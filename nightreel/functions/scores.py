@@ -24,8 +24,6 @@ GRADE_POINTS = {
     "F": 30,
 }
 
-_LARGEST_PERCENTAGE = 1e290
-
 
 def score_form(score: ColumnOrName) -> Column:
     """How the score is written: `grade`, `fraction` or `plain`."""
@@ -55,8 +53,7 @@ def _fraction(score: ColumnOrName) -> Column:
     numerator, denominator = (
         strip(F.substring_index(score, "/", side)).try_cast("double") for side in (1, -1)
     )
-    percentage = F.try_divide(numerator * 100, denominator)
-    # The inner rounding removes binary noise, so a decimal tie is seen as one and goes to even.
-    tenths = F.rint(F.rint(percentage * 1e9) / 1e8)
+    # The cast drops binary noise, so that a decimal tie is seen as one and goes to the even digit.
+    percentage = F.try_divide(numerator * 100, denominator).try_cast("decimal(38, 9)")
     is_fraction = matches(score, f"{NUMBER}{SPACE}*+/{SPACE}*+{NUMBER}")
-    return F.when(is_fraction & (F.abs(percentage) < _LARGEST_PERCENTAGE), tenths / 10)
+    return F.when(is_fraction, F.bround(percentage, 1).cast("double"))

@@ -42,7 +42,8 @@ def imdb_text(files: DataFrame, feed: str) -> DataFrame:
 def imdb_titles(files: DataFrame) -> DataFrame:
     """The typed titles of the complete title files, of every genre."""
     titles = imdb.typed_titles(read_records(files, "imdb_basics"))
-    return titles.select("file_name", "imdb_id", "title", "release_date_year", "runtime", "genres")
+    runtime = number("runtime_minutes").alias("runtime")
+    return titles.select("file_name", "imdb_id", "title", "release_date_year", runtime, "genres")
 
 
 def imdb_ratings(files: DataFrame) -> DataFrame:

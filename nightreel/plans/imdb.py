@@ -17,7 +17,7 @@ from nightreel.sources.workspace import materialize_and_measure
 # The dump's column names that the clean tables spell differently.
 TITLE_NAMES = {"tconst": "imdb_id", "primary_title": "title"}
 
-_TITLE_COLUMNS = ["imdb_id", "title", "release_date_year", "genres", "runtime"]
+_TITLE_COLUMNS = ["imdb_id", "title", "release_date_year", "genres", "runtime_minutes"]
 
 
 class IdPairs(NamedTuple):
@@ -37,13 +37,8 @@ class IdPairs(NamedTuple):
 
 
 def typed_titles(basics: DataFrame) -> DataFrame:
-    """Raw titles with `imdb_id`, `title`, `release_date_year` (0 if unknown) and `runtime`."""
-    typed = basics.withColumns(
-        {
-            "release_date_year": whole_number_or_zero("start_year", "int"),
-            "runtime": number("runtime_minutes"),
-        }
-    )
+    """Raw titles with `imdb_id`, `title` and `release_date_year`, which is 0 if unknown."""
+    typed = basics.withColumn("release_date_year", whole_number_or_zero("start_year", "int"))
     return nullify(typed, IMDB_NULL_TOKENS).withColumnsRenamed(TITLE_NAMES)
 
 
@@ -62,7 +57,8 @@ def pair_by_id(titles: DataFrame, ratings: DataFrame) -> IdPairs:
         "average_rating",
         "num_votes",
     )
-    same_id = F.expr("imdb_id = rating_id")
+    # The ids all start alike, so the join sorts much faster with their hash as its first key.
+    same_id = F.expr("hash(imdb_id) = hash(rating_id) AND imdb_id = rating_id")
     paired, found = materialize_and_measure(
         titles.withColumn("is_title", F.lit(True))
         .join(ratings, same_id, "full")
@@ -121,7 +117,7 @@ def rated_titles(links: DataFrame, genres: GenreBook) -> DataFrame:
         "title",
         "release_date_year",
         serialised_genres(genres.from_labels("genres")).alias("genre_ids"),
-        "runtime",
+        number("runtime_minutes").alias("runtime"),
         number("average_rating").alias("vote_average"),
         whole_number_or_zero("num_votes", "bigint").alias("vote_count"),
         "match_kind",

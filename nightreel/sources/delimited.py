@@ -1,6 +1,7 @@
 """CSV and TSV files: deliveries of mixed make, and exports that read back without loss."""
 
 import csv
+import logging
 from collections import defaultdict
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -10,28 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightreel.operators.conform import MissingColumnsError, union_all
+from nightreel.operators.ranking import running_totals
 from nightreel.schemas import LINE_NO, Source, text_record
 from nightreel.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 TAB_SUFFIXES = (".tsv", ".tsv.gz")
 
 # Quotes are doubled inside quoted fields, and backslashes and white space are plain text.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# Where a row lies: its file, the split of that, and a number that rises within the split.
+_POSITION = ["_file", "_split", "_row"]
+
 
 class _Layout(NamedTuple):
     """What files must have in common to be read by one scan."""
 
     separator: str
-    is_utf8: bool
+    encoding: str
     has_long_records: bool
-    header: bytes
+    has_several_splits: bool
+    header: str
 
 
 def is_tab_separated(file_name: str) -> Column:
@@ -43,13 +50,13 @@ def is_tab_separated(file_name: str) -> Column:
 def write_csv(table: DataFrame, path: str, mode: str = "overwrite", **options: object) -> None:
     """Write a folder of UTF-8 CSV files, each with the header. An empty table has one too."""
     writer = table.write.mode(mode).options(**_DIALECT, **options)
-    writer.csv(path, lineSep="\n", emptyValue="")
+    writer.csv(path, header=True, lineSep="\n", emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote. Empty text comes back as null."""
     reader = spark.read.options(**_DIALECT)
-    return reader.csv(path, schema, lineSep="\n", multiLine=True, mode="FAILFAST")
+    return reader.csv(path, schema, header=True, lineSep="\n", multiLine=True, mode="FAILFAST")
 
 
 def read_delivery(spark: SparkSession, path: str, source: Source) -> DataFrame:
@@ -67,63 +74,114 @@ def read_delivery(spark: SparkSession, path: str, source: Source) -> DataFrame:
     records = materialize(union_all(scans))
     if LINE_NO in source.schema.names:
         records = _with_line_numbers(records)
-    return records.drop("_file", "_split", "_row")
+    return records.drop(*_POSITION)
 
 
-def _position() -> list[Column]:
-    """Where a row lies: its file, the split of that, and a number that counts up in the split."""
-    return [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-    ]
+def _placed(rows: DataFrame) -> DataFrame:
+    place = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"]
+    return rows.withColumns({name: F.expr(value) for name, value in zip(_POSITION, place)})
 
 
-def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Group the files by layout, in one parallel pass that returns one row per file."""
+def _is_whole_record(text: Column, separator: str) -> Column:
+    """Whether the text, read from the start of a record, does not end inside quotes."""
+    field = f'(?:"(?:[^"]++|"")*+"|(?!"))[^{separator}]*+'
+    return text.rlike(rf"\A{field}(?:{separator}{field})*+\z")
 
-    def is_whole_record(separator: str) -> Column:
-        field = f'(?:"(?:[^"]++|"")*+"|(?!"))[^{separator}]*+'
-        return F.rlike("value", F.lit(rf"\A{field}(?:{separator}{field})*+\z"))
 
-    has_tabs = is_tab_separated("_file")
-    is_whole = F.when(has_tabs, is_whole_record("\t")).otherwise(is_whole_record(","))
+def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """Group the files by layout, in one parallel pass that returns one row per file."""
+    line, has_tabs = F.col("value"), is_tab_separated("_file")
+    is_whole = F.when(has_tabs, _is_whole_record(line, "\t")).otherwise(_is_whole_record(line, ","))
     files = (
-        spark.read.text(path, lineSep="\n")
-        .select("value", *_position())
-        .where(~F.col("value").isin("", "\r"))
+        _placed(spark.read.text(path, lineSep="\n"))
+        .where(~line.isin("", "\r"))
         .groupBy("_file", F.when(has_tabs, "\t").otherwise(","))
         .agg(
-            F.bool_and(F.is_valid_utf8("value")),
+            F.when(F.bool_and(F.is_valid_utf8(line)), "UTF-8").otherwise("ISO-8859-1"),
             ~F.bool_and(is_whole),
-            F.min_by(F.col("value").cast("binary"), F.struct("_split", "_row")),
+            F.max("_split") > 0,
+            F.min_by(line.cast("binary"), F.struct("_split", "_row")),
         )
     )
     layouts = defaultdict(list)
-    for file, separator, is_utf8, has_long_records, header in files.collect():
-        layouts[_Layout(separator, is_utf8, has_long_records, bytes(header))].append(unquote(file))
+    for file, separator, encoding, *shape, header in files.collect():
+        header_line = header.decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
+        layouts[_Layout(separator, encoding, *shape, header_line)].append(unquote(file))
     return layouts
 
 
 def _scan(spark: SparkSession, paths: list[str], layout: _Layout, source: Source) -> DataFrame:
-    encoding = "UTF-8" if layout.is_utf8 else "ISO-8859-1"
-    header_line = layout.header.decode(encoding).removeprefix("\ufeff")
-    headers = next(csv.reader([header_line], delimiter=layout.separator))
+    headers = next(csv.reader([layout.header], delimiter=layout.separator))
     missing = [header for header in source.required_headers if header not in headers]
     if missing:
         raise MissingColumnsError(f"{paths[0]} lacks required columns: {', '.join(missing)}")
 
-    options = {**_DIALECT, "sep": layout.separator, "encoding": encoding}
-    if layout.has_long_records:
-        # A line break inside quotes makes a file unsplittable, so only such files are read whole.
-        options |= {"multiLine": True, "lineSep": "\r\n" if header_line.endswith("\r") else "\n"}
-    schema = text_record(*(f"_c{place}" for place in range(len(headers))))
+    fields = text_record(*(f"_c{place}" for place in range(len(headers))))
     columns = [
-        F.col(f"_c{headers.index(header)}").alias(name)
+        F.col(fields.names[headers.index(header)]).alias(name)
         for name, header in source.file_headers.items()
         if header in headers
     ]
-    return spark.read.options(**options).csv(paths, schema).select(*columns, *_position())
+    return _records(spark, paths, layout, fields).select(*columns, *_POSITION)
+
+
+def _records(
+    spark: SparkSession, paths: list[str], layout: _Layout, fields: StructType
+) -> DataFrame:
+    """The files' records and their position. Within a split, `_row` has no gaps."""
+    options = {**_DIALECT, "sep": layout.separator}
+    if layout.has_long_records:
+        # Spark reads a file with line breaks inside quotes in one task, however large it is.
+        if layout.has_several_splits and (texts := _joined_lines(spark, paths, layout)) is not None:
+            parsed = F.from_csv("value", fields.simpleString(), options)
+            return texts.select(F.inline(F.array(parsed)), *_POSITION)
+        options |= {"multiLine": "true", "lineSep": "\r\n" if layout.header[-1] == "\r" else "\n"}
+    reader = spark.read.options(**options)
+    return _placed(reader.csv(paths, fields, header=True, encoding=layout.encoding))
+
+
+def _joined_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame | None:
+    """The text of each record after the header, put together from lines that are read in parallel.
+
+    A line with an odd number of quotes starts or ends a long record, so a running count of such
+    lines says which lines belong together. A stray quote in an unquoted field would upset that
+    count, and then the result is None.
+    """
+    line = F.col("value")
+    lines = _placed(spark.read.text(paths, lineSep="\n")).withColumn(
+        "value", F.decode(line.cast("binary"), layout.encoding)
+    )
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = lines.withColumn("odd", quotes % 2)
+    lines = running_totals(lines, ["_file"], ["_split", "_row"], F.col("odd"))
+
+    starts_inside, ends_inside = F.expr("before % 2 = 1"), F.expr("(before + odd) % 2 = 1")
+    reopened = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
+    is_miscounted = _is_whole_record(reopened, layout.separator) == ends_inside
+    if not lines.where(is_miscounted | F.expr("total % 2 = 1")).isEmpty():
+        log.warning("stray quotes: reading each file beside %s in a single task", paths[0])
+        return None
+
+    pieces = F.sort_array(F.collect_list(F.struct("_split", "_row", "value")))
+    long_records = (
+        lines.where(starts_inside | ends_inside)
+        .groupBy("_file", F.expr("before div 2"))
+        .agg(pieces.alias("pieces"))
+        .select(
+            "_file",
+            *(F.expr(f"pieces[0].{name} AS {name}") for name in ("_split", "_row")),
+            F.array_join("pieces.value", "\n").alias("value"),
+        )
+    )
+    short_records = lines.where(~starts_inside & ~ends_inside & ~line.isin("", "\r"))
+    place = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_row"))
+    return (
+        short_records.select(long_records.columns)
+        .unionByName(long_records)
+        .withColumn("_row", place)
+        .where("_split > 0 OR _row > 1")
+        .withColumn("value", F.rtrim(line, F.lit("\r")))
+    )
 
 
 def _with_line_numbers(records: DataFrame) -> DataFrame:

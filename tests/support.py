@@ -22,6 +22,15 @@ SOURCES = {
     source.name: source for source in vars(schemas).values() if isinstance(source, schemas.Source)
 }
 
+# Settings under which a few thousand rows are planned like a table too large to broadcast.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def rows_of(table: DataFrame) -> list[tuple]:
     """The table's rows as plain tuples."""

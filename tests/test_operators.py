@@ -21,7 +21,7 @@ from nightreel.operators.conform import (
 from nightreel.operators.dedup import first_per_key
 from nightreel.operators.joins import skew_join, with_partner, without_partner
 from nightreel.schemas import BIGINT, DOUBLE, TEXT, record
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, rows_of
 
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -80,15 +80,7 @@ def test_partner_joins_ignore_repeats_and_keep_null_keys_apart(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(skewed, configure, how):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    configure(AS_IF_LARGE)
     facts = skewed.withColumn("payload", F.expr("md5(string(id))"))
     grouped = skewed.where("key < 20000").groupBy("key").count()
     plain, balanced = facts.join(grouped, "key", how), skew_join(facts, grouped, ["key"], how)

@@ -87,6 +87,32 @@ def test_a_large_file_is_split_and_still_numbered_in_file_order(spark, configure
     assert sorted(rows_of(table.select("line_no", "id"))) == [(n, str(n)) for n in range(1, 2001)]
 
 
+@pytest.mark.parametrize(
+    ("encoding", "line_end", "stray_quotes"),
+    [("utf-8", "\r\n", 0), ("latin-1", "\n", 0), ("utf-8", "\n", 2)],
+)
+def test_records_with_line_breaks_may_cross_splits(
+    spark, configure, tmp_path, caplog, encoding, line_end, stray_quotes
+):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    draw = random.Random(7)
+    parts = ['"', ",", "\n", "\r\n", "\n\n", " ", "\\", "é", "word"]
+    titles = ["".join(draw.choices(parts, k=draw.randint(1, 8))) for _ in range(1500)]
+    titles[700] = "a line\n" * 2000
+    with (tmp_path / "rt_movie_listings.csv").open("w", encoding=encoding, newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows(
+            [LISTING_HEADER.split(","), [], *([1, title, 2, title] for title in titles)]
+        )
+        file.write(f'1,5",2,5{line_end}' * stray_quotes)
+
+    table = Inputs(spark, str(tmp_path)).table(schemas.RT_MOVIE_LISTINGS)
+    expected = [*((title, title) for title in titles), *[('5"', "5")] * stray_quotes]
+    found = sorted(rows_of(table.select("line_no", "title", "genre")))
+    assert found == [(line_no, *fields) for line_no, fields in enumerate(expected, 1)]
+    assert ("single task" in caplog.text) == bool(stray_quotes)
+
+
 def test_missing_headers_and_tables_are_named(spark, tmp_path):
     (tmp_path / "imdb_title_ratings.tsv").write_text("tconst\tvotes\ntt1\t5\n")
     inputs = Inputs(spark, str(tmp_path))

@@ -12,7 +12,15 @@ from nightreel.queries import streams
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.streaming import reviews
 from tests import awkward
-from tests.support import assert_matches_sql, film, rows_of, write_inputs, write_table
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    film,
+    review,
+    rows_of,
+    write_inputs,
+    write_table,
+)
 
 STREAMED = {
     streams.stream_review_ingest: "rt_critic_reviews",
@@ -112,3 +120,22 @@ def test_a_running_stream_with_an_allowlist_too_large_to_broadcast(
     finally:
         running.stop()
     assert_matches_sql(job.result(), "stream_running_tomatometer", complete)
+
+
+@pytest.mark.parametrize("make_job", [reviews.review_ingest, reviews.monthly_critic_scores])
+def test_a_hot_movie_is_split_in_the_allowlist_join(
+    spark, configure, tmp_path, warehouse, capsys, make_job
+):
+    configure(AS_IF_LARGE)
+    rows = [review(str(n if n % 3 else 0), str(n), original_score=f"{n}/9") for n in range(5000)]
+    for number in range(4):
+        deliver(str(tmp_path), "rt_critic_reviews", number, rows)
+    arrivals = Study(spark, str(tmp_path)).inputs.stream(schemas.RT_CRITIC_REVIEWS)
+    allowlist = spark.range(5000).selectExpr("string(id) AS rt_id").distinct()
+    running = make_job(arrivals, allowlist, warehouse).follow("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        running.explain()
+    finally:
+        running.stop()
+    assert "skew=true" in capsys.readouterr().out
