@@ -9,6 +9,7 @@ from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.jobs.collection import whole_collection
 from nightreel.operators.conform import conform, union_all
+from nightreel.operators.joins import Allowlist
 from nightreel.plans import audits, combined, finance, imdb, rt, tmdb
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
@@ -66,18 +67,17 @@ def integrate_imdb(study: Study, warehouse: Warehouse) -> DataFrame:
 
 def store_rt_movies(study: Study, warehouse: Warehouse) -> DataFrame:
     """Store RT's clean movies, two reports and the ids for the review pass. Return the movies."""
-    listings = study.rt_listings
 
     def movies_and_their_log() -> None:
         movies = warehouse.save("rt_movies", conform(study.rt_movies, schemas.RT_MOVIE))
         warehouse.report("rt_missing_year", audits.missing_years(movies))
 
-    rejects = audits.genre_rejects(listings, "rt_id", study.genres)
+    rejects = audits.genre_rejects(study.rt_listings, "rt_id", study.genres)
     side_by_side(
         study.spark,
         [
             movies_and_their_log,
-            lambda: warehouse.save("rt_review_allowlist", rt.review_allowlist(listings)),
+            lambda: warehouse.save("rt_movie_ids", study.rt_movie_ids),
             lambda: warehouse.report("rt_rejects", rejects),
         ],
     )
@@ -86,7 +86,7 @@ def store_rt_movies(study: Study, warehouse: Warehouse) -> DataFrame:
 
 def store_rt_reviews(study: Study, warehouse: Warehouse) -> DataFrame:
     """Store the clean reviews of the ids that the movie pass has stored, and return them."""
-    allowlist = warehouse.table("rt_review_allowlist")
+    allowlist = Allowlist.of(warehouse.table("rt_movie_ids"))
     reviews = warehouse.save("rt_reviews", rt.clean_reviews(study.raw_reviews, allowlist))
     warehouse.note("rt_review_yield", audits.review_yield(study.raw_reviews, reviews))
     return reviews

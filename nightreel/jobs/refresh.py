@@ -13,6 +13,7 @@ from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.jobs import catalogues
 from nightreel.jobs.collection import COLLECTED
+from nightreel.operators.dedup import distinct_keys
 from nightreel.plans import crawl, tmdb
 from nightreel.sources import files
 from nightreel.sources.warehouse import Warehouse
@@ -117,7 +118,7 @@ def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     tags = warehouse.table("film_genres").groupBy(F.col("film_id").alias("id")).count()
     films = warehouse.table("films_clean").select("id", "title", "release_date")
     return (
-        crawl.with_is_new(films, study.collection)
+        crawl.with_is_new(films, distinct_keys(study.collection, "id"))
         .join(finances, "id", "left")
         .join(tags.withColumnRenamed("count", "genre_tags"), "id", "left")
         .fillna(0, ["genre_tags"])

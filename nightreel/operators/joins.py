@@ -1,11 +1,17 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.operators.dedup import distinct_keys
+from nightreel.sources.workspace import materialize_and_measure
+
+BROADCAST_BYTES = 64 << 20
+
+_BYTES_AROUND_A_KEY = 32
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -34,3 +40,26 @@ def with_partner(table: DataFrame, partners: DataFrame, *keys: str) -> DataFrame
 def without_partner(table: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys do not occur in `partners`, those with a null key included."""
     return skew_join(table, distinct_keys(partners, *keys), keys, "left_anti").select(table.columns)
+
+
+@dataclass(frozen=True)
+class Allowlist:
+    """Stored text keys of a measured size, by which a far larger and wider table is filtered."""
+
+    keys: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Allowlist":
+        """Store and measure a table of one column, whose values are distinct."""
+        (key,) = keys.columns
+        stored, size = materialize_and_measure(
+            keys, bytes=F.sum(F.octet_length(key) + _BYTES_AROUND_A_KEY)
+        )
+        return cls(stored, is_small=(size["bytes"] or 0) <= broadcast_bytes)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """The rows whose key is listed. If the list is small, they are not shuffled at all."""
+        if self.is_small:
+            return table.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        return skew_join(table, self.keys, self.keys.columns, "left_semi")

@@ -24,8 +24,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1.
 
-    Spark plans a bounded row number as a group limit on both sides of the shuffle, so each task
-    sends at most `k` rows of a group.
+    For `k` up to 1,000, Spark plans this as a group limit on both sides of the shuffle, so each
+    task sends at most `k` rows of a group.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return table.withColumn(name, place).where(f"{name} <= {k:d}")

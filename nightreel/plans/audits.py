@@ -9,7 +9,7 @@ from nightreel.functions.literals import literal
 from nightreel.functions.statistics import percentage
 from nightreel.functions.text import SPACE
 from nightreel.operators.conform import union_all
-from nightreel.operators.joins import skew_join, without_partner
+from nightreel.operators.joins import Allowlist, skew_join, without_partner
 from nightreel.operators.profile import column_profile
 from nightreel.plans import rt, tmdb
 from nightreel.plans.combined import TITLE_AND_YEAR, joinable
@@ -74,7 +74,7 @@ def stage_yield(
     """The records that each stage of the IMDb and RT jobs receives, keeps and drops."""
     exact = "count_if(match_kind = 'exact')"
     movies = "count(DISTINCT IF(in_genre, struct(title, release_date_year), NULL))"
-    allowed = rt.review_allowlist(listings).withColumn("is_allowed", F.lit(True))
+    allowed = rt.movie_ids(listings).withColumn("is_allowed", F.lit(True))
     tallies = [
         _tally(titles, imdb_genre=("count(*)", "count_if(in_genre)")),
         _tally(ratings, imdb_ratings=("count(*)", "0")),
@@ -246,7 +246,7 @@ def orphan_reviews(reviews: DataFrame, listings: DataFrame, rt_movies: DataFrame
     )
 
 
-def copied_reviews(reviews: DataFrame, allowlist: DataFrame) -> DataFrame:
+def copied_reviews(reviews: DataFrame, allowlist: Allowlist) -> DataFrame:
     """The texts of the allowed movies' reviews that appear under at least two critics' names.
 
     Hashes first narrow the texts down to those that come twice, so the others are never grouped.
@@ -255,7 +255,7 @@ def copied_reviews(reviews: DataFrame, allowlist: DataFrame) -> DataFrame:
     repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
     suspects = skew_join(hashed, repeated, ["hash"], "left_semi")
     return (
-        skew_join(suspects, allowlist, ["rt_id"], "left_semi")
+        allowlist.keep(suspects)
         .where(F.rlike("review_text", F.lit(f"[^{SPACE}]")))
         .groupBy("review_text")
         .agg(

@@ -133,7 +133,7 @@ def sweep_coverage(pages: DataFrame, stored: DataFrame) -> DataFrame:
         F.expr("max(total_results) FILTER (WHERE NOT is_unusable) AS reported_total"),
     )
     return (
-        with_is_new(per_film, stored)
+        with_is_new(per_film, distinct_keys(stored, "id"))
         .groupBy(group)
         .agg(
             F.sum("pages").alias("pages"),
@@ -146,9 +146,9 @@ def sweep_coverage(pages: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def with_is_new(films: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `is_new`, which is true where no stored row has the film's `id`."""
-    known = distinct_keys(stored, "id").withColumn("is_new", F.lit(False))
+def with_is_new(films: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Add `is_new`, which is true where the distinct stored ids lack the film's `id`."""
+    known = stored_ids.withColumn("is_new", F.lit(False))
     return films.join(known, "id", "left").fillna(True, ["is_new"])
 
 

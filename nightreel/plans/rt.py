@@ -10,7 +10,7 @@ from nightreel.functions.scores import normalized_score, score_form
 from nightreel.functions.text import RT_NULL_TOKENS, flag
 from nightreel.operators.conform import nullify
 from nightreel.operators.dedup import distinct_keys, first_per_key
-from nightreel.operators.joins import skew_join
+from nightreel.operators.joins import Allowlist
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.schemas import LINE_NO, RT_MOVIE, RT_REVIEW
 
@@ -49,7 +49,7 @@ def clean_movies(listings: DataFrame, genres: GenreBook, rules: Rules = DEFAULT_
     return movies.withColumns(typed).select(*RT_MOVIE.names, LINE_NO)
 
 
-def review_allowlist(listings: DataFrame) -> DataFrame:
+def movie_ids(listings: DataFrame) -> DataFrame:
     """The distinct `rt_id` of the genre's listings, those removed as duplicates included."""
     return distinct_keys(listings.where("in_genre"), "rt_id")
 
@@ -69,9 +69,9 @@ def typed_reviews(named: DataFrame, *extra: str) -> DataFrame:
     return named.withColumns(typed).select(*extra, *RT_REVIEW.names)
 
 
-def clean_reviews(reviews: DataFrame, allowlist: DataFrame) -> DataFrame:
+def clean_reviews(reviews: DataFrame, allowlist: Allowlist) -> DataFrame:
     """The raw reviews whose movie is on the allowlist, typed. Repeated reviews stay repeated."""
-    return typed_reviews(skew_join(named_reviews(reviews), allowlist, ["rt_id"], "left_semi"))
+    return typed_reviews(allowlist.keep(named_reviews(reviews)))
 
 
 def reviews_per_movie(reviews: DataFrame) -> DataFrame:

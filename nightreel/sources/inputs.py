@@ -12,6 +12,7 @@ from nightreel.sources.delimited import read_delivery
 
 SUFFIXES = (".parquet", ".jsonl", ".csv", ".csv.gz", ".tsv", ".tsv.gz")
 
+_BYTES_PER_ROW_GROUP = 128 << 20
 _BYTES_WORTH_A_TASK = 512 << 10
 
 
@@ -43,14 +44,16 @@ class Inputs:
         side_by_side(self.spark, (partial(self.table, source) for source in sources))
 
     def spread_table(self, source: Source) -> DataFrame:
-        """The table for costly work on each row, dealt out to all cores if it is in few files."""
+        """The table for costly work on each row. A small one is dealt out to the idle cores."""
         table = self.table(source)
         cores = self.spark.sparkContext.defaultParallelism
-        if len(table.inputFiles()) >= cores:
+        file_count = len(table.inputFiles())
+        if file_count >= cores:
             return table
         size = files.describe(self.spark, self.find(source)).size
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return table.repartition(tasks) if tasks > len(table.inputFiles()) else table
+        scan_tasks = max(file_count, size // _BYTES_PER_ROW_GROUP)
+        useful_tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return table.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else table
 
     def stream(self, source: Source, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table's Parquet files as a stream, which works off a backlog in bounded batches."""

@@ -77,6 +77,8 @@ class KeyedTable:
         self._write(rows, revision, "snapshot")
 
     def _write(self, rows: DataFrame, revision: int, kind: str) -> DataFrame:
+        if revision < self.next_revision() - 1:
+            raise ValueError(f"{self.path} is past revision {revision}; was a checkpoint lost?")
         folder = files.child(self.path, f"{revision:010d}-{kind}")
         conform(rows, self.schema).write.parquet(folder, mode="overwrite")
         return self._load(folder)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from nightreel.operators.conform import union_all
+from nightreel.operators.dedup import distinct_keys
 from nightreel.plans import crawl, tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.schemas import BIGINT, BOOLEAN, DOUBLE, LINE_NO, TEXT, record
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.sources.warehouse import Warehouse
+from nightreel.sources.workspace import materialize
 from nightreel.streaming.job import StreamJob
 
 TIER_ROI = record(
@@ -40,11 +42,12 @@ def film_discovery(pages: DataFrame, stored: DataFrame, warehouse: Warehouse) ->
         )
         .select("id", "winner.*", "sightings", "first_seen", "last_seen")
     )
+    stored_ids = materialize(distinct_keys(stored, "id"))
     schema = record(*films.schema, is_new=BOOLEAN)
     table = KeyedTable(warehouse.spark, warehouse.path(name), schema, ["id"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(crawl.with_is_new(changed, stored), batch_id)
+        table.upsert(crawl.with_is_new(changed, stored_ids), batch_id)
 
     writer = films.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(name, warehouse, writer, table.read)

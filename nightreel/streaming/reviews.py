@@ -1,4 +1,4 @@
-"""Jobs over a stream of raw RT reviews. `allowlist` is the static `rt_id` of the genre's movies."""
+"""Jobs over a stream of raw RT reviews. The allowlist of movies is fixed when a job starts."""
 
 from collections.abc import Iterable, Iterator
 
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from nightreel.functions.shipping import shipped
 from nightreel.functions.statistics import percentage
+from nightreel.operators.joins import Allowlist
 from nightreel.plans import rt
 from nightreel.schemas import BIGINT, BOOLEAN, DOUBLE, RT_REVIEW, TEXT, record
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.sources.warehouse import Warehouse
-from nightreel.sources.workspace import materialize_and_measure
 from nightreel.streaming.job import StreamJob
 
 MONTHLY_SCORES = record(
@@ -25,7 +25,7 @@ MONTHLY_SCORES = record(
 )
 
 
-def review_ingest(reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse) -> StreamJob:
+def review_ingest(reviews: DataFrame, allowlist: Allowlist, warehouse: Warehouse) -> StreamJob:
     """Clean arriving reviews and append them. The file sink's log makes each row count once."""
     name = "rt_reviews_live"
     path = warehouse.path(name)
@@ -36,7 +36,7 @@ def review_ingest(reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse
 
 
 def running_tomatometer(
-    reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse, broadcast_bytes: int = 64 << 20
+    reviews: DataFrame, allowlist: Allowlist, warehouse: Warehouse
 ) -> StreamJob:
     """Keep each movie's share of fresh reviews, counting a review that is scraped twice once.
 
@@ -50,12 +50,8 @@ def running_tomatometer(
         .where("rt_id IS NOT NULL AND review_state IN ('fresh', 'rotten')")
         .selectExpr("rt_id", "review_id", "review_state = 'fresh' AS is_fresh")
     )
-    allowlist, size = materialize_and_measure(
-        allowlist, bytes=F.expr("coalesce(sum(octet_length(rt_id) + 32), 0)")
-    )
-    filters_early = size["bytes"] <= broadcast_bytes
-    if filters_early:
-        verdicts = verdicts.join(F.broadcast(allowlist), "rt_id", "left_semi")
+    if allowlist.is_small:
+        verdicts = allowlist.keep(verdicts)
     identified = (
         verdicts.where("review_id IS NOT NULL")
         .mapInArrow(_distinct_per_batch, verdicts.schema)
@@ -70,15 +66,14 @@ def running_tomatometer(
     table = KeyedTable(warehouse.spark, warehouse.path(name), figures.schema, ["rt_id"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        kept = changed if filters_early else changed.join(allowlist, "rt_id", "left_semi")
-        table.upsert(kept, batch_id)
+        table.upsert(changed if allowlist.is_small else allowlist.keep(changed), batch_id)
 
     writer = figures.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(name, warehouse, writer, table.read)
 
 
 def monthly_critic_scores(
-    reviews: DataFrame, allowlist: DataFrame, warehouse: Warehouse
+    reviews: DataFrame, allowlist: Allowlist, warehouse: Warehouse
 ) -> StreamJob:
     """Keep the volume and mean score of each month and class of critic, revising past months.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.functions.genres import GenreBook
+from nightreel.operators.joins import Allowlist
 from nightreel.plans import combined, crawl, finance, imdb, rt, tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.inputs import Inputs
@@ -146,9 +147,14 @@ class Study:
         return rt.clean_movies(self.rt_listings, self.genres, self.rules)
 
     @cached_property
-    def review_allowlist(self) -> DataFrame:
-        """The ids of the genre's RT listings, whose reviews are kept."""
-        return rt.review_allowlist(self.rt_listings)
+    def rt_movie_ids(self) -> DataFrame:
+        """The ids of the genre's RT listings, before they are deduplicated."""
+        return rt.movie_ids(self.rt_listings)
+
+    @cached_property
+    def review_allowlist(self) -> Allowlist:
+        """Those ids as the filter that reviews must pass."""
+        return Allowlist.of(self.rt_movie_ids)
 
     @cached_property
     def rt_reviews(self) -> DataFrame:
@@ -207,7 +213,7 @@ class StoredStudy(Study):
     films_financial = _stored("films_financial")
     imdb_ratings = _stored("imdb_ratings")
     rt_movies = _stored("rt_movies")
-    review_allowlist = _stored("rt_review_allowlist")
+    rt_movie_ids = _stored("rt_movie_ids")
     rt_reviews = _stored("rt_reviews")
     joinable_reviews = _stored("rt_reviews")
     films_combined = _stored(combined.VIEW_NAME)

@@ -19,7 +19,7 @@ from nightreel.operators.conform import (
     union_all,
 )
 from nightreel.operators.dedup import first_per_key
-from nightreel.operators.joins import skew_join, with_partner, without_partner
+from nightreel.operators.joins import Allowlist, skew_join, with_partner, without_partner
 from nightreel.schemas import BIGINT, DOUBLE, TEXT, record
 from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, rows_of
 
@@ -89,6 +89,14 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(skewed, configur
     assert sorted(rows_of(balanced)) == sorted(rows_of(plain))
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (1000, False)])
+def test_an_allowlist_is_broadcast_only_within_its_limit(spark, configure, limit, is_broadcast):
+    configure(AS_IF_LARGE)
+    table = spark.range(300).selectExpr("string(id % 150) AS key")
+    kept = Allowlist.of(spark.range(100).selectExpr("string(id) AS key"), limit).keep(table)
+    assert ("BroadcastHashJoin" in executed_plan(kept), kept.count()) == (is_broadcast, 200)
+
+
 def test_numbering_splits_a_hot_value_over_blocks(skewed, configure):
     configure(MANY_BLOCKS)
     expected = sorted(rows_of(skewed), key=lambda row: (-row[1], row[0]))

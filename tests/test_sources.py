@@ -141,6 +141,8 @@ def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark,
         assert_same_rows(rows_of(table.read()), expected.items())
     assert len(table.read().inputFiles()) <= 5
     assert dict(rows_of(table.read(before=2))) == {"a": 0, None: 0, "b": 1}
+    with pytest.raises(ValueError, match="past revision 0"):
+        table.upsert(rows, 0)
 
 
 def test_a_half_written_revision_is_invisible(spark, tmp_path):

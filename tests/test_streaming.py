@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightreel import Study, schemas
+from nightreel.operators.joins import Allowlist
 from nightreel.queries import streams
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.streaming import reviews
@@ -111,9 +112,8 @@ def test_a_running_stream_with_an_allowlist_too_large_to_broadcast(
     for number, rows in enumerate(backwards_in_parts(table, 2)):
         deliver(study.inputs.folder, table, number, rows)
     arrivals = study.inputs.stream(schemas.RT_CRITIC_REVIEWS, bytes_per_batch=1)
-    job = reviews.running_tomatometer(
-        arrivals, study.review_allowlist, warehouse, broadcast_bytes=0
-    )
+    allowlist = Allowlist.of(study.rt_movie_ids, broadcast_bytes=0)
+    job = reviews.running_tomatometer(arrivals, allowlist, warehouse)
     running = job.follow("100 milliseconds")
     try:
         running.processAllAvailable()
@@ -131,7 +131,7 @@ def test_a_hot_movie_is_split_in_the_allowlist_join(
     for number in range(4):
         deliver(str(tmp_path), "rt_critic_reviews", number, rows)
     arrivals = Study(spark, str(tmp_path)).inputs.stream(schemas.RT_CRITIC_REVIEWS)
-    allowlist = spark.range(5000).selectExpr("string(id) AS rt_id").distinct()
+    allowlist = Allowlist.of(spark.range(5000).selectExpr("string(id) AS rt_id"), broadcast_bytes=0)
     running = make_job(arrivals, allowlist, warehouse).follow("100 milliseconds")
     try:
         running.processAllAvailable()
