@@ -77,7 +77,8 @@ def title_key(title: ColumnOrName) -> Column:
 
 def slug_key(slug: ColumnOrName) -> Column:
     """A page's slug as words: `night_shift-2` gives `night shift 2`. Null gives the empty key."""
-    return F.coalesce(strip(F.translate(slug, "-_", "  ")), F.lit(""))
+    spaced = F.replace(F.replace(slug, F.lit("-"), F.lit(" ")), F.lit("_"), F.lit(" "))
+    return F.coalesce(strip(spaced), F.lit(""))
 
 
 def sorted_words(text: ColumnOrName) -> Column:

@@ -24,7 +24,8 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str) -> Non
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly the schema's columns, in its order and with its types.
 
-    Absent columns are null. Text in a numeric column is parsed, and fails the job if malformed.
+    Absent columns are null. Text in a numeric column is parsed, and fails the job if it is
+    malformed, or empty where the schema allows no null.
     """
     found = {field.name: field.dataType for field in table.schema}
 
@@ -66,8 +67,7 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def _number_or_error(field: StructField) -> Column:
-    text = F.col(field.name)
+    text = F.coalesce(field.name, F.lit(""))
     complaint = F.concat(F.lit(f"malformed number in column {field.name}: "), text)
-    return F.when(
-        text != "", F.coalesce(exact_number(text, field.dataType), F.raise_error(complaint))
-    )
+    value = F.coalesce(exact_number(text, field.dataType), F.raise_error(complaint))
+    return F.when(text != "", value) if field.nullable else value

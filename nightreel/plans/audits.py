@@ -231,18 +231,29 @@ def budget_without_revenue(clean: DataFrame) -> DataFrame:
 
 def orphan_reviews(reviews: DataFrame, listings: DataFrame, rt_movies: DataFrame) -> DataFrame:
     """The ids of raw reviews that no clean movie has, each with the `reason`."""
-    listed = listings.groupBy("rt_id").agg(F.bool_or("in_genre").alias("in_genre"))
+    # One aggregate over all three tables reduces a frequent id in each before any shuffle.
+    mentions = union_all(
+        [
+            rt.named_reviews(reviews).selectExpr("rt_id", "true AS is_review"),
+            listings.select("rt_id", "in_genre"),
+            rt_movies.selectExpr("rt_id", "rt_id IS NOT NULL AS is_clean"),
+        ]
+    )
     reason = """CASE
         WHEN rt_id IS NULL THEN 'no_id'
-        WHEN in_genre THEN 'deduplicated'
-        WHEN NOT in_genre THEN 'other_genre'
+        WHEN bool_or(in_genre) THEN 'deduplicated'
+        WHEN count(in_genre) > 0 THEN 'other_genre'
         ELSE 'unlisted'
     END AS reason"""
     return (
-        rt.reviews_per_movie(reviews)
-        .join(rt_movies.select("rt_id").distinct(), "rt_id", "left_anti")
-        .join(listed, "rt_id", "left")
-        .selectExpr("rt_id", reason, "reviews")
+        mentions.groupBy("rt_id")
+        .agg(
+            F.expr(reason),
+            F.count_if("is_review").alias("reviews"),
+            F.count_if("is_clean").alias("clean_movies"),
+        )
+        .where("reviews > 0 AND clean_movies = 0")
+        .drop("clean_movies")
     )
 
 

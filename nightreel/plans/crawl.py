@@ -37,7 +37,7 @@ def sightings(pages: DataFrame, fields: list[str] = DISCOVERY_FIELDS) -> DataFra
     results = complete_object("body", page_body(fields))["results"]
     precedence = F.expr(
         "IF(sweep = 'year',"
-        " named_struct('sweep', 0, 'page', -fetch_no, 'place', -place),"
+        " named_struct('sweep', 0, 'page', -1 - fetch_no, 'place', -place),"
         " named_struct('sweep', 1, 'page', fetch_no, 'place', place)) AS precedence"
     )
     return (

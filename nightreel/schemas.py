@@ -151,7 +151,11 @@ class Source:
         return sorted(header for name, header in self.file_headers.items() if name in self.required)
 
 
-TMDB_FILMS = Source("tmdb_films", record(*FILM, line_no=BIGINT), (*FILM.names, LINE_NO))
+TMDB_FILMS = Source(
+    "tmdb_films",
+    record(T.StructField("id", BIGINT, nullable=False), *FILM[1:], line_no=BIGINT),
+    required=(*FILM.names, LINE_NO),
+)
 
 TMDB_PAGES = Source(
     "tmdb_pages",

@@ -128,9 +128,11 @@ def test_the_load_exports_and_reports(spark, folder, warehouse):
     assert [row["id"] for row in exported(warehouse, "highest_earners")] == ["4", "3", "2"]
 
 
-def test_a_malformed_number_fails_the_load_even_in_a_repeated_row(spark, tmp_path):
-    write_delimited(tmp_path / "tmdb_films.csv", "tmdb_films", [film(1), film(1, runtime="long")])
-    with pytest.raises(PySparkException, match="malformed number in column runtime"):
+@pytest.mark.parametrize(("column", "value"), [("runtime", "long"), ("id", "")])
+def test_a_malformed_number_fails_the_load_even_in_a_repeated_row(spark, tmp_path, column, value):
+    rows = [film(1), film(1) | {column: value}]
+    write_delimited(tmp_path / "tmdb_films.csv", "tmdb_films", rows)
+    with pytest.raises(PySparkException, match=f"malformed number in column {column}"):
         catalogues.tmdb_load_catalogue(spark, str(tmp_path))
 
 

@@ -88,3 +88,9 @@ def test_namesakes_are_counted_and_not_paired(spark, tmp_path):
     assert rows_of(overall) == [(900_000_000, 30_000)]
     clusters = QUERIES["film_identity_clusters"](spark, folder).drop("record_id").distinct()
     assert rows_of(clusters) == [("imdb:tt0", 90_000, 3)]
+
+
+@pytest.mark.parametrize("name", ["film_identity_clusters", "critic_bias_model", "unicorn_films"])
+def test_results_of_several_passes_rest_on_files_and_not_on_executors(spark, sample, name):
+    plan = executed_plan(QUERIES[name](spark, sample))
+    assert not re.search("ExistingRDD|InMemoryTableScan", plan)
