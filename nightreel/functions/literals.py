@@ -1,7 +1,7 @@
 """Small lookup tables as constants inside a query plan."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], **columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Iterable], **columns: str) -> DataFrame:
     """A few rows as a table of the given SQL types, without `createDataFrame`'s Python tasks."""
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in columns.items())
     records = literal([dict(zip(columns, row)) for row in rows], f"array<struct<{fields}>>")

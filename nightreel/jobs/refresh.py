@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nightreel import schemas
 from nightreel.concurrency import side_by_side
+from nightreel.functions.literals import small_table
 from nightreel.jobs import catalogues
 from nightreel.jobs.collection import COLLECTED
 from nightreel.operators.dedup import distinct_keys
@@ -18,7 +19,7 @@ from nightreel.plans import crawl, tmdb
 from nightreel.sources import files
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
-from nightreel.study import LOOKUP_FOLDER, Study
+from nightreel.study import LOOKUP_FOLDER, RULES_TABLE, Study
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,11 @@ class Stage(NamedTuple):
 
 
 def _store_lookups(study: Study, warehouse: Warehouse) -> None:
-    """Copy the analyst's lists, so that analyses can run on the warehouse alone."""
+    """Store the rules and the analyst's lists, so that analyses can run on the warehouse alone."""
+    rules = study.rules.cleaning
+    warehouse.save(
+        RULES_TABLE, small_table(study.spark, [rules.values()], **dict.fromkeys(rules, "string"))
+    )
     for source in (schemas.GENRE_CODES, schemas.DISTRIBUTOR_TIERS, schemas.CULTURAL_TIMELINE):
         if study.inputs.find(source):
             warehouse.save(f"{LOOKUP_FOLDER}/{source.name}.parquet", study.inputs.table(source))

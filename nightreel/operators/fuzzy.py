@@ -147,25 +147,26 @@ def _rarest_slots(texts: DataFrame, counts: _SlotCounts, min_score: int) -> Data
     """One row per text and `_slot` that can be the rarest one it shares with a match.
 
     A longer partner must share more grams, and only those from this one on are left to share.
-    `_reach` is the longest partner for which they suffice.
+    `_reach` is the longest partner for which they suffice. `_rarer` packs the text's four previous
+    slots into 16 bits each, padded with a value that the other side never has.
     """
     frequency = literal(counts.total, "array<bigint>")
     by_rarity = F.transform("_slots", lambda slot: F.get(frequency, slot) * _SLOTS + slot)
     shared_per_200 = 3 * min_score - 200 if _uses_bigrams(min_score) else min_score
+    left_to_share = "_size + 1 - array_position(_grams, _gram)"
     longest_match = f"{200 - min_score:d}L * _size div {min_score:d}"
+    reach = f"least(200 * ({left_to_share}) div {shared_per_200:d} - _size, {longest_match})"
+    padding = f"{_SLOTS} + int(_is_left)"
+    rarer = " | ".join(
+        f"shiftleft(coalesce(get(_order, _rank - {back + 1}) % {_SLOTS}, {padding}), {16 * back})"
+        for back in range(4)
+    )
     return (
-        texts.withColumns({"_size": F.length("_text"), "_slots": F.sort_array(by_rarity)})
-        .select("*", F.posexplode_outer("_slots").alias("_rank", "_slot"))
-        .withColumns(
-            {
-                "_slot": F.expr(f"int(_slot % {_SLOTS})"),
-                "_rarer_slot": F.expr(f"int(coalesce(get(_slots, _rank - 1) % {_SLOTS}, -1))"),
-                "_reach": F.expr(
-                    f"least(200L * (_size - _rank) div {shared_per_200:d} - _size, {longest_match})"
-                ),
-            }
-        )
-        .where(f"_slot <> _rarer_slot AND 200 * _reach >= {min_score:d} * (_size + _reach)")
+        texts.withColumns({"_size": F.length("_text"), "_grams": F.sort_array(by_rarity)})
+        .withColumn("_order", F.array_distinct("_grams"))
+        .select("*", F.posexplode_outer("_order").alias("_rank", "_gram"))
+        .selectExpr("*", f"int(_gram % {_SLOTS}) _slot", f"{reach} _reach", f"{rarer} _rarer")
+        .where(f"200 * _reach >= {min_score:d} * (_size + _reach)")
     )
 
 
@@ -193,7 +194,7 @@ def _tiled(
             "_offer",
             "_size",
             "_reach",
-            "_rarer_slot",
+            "_rarer",
             "_letters[0] AS _once",
             "_letters[1] AS _again",
         )

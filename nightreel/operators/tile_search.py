@@ -31,18 +31,19 @@ def best_in_tiles(min_score: int, batches: Iterable[pa.RecordBatch]) -> Iterator
     if not batches:
         return
     rows = pa.Table.from_batches(batches).combine_chunks()
-    sizes, reach, rarer = (rows[name].to_numpy() for name in ("_size", "_reach", "_rarer_slot"))
+    sizes, reach, rarer = (rows[name].to_numpy() for name in ("_size", "_reach", "_rarer"))
     starts = np.cumsum(sizes) - sizes
     letters = _letter_numbers("".join(rows["_text"].to_numpy()) + " " * sizes.max())
 
     for left, right, edits in _gathered(_near_pairs(rows, min_score)):
-        is_due = (
+        is_possible = (
             (100 * edits <= (100 - min_score) * (sizes[left] + sizes[right]))
             & (sizes[left] <= reach[right])
             & (sizes[right] <= reach[left])
-            # Texts that also share a rarer gram are scored in that gram's tile.
-            & ((rarer[left] != rarer[right]) | (rarer[left] < 0))
         )
+        left, right = left[is_possible], right[is_possible]
+        # Texts that also share a rarer gram are scored in that gram's tile.
+        is_due = ~_share_a_slot(rarer[left], rarer[right])
         left, right = left[is_due], right[is_due]
         common = _common_lengths(letters, starts, sizes, left, right)
         scores = 200 * common / (sizes[left] + sizes[right])
@@ -90,6 +91,12 @@ def _near_pairs(rows: pa.Table, min_score: int) -> Iterator[_Pairs]:
                 yield first + near // len(right), right[near % len(right)], edits.ravel()[near]
 
 
+def _share_a_slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether two packs of four 16-bit slots have one in common."""
+    ours, theirs = (packs.view(np.uint16).reshape(-1, 4).T.copy() for packs in (left, right))
+    return (ours[:, None] == theirs).any(axis=(0, 1))
+
+
 def _gathered(pieces: Iterable[_Pairs]) -> Iterator[_Pairs]:
     """Join small pieces, since scoring has a fixed cost per call."""
     waiting, count = [], 0

@@ -1,6 +1,6 @@
 """The genre and the thresholds that define a study."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 
 @dataclass(frozen=True)
@@ -47,5 +47,11 @@ class Rules:
         """All budget tiers, cheapest first."""
         return [name for name, _ in self.budget_tiers] + [self.top_tier]
 
+    @property
+    def cleaning(self) -> dict[str, str]:
+        """The rules that the stored tables depend on, spelled as text."""
+        analytic = ("unicorn_roi", "winner_roi")
+        return {name: str(value) for name, value in asdict(self).items() if name not in analytic}
+
 
 DEFAULT_RULES = Rules()

@@ -15,6 +15,7 @@ from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
 
 LOOKUP_FOLDER = "lookups"
+RULES_TABLE = f"{LOOKUP_FOLDER}/rules"
 
 _LINKED_INPUTS = (
     schemas.TMDB_FILMS,
@@ -24,6 +25,10 @@ _LINKED_INPUTS = (
 )
 
 
+class OtherRulesError(ValueError):
+    """A warehouse is analysed under rules that its tables were not cleaned by."""
+
+
 class Study:
     """Derives each cleaned table from a folder of raw inputs, when it is first asked for."""
 
@@ -221,6 +226,10 @@ class StoredStudy(Study):
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
         super().__init__(warehouse.spark, warehouse.path(LOOKUP_FOLDER), rules)
         self.warehouse = warehouse
+        used = warehouse.table(RULES_TABLE).first().asDict()
+        others = [f"{name}={used[name]}" for name in used if used[name] != rules.cleaning[name]]
+        if others:
+            raise OtherRulesError(f"{warehouse.root} was cleaned with {', '.join(others)}")
 
     def link_catalogues(self) -> DataFrame:
         """Return `films_with_rt`. IMDb's ratings are stored already."""

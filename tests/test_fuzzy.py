@@ -88,6 +88,13 @@ def test_copies_of_a_stock_title_all_get_the_first_candidate(spark):
     assert {right_id for _, right_id, _ in links} == {1}
 
 
+def test_very_long_titles_are_compared_to_their_end(spark):
+    draw = random.Random(3)
+    start, ending, other = ("".join(draw.choices("abcdefghijkl", k=3000)) for _ in range(3))
+    right = [(1, 0, start + other), (2, 0, start + ending[:-100] + "!")]
+    assert matched(spark, [(1, 0, start + ending)], right, 75) == [(1, 2, 200 * 5900 / 11_901)]
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="min_score"):
         matched(spark, [(1, 0, "a")], [(1, 0, "a")], 0)

@@ -13,6 +13,7 @@ from nightreel.operators.conform import MissingColumnsError
 from nightreel.queries import catalogues, crawl
 from nightreel.queries.index import QUERIES
 from nightreel.sources.warehouse import Warehouse
+from nightreel.study import OtherRulesError
 from tests import awkward
 from tests.support import (
     SOURCES,
@@ -226,6 +227,12 @@ def test_published_tables_equal_the_single_analyses(spark, folder, refreshed, wa
         assert_matches_sql(warehouse.table(name), name, folder)
 
 
+def test_a_warehouse_refuses_rules_that_it_was_not_cleaned_by(spark, refreshed):
+    assert Study.open(spark, refreshed.root, Rules(unicorn_roi=1)).films_clean.count()
+    with pytest.raises(OtherRulesError, match="min_votes=10"):
+        Study.open(spark, refreshed.root, Rules(min_votes=1))
+
+
 def test_the_combined_view_answers_sql(spark, folder):
     catalogues.films_combined_view(spark, folder)
     twins = spark.sql(
