@@ -14,13 +14,13 @@ from nightreel.operators.ranking import running_totals
 from nightreel.plans import tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 
-# The model's inputs. A missing value is replaced by a typical one.
+# The model's inputs. Missing and impossible values are replaced by plausible ones.
 FEATURES = (
     "ln(greatest(budget, 1))",
     "ln(greatest(vote_count, 1))",
     "log1p(greatest(coalesce(popularity, 3), 0))",
-    "coalesce(vote_average, 6)",
-    "coalesce(nullif(release_year, 0), 2005)",
+    "least(greatest(coalesce(vote_average, 6), 0), 10)",
+    "IF(release_year BETWEEN 1880 AND 2100, release_year, 2005)",
     "double(release_month <=> 10)",
     "double(coalesce(release_month BETWEEN 6 AND 8, false))",
     "double(original_language <=> 'en')",

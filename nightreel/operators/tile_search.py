@@ -4,7 +4,7 @@ Spark has no function for the longest common subsequence. Its `levenshtein` is a
 since that counts a substitution as one edit, not two.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,11 @@ _BAND_ROWS = 128
 _BLOCK_CELLS = 1 << 17
 _SCORED_TOGETHER = 1 << 18
 
+_CROWDED_BLOCK = _BLOCK_CELLS // 8
+
 # Left rows, right rows, and a lower bound on the edits between the two.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @shipped
@@ -32,10 +35,9 @@ def best_in_tiles(min_score: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         return
     rows = pa.Table.from_batches(batches).combine_chunks()
     sizes, reach, rarer = (rows[name].to_numpy() for name in ("_size", "_reach", "_rarer"))
-    starts = np.cumsum(sizes) - sizes
-    letters = _letter_numbers("".join(rows["_text"].to_numpy()) + " " * sizes.max())
+    score = _scorer(rows)
 
-    for left, right, edits in _gathered(_near_pairs(rows, min_score)):
+    for left, right, edits in _gathered(_near_pairs(rows, min_score, score)):
         is_possible = (
             (100 * edits <= (100 - min_score) * (sizes[left] + sizes[right]))
             & (sizes[left] <= reach[right])
@@ -45,8 +47,7 @@ def best_in_tiles(min_score: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         # Texts that also share a rarer gram are scored in that gram's tile.
         is_due = ~_share_a_slot(rarer[left], rarer[right])
         left, right = left[is_due], right[is_due]
-        common = _common_lengths(letters, starts, sizes, left, right)
-        scores = 200 * common / (sizes[left] + sizes[right])
+        scores = score(left, right)
         found = np.flatnonzero(scores >= min_score)
         ranked = found[np.lexsort((right[found], -scores[found]))]
         best = ranked[np.unique(left[ranked], return_index=True)[1]]
@@ -54,31 +55,26 @@ def best_in_tiles(min_score: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield from pa.table(columns, ["_text", "_offer", "score"]).to_batches()
 
 
-def _letter_numbers(text: str) -> np.ndarray:
-    """The letters as the smallest integers that tell them apart. 0 and 1 are kept for padding."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.int32)
-    numbers = np.cumsum(np.bincount(points) > 0) + 1
-    return numbers.astype(np.min_scalar_type(numbers[-1]))[points]
+def _bands(rows: pa.Table) -> Iterator[tuple[slice, slice]]:
+    """The right rows of each tile, once with every band of its left rows of similar size."""
+    tile, is_left = (rows[name].to_numpy() for name in ("_tile", "_is_left"))
+    bounds = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1], True])
+    middles = bounds[1:] - np.add.reduceat(is_left, bounds[:-1], dtype=np.int64)
+    tiles = np.column_stack([bounds[:-1], middles, bounds[1:]])
+    for start, middle, end in tiles[bounds[:-1] < middles].tolist():
+        for first in range(middle, end, _BAND_ROWS):
+            yield slice(start, middle), slice(first, min(first + _BAND_ROWS, end))
 
 
-def _near_pairs(rows: pa.Table, min_score: int) -> Iterator[_Pairs]:
+def _near_pairs(rows: pa.Table, min_score: int, score: _Scorer) -> Iterator[_Pairs]:
     """The pairs in a tile whose lengths and letters may allow a match, left row by left row."""
-    tile, is_left, size, reach = (
-        rows[name].to_numpy() for name in ("_tile", "_is_left", "_size", "_reach")
-    )
+    size, reach = (rows[name].to_numpy() for name in ("_size", "_reach"))
     once, again = (rows[name].to_numpy().view(np.uint64) for name in ("_once", "_again"))
-    bounds = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1], True])
-    middles = bounds[1:] - np.add.reduceat(is_left, bounds[:-1], dtype=np.int64)
-    tiles = np.column_stack([bounds[:-1], middles, bounds[1:]])
-    bands = (
-        (slice(start, middle), slice(first, min(first + _BAND_ROWS, end)))
-        for start, middle, end in tiles[tiles[:, 0] < tiles[:, 1]].tolist()
-        for first in range(middle, end, _BAND_ROWS)
-    )
-    for offers, band in bands:
+    previous_slot = rows["_rarer"].to_numpy().astype(np.uint16)
+    for offers, band in _bands(rows):
         fits = (size[offers] <= reach[band].max()) & (reach[offers] >= size[band.start])
         right = offers.start + np.flatnonzero(fits)
-        right_once, right_again = once[right], again[right]
+        right_once, right_again, right_previous = once[right], again[right], previous_slot[right]
         most_edits = (100 - min_score) * (size[band.stop - 1] + size[right]) // 100
         most_edits = np.minimum(most_edits, 255).astype(np.uint8)
         step = _BLOCK_CELLS // (len(right) + 1) + 1
@@ -86,7 +82,13 @@ def _near_pairs(rows: pa.Table, min_score: int) -> Iterator[_Pairs]:
             left = slice(first, min(first + step, band.stop))
             edits = np.bitwise_count(once[left, None] ^ right_once)
             edits += np.bitwise_count(again[left, None] ^ right_again)
-            near = np.flatnonzero(edits <= most_edits)
+            is_near = (edits <= most_edits) & (previous_slot[left, None] != right_previous)
+            if np.count_nonzero(is_near) > _CROWDED_BLOCK:
+                # Among near copies, the likeliest partner sets a bar that few others can reach.
+                bar = score(np.r_[left], right[edits.argmin(axis=1)])
+                allowed = size[left] * (200 / np.maximum(bar, min_score) - 2) + 1e-6
+                is_near &= edits <= np.minimum(allowed, 255).astype(np.uint8)[:, None]
+            near = np.flatnonzero(is_near)
             if len(near):
                 yield first + near // len(right), right[near % len(right)], edits.ravel()[near]
 
@@ -110,10 +112,15 @@ def _gathered(pieces: Iterable[_Pairs]) -> Iterator[_Pairs]:
         yield np.hstack(waiting)
 
 
-def _common_lengths(
-    letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The length of each pair's longest common subsequence. Pairs of like size go together."""
+def _scorer(rows: pa.Table) -> _Scorer:
+    """A function from two arrays of row numbers to the scores of those pairs of texts."""
+    sizes = rows["_size"].to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    all_text = "".join(rows["_text"].to_numpy()) + " " * sizes.max()
+    points = np.frombuffer(all_text.encode("utf-32-le"), np.int32)
+    # Letters get the smallest numbers that tell them apart. The two sides are padded with 0 and 1.
+    numbers = np.cumsum(np.bincount(points) > 0) + 1
+    letters = numbers.astype(np.min_scalar_type(numbers[-1]))[points]
 
     def matrix(texts: np.ndarray, padding: bool) -> np.ndarray:
         width = sizes[texts].max()
@@ -121,17 +128,23 @@ def _common_lengths(
         is_text = np.arange(width, dtype=sizes.dtype)[:, None] < sizes[texts]
         return np.ascontiguousarray(windows.T) * is_text + (~is_text & padding)
 
-    widths = np.maximum(sizes[left], sizes[right])
-    waiting = np.argsort(-widths)
-    lengths = np.empty(len(left), np.int64)
-    while len(waiting):
-        pairs, waiting = np.split(waiting, [max(_BLOCK_CELLS // widths[waiting[0]], 1)])
-        lengths[pairs] = _last_cell(matrix(left[pairs], False), matrix(right[pairs], True))
-    return lengths
+    def score(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        widths = np.maximum(sizes[left], sizes[right])
+        waiting = np.argsort(-widths)
+        common = np.empty(len(left), np.int64)
+        while len(waiting):
+            pairs, waiting = np.split(waiting, [max(_BLOCK_CELLS // widths[waiting[0]], 1)])
+            common[pairs] = _common_lengths(matrix(left[pairs], False), matrix(right[pairs], True))
+        return 200 * common / (sizes[left] + sizes[right])
 
+    return score
 
-def _last_cell(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Fill the textbook table, one anti-diagonal at a time, for every column's pair at once."""
+
+def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of each column of `left` and of `right`.
+
+    This fills the textbook table one anti-diagonal at a time, for all pairs at once.
+    """
     m, n = len(left), len(right)
     older, old, new = np.zeros((3, m + 1, left.shape[1]), np.min_scalar_type(m))
     backwards = right[::-1]

@@ -37,6 +37,16 @@ def respellings(seed: int, count: int) -> list[str | None]:
     return texts
 
 
+def all_pairs_best(left, right, min_score, by_block=False):
+    best = []
+    for left_id, block, title in left:
+        rivals = [row for row in right if row[1] == block or not by_block]
+        right_id, _, name = max(rivals, key=lambda row: (similarity(title, row[2]), -row[0]))
+        score = similarity(title, name)
+        best.append((left_id, right_id, score) if score >= min_score else (left_id, None, None))
+    return best
+
+
 def matched(spark, left, right, min_score, **options):
     seekers = spark.createDataFrame(pd.DataFrame(left, columns=["left_id", "block", "title"]))
     offers = spark.createDataFrame(pd.DataFrame(right, columns=["right_id", "block", "name"]))
@@ -62,12 +72,7 @@ def test_best_matches_equal_those_of_all_pairs(spark, min_score, options):
         [(number, number % 3, text) for number, text in enumerate(respellings(seed, 200))]
         for seed in (1, 2)
     )
-    expected = []
-    for left_id, block, title in left:
-        rivals = [row for row in right if row[1] == block or "keys" not in options]
-        right_id, _, name = max(rivals, key=lambda row: (similarity(title, row[2]), -row[0]))
-        score = similarity(title, name)
-        expected.append((left_id, right_id, score) if score >= min_score else (left_id, None, None))
+    expected = all_pairs_best(left, right, min_score, by_block="keys" in options)
     assert sum(row[1] is not None for row in expected) > 20
     assert matched(spark, left, right, min_score, **options) == expected
 
@@ -88,6 +93,15 @@ def test_copies_of_a_stock_title_all_get_the_first_candidate(spark):
     assert {right_id for _, right_id, _ in links} == {1}
 
 
+def test_a_crowd_of_near_copies_gets_its_true_best_matches(spark):
+    draw = random.Random(8)
+    left, right = (
+        [(number, 0, f"Part {draw.randrange(30)}.{draw.randrange(300)}") for number in range(count)]
+        for count in (150, 500)
+    )
+    assert matched(spark, left, right, 67) == all_pairs_best(left, right, 67)
+
+
 def test_very_long_titles_are_compared_to_their_end(spark):
     draw = random.Random(3)
     start, ending, other = ("".join(draw.choices("abcdefghijkl", k=3000)) for _ in range(3))
