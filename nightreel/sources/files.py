@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +41,13 @@ def describe(spark: SparkSession, path: str) -> Entry:
     )
 
 
+def row_groups(spark: SparkSession, file_url: str) -> int:
+    """The number of row groups that the footer of a Parquet file lists."""
+    _, location = resolve(spark, unquote(file_url))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
     file_system, location = resolve(spark, pattern)

@@ -1,6 +1,7 @@
 """The folder of raw input tables."""
 
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +13,8 @@ from nightreel.sources.delimited import read_delivery
 
 SUFFIXES = (".parquet", ".jsonl", ".csv", ".csv.gz", ".tsv", ".tsv.gz")
 
-_BYTES_PER_ROW_GROUP = 128 << 20
-_BYTES_WORTH_A_TASK = 512 << 10
+# Dealing a table out pays only if that gives each task between so few and so many bytes.
+_FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 512 << 10, 64 << 20
 
 
 class Inputs:
@@ -44,16 +45,15 @@ class Inputs:
         side_by_side(self.spark, (partial(self.table, source) for source in sources))
 
     def spread_table(self, source: Source) -> DataFrame:
-        """The table for costly work on each row. A small one is dealt out to the idle cores."""
-        table = self.table(source)
-        cores = self.spark.sparkContext.defaultParallelism
-        file_count = len(table.inputFiles())
-        if file_count >= cores:
+        """The table for costly work on each row, dealt out if its scan would idle most cores."""
+        table, path = self.table(source), self.find(source)
+        size = files.describe(self.spark, path).size
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _FEWEST_TASK_BYTES)
+        if not path.endswith(".parquet") or size > tasks * _MOST_TASK_BYTES:
             return table
-        size = files.describe(self.spark, self.find(source)).size
-        scan_tasks = max(file_count, size // _BYTES_PER_ROW_GROUP)
-        useful_tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return table.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else table
+        # A row group is the least that one task of a Parquet scan can take.
+        groups = accumulate(files.row_groups(self.spark, file) for file in table.inputFiles())
+        return table if any(2 * found > tasks for found in groups) else table.repartition(tasks)
 
     def stream(self, source: Source, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table's Parquet files as a stream, which works off a backlog in bounded batches."""

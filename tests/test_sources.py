@@ -9,6 +9,8 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from nightreel import schemas
@@ -16,7 +18,7 @@ from nightreel.operators.conform import MissingColumnsError
 from nightreel.sources import workspace
 from nightreel.sources.inputs import Inputs
 from nightreel.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 LISTING_HEADER = "id,title,releaseDateTheaters,genre"
 
@@ -129,6 +131,17 @@ def test_saved_answers_may_be_json_lines(spark, tmp_path):
     assert rows_of(table) == [(1, 7, None, 200, '{"budget": 5}')]
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(32, True), (1, False)])
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path, rows_per_group, is_shuffled):
+    draw = random.Random(9)
+    rows = [
+        {"file_name": "f", "feed": "x", "file_bytes": draw.randbytes(1 << 17)} for _ in range(32)
+    ]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "landed_files.parquet", rows_per_group)
+    names = Inputs(spark, str(tmp_path)).spread_table(schemas.LANDED_FILES).select("file_name")
+    assert ("RoundRobin" in executed_plan(names), names.count()) == (is_shuffled, 32)
+
+
 def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark, tmp_path):
     schema = schemas.record(key=schemas.TEXT, value=schemas.INT)
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
