@@ -16,7 +16,7 @@ from nightreel.queries.index import AREAS, QUERIES
 from nightreel.rules import DEFAULT_RULES
 from nightreel.session import build_session
 from nightreel.sources.warehouse import Warehouse
-from nightreel.study import OtherRulesError
+from nightreel.study import UnfitWarehouseError
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     try:
         options.answer(spark, options).show(options.show, truncate=60)
-    except (FileNotFoundError, MissingColumnsError, OtherRulesError) as error:
+    except (FileNotFoundError, MissingColumnsError, UnfitWarehouseError) as error:
         print(f"nightreel: {error}", file=sys.stderr)
         return 1
     return 0

@@ -17,12 +17,22 @@ from nightreel.jobs.collection import COLLECTED
 from nightreel.operators.dedup import distinct_keys
 from nightreel.plans import crawl, tmdb
 from nightreel.sources import files
+from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
 from nightreel.study import LOOKUP_FOLDER, RULES_TABLE, Study
 
 log = logging.getLogger(__name__)
 
+CATALOGUE_INPUTS = (
+    schemas.TMDB_FILMS,
+    schemas.IMDB_TITLE_BASICS,
+    schemas.IMDB_TITLE_RATINGS,
+    schemas.RT_MOVIE_LISTINGS,
+    schemas.RT_CRITIC_REVIEWS,
+)
+LOOKUP_INPUTS = (schemas.GENRE_CODES, schemas.DISTRIBUTOR_TIERS, schemas.CULTURAL_TIMELINE)
+
 
 class Stage(NamedTuple):
     """A unit of work that a restart either keeps or redoes."""
@@ -38,7 +48,7 @@ def _store_lookups(study: Study, warehouse: Warehouse) -> None:
     warehouse.save(
         RULES_TABLE, small_table(study.spark, [rules.values()], **dict.fromkeys(rules, "string"))
     )
-    for source in (schemas.GENRE_CODES, schemas.DISTRIBUTOR_TIERS, schemas.CULTURAL_TIMELINE):
+    for source in LOOKUP_INPUTS:
         if study.inputs.find(source):
             warehouse.save(f"{LOOKUP_FOLDER}/{source.name}.parquet", study.inputs.table(source))
 
@@ -61,16 +71,6 @@ COMBINED = Stage("combined", catalogues.store_combined, ("films_combined",))
 CHAINS = ((FILMS, GENRES), (IMDB,), (RT_MOVIES, RT_REVIEWS), (LOOKUPS,))
 OUTPUTS = [name for chain in (*CHAINS, (COMBINED,)) for stage in chain for name in stage.outputs]
 
-CATALOGUE_INPUTS = (
-    schemas.TMDB_FILMS,
-    schemas.IMDB_TITLE_BASICS,
-    schemas.IMDB_TITLE_RATINGS,
-    schemas.RT_MOVIE_LISTINGS,
-    schemas.RT_CRITIC_REVIEWS,
-)
-
-_STARTED, _FINISHED = "started", "finished"
-
 
 def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     """Rebuild every cleaned table and report, and return their row counts as stored.
@@ -79,20 +79,19 @@ def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     inputs and rules are still the same, its finished stages are kept. Otherwise all are redone.
     """
     study.check(*CATALOGUE_INPUTS)
-    run_folder = _open_run(study, warehouse)
+    run = Run.resume_or_start(warehouse, _fingerprint(study, warehouse))
 
-    def run(*stages: Stage) -> None:
+    def work_off(*stages: Stage) -> None:
         for stage in stages:
-            marker = files.child(run_folder, f"{stage.name}.done")
-            if files.exists(study.spark, marker) and all(map(warehouse.has, stage.outputs)):
+            if run.is_done(stage.name) and all(map(warehouse.has, stage.outputs)):
                 log.info("keeping finished stage %s", stage.name)
                 continue
             stage.run(study, warehouse)
-            files.touch(study.spark, marker)
+            run.mark_done(stage.name)
 
-    side_by_side(study.spark, (partial(run, *chain) for chain in CHAINS))
-    run(COMBINED)
-    files.touch(study.spark, files.child(run_folder, _FINISHED))
+    side_by_side(study.spark, (partial(work_off, *chain) for chain in CHAINS))
+    work_off(COMBINED)
+    run.finish()
     return warehouse.row_counts(OUTPUTS)
 
 
@@ -130,24 +129,9 @@ def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _open_run(study: Study, warehouse: Warehouse) -> str:
-    """The marker folder of the run to resume, or of a new one."""
-    spark, fingerprint = study.spark, _fingerprint(study, warehouse)
-    number = 1
-    if started := files.glob(spark, warehouse.path("_runs", "*", _STARTED)):
-        last_name = max(started).split("/")[-2]
-        last_number, last_fingerprint = last_name.split("-")
-        is_finished = files.exists(spark, warehouse.path("_runs", last_name, _FINISHED))
-        can_resume = last_fingerprint == fingerprint and not is_finished
-        number = int(last_number) + (0 if can_resume else 1)
-    folder = warehouse.path("_runs", f"{number:08d}-{fingerprint}")
-    files.touch(spark, files.child(folder, _STARTED))
-    return folder
-
-
 def _fingerprint(study: Study, warehouse: Warehouse) -> str:
     """A digest of the rules, and of the place, size and age of each input."""
-    paths = [study.inputs.find(source) for source in (*CATALOGUE_INPUTS, schemas.GENRE_CODES)]
+    paths = [study.inputs.find(source) for source in CATALOGUE_INPUTS + LOOKUP_INPUTS]
     paths.append(warehouse.csv_path(COLLECTED))
     inputs = [
         (path, files.describe(study.spark, path))

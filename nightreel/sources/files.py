@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -48,10 +49,11 @@ def row_groups(spark: SparkSession, file_url: str) -> int:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that fit a glob pattern."""
-    file_system, location = resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in the folder that start with a digit, greatest first. An absent one has none."""
+    file_system, pattern = resolve(spark, child(folder, "[0-9]*"))
+    ascending = file_system.globStatus(pattern) or []
+    return (ascending[place].getPath().getName() for place in reversed(range(len(ascending))))
 
 
 def touch(spark: SparkSession, path: str) -> None:

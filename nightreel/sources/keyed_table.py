@@ -1,6 +1,5 @@
 """A Parquet table with one row per key, which takes atomic and repeatable upserts."""
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,12 +11,9 @@ from nightreel.operators.conform import conform, empty_table, union_all
 from nightreel.operators.dedup import first_per_key
 from nightreel.sources import files
 
-_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>snapshot|changes))/_SUCCESS")
-
 
 class _Revision(NamedTuple):
     number: int
-    is_snapshot: bool
     path: str
 
 
@@ -55,7 +51,7 @@ class KeyedTable:
             return empty_table(self.spark, self.schema)
         snapshot = self._load(revisions[0].path)
         changes = [
-            self._load(path).withColumn("_age", F.lit(-number)) for number, _, path in revisions[1:]
+            self._load(path).withColumn("_age", F.lit(-number)) for number, path in revisions[1:]
         ]
         if len(changes) > 1:
             changes = [first_per_key(union_all(changes), self.keys, ["_age"])]
@@ -93,11 +89,13 @@ class KeyedTable:
 
     def _live_revisions(self, before: int | None = None) -> list[_Revision]:
         """The latest finished snapshot and the finished changes after it, oldest first."""
-        markers = files.glob(self.spark, files.child(self.path, "*", "_SUCCESS"))
-        found = sorted(
-            _Revision(int(folder["number"]), folder["kind"] == "snapshot", folder["path"])
-            for folder in map(_FOLDER.fullmatch, markers)
-            if folder and (before is None or int(folder["number"]) < before)
-        )
-        starts = [place for place, revision in enumerate(found) if revision.is_snapshot]
-        return found[starts[-1] :] if starts else []
+        live = []
+        for name in files.names_descending(self.spark, self.path):
+            number, kind = name.split("-")
+            revision = _Revision(int(number), files.child(self.path, name))
+            is_wanted = before is None or revision.number < before
+            if is_wanted and files.is_complete(self.spark, revision.path):
+                live.insert(0, revision)
+                if kind == "snapshot":
+                    return live
+        return []

@@ -11,6 +11,7 @@ from nightreel.operators.joins import Allowlist
 from nightreel.plans import combined, crawl, finance, imdb, rt, tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.inputs import Inputs
+from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
 
@@ -25,8 +26,8 @@ _LINKED_INPUTS = (
 )
 
 
-class OtherRulesError(ValueError):
-    """A warehouse is analysed under rules that its tables were not cleaned by."""
+class UnfitWarehouseError(ValueError):
+    """A warehouse is only half refreshed, or was cleaned by other rules than the analysis has."""
 
 
 class Study:
@@ -41,9 +42,12 @@ class Study:
     def open(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> "Study":
         """The study of a folder of raw inputs or, if it has none, of a refreshed warehouse."""
         study, warehouse = Study(spark, folder, rules), Warehouse(spark, folder)
-        if warehouse.has(combined.VIEW_NAME) and not study.inputs.find(schemas.TMDB_FILMS):
-            return StoredStudy(warehouse, rules)
-        return study
+        refresh = Run.latest(warehouse)
+        if refresh is None or study.inputs.find(schemas.TMDB_FILMS):
+            return study
+        if not refresh.is_finished:
+            raise UnfitWarehouseError(f"the last refresh of {folder} has not finished")
+        return StoredStudy(warehouse, rules)
 
     def check(self, *sources: schemas.Source) -> None:
         """Open the genre list and the given inputs, so that a fault shows before any write."""
@@ -229,7 +233,7 @@ class StoredStudy(Study):
         used = warehouse.table(RULES_TABLE).first().asDict()
         others = [f"{name}={used[name]}" for name in used if used[name] != rules.cleaning[name]]
         if others:
-            raise OtherRulesError(f"{warehouse.root} was cleaned with {', '.join(others)}")
+            raise UnfitWarehouseError(f"{warehouse.root} was cleaned with {', '.join(others)}")
 
     def link_catalogues(self) -> DataFrame:
         """Return `films_with_rt`. IMDb's ratings are stored already."""

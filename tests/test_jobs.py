@@ -13,7 +13,7 @@ from nightreel.operators.conform import MissingColumnsError
 from nightreel.queries import catalogues, crawl
 from nightreel.queries.index import QUERIES
 from nightreel.sources.warehouse import Warehouse
-from nightreel.study import OtherRulesError
+from nightreel.study import UnfitWarehouseError
 from tests import awkward
 from tests.support import (
     SOURCES,
@@ -197,6 +197,8 @@ def test_a_restart_under_other_rules_keeps_nothing(spark, folder, warehouse, mon
     written = watch(monkeypatch, "save", stop_at="films_combined")
     with pytest.raises(Stop):
         catalogues.warehouse_full_refresh(spark, folder, warehouse.root)
+    with pytest.raises(UnfitWarehouseError, match="has not finished"):
+        Study.open(spark, warehouse.root)
     written.clear()
     catalogues.warehouse_full_refresh(spark, folder, warehouse.root, Rules(target_genre="35"))
     assert set(written) >= set(refresh.OUTPUTS)
@@ -229,7 +231,7 @@ def test_published_tables_equal_the_single_analyses(spark, folder, refreshed, wa
 
 def test_a_warehouse_refuses_rules_that_it_was_not_cleaned_by(spark, refreshed):
     assert Study.open(spark, refreshed.root, Rules(unicorn_roi=1)).films_clean.count()
-    with pytest.raises(OtherRulesError, match="min_votes=10"):
+    with pytest.raises(UnfitWarehouseError, match="min_votes=10"):
         Study.open(spark, refreshed.root, Rules(min_votes=1))
 
 
