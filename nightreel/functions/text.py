@@ -41,7 +41,7 @@ IMDB_NULL_TOKENS = (*RT_NULL_TOKENS, r"\N")
 
 def strip(text: ColumnOrName, characters: str = WHITE_SPACE) -> Column:
     """Remove the characters from both ends. Plain `trim` would leave tabs and no-break spaces."""
-    return F.trim(text, F.lit(characters))
+    return F.btrim(text, F.lit(characters))
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:

@@ -10,7 +10,10 @@ from nightreel.sources.workspace import materialize
 
 
 def top(table: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first `k` rows in the given order, numbered from 1 in a leading `place` column."""
+    """The first `k` rows in the given order, numbered from 1 in a leading `place` column.
+
+    Each task offers only its own first `k`, and the window sees only the `k` that remain.
+    """
     place = F.row_number().over(Window.orderBy(*order))
     return table.orderBy(*order).limit(k).select(place.alias("place"), "*")
 

@@ -28,7 +28,7 @@ def roi_summary(
 
 
 def ranked_decades(financial: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The summary by decade, with `roi_rank` from the best mean return down."""
+    """The summary by decade, with `roi_rank` over those few rows from the best mean down."""
     rank = F.row_number().over(Window.orderBy(F.desc("avg_roi"), "decade"))
     return roi_summary(financial, ["decade"], rules).withColumn("roi_rank", rank)
 

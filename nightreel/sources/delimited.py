@@ -180,7 +180,7 @@ def _joined_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> Dat
         .unionByName(long_records)
         .withColumn("_row", place)
         .where("_split > 0 OR _row > 1")
-        .withColumn("value", F.rtrim(line, F.lit("\r")))
+        .withColumn("value", F.regexp_replace(line, r"\r\z", ""))
     )
 
 

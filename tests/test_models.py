@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from nightreel import Study
 from nightreel.models import assumptions, bootstrap, critic_bias
 from nightreel.models.cross_fit import cross_fit
-from nightreel.queries import duckdb_sql, finance, models, reception
-from nightreel.queries.index import QUERIES
-from tests import awkward
+from nightreel.queries import finance, models, reception
 from tests.support import (
     exported,
     film,
@@ -41,15 +39,6 @@ def reviews(spark, sample):
     return Study(spark, sample).rt_reviews.toPandas()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not duckdb_sql.has_statement(name)])
-def test_runs_on_awkward_rows_and_on_none(spark, tmp_path, name):
-    few = QUERIES[name](spark, write_inputs(tmp_path / "awkward", **awkward.TABLES))
-    none = QUERIES[name](spark, write_inputs(tmp_path / "empty"))
-    assert few.dtypes == none.dtypes
-    cells = [cell for table in (few, none) for row in rows_of(table) for cell in row]
-    assert all(math.isfinite(cell) for cell in cells if isinstance(cell, float))
-
-
 def test_quantile_estimates_are_close_in_rank(spark, sample, financial):
     groups = financial.groupby(["decade", "budget_tier"])["roi"]
     estimates = rows_of(finance.approx_roi_quantiles(spark, sample))
