@@ -30,6 +30,9 @@ _DIALECT = {
 # Where a row lies: its file, the split of that, and a number that rises within the split.
 _POSITION = ["_file", "_split", "_row"]
 
+# Putting long records together in parallel is about so many times the work of a plain read.
+_FEW_SPLITS = 16
+
 
 class _Layout(NamedTuple):
     """What files must have in common to be read by one scan."""
@@ -37,7 +40,7 @@ class _Layout(NamedTuple):
     separator: str
     encoding: str
     has_long_records: bool
-    has_several_splits: bool
+    has_many_splits: bool
     header: str
 
 
@@ -85,7 +88,7 @@ def _placed(rows: DataFrame) -> DataFrame:
 def _is_whole_record(text: Column, separator: str) -> Column:
     """Whether the text, read from the start of a record, does not end inside quotes."""
     field = f'(?:"(?:[^"]++|"")*+"|(?!"))[^{separator}]*+'
-    return text.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    return ~text.contains('"') | text.rlike(rf"\A{field}(?:{separator}{field})*+\z")
 
 
 def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
@@ -99,7 +102,7 @@ def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
         .agg(
             F.when(F.bool_and(F.is_valid_utf8(line)), "UTF-8").otherwise("ISO-8859-1"),
             ~F.bool_and(is_whole),
-            F.max("_split") > 0,
+            F.count_distinct("_split") > _FEW_SPLITS,
             F.min_by(line.cast("binary"), F.struct("_split", "_row")),
         )
     )
@@ -132,7 +135,7 @@ def _records(
     options = {**_DIALECT, "sep": layout.separator}
     if layout.has_long_records:
         # Spark reads a file with line breaks inside quotes in one task, however large it is.
-        if layout.has_several_splits and (texts := _joined_lines(spark, paths, layout)) is not None:
+        if layout.has_many_splits and (texts := _joined_lines(spark, paths, layout)) is not None:
             parsed = F.from_csv("value", fields.simpleString(), options)
             return texts.select(F.inline(F.array(parsed)), *_POSITION)
         options |= {"multiLine": "true", "lineSep": "\r\n" if layout.header[-1] == "\r" else "\n"}

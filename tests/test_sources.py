@@ -96,7 +96,7 @@ def test_a_large_file_is_split_and_still_numbered_in_file_order(spark, configure
 def test_records_with_line_breaks_may_cross_splits(
     spark, configure, tmp_path, caplog, encoding, line_end, stray_quotes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"})
     draw = random.Random(7)
     parts = ['"', ",", "\n", "\r\n", "\n\n", " ", "\\", "é", "word"]
     titles = ["".join(draw.choices(parts, k=draw.randint(1, 8))) for _ in range(1500)]
