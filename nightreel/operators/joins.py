@@ -44,7 +44,7 @@ def without_partner(table: DataFrame, partners: DataFrame, *keys: str) -> DataFr
 
 @dataclass(frozen=True)
 class Allowlist:
-    """Stored text keys of a measured size, by which a far larger and wider table is filtered."""
+    """Stored keys of a measured size, by which a far larger and wider table is filtered."""
 
     keys: DataFrame
     is_small: bool
@@ -60,6 +60,15 @@ class Allowlist:
 
     def keep(self, table: DataFrame) -> DataFrame:
         """The rows whose key is listed. If the list is small, they are not shuffled at all."""
+        return self.join(table, "left_semi")
+
+    def drop(self, table: DataFrame) -> DataFrame:
+        """The rows whose key is not listed."""
+        return self.join(table, "left_anti")
+
+    def join(self, table: DataFrame, how: str) -> DataFrame:
+        """Join the table with the keys, which bring along a column `listed` that is true."""
+        listed = self.keys.withColumn("listed", F.lit(True))
         if self.is_small:
-            return table.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
-        return skew_join(table, self.keys, self.keys.columns, "left_semi")
+            return table.join(F.broadcast(listed), self.keys.columns, how)
+        return skew_join(table, listed, self.keys.columns, how)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -42,13 +41,6 @@ def describe(spark: SparkSession, path: str) -> Entry:
     )
 
 
-def row_groups(spark: SparkSession, file_url: str) -> int:
-    """The number of row groups that the footer of a Parquet file lists."""
-    _, location = resolve(spark, unquote(file_url))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
-
-
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in the folder that start with a digit, greatest first. An absent one has none."""
     file_system, pattern = resolve(spark, child(folder, "[0-9]*"))

@@ -1,7 +1,6 @@
 """The folder of raw input tables."""
 
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,15 @@ from nightreel.sources.delimited import read_delivery
 SUFFIXES = (".parquet", ".jsonl", ".csv", ".csv.gz", ".tsv", ".tsv.gz")
 
 # Dealing a table out pays only if that gives each task between so few and so many bytes.
-_FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 512 << 10, 64 << 20
+_FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 512 << 10, 4 << 20
+
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """Deal out a table whose files are too small for Spark to give each core a split of them."""
+    spark = table.sparkSession
+    size = files.describe(spark, path).size
+    tasks = min(spark.sparkContext.defaultParallelism, size // _FEWEST_TASK_BYTES)
+    return table.repartition(tasks) if tasks > 1 and size <= tasks * _MOST_TASK_BYTES else table
 
 
 class Inputs:
@@ -46,14 +53,7 @@ class Inputs:
 
     def spread_table(self, source: Source) -> DataFrame:
         """The table for costly work on each row, dealt out if its scan would idle most cores."""
-        table, path = self.table(source), self.find(source)
-        size = files.describe(self.spark, path).size
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _FEWEST_TASK_BYTES)
-        if not path.endswith(".parquet") or size > tasks * _MOST_TASK_BYTES:
-            return table
-        # A row group is the least that one task of a Parquet scan can take.
-        groups = accumulate(files.row_groups(self.spark, file) for file in table.inputFiles())
-        return table if any(2 * found > tasks for found in groups) else table.repartition(tasks)
+        return spread(self.table(source), self.find(source))
 
     def stream(self, source: Source, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table's Parquet files as a stream, which works off a backlog in bounded batches."""

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _temporary_folder()
 
@@ -31,15 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the table once, store it in the shared folder and cut its lineage.
 
     Unlike a checkpoint, Parquet lets later steps read only what they need and see its true size.
-    The new folder is removed when the application ends.
+    The `options` go to the writer. The new folder is removed when the application ends.
     """
     spark = table.sparkSession
     path = new_folder(spark, "scratch")
-    table.write.parquet(path, mode="errorifexists")
+    table.write.options(**options or {}).parquet(path, mode="errorifexists")
     file_system, own_folder = files.resolve(spark, path)
     file_system.deleteOnExit(own_folder)
     return spark.read.schema(table.schema).parquet(path)

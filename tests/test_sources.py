@@ -131,15 +131,15 @@ def test_saved_answers_may_be_json_lines(spark, tmp_path):
     assert rows_of(table) == [(1, 7, None, 200, '{"budget": 5}')]
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(32, True), (1, False)])
-def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path, rows_per_group, is_shuffled):
-    draw = random.Random(9)
+@pytest.mark.parametrize(("megabytes_per_core", "is_shuffled"), [(1, True), (5, False)])
+def test_only_a_table_of_few_splits_is_dealt_out(spark, tmp_path, megabytes_per_core, is_shuffled):
+    draw, count = random.Random(9), megabytes_per_core * spark.sparkContext.defaultParallelism
     rows = [
-        {"file_name": "f", "feed": "x", "file_bytes": draw.randbytes(1 << 17)} for _ in range(32)
+        {"file_name": "f", "feed": "x", "file_bytes": draw.randbytes(1 << 20)} for _ in range(count)
     ]
-    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "landed_files.parquet", rows_per_group)
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "landed_files.parquet")
     names = Inputs(spark, str(tmp_path)).spread_table(schemas.LANDED_FILES).select("file_name")
-    assert ("RoundRobin" in executed_plan(names), names.count()) == (is_shuffled, 32)
+    assert ("RoundRobin" in executed_plan(names), names.count()) == (is_shuffled, count)
 
 
 def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark, tmp_path):
