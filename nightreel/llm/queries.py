@@ -19,6 +19,57 @@ from nightreel.sources import files
 from nightreel.sources.inputs import spread
 from nightreel.sources.workspace import new_folder
 
+# What DuckDB must find as well, over views that are named like the tables.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, first(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    row_number() OVER copies = 1 AS kept, sha256(normal) AS text_sha256
+FROM (
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS normal
+    FROM documents
+)
+WINDOW copies AS (
+    PARTITION BY normal ORDER BY size DESC, doc_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+)
+"""
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_dot_product(query.steps, other.steps)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
+# The columns of `language_model_scores` that do not depend on the fitted weights.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, doc_id IN (FROM held_out_ids) AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ), ' ')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), training AS (
+    SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS words FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+    sum(log10((coalesce(seen, 0) + 0.5) / (train_tokens + 0.5 * (words + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), training
+GROUP BY ALL
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table of that name in the folder."""
