@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +12,19 @@ from nightreel.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writer options for rows of megabytes. Parquet is read by the row group, and by default looks at a
+# group's size only every 100 rows.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+    "parquet.statistics.truncate.length": "64",
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
+
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -43,7 +57,16 @@ def materialize(table: DataFrame, options: Mapping[str, str] | None = None) -> D
     table.write.options(**options or {}).parquet(path, mode="errorifexists")
     file_system, own_folder = files.resolve(spark, path)
     file_system.deleteOnExit(own_folder)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _own_folders[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that `materialize` has returned, once nothing will read it again."""
+    file_system, own_folder = files.resolve(stored.sparkSession, _own_folders.pop(stored))
+    file_system.delete(own_folder, True)
+    file_system.cancelDeleteOnExit(own_folder)
 
 
 def materialize_and_measure(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
