@@ -6,17 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nightreel.sources.workspace import materialize
-
-# Parquet is read by the row group, and by default looks at a group's size only every 100 rows.
-LARGE_ROWS = {
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "100",
-    "parquet.statistics.truncate.length": "64",
-    "parquet.enable.dictionary": "false",
-    "compression": "zstd",
-}
+from nightreel.sources.workspace import LARGE_ROWS, materialize
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
