@@ -72,7 +72,7 @@ def host_paths(layouts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
 
     A path wins if most of the pages that have it vote for it, so each template of a host has its
     own. Ties go to more votes and then to the smaller path. Furniture lies beside the choice of
-    nearly all of the host's pages.
+    nearly all pages that have it.
     """
     ballots = layouts.where("host IS NOT NULL").selectExpr(
         "host", "get(containers, 0) AS choice", "inline(containers)"
@@ -84,8 +84,9 @@ def host_paths(layouts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     )
     chosen = paths.where("votes > 0")
     turnout = chosen.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    wins = f"2 * votes > pages AND votes >= greatest({min_votes:d}, {_LEAST_SHARE} * turnout)"
-    is_furniture = f"beside >= greatest({min_votes:d}, {_FURNITURE_SHARE} * turnout)"
+    quorum = f"greatest({min_votes:d}, {_LEAST_SHARE} * turnout)"
+    wins = f"votes >= {quorum} AND 2 * votes > pages"
+    is_furniture = f"beside >= {quorum} AND beside >= {_FURNITURE_SHARE} * pages"
     ranking = "struct(-votes / pages AS doubt, -votes AS rarity, path)"
     return (
         skew_join(chosen, turnout, ["host"], "inner")
