@@ -1,24 +1,25 @@
 """Encode whole texts while a tokenizer sees each distinct word only once."""
 
+import string
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from nightreel.llm.kernels.arrays import binaries, offsets_of, ranges, raw_bytes
 
-Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 MEMO_BYTES = 48 << 20
 
-_CHUNKS_PER_CALL = 2048
+_CHUNKS_PER_CALL = 4096
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # In UTF-8, all white space beyond ASCII starts with one of these four bytes.
 _STARTS_NO_SPACE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's one line.\nThen  two,\n\nthree \n\tand 1 234   more:\r\n(end) É́ x"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_SIGN = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;?'))
 
 
 class Encoded(NamedTuple):
@@ -33,21 +34,20 @@ class Encoded(NamedTuple):
 class ChunkMemo:
     """Cuts texts into chunks and remembers the tokens of the most used ones.
 
-    A chunk starts at the last white-space character before a word, where pre-tokenizers end a
-    piece anyway, so the tokens are those of the whole text. `encode` returns a value for each
-    token of some chunks, and each chunk's number of tokens. Without `may_cut`, it gets whole texts.
+    `encode` returns a value for each token of some chunks, and each chunk's number of tokens.
+    Without `may_cut`, its chunks are whole texts.
     """
 
     def __init__(self, encode: Encode, may_cut: bool, capacity: int = MEMO_BYTES):
         self._encode, self._may_cut, self._capacity = encode, may_cut, capacity
         self._chunks = pa.array([], pa.large_string())
-        self._values = encode([""])[0][:0]
+        self._values = encode(self._chunks)[0]
         self._lengths = np.zeros(0, np.int32)
         self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The tokens of all the texts."""
-        chunks, first_chunks = _cut(texts, self._may_cut)
+        chunks, first_chunks = cut_chunks(texts, self._may_cut)
         coded = chunks.dictionary_encode()
         entries = self._entries(coded.dictionary)
         places = coded.indices.to_numpy()
@@ -66,7 +66,7 @@ class ChunkMemo:
         new = wanted.filter(entries < 0)
         entries[entries < 0] = len(self._chunks) + np.arange(len(new))
         encoded = [
-            self._encode(new[start : start + _CHUNKS_PER_CALL].to_pylist())
+            self._encode(new[start : start + _CHUNKS_PER_CALL])
             for start in range(0, len(new), _CHUNKS_PER_CALL)
         ]
         values, lengths = zip((self._values, self._lengths), *encoded)
@@ -83,52 +83,26 @@ class ChunkMemo:
         self._uses = (self._uses[kept] + 1) // 2
 
 
-def id_encoder(definition: str) -> ChunkMemo:
-    """Gives the ids by a `tokenizers` definition. Special tokens in a text are ordinary text."""
-    return _library_encoder(definition, lambda encoding: np.array(encoding.ids, "<u4"))
-
-
-def span_encoder(definition: str) -> ChunkMemo:
-    """Like `id_encoder`, but gives each token's range of code points within its chunk."""
-    return _library_encoder(
-        definition, lambda encoding: np.array(encoding.offsets, np.int32).reshape(-1, 2)
-    )
-
-
 def with_end_id(encoded: Encoded, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with `end_id` after each text, and the texts' offsets among them."""
     ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
     return ids, encoded.offsets + np.arange(len(encoded.offsets))
 
 
-def _library_encoder(definition: str, values_of: Callable) -> ChunkMemo:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encoding_of(chunks: list[str]):
-        return tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = encoding_of(chunks)
-        chunk_of_token = np.array(encoding.word_ids, np.int64)
-        return values_of(encoding), np.bincount(chunk_of_token, minlength=len(chunks))
+def cut_chunks(texts: pa.Array, may_cut: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, and the texts' offsets among them.
 
-    # Some tokenizers add a prefix or merge across white space. They must see texts uncut.
-    pieces = _cut(pa.array([_PROBE]), may_cut=True)[0].to_pylist()
-    splits_alike = encoding_of(pieces).ids == encoding_of([_PROBE]).ids
-    return ChunkMemo(encode, may_cut=splits_alike and tokenizer.pre_tokenizer is not None)
-
-
-def _cut(texts: pa.Array, may_cut: bool) -> tuple[pa.Array, np.ndarray]:
-    """The chunks of all texts, and the texts' offsets among them."""
+    A chunk starts at the last white-space character before a word, after that too if it is a line
+    feed, and at a sign that follows a letter. Pre-tokenizers end a piece in these places anyway.
+    """
     data, bounds = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    if may_cut:
-        blanks = np.flatnonzero(data[:-1] <= 0x20)
-        is_cut[blanks] = _IS_SPACE[data[blanks]] & _STARTS_NO_SPACE[data[blanks + 1]]
-        is_cut[bounds - 1] = False
     is_cut[bounds] = True
+    if may_cut:
+        places = np.flatnonzero((data[:-1] < ord("@")) & ~is_cut[1:-1])
+        before, here, after = data[places - 1], data[places], data[places + 1]
+        leads_word = _IS_SPACE[here] & _STARTS_NO_SPACE[after]
+        is_cut[places[leads_word | _IS_LETTER[before] & _IS_SIGN[here]]] = True
+        is_cut[places[leads_word & (here == ord("\n"))] + 1] = True
     cuts = np.flatnonzero(is_cut)
     return binaries(data, cuts).view(pa.large_string()), cuts.searchsorted(bounds)

@@ -3,6 +3,7 @@
 import base64
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 from nightreel.llm.kernels.arrays import offsets_of
@@ -74,12 +75,13 @@ class PairMerger:
             if token[:cut] in ranks and token[cut:] in ranks
         }
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and how many each has.
 
         All pre-tokens share one linked list, with a barrier after each, and one pass of the queue.
         """
-        matches = [[found[0].encode() for found in self._pattern.finditer(text)] for text in texts]
+        searches = map(self._pattern.finditer, np.array(texts))
+        matches = [[found[0].encode() for found in search] for search in searches]
         pieces = [piece for found in matches for piece in found]
         starts = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)
         tokens = self._byte_ids[np.frombuffer(b" ".join([*pieces, b""]), np.uint8)]

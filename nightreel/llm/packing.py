@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
 from nightreel.llm.kernels.arrays import binaries, changes, lists, offsets_of, owners
-from nightreel.llm.kernels.chunk_memo import id_encoder, with_end_id
+from nightreel.llm.kernels.chunk_memo import with_end_id
+from nightreel.llm.kernels.library_encoders import id_encoder
 from nightreel.llm.kernels.tier_packing import PoolPacker, Window
 
 TIERS = (256, 1024, 4096)

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
 from nightreel.llm.kernels.arrays import offsets_of, owners
-from nightreel.llm.kernels.chunk_memo import Encoded, span_encoder
+from nightreel.llm.kernels.chunk_memo import Encoded
+from nightreel.llm.kernels.library_encoders import span_encoder
 
 RULES = ("first", "middle", "last", "proportional")
 SENTENCE_END = r"[.!?]\s+|\n\s*"

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
 from nightreel.llm.kernels.arrays import binaries, lists, offsets_of
-from nightreel.llm.kernels.chunk_memo import id_encoder, with_end_id
+from nightreel.llm.kernels.chunk_memo import with_end_id
+from nightreel.llm.kernels.library_encoders import id_encoder
 from nightreel.llm.kernels.wavelet_matrix import WaveletMatrix
 from nightreel.llm.storage import freeing_shuffles
 from nightreel.sources.workspace import LARGE_ROWS

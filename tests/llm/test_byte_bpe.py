@@ -59,7 +59,7 @@ def test_ranks_in_any_order_merge_lowest_and_leftmost_first(tmp_path, seed):
     lines = b"".join(b"%s %d\n" % (base64.b64encode(one), n) for n, one in enumerate(tokens))
     (tmp_path / "ranks").write_bytes(lines)
     texts = ["".join(draw.choices("aab ", [5, 5, 6, 1], k=draw.randrange(60))) for _ in range(200)]
-    ids, lengths = PairMerger(parse_ranks(lines), byte_bpe.SPLIT_PATTERN).encode(texts)
+    ids, lengths = PairMerger(parse_ranks(lines), byte_bpe.SPLIT_PATTERN).encode(pa.array(texts))
     found = [one.tolist() for one in np.split(ids, lengths.cumsum()[:-1])]
     assert found == rank_encoding(tmp_path / "ranks").encode_ordinary_batch(texts)
 
