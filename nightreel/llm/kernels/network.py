@@ -8,39 +8,37 @@ HIDDEN = 48
 
 _STEPS, _BATCH, _RATE, _DECAY, _DROPOUT = 3000, 128, 3e-3, 0.3, 0.2
 _CALIBRATION_SHARE = 5
-_LEAST_SCALE = 0.02
 
 
 @dataclass
 class Network:
-    """Standardised inputs, a rectified hidden layer and one logit, divided by the temperature."""
+    """A rectified hidden layer and one logit, divided by the temperature."""
 
-    mean: np.ndarray
-    scale: np.ndarray
     layers: list[np.ndarray]
     temperature: float = 1.0
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, seed: int = 0) -> "Network":
-        """Learn the weights from four in five rows of each class, and the temperature from the rest."""
+        """Learn the weights from four fifths of each class, and the temperature from the rest."""
         draw, inputs = np.random.default_rng(seed), features.shape[1]
         aside = np.zeros(len(labels), bool)
         for label in 0, 1:
-            aside[np.flatnonzero(labels == label)[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
+            rows = np.flatnonzero(labels == label)
+            aside[rows[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
         layers = [
             draw.normal(0, inputs**-0.5, (inputs, HIDDEN)),
             np.zeros(HIDDEN),
             draw.normal(0, HIDDEN**-0.5, HIDDEN),
             np.zeros(1),
         ]
-        network = cls(features.mean(axis=0), features.std(axis=0) + _LEAST_SCALE, layers)
+        network = cls(layers)
         network._descend(features[~aside], labels[~aside], draw)
         network._calibrate(features[aside], labels[aside])
         return network
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The output before calibration."""
-        return self._forward((features - self.mean) / self.scale)[1]
+        return self._forward(features)[1]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The calibrated probability of class 1."""
@@ -52,12 +50,11 @@ class Network:
 
     def _descend(self, features: np.ndarray, labels: np.ndarray, draw: np.random.Generator) -> None:
         """Minimise the log loss by Adam, with decoupled weight decay and dropout of inputs."""
-        standard = (features - self.mean) / self.scale
         moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in self.layers]
         for step in range(1, _STEPS + 1):
             rows = draw.integers(len(labels), size=_BATCH)
-            kept = draw.random((_BATCH, standard.shape[1])) >= _DROPOUT
-            inputs = standard[rows] * kept / (1 - _DROPOUT)
+            kept = draw.random((_BATCH, features.shape[1])) >= _DROPOUT
+            inputs = features[rows] * kept / (1 - _DROPOUT)
             hidden, logits = self._forward(inputs)
             error = (_sigmoid(logits) - labels[rows]) / _BATCH
             back = np.outer(error, self.layers[2]) * (hidden > 0)

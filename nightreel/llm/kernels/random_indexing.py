@@ -16,6 +16,7 @@ ROWS = WORD_ROWS + SHAPE_ROWS
 FEATURES = 2 * (DIMENSIONS + 2) + 1
 
 _SIGNS = (1, -1, 1, -1)
+_IMAGINED_WORDS = 20
 
 
 def index_places() -> np.ndarray:
@@ -47,18 +48,24 @@ def word_vectors(contexts: np.ndarray) -> np.ndarray:
 
 
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """For each text and both kinds of row, the mean vector and how few rows it was pooled from."""
+    """Each text's words and, for both kinds of row, their mean vector, variety and concentration."""
     words = split_words(texts)
-    kinds, features = _rows(words), np.zeros((len(texts), FEATURES), np.float32)
-    for feature, start, end in zip(features, words.offsets, words.offsets[1:]):
-        if start < end:
-            parts = [[np.log(end - start)]]
+    kinds, pools = _rows(words), np.zeros((len(texts), FEATURES), np.float32)
+    for pool, start, size in zip(pools, words.offsets, np.diff(words.offsets)):
+        if size:
+            parts = [[size]]
             for rows in kinds:
-                used, counts = np.unique(rows[start:end], return_counts=True)
-                shares = (counts / (end - start)).astype(np.float32)
-                parts += shares @ vectors[used], [len(used) / (end - start), np.log(shares @ shares)]
-            feature[:] = np.concatenate(parts)
-    return features
+                used, counts = np.unique(rows[start : start + size], return_counts=True)
+                shares = (counts / size).astype(np.float32)
+                parts += shares @ vectors[used], [len(used) / size, np.log(shares @ shares)]
+            pool[:] = np.concatenate(parts)
+    return pools
+
+
+def deviations(pools: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """How pools differ from a typical one. A few words say little, so short texts are drawn to it."""
+    sizes = pools[:, :1]
+    return (pools - typical)[:, 1:] * np.sqrt(DIMENSIONS) * sizes / (sizes + _IMAGINED_WORDS)
 
 
 def _rows(words: Words) -> list[np.ndarray]:

@@ -28,13 +28,14 @@ class QualityModel:
     """Scores a text by its words alone. Without a network, every text gets the `prior`."""
 
     vectors: np.ndarray
-    network: Network | None
     prior: float
+    network: Network | None = None
+    typical_pool: np.ndarray | None = None
 
     def scores(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """One row per input row: `doc_id`, `score` (from 0 to 1) and `predicted` (1 if good).
 
-        A null text is empty and is scored as a pool of no words. Null ids and repeated rows pass
+        A null text is empty and is scored as a typical one. Null ids and repeated rows pass
         through as they are.
         """
         scored = tasks.texts_of(docs).select("doc_id", self._scorer(docs)("text").alias("score"))
@@ -46,14 +47,15 @@ class QualityModel:
 
     def _scorer(self, docs: DataFrame):
         vectors = docs.sparkSession.sparkContext.broadcast(self.vectors)
-        network, prior = self.network, self.prior
+        network, prior, typical = self.network, self.prior, self.typical_pool
 
         def score(texts: pa.Array) -> pa.Array:
             if network is None or not len(texts):
                 return pa.repeat(prior, len(texts))
             batches = tasks.regrouped([pa.record_batch({"text": texts})])
             pools = (random_indexing.pooled(vectors.value, batch["text"]) for batch in batches)
-            return pa.array(np.concatenate([network.probabilities(pool) for pool in pools]))
+            inputs = (random_indexing.deviations(some, typical) for some in pools)
+            return pa.array(np.concatenate([*map(network.probabilities, inputs)]))
 
         return F.arrow_udf(score, "double")
 
@@ -70,9 +72,13 @@ def fit_quality_model(
     """
     texts = tasks.texts_of(docs)
     vectors = random_indexing.word_vectors(_context_vectors(texts))
-    features, targets = _examples(texts, labels, vectors, max_examples)
+    pools, targets = _examples(texts, labels, vectors, max_examples)
     prior = float(targets.mean()) if len(targets) else 1.0
-    return QualityModel(vectors, Network.fit(features, targets) if 0 < prior < 1 else None, prior)
+    if prior in (0, 1):
+        return QualityModel(vectors, prior)
+    typical = np.median(pools, axis=0)
+    network = Network.fit(random_indexing.deviations(pools, typical), targets)
+    return QualityModel(vectors, prior, network, typical)
 
 
 def _context_vectors(texts: DataFrame) -> np.ndarray:
