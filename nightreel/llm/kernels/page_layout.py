@@ -43,11 +43,17 @@ _HEADER_WORDS = {"header", "masthead"}
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
+_FURNITURE_HEADING = re.compile(
+    r"\W*\d*\s*(?:(?:reader |user )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|advertisement|share this)[\W\d]*",
+    re.IGNORECASE,
+)
+
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED = re.compile(r"(?<![a-z0-9])(?=[a-f]*\d)[0-9a-f]{5,}(?![a-z0-9])|\d+", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_PATH_STEPS = 8
+_PATH_STEPS, _LONGEST_LABEL = 8, 40
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 _WRAPPER_SHARE, _CONTENT_BONUS, _TITLE_BONUS = 0.5, 3, 3
 
@@ -221,13 +227,16 @@ class _Reader(HTMLParser):
             parent.own_size += element.own_size
             parent.children += element.children
 
-    @staticmethod
-    def _is_furniture(element: _Element) -> bool:
+    def _is_furniture(self, element: _Element) -> bool:
         """Names can mislead: a form or a "sidebar-layout" may wrap the whole article."""
         if element.has_main:
             return False
         if element.is_header or element.is_suspect:
             return element.is_header or not (element.has_title and element.plain_size)
+        if element.tag in _CONTAINERS and element.first < len(self.blocks) and not element.has_title:
+            text, is_heading = self.blocks[element.first]
+            if is_heading and len(text) < _LONGEST_LABEL and _FURNITURE_HEADING.fullmatch(text):
+                return True
         return (
             element.links >= _MENU_LINKS
             and (element.tag in _CONTAINERS or element.tag in _LISTS)

@@ -43,6 +43,7 @@ def extracted(spark, rows):
         f"<article>{BODY}<script>x='</p><p>y'</script><style>p{{}}</style><!-- <p>c --></article>",
         f"<article>{BODY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<aside>{NOISE}</article>",
         f"<form><div class=sidebar-layout><div class=a>{BODY}</div><div class=b>{NOISE}</div></div>",
+        f"<article>{BODY}<div class=z><h3>2 Comments:</h3><p>{NOISE}<p>{NOISE}</div></article>",
         f"<table><tr><td>{MENU}<td>{BODY}<td>{NOISE}</table>",
         "<div class=x><h1>Title</h1><div class=y><p>First paragraph of the story.<p>Second one.",
         "<div><h1>Title</h1><div>First paragraph of the story.</div><div>Second one.</div></div>",
