@@ -6,17 +6,18 @@ subsequence of length L, their score is 200 L / (m + n), from 0 to 100.
 This is a prefix-filter join in the manner of Vernica, Carey and Li (2010). It misses no match:
 
 1. Each side is reduced to its distinct texts, so copies of a text cost nothing.
-2. A pair shares at least 3 L - m - n + 1 bigrams (Gravano et al., 2001). So if it reaches the
-   threshold, it shares one of the rarest few of each text, and texts are shuffled by just those.
-3. A frequent bigram is salted on both sides into tiles of bounded size.
-4. In a tile, bounds on lengths and letter counts reject nearly all pairs. The rest are scored, and
-   only each text's best partner leaves the task.
+2. Equal texts are joined first. The others are sought at falling thresholds, each of which gets only
+   the texts that the one above has left, since a higher threshold is far more selective.
+3. A threshold lets a text spare only so many letters. So the two rarest letters that a match has in
+   common are among the rarest few of each text. A second "e" counts as a letter of its own.
+4. Texts are shuffled by the first of the two, salted on both sides into tiles of bounded size.
+5. A tile joins its texts on the second, and on lengths that can spare all rarer letters. That leaves
+   a small share of all pairs to test. Only each text's best partner leaves the task.
 """
 
-import math
+import logging
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,23 @@ from nightreel.operators.dedup import first_per_key
 from nightreel.operators.joins import skew_join
 from nightreel.operators.tile_search import best_in_tiles
 from nightreel.schemas import DOUBLE, TEXT, record
-from nightreel.sources.workspace import materialize
+from nightreel.sources.workspace import materialize, materialize_and_measure
 
-TILE_ROWS = 8192
+log = logging.getLogger(__name__)
 
-_ROWS_PER_TASK = 500_000
+TILE_ROWS = 16_384
+CASCADE_PAIRS = 10**9
+
+# An intermediate threshold is tried only while the step before it resolves this share of the texts.
+_HIGHER_THRESHOLDS, _WORTHWHILE_SHARE = (90, 80), 0.1
+_ROWS_PER_TASK = 100_000
 _MAX_TASKS = 1_000_000
 
-# Grams are hashed to this many slots, which bounds the table of their frequencies.
+# A longer text would have too many pairs of letters, and meets all texts of its band of lengths.
+# It counts as several rows, which bounds a tile's bytes.
+_LONG_TEXT = 96
+
+# The frequencies of letters are kept per hash slot, which bounds their table.
 _SLOTS = 4093
 
 # Bit sets of the letters that a text holds at least once, twice and three times. One edit flips at
@@ -49,14 +59,6 @@ _LETTER_SETS = """aggregate(
 )"""
 
 
-class _SlotCounts(NamedTuple):
-    """Per slot, the texts of each side under the keys that have the most, and all texts."""
-
-    left: list[int]
-    right: list[int]
-    total: list[int]
-
-
 def best_match_join(
     left: DataFrame,
     right: DataFrame,
@@ -66,10 +68,12 @@ def best_match_join(
     tie_break: Sequence[str],
     keys: Sequence[str] = (),
     tile_rows: int = TILE_ROWS,
+    cascade_pairs: int = CASCADE_PAIRS,
 ) -> DataFrame:
     """Give each left row the columns of the most similar right row, and their `score`.
 
-    These are null if no right row reaches `min_score`. A right row may serve many left rows.
+    These are null if no right row reaches `min_score`. A right row may serve many left rows. The
+    number of pairs that were tested is logged. The last two arguments change no result.
 
     Args:
         left: the rows that seek a match.
@@ -80,6 +84,7 @@ def best_match_join(
         tie_break: columns of `right`; among equal scores the smallest values win.
         keys: columns of both sides that must be equal.
         tile_rows: about how many texts of each side may meet in one tile.
+        cascade_pairs: from so many pairs of distinct texts on, higher thresholds pay for their jobs.
     """
     if not 0 < min_score <= 100:
         raise ValueError(f"min_score must be from 1 to 100, not {min_score}")
@@ -88,121 +93,121 @@ def best_match_join(
     offers = right.withColumns(
         {"_text": sorted_words(right_text), "_offer": F.struct(*right.columns)}
     )
-    preference = [f"_offer.{name}" for name in tie_break]
-    both_sides = union_all(
-        [seekers.select(*keys, "_text"), offers.select(*keys, "_text", "_offer")]
-    )
+    identity, preference = ["_text", *keys], [f"_offer.{name}" for name in tie_break]
+    both_sides = union_all([seekers.select(identity), offers.select(*identity, "_offer")])
     both_sides = both_sides.withColumn("_is_left", F.isnull("_offer"))
-    distinct = first_per_key(both_sides, ["_text", "_is_left", *keys], preference)
-    texts = materialize(_with_signatures(distinct, min_score))
-    texts = texts.where("_text <> ''").dropna(subset=["_text", *keys])
-
-    counts = _count_slots(texts, keys)
-    result = record(_text=TEXT, _offer=texts.schema["_offer"].dataType, score=DOUBLE)
-    found = (
-        _tiled(_rarest_slots(texts, counts, min_score), keys, counts, tile_rows)
-        .repartition(_tasks(texts, counts, tile_rows), "_tile")
-        .sortWithinPartitions("_tile", "_is_left", *preference, "_size", "_reach")
-        .mapInArrow(partial(best_in_tiles, min_score), result)
-        .select("_text", "_offer.*", "score")
+    distinct = first_per_key(both_sides, [*identity, "_is_left"], preference)
+    texts, sides = materialize_and_measure(
+        _with_signatures(distinct.where("_text <> ''").dropna(subset=identity)),
+        left=F.count_if("_is_left"),
+        right=F.count("_offer"),
+        rows=F.zeroifnull(F.sum("_rows")),
     )
-    best = materialize(first_per_key(found, ["_text", *keys], [F.desc("score"), *tie_break]))
-    added = [name for name in right.columns if name not in keys]
-    return skew_join(seekers, best, ["_text", *keys], "left").select(*left.columns, *added, "score")
-
+    sought, offered = texts.where("_is_left"), texts.where("NOT _is_left")
+    (frequencies,) = _per_slot(texts.select(F.explode("_letters").alias("_letter")), F.count("*"))
+    tested = left.sparkSession.sparkContext.accumulator(0)
+
+    def search(unresolved: DataFrame, threshold: int) -> DataFrame:
+        probes = _probes(unresolved, frequencies, threshold)
+        result = record(_text=TEXT, _offer=texts.schema["_offer"].dataType, score=DOUBLE)
+        found = (
+            _tiled(probes, keys, tile_rows, may_overflow=sides["rows"] > tile_rows)
+            .sortWithinPartitions("_tile", *preference)
+            .mapInArrow(partial(best_in_tiles, threshold, tested), result)
+            .select("_text", "_offer.*", "score")
+        )
+        return materialize(first_per_key(found, identity, [F.desc("score"), *tie_break]))
+
+    def left_by(resolved: list[DataFrame]) -> DataFrame:
+        return offered.unionByName(sought.join(union_all(resolved), identity, "left_anti"))
+
+    if sides["left"] * sides["right"] < cascade_pairs:
+        best = [search(texts, min_score)]
+    else:
+        equal = offered.join(sought, identity, "left_semi")
+        best = [materialize(equal.selectExpr("_text", "_offer.*", "100D AS score"))]
+        for threshold in _HIGHER_THRESHOLDS:
+            if threshold > min_score and best[-1].count() >= _WORTHWHILE_SHARE * sides["left"]:
+                best.append(search(left_by(best), threshold))
+        best.append(search(left_by(best), min_score))
+    log.info("tested %d of %d pairs of texts", tested.value, sides["left"] * sides["right"])
 
-def _uses_bigrams(min_score: int) -> bool:
-    """Below two thirds, similar texts need not share a bigram, and letters take their place."""
-    return 3 * min_score > 200
+    added = [name for name in right.columns if name not in keys]
+    matched = skew_join(seekers, union_all(best), identity, "left")
+    return matched.select(*left.columns, *added, "score")
 
 
-def _with_signatures(texts: DataFrame, min_score: int) -> DataFrame:
-    """Add the text's `_letters` and the `_slots` of its grams. Bigrams have a pad at each end."""
-    before = "array_prepend(_points, 0)" if _uses_bigrams(min_score) else "array()"
-    slots = f"zip_with({before}, _points, (a, b) -> pmod(hash(a, b), {_SLOTS}))"
+def _with_signatures(texts: DataFrame) -> DataFrame:
+    """Add the text's `_letters`, each as its code point and its number among its like."""
+    last = "shiftleft(bigint(point), 32) + _size - size(array_remove(_points, point))"
+    letters = f"point -> sequence(shiftleft(bigint(point), 32) + 1, {last})"
     return (
         texts.withColumn("_points", F.transform(F.split("_text", ""), F.ascii))
-        .withColumns({"_slots": F.expr(slots), "_letters": F.expr(_LETTER_SETS)})
+        .selectExpr("*", "length(_text) AS _size", f"1 + _size div {_LONG_TEXT} AS _rows")
+        .withColumn("_letters", F.expr(f"flatten(transform(array_distinct(_points), {letters}))"))
+        .withColumn("_letter_sets", F.expr(_LETTER_SETS))
         .drop("_points")
     )
 
 
-def _count_slots(texts: DataFrame, keys: Sequence[str]) -> _SlotCounts:
-    """Count the texts in each slot. At most `_SLOTS` rows are collected."""
-    rows = (
-        texts.select("_is_left", *keys, F.explode(F.array_distinct("_slots")).alias("slot"))
-        .groupBy("slot", *keys)
-        .agg(F.count_if("_is_left").alias("seekers"), F.count("*").alias("texts"))
-        .groupBy("slot")
-        .agg(F.max("seekers"), F.expr("max(texts - seekers)"), F.sum("texts"))
-        .collect()
-    )
-    counts = _SlotCounts(*([0] * _SLOTS for _ in _SlotCounts._fields))
-    for slot, on_left, on_right, total in rows:
-        counts.left[slot], counts.right[slot], counts.total[slot] = on_left, on_right, total
-    return counts
+def _slot(letter: Column | str) -> Column:
+    return F.pmod(F.hash(letter), F.lit(_SLOTS))
 
 
-def _rarest_slots(texts: DataFrame, counts: _SlotCounts, min_score: int) -> DataFrame:
-    """One row per text and `_slot` that can be the rarest one it shares with a match.
-
-    A longer partner must share more grams, and only those from this one on are left to share.
-    `_reach` is the longest partner for which they suffice. `_rarer` packs the text's four previous
-    slots into 16 bits each, padded with a value that the other side never has.
-    """
-    frequency = literal(counts.total, "array<bigint>")
-    by_rarity = F.transform("_slots", lambda slot: F.get(frequency, slot) * _SLOTS + slot)
-    shared_per_200 = 3 * min_score - 200 if _uses_bigrams(min_score) else min_score
-    left_to_share = "_size + 1 - array_position(_grams, _gram)"
-    longest_match = f"{200 - min_score:d}L * _size div {min_score:d}"
-    reach = f"least(200 * ({left_to_share}) div {shared_per_200:d} - _size, {longest_match})"
-    padding = f"{_SLOTS} + int(_is_left)"
-    rarer = " | ".join(
-        f"shiftleft(coalesce(get(_order, _rank - {back + 1}) % {_SLOTS}, {padding}), {16 * back})"
-        for back in range(4)
-    )
-    return (
-        texts.withColumns({"_size": F.length("_text"), "_grams": F.sort_array(by_rarity)})
-        .withColumn("_order", F.array_distinct("_grams"))
-        .select("*", F.posexplode_outer("_order").alias("_rank", "_gram"))
-        .selectExpr("*", f"int(_gram % {_SLOTS}) _slot", f"{reach} _reach", f"{rarer} _rarer")
-        .where(f"200 * _reach >= {min_score:d} * (_size + _reach)")
-    )
+def _per_slot(rows: DataFrame, *measures: Column) -> list[list[int]]:
+    """Each measure for each slot of the rows' `_letter`. At most `_SLOTS` rows are collected."""
+    found = {slot: rest for slot, *rest in rows.groupBy(_slot("_letter")).agg(*measures).collect()}
+    table = (found.get(slot, [0] * len(measures)) for slot in range(_SLOTS))
+    return [list(column) for column in zip(*table)]
 
 
-def _tiled(
-    probes: DataFrame, keys: Sequence[str], counts: _SlotCounts, tile_rows: int
-) -> DataFrame:
-    """Put each row in one share of its side of the slot, once for each share of the other side."""
-
-    def shares(texts: list[int]) -> Column:
-        table = [count // tile_rows + 1 for count in texts]
-        return F.get(literal(table, "array<int>"), "_slot") if max(table) > 1 else F.lit(1)
+def _probes(texts: DataFrame, frequencies: list[int], threshold: int) -> DataFrame:
+    """One row per text and `_letter` that can be the rarest one which it shares with a match.
 
-    grid = {"_left_shares": shares(counts.left), "_right_shares": shares(counts.right)}
-    others = "sequence(0, IF(_is_left, _right_shares, _left_shares) - 1)"
-    own = "pmod(hash(_text), IF(_is_left, _left_shares, _right_shares))"
-    cell = F.expr(f"IF(_is_left, array({own}, _other), array(_other, {own}))")
-    return (
-        probes.withColumns(grid)
-        .withColumn("_other", F.explode(F.expr(others)))
-        .withColumn("_tile", F.xxhash64("_slot", cell, *keys))
-        .selectExpr(
-            "_tile",
-            "_is_left",
-            "_text",
-            "_offer",
-            "_size",
-            "_reach",
-            "_rarer",
-            "_letters[0] AS _once",
-            "_letters[1] AS _again",
-        )
+    The text must spare all its `_rarer` letters for that. `_next` lists the letters that can be
+    the second rarest, and a last letter, 0, that all texts share. A band is a negative letter.
+    """
+    frequency = literal(frequencies, "array<bigint>")
+    by_rarity = F.transform(
+        "_letters", lambda letter: F.struct(F.get(frequency, _slot(letter)), letter.alias("letter"))
     )
-
-
-def _tasks(texts: DataFrame, counts: _SlotCounts, tile_rows: int) -> int:
-    """Enough tasks to bound the rows of each. Spark would size them by bytes, not by work."""
-    rows = sum(total * (max(left, right) // tile_rows + 1) for left, right, total in zip(*counts))
-    needed = min(math.ceil(rows / _ROWS_PER_TASK), _MAX_TASKS)
-    return max(needed, texts.sparkSession.sparkContext.defaultParallelism)
+    spare = f"int({200 - 2 * threshold:d}L * _size div {200 - threshold:d})"
+    longest = f"({200 - threshold:d}L * _size div {threshold:d})"
+    by_letter = f"""transform(sequence(0, {spare}), n -> (
+        _letters[n] AS _letter, n AS _rarer, slice(_letters, n + 2, {spare} - n + 1) AS _next
+    ))"""
+    by_band = f"""transform(
+        sequence(floor(log2(greatest(_size, {_LONG_TEXT}))), floor(log2({longest}))),
+        band -> (-band AS _letter, 0 AS _rarer, array(0L) AS _next)
+    )"""
+    probes = f"""inline_outer(concat(
+        IF(_size <= {_LONG_TEXT}, {by_letter}, array()),
+        IF({longest} > {_LONG_TEXT}, {by_band}, array())
+    ))"""
+    ordered = texts.withColumn("_letters", F.array_append(F.sort_array(by_rarity)["letter"], 0))
+    return ordered.selectExpr("* EXCEPT (_letters)", probes)
+
+
+def _tiled(probes: DataFrame, keys: Sequence[str], tile_rows: int, may_overflow: bool) -> DataFrame:
+    """Put each row in one share of its side of the letter, once for each share of the other side.
+
+    The tiles are dealt to enough tasks to bound the work of each. Spark would size them by bytes.
+    """
+    tasks, cell = probes.sparkSession.sparkContext.defaultParallelism, F.lit(0)
+    if may_overflow:
+        per_key = probes.groupBy("_letter", *keys).agg(
+            F.expr("sum(_rows * int(_is_left)) AS seekers"), F.sum("_rows").alias("rows")
+        )
+        shares = (F.expr(f"1 + max({one}) div {tile_rows:d}") for one in ("seekers", "rows - seekers"))
+        *grid, rows = _per_slot(per_key, *shares, F.sum("rows"))
+        dealt = sum(count * max(sides) for count, *sides in zip(rows, *grid))
+        tasks = min(max(tasks, dealt // _ROWS_PER_TASK), _MAX_TASKS)
+
+        left, right = (F.get(literal(side, "array<int>"), _slot("_letter")) for side in grid)
+        own = F.pmod(F.hash("_text"), F.when(F.col("_is_left"), left).otherwise(right))
+        others = F.sequence(F.lit(0), F.when(F.col("_is_left"), right).otherwise(left) - 1)
+        probes = probes.select("*", own.alias("_own"), F.explode(others).alias("_other"))
+        cell = F.expr("IF(_is_left, array(_own, _other), array(_other, _own))")
+    tile = F.xxhash64("_letter", cell, *keys).alias("_tile")
+    kept = "_is_left", "_text", "_offer", "_size", "_rarer", "_next", "_letter_sets"
+    return probes.select(tile, *kept).repartition(tasks, "_tile")

@@ -4,99 +4,109 @@ Spark has no function for the longest common subsequence. Its `levenshtein` is a
 since that counts a substitution as one edit, not two.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 
 from nightreel.functions.shipping import shipped
 
-# Sizes that keep each array operation within the processor's cache.
-_BAND_ROWS = 128
-_BLOCK_CELLS = 1 << 17
-_SCORED_TOGETHER = 1 << 18
-
-_CROWDED_BLOCK = _BLOCK_CELLS // 8
+# Small tiles are searched together, and pairs in lots that fit the processor's cache.
+_LOT_CHARACTERS = 1 << 17
+_LOT_PAIRS = 1 << 15
+_SCORED_TOGETHER = 1 << 14
 
 # Left rows, right rows, and a lower bound on the edits between the two.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
-_Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @shipped
-def best_in_tiles(min_score: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def best_in_tiles(
+    threshold: int, tested: Accumulator, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Yield each left row's `_text` with the `_offer` and `score` of its best right row, if any.
 
-    The rows come sorted by tile. In each, the right rows come first, best tie-break first, and
-    then the left rows by size.
+    The rows come sorted by tile and then by tie-break. One tile is held at a time, or a few small.
+    """
+    for rows in _whole_tiles(batches):
+        ranking = _Ranking(rows, threshold)
+        for pairs in _gathered(_near_pairs(rows, threshold, tested)):
+            ranking.offer(*pairs)
+        found = np.flatnonzero(ranking.partner < len(rows))
+        texts, offers = rows["_text"].take(found), rows["_offer"].take(ranking.partner[found])
+        yield pa.record_batch([texts, offers, ranking.best[found]], ["_text", "_offer", "score"])
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, room, last_tile = [], _LOT_CHARACTERS, None
+    for batch in filter(len, batches):
+        tile, passed = np.array(batch["_tile"]), np.append(0, np.cumsum(batch["_size"]))
+        starts, first = np.flatnonzero(np.append(tile[0] != last_tile, tile[1:] != tile[:-1])), 0
+        while (place := passed[starts].searchsorted(passed[first] + room)) < len(starts):
+            yield pa.concat_batches([*waiting, batch[first : starts[place]]])
+            waiting, room, first = [], _LOT_CHARACTERS, starts[place]
+        waiting.append(batch[first:])
+        room, last_tile = room - (passed[-1] - passed[first]), tile[-1]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """The members of all the ranges, one range after the other."""
+    return np.arange(counts.sum()) + (starts + counts - counts.cumsum()).repeat(counts)
+
+
+def _candidates(rows: pa.RecordBatch, threshold: int) -> tuple[np.ndarray, ...]:
+    """Join on tile, second letter and sizes: left rows, each with a range of a list of right rows.
+
+    The more letters a text skips to get to its second, the shorter its partner must be. `reach` is
+    the longest such partner.
     """
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches).combine_chunks()
-    sizes, reach, rarer = (rows[name].to_numpy() for name in ("_size", "_reach", "_rarer"))
-    score = _scorer(rows)
-
-    for left, right, edits in _gathered(_near_pairs(rows, min_score, score)):
-        is_possible = (
-            (100 * edits <= (100 - min_score) * (sizes[left] + sizes[right]))
-            & (sizes[left] <= reach[right])
-            & (sizes[right] <= reach[left])
-        )
-        left, right = left[is_possible], right[is_possible]
-        # Texts that also share a rarer gram are scored in that gram's tile.
-        is_due = ~_share_a_slot(rarer[left], rarer[right])
-        left, right = left[is_due], right[is_due]
-        scores = score(left, right)
-        found = np.flatnonzero(scores >= min_score)
-        ranked = found[np.lexsort((right[found], -scores[found]))]
-        best = ranked[np.unique(left[ranked], return_index=True)[1]]
-        columns = [rows["_text"].take(left[best]), rows["_offer"].take(right[best]), scores[best]]
-        yield from pa.table(columns, ["_text", "_offer", "score"]).to_batches()
-
-
-def _bands(rows: pa.Table) -> Iterator[tuple[slice, slice]]:
-    """The right rows of each tile, once with every band of its left rows of similar size."""
-    tile, is_left = (rows[name].to_numpy() for name in ("_tile", "_is_left"))
-    bounds = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1], True])
-    middles = bounds[1:] - np.add.reduceat(is_left, bounds[:-1], dtype=np.int64)
-    tiles = np.column_stack([bounds[:-1], middles, bounds[1:]])
-    for start, middle, end in tiles[bounds[:-1] < middles].tolist():
-        for first in range(middle, end, _BAND_ROWS):
-            yield slice(start, middle), slice(first, min(first + _BAND_ROWS, end))
-
-
-def _near_pairs(rows: pa.Table, min_score: int, score: _Scorer) -> Iterator[_Pairs]:
-    """The pairs in a tile whose lengths and letters may allow a match, left row by left row."""
-    size, reach = (rows[name].to_numpy() for name in ("_size", "_reach"))
-    once, again = (rows[name].to_numpy().view(np.uint64) for name in ("_once", "_again"))
-    previous_slot = rows["_rarer"].to_numpy().astype(np.uint16)
-    for offers, band in _bands(rows):
-        fits = (size[offers] <= reach[band].max()) & (reach[offers] >= size[band.start])
-        right = offers.start + np.flatnonzero(fits)
-        right_once, right_again, right_previous = once[right], again[right], previous_slot[right]
-        most_edits = (100 - min_score) * (size[band.stop - 1] + size[right]) // 100
-        most_edits = np.minimum(most_edits, 255).astype(np.uint8)
-        step = _BLOCK_CELLS // (len(right) + 1) + 1
-        for first in range(band.start, band.stop, step):
-            left = slice(first, min(first + step, band.stop))
-            edits = np.bitwise_count(once[left, None] ^ right_once)
-            edits += np.bitwise_count(again[left, None] ^ right_again)
-            is_near = (edits <= most_edits) & (previous_slot[left, None] != right_previous)
-            if np.count_nonzero(is_near) > _CROWDED_BLOCK:
-                # Among near copies, the likeliest partner sets a bar that few others can reach.
-                bar = score(np.r_[left], right[edits.argmin(axis=1)])
-                allowed = size[left] * (200 / np.maximum(bar, min_score) - 2) + 1e-6
-                is_near &= edits <= np.minimum(allowed, 255).astype(np.uint8)[:, None]
-            near = np.flatnonzero(is_near)
-            if len(near):
-                yield first + near // len(right), right[near % len(right)], edits.ravel()[near]
-
-
-def _share_a_slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether two packs of four 16-bit slots have one in common."""
-    ours, theirs = (packs.view(np.uint16).reshape(-1, 4).T.copy() for packs in (left, right))
-    return (ours[:, None] == theirs).any(axis=(0, 1))
+    choices = np.array(rows["_next"].value_lengths())
+    row = np.arange(len(rows)).repeat(choices)
+    size, is_left, rarer = (np.array(rows[name])[row] for name in ("_size", "_is_left", "_rarer"))
+    sizes = int(size.max()) + 1
+    reach = np.minimum(200 * (size - rarer - _ranges(0, choices)) // threshold - size, sizes - 1)
+    tile = np.array(rows["_tile"].dictionary_encode().indices, np.int64)[row]
+    second = np.array(rows["_next"].flatten().dictionary_encode().indices)
+    key = (tile * (second.max() + 1) + second) * sizes
+
+    # The right rows are listed by key and size, and within such a class by falling reach.
+    classes, of_class = np.unique((key + size)[~is_left], return_inverse=True)
+    places = of_class * sizes + sizes - 1 - reach[~is_left]
+    order = places.argsort()
+    places, offers = places[order], row[~is_left][order]
+
+    left = np.flatnonzero(is_left)
+    left = left[(key + size)[left].argsort()]
+    shortest = classes.searchsorted(key[left] - (-threshold * size[left] // (200 - threshold)))
+    fitting = np.maximum(classes.searchsorted((key + reach)[left], "right") - shortest, 0)
+    left, met = left.repeat(fitting), _ranges(shortest, fitting)
+    firsts = places.searchsorted(np.arange(len(classes)) * sizes)[met]
+    counts = places.searchsorted(met * sizes + sizes - size[left]) - firsts
+    return row[left][counts > 0], firsts[counts > 0], counts[counts > 0], offers
+
+
+def _near_pairs(rows: pa.RecordBatch, threshold: int, tested: Accumulator) -> Iterator[_Pairs]:
+    """The candidates whose sets of letters may allow a match."""
+    seekers, firsts, counts, offers = _candidates(rows, threshold)
+    tested.add(int(counts.sum()))
+    size = np.array(rows["_size"], np.int64)
+    most_edits = (100 - threshold) * (size[seekers] + size[offers[firsts]]) // 100
+    most_edits = np.minimum(most_edits, 255).astype(np.uint8)
+    letter_sets = np.array(rows["_letter_sets"].flatten()).view(np.uint64).reshape(-1, 2)
+    ours, theirs = letter_sets.take(seekers, axis=0), letter_sets.take(offers, axis=0)
+    cuts = counts.cumsum().searchsorted(np.arange(0, counts.sum(), _LOT_PAIRS), "right")
+    for start, end in pairwise([*np.unique(cuts), len(counts)]):
+        times = counts[start:end]
+        partners = _ranges(firsts[start:end], times)
+        bits = np.bitwise_count(ours[start:end].repeat(times, 0) ^ theirs.take(partners, 0))
+        edits = bits[:, 0] + bits[:, 1]
+        near = np.flatnonzero(edits <= most_edits[start:end].repeat(times))
+        owners = start + times.cumsum().searchsorted(near, "right")
+        yield seekers[owners], offers[partners[near]], edits[near]
 
 
 def _gathered(pieces: Iterable[_Pairs]) -> Iterator[_Pairs]:
@@ -112,47 +122,70 @@ def _gathered(pieces: Iterable[_Pairs]) -> Iterator[_Pairs]:
         yield np.hstack(waiting)
 
 
-def _scorer(rows: pa.Table) -> _Scorer:
-    """A function from two arrays of row numbers to the scores of those pairs of texts."""
-    sizes = rows["_size"].to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    all_text = "".join(rows["_text"].to_numpy()) + " " * sizes.max()
-    points = np.frombuffer(all_text.encode("utf-32-le"), np.int32)
-    # Letters get the smallest numbers that tell them apart. The two sides are padded with 0 and 1.
-    numbers = np.cumsum(np.bincount(points) > 0) + 1
-    letters = numbers.astype(np.min_scalar_type(numbers[-1]))[points]
-
-    def matrix(texts: np.ndarray, padding: bool) -> np.ndarray:
-        width = sizes[texts].max()
-        windows = np.lib.stride_tricks.sliding_window_view(letters, width)[starts[texts]]
-        is_text = np.arange(width, dtype=sizes.dtype)[:, None] < sizes[texts]
-        return np.ascontiguousarray(windows.T) * is_text + (~is_text & padding)
-
-    def score(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        widths = np.maximum(sizes[left], sizes[right])
-        waiting = np.argsort(-widths)
-        common = np.empty(len(left), np.int64)
-        while len(waiting):
-            pairs, waiting = np.split(waiting, [max(_BLOCK_CELLS // widths[waiting[0]], 1)])
-            common[pairs] = _common_lengths(matrix(left[pairs], False), matrix(right[pairs], True))
-        return 200 * common / (sizes[left] + sizes[right])
-
-    return score
-
-
-def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of each column of `left` and of `right`.
-
-    This fills the textbook table one anti-diagonal at a time, for all pairs at once.
-    """
-    m, n = len(left), len(right)
-    older, old, new = np.zeros((3, m + 1, left.shape[1]), np.min_scalar_type(m))
-    backwards = right[::-1]
-    for diagonal in range(m + n - 1):
-        low, high = max(diagonal - n + 1, 0), min(diagonal + 1, m)
-        shift = n - 1 - diagonal
-        equal = left[low:high] == backwards[low + shift : high + shift]
-        cells = np.maximum(old[low:high], old[low + 1 : high + 1], out=new[low + 1 : high + 1])
-        np.maximum(cells, older[low:high] + equal.view(np.uint8), out=cells)
-        older, old, new = old, new, older
-    return old[m]
+class _Ranking:
+    """The `best` score that each left row has so far, and the first `partner` that reaches it."""
+
+    def __init__(self, rows: pa.RecordBatch, threshold: int):
+        self._texts, self._size = np.array(rows["_text"]), np.array(rows["_size"], np.int64)
+        self._starts = self._size.cumsum() - self._size
+        points = np.frombuffer("".join(self._texts).encode("utf-32-le"), np.int32)
+        letters = (np.cumsum(np.bincount(points) > 0) - 1)[points]
+        # For each base-128 digit of the letters' numbers: where each text has which value of it.
+        owner = np.arange(len(rows)).repeat(self._size)
+        bits = np.uint64(1) << _ranges(0, self._size).astype(np.uint64)
+        self._digits = []
+        for shift in range(0, int(letters.max() | 1).bit_length(), 7):
+            digits, places = letters >> shift & 127, np.zeros(128 * len(rows), np.uint64)
+            np.add.at(places, 128 * owner + digits, bits)
+            self._digits.append((digits.astype(np.uint8), places))
+        self.best = np.full(len(rows), float(threshold))
+        self.partner = np.full(len(rows), len(rows))
+
+    def offer(self, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> None:
+        """Score each left row's likeliest pairs first. They set a bar that few others can reach."""
+        total, highest = self._size[left] + self._size[right], np.zeros(len(self.best))
+        bound = 200 * ((total - edits) // 2) / total
+        np.maximum.at(highest, left, bound)
+        for turn in bound == highest[left], bound < highest[left]:
+            due = np.flatnonzero(turn & self._would_win(left, right, bound))
+            seekers, offers = left[due], right[due]
+            scores = 200 * self._common_lengths(seekers, offers) / total[due]
+            wins = np.flatnonzero(self._would_win(seekers, offers, scores))
+            wins = wins[np.lexsort((offers[wins], -scores[wins]))]
+            wins = wins[np.unique(seekers[wins], return_index=True)[1]]
+            self.best[seekers[wins]], self.partner[seekers[wins]] = scores[wins], offers[wins]
+
+    def _would_win(self, left: np.ndarray, right: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        best = self.best[left]
+        return (scores > best) | (scores == best) & (right < self.partner[left])
+
+    def _common_lengths(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The lengths of the longest common subsequences, by the bit vectors of Hyyrö (2004)."""
+        is_long, common = self._size[left] > 64, np.zeros(len(left), np.int64)
+        pairs = np.flatnonzero(~is_long)
+        pairs = pairs[np.argsort(self._size[right[pairs]], kind="stable")]
+        ours, theirs, sizes = 128 * left[pairs], self._starts[right[pairs]], self._size[right[pairs]]
+        unmatched = ~np.zeros(len(pairs), np.uint64)
+        for step, first in enumerate(sizes.searchsorted(np.arange(sizes.max(initial=0)), "right")):
+            matched = going = unmatched[first:]
+            for digits, places in self._digits:
+                matched = matched & places.take(ours[first:] + digits[step:].take(theirs[first:]))
+            unmatched[first:] = (going + matched) | (going - matched)
+        common[pairs] = np.bitwise_count(~unmatched)
+
+        long_pairs = list(zip(self._texts[left[is_long]], self._texts[right[is_long]]))
+        lengths = {pair: _common_length(*pair) for pair in set(long_pairs)}
+        common[is_long] = [lengths[pair] for pair in long_pairs]
+        return common
+
+
+def _common_length(ours: str, theirs: str) -> int:
+    """The same for texts of any length, with Python's integers as the bit vectors."""
+    places: dict[str, int] = {}
+    for place, letter in enumerate(ours):
+        places[letter] = places.get(letter, 0) | 1 << place
+    unmatched = everywhere = (1 << len(ours)) - 1
+    for letter in theirs:
+        matched = unmatched & places.get(letter, 0)
+        unmatched = ((unmatched + matched) | (unmatched - matched)) & everywhere
+    return len(ours) - unmatched.bit_count()

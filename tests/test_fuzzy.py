@@ -61,6 +61,8 @@ def matched(spark, left, right, min_score, **options):
         (80, {}),
         (75, {"tile_rows": 16}),
         (80, {"keys": ["block"], "tile_rows": 8}),
+        (75, {"cascade_pairs": 0}),
+        (60, {"keys": ["block"], "cascade_pairs": 0}),
         (67, {}),
         (66, {}),
         (30, {}),
@@ -112,3 +114,13 @@ def test_very_long_titles_are_compared_to_their_end(spark):
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="min_score"):
         matched(spark, [(1, 0, "a")], [(1, 0, "a")], 0)
+
+
+def test_only_a_small_share_of_all_pairs_is_tested(spark, samples, caplog):
+    names = pd.read_parquet(samples / "sf0.01" / "imdb_title_basics.parquet")["primary_title"]
+    titles = [(number, 0, name) for number, name in enumerate(names.dropna().unique())]
+    left, right = titles[::2], titles[1::2]
+    with caplog.at_level("INFO", "nightreel"):
+        matched(spark, left, right, 80)
+    (tested,) = (one.args[0] for one in caplog.records if one.name == "nightreel.operators.fuzzy")
+    assert 0 < tested < 0.1 * len(left) * len(right)
