@@ -10,8 +10,10 @@ from nightreel.operators.dedup import distinct_keys
 from nightreel.sources.workspace import materialize_and_measure
 
 BROADCAST_BYTES = 64 << 20
+CELL_ROWS = 1024
 
 _BYTES_AROUND_A_KEY = 32
+_CELLS_PER_TASK, _MOST_TASKS = 16, 1_000_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -32,6 +34,46 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return routed.drop("_route")
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """A left join in which a key may be frequent on both sides. Each side is read twice.
+
+    Spark splits and merges tasks by the bytes that go in, and so overlooks a few megabytes that
+    join to a billion rows. Here both sides are counted per key first. The pairs of a heavy key are
+    dealt into a grid of cells, with about `cell_rows` of each side, and the cells over many tasks.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    grids, found = materialize_and_measure(
+        sides.dropna()
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"ceil(count_if(_is_left) / {cell_rows:d}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _is_left) / {cell_rows:d}) AS _columns"),
+        )
+        .where("_rows * _columns > 1"),
+        cells=F.expr("sum(_rows * _columns)"),
+    )
+    if not found["cells"]:
+        return skew_join(left, right, keys, "left")
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = usual_tasks + min(found["cells"] // _CELLS_PER_TASK, _MOST_TASKS)
+    cell = [*keys, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(side, grids, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.expr(f"sequence(0L, {other}s - 1)")))
+            .drop("_rows", "_columns")
+            .repartition(tasks, *cell)
+        )
+
+    heavy = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), cell)
+    light = skew_join(*(without_partner(side, grids, *keys) for side in (left, right)), keys, "left")
+    return light.unionByName(heavy.drop("_row", "_column"))
+
+
 def with_partner(table: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in `partners`. Repeated partners add no rows."""
     return skew_join(table, distinct_keys(partners, *keys), keys, "left_semi").select(table.columns)

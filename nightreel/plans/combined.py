@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from nightreel.functions.dates import UNKNOWN_YEAR, decade_label
 from nightreel.functions.finance import roi
-from nightreel.operators.conform import union_all
-from nightreel.operators.joins import skew_join, without_partner
+from nightreel.operators.joins import many_to_many_join, skew_join
 from nightreel.plans import tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 
 VIEW_NAME = "films_combined"
+VIEW_SOURCES = ("films_clean", "imdb_ratings", "rt_movies")
 TITLE_AND_YEAR = ["title", "release_year"]
 
 _FILM_COLUMNS = [
@@ -62,11 +62,8 @@ def films_combined(
         F.expr("vote_average AS imdb_vote_average"),
         F.expr("vote_count AS imdb_vote_count"),
     )
-    # Spark cannot split the right side of a left join, so its two halves are joined apart.
-    matched = skew_join(films, titles, TITLE_AND_YEAR, "inner")
-    unmatched = without_partner(films, titles, *TITLE_AND_YEAR)
     has_votes = f"coalesce(imdb_vote_count > {rules.reception_votes:d}, false)"
-    return union_all([matched, unmatched]).select(
+    return many_to_many_join(films, titles, TITLE_AND_YEAR).select(
         "id",
         "title",
         "release_date",

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from nightreel import Study
 from nightreel.queries.index import QUERIES
@@ -94,3 +95,18 @@ def test_namesakes_are_counted_and_not_paired(spark, tmp_path):
 def test_results_of_several_passes_rest_on_files_and_not_on_executors(spark, sample, name):
     plan = executed_plan(QUERIES[name](spark, sample))
     assert not re.search("ExistingRDD|InMemoryTableScan", plan)
+
+
+def test_the_view_spreads_the_pairs_of_a_stock_title_over_many_tasks(spark, tmp_path):
+    namesakes = range(8000)
+    folder = write_inputs(
+        tmp_path,
+        tmdb_films=[film(-1), *(film(number, title="Dracula") for number in namesakes)],
+        imdb_title_basics=[imdb_title(f"tt{number}", "Dracula") for number in namesakes],
+        imdb_title_ratings=[imdb_rating(f"tt{number}", num_votes=str(number)) for number in namesakes],
+    )
+    view = QUERIES["films_combined_view"](spark, folder)
+    tasks = view.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(id * imdb_vote_count)"))
+    _, sizes, products = zip(*tasks.collect())
+    assert (sum(sizes), sum(filter(None, products))) == (8000**2 + 1, sum(namesakes) ** 2)
+    assert len(sizes) > 10 and max(sizes) < sum(sizes) / 5
