@@ -26,18 +26,23 @@ def weighted_mean(value: ColumnOrName, weight: str) -> Column:
     return F.try_divide(F.sum(F.try_multiply(value, counted)), F.sum(counted))
 
 
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate to whether the values differ by more than the rounding of their own size.
+
+    A variance cannot tell, since merging those of several partitions leaves noise behind.
+    """
+    return F.max(value) - F.min(value) > NOISE * F.max(F.abs(value))
+
+
 def moments(value: ColumnOrName) -> Column:
     """Aggregate the non-null values to a struct of their count, mean and sample variance."""
-    return F.struct(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("variance")
-    )
+    variance = F.var_samp(value) * varies(value).cast("int")
+    return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), variance.alias("variance"))
 
 
 def one_sample_t(sample: Column) -> Column:
     """Student's t for a mean of 0, from `moments`. It is null if the values do not vary."""
-    variance = sample["variance"]
-    error = F.sqrt(F.try_divide(variance, sample["n"]))
-    return F.when(variance > NOISE**2, F.try_divide(sample["mean"], error))
+    return F.try_divide(sample["mean"], F.sqrt(F.try_divide(sample["variance"], sample["n"])))
 
 
 def welch_t(first: Column, second: Column) -> tuple[Column, Column]:
@@ -57,7 +62,7 @@ def welch_t(first: Column, second: Column) -> tuple[Column, Column]:
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate to Pearson's r. Unlike `corr`, it is null, not an error, for a constant."""
     r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-    return F.when(F.abs(r) > 1 - NOISE, F.signum(r)).otherwise(r)
+    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1 - NOISE, F.signum(r)).otherwise(r))
 
 
 def correlation_t(r: Column, n: Column) -> Column:

@@ -1,8 +1,9 @@
 """Test the study's seven core assumptions.
 
-Each assumption makes one or two claims of the form "this group's mean is higher than that of every
-rival group". Each comparison is a one-sided Welch test. An assumption is confirmed only if all its
-comparisons are significant, so it is as strong as the weakest one and needs no further correction.
+Each assumption makes claims of the form "this group's mean is higher than that of every rival
+group", or "is above zero". Each comparison is a one-sided Welch or one-sample test. An assumption is
+confirmed only if all its comparisons are significant, so it is as strong as the weakest one and
+needs no further correction.
 """
 
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightreel.functions.genres import GenreBook
 from nightreel.functions.literals import small_table
-from nightreel.functions.statistics import moments, upper_tail, welch_t
+from nightreel.functions.statistics import moments, one_sample_t, upper_tail, welch_t
 from nightreel.operators.conform import union_all
 from nightreel.operators.dedup import first_per_key
 from nightreel.plans import reception, tmdb, trends
@@ -34,12 +35,13 @@ ASSUMPTIONS = {
 
 
 class Claim(NamedTuple):
-    """That the `favoured` group has the highest mean of the `measure`."""
+    """That the `favoured` group has the highest mean of the `measure`, or one `above_zero`."""
 
     assumption_no: int
     claim: str
     measure: str
     favoured: str
+    above_zero: bool = False
 
 
 CLAIMS = (
@@ -49,6 +51,8 @@ CLAIMS = (
     Claim(3, "critics_favour_elevated", "critic minus audience score", "elevated"),
     Claim(3, "audience_favourites_earn_more", "revenue", "audience favourite"),
     Claim(4, "prestige_bias", "top minus other critics' score", "elevated"),
+    Claim(4, "top_critics_reward_elevated", "top minus other critics' score", "elevated", True),
+    Claim(4, "top_critics_penalise_mainstream", "other minus top critics' score", "mainstream", True),
     Claim(5, "independents_return_more", "roi without extreme hits", "independent"),
     Claim(5, "majors_earn_more", "revenue", "major"),
     Claim(6, "events_shift_genres", "yearly change of the genre mix", "event starts"),
@@ -83,40 +87,50 @@ def evidence(study: Study) -> DataFrame:
         claim="string",
         measure="string",
         favoured="string",
+        above_zero="boolean",
     )
-    t_value, degrees = welch_t(F.col("own"), F.col("other"))
+    own, above_zero = F.col("own"), F.col("above_zero")
+    t_value, degrees = welch_t(own, F.col("other"))
+    rivals = "IF(above_zero, array('zero'), array_remove(map_keys(samples), favoured))"
     return (
         claims.join(groups, "claim", "left")
-        .withColumn("rival", F.expr("explode_outer(array_remove(map_keys(samples), favoured))"))
+        .withColumn("rival", F.explode_outer(F.expr(rivals)))
         .selectExpr("*", "samples[favoured] AS own", "samples[rival] AS other")
         .select(
-            *claims.columns,
+            *claims.drop("above_zero").columns,
             "rival",
             F.expr("coalesce(own.n, 0) AS favoured_n"),
-            F.expr("coalesce(other.n, 0) AS rival_n"),
+            F.expr("IF(above_zero, NULL, coalesce(other.n, 0)) AS rival_n"),
             F.expr("own.mean AS favoured_mean"),
-            F.expr("other.mean AS rival_mean"),
-            t_value.alias("t_value"),
-            degrees.alias("degrees"),
+            F.expr("IF(above_zero, 0, other.mean) AS rival_mean"),
+            F.when(above_zero, one_sample_t(own)).otherwise(t_value).alias("t_value"),
+            F.when(~above_zero, degrees).when(own["n"] > 1, own["n"] - 1).alias("degrees"),
         )
         .withColumn("p_value", upper_tail(F.col("t_value"), F.col("degrees")))
     )
 
 
 def verdicts(comparisons: DataFrame, significance: float = 0.05) -> DataFrame:
-    """One row per assumption, `confirmed` or `rejected`, with its weakest comparison.
+    """One row per assumption, `confirmed` or `rejected`, with the `reason` and weakest comparison.
 
-    A comparison that lacks data counts as the weakest, since it cannot confirm anything.
+    From the weakest up, a comparison is `contradicted` (significant the other way round), has
+    `no data` to test, is `not significant`, or is `significant`.
     """
-    weakest = first_per_key(
-        comparisons, ["assumption_no"], [F.desc_nulls_first("p_value"), "t_value", "claim", "rival"]
+    p_value = F.col("p_value")
+    reason = (
+        F.when(p_value > 1 - significance, "contradicted")
+        .when(p_value >= significance, "not significant")
+        .when(p_value < significance, "significant")
+        .otherwise("no data")
     )
+    doubt = F.coalesce(p_value, F.lit(1 - significance))
+    weakest = first_per_key(comparisons, ["assumption_no"], [-doubt, "t_value", "claim", "rival"])
     statement = F.element_at(F.lit(list(ASSUMPTIONS.values())), F.col("assumption_no"))
-    verdict = F.when(F.col("p_value") < significance, "confirmed").otherwise("rejected")
     return weakest.select(
         "assumption_no",
         statement.alias("assumption"),
-        verdict.alias("verdict"),
+        F.when(p_value < significance, "confirmed").otherwise("rejected").alias("verdict"),
+        reason.alias("reason"),
         *weakest.columns[1:],
     )
 
@@ -170,7 +184,12 @@ def _reception_samples(films: DataFrame, rules: Rules) -> DataFrame:
 def _top_critic_samples(films: DataFrame, reviews: DataFrame) -> DataFrame:
     movies = films.groupBy("rt_id").agg(F.bool_or("is_elevated").alias("is_elevated"))
     gaps = reception.top_critic_gaps(reviews).join(movies, "rt_id")
-    return _samples(gaps, prestige_bias=(_style(), "gap"))
+    return _samples(
+        gaps,
+        prestige_bias=(_style(), "gap"),
+        top_critics_reward_elevated=(_style(), "gap"),
+        top_critics_penalise_mainstream=(_style(), "-gap"),
+    )
 
 
 def _genre_shift_samples(clean: DataFrame, timeline: DataFrame, genres: GenreBook) -> DataFrame:

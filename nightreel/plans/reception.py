@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightreel.functions.finance import without_unicorns
 from nightreel.functions.genres import GenreBook
 from nightreel.functions.statistics import (
+    NOISE,
     correlation_t,
     moments,
     one_sample_t,
@@ -188,9 +189,9 @@ def top_critic_effect(films: DataFrame, reviews: DataFrame, genres: GenreBook) -
 def top_critic_gaps(reviews: DataFrame) -> DataFrame:
     """Per movie that both classes scored, the top critics' mean minus the others' as `gap`."""
     both = scores_by_critic_class(reviews).where("top_reviews > 0 AND other_reviews > 0")
-    return both.selectExpr(
-        "rt_id", "top_points / top_reviews - other_points / other_reviews AS gap"
-    )
+    top, other = F.expr("top_points / top_reviews"), F.expr("other_points / other_reviews")
+    gap = F.when(F.abs(top - other) > NOISE * F.abs(top), top - other).otherwise(0.0)
+    return both.select("rt_id", gap.alias("gap"))
 
 
 def top_critic_paired_test(films: DataFrame, reviews: DataFrame) -> DataFrame:
