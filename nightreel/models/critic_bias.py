@@ -4,19 +4,24 @@ A score is modelled as the overall mean plus an effect of its movie and one of i
 by ridge regression. Given the critics' effects, those of the movies follow in one step. What is
 left is a linear system in the critics' effects, which is solved by preconditioned conjugate
 gradients in the one-reduction form of Chronopoulos and Gear (1989). Its vectors are DataFrames,
-and only three sums per iteration are collected.
+and only three sums per iteration are collected. The matrix stays where it is, once partitioned by
+critic and once by movie, so an iteration shuffles only vectors.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.operators.joins import skew_join
-from nightreel.sources.workspace import materialize, materialize_and_measure
+from nightreel.sources.workspace import discard, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+_CELLS_PER_SHARE, _CELLS_PER_TASK = 100_000, 1_000_000
+
 
 def critic_and_movie_effects(
     reviews: DataFrame, penalty: float = 5.0, tolerance: float = 0.005, max_iterations: int = 500
@@ -35,6 +40,7 @@ def critic_and_movie_effects(
         .agg(F.count("normalized_score").alias("n"), F.sum("normalized_score").alias("points"))
         .where("n > 0"),
         mean=F.expr("coalesce(sum(points) / sum(n), 0)"),
+        cells=F.count("*"),
     )
     mean = F.lit(totals["mean"])
     weight = F.col("n") + penalty
@@ -61,7 +67,8 @@ def critic_and_movie_effects(
         (excess - F.col("explained")).alias("residual"),
     )
     # The system is diagonally dominant by `penalty`, so no error exceeds residual / penalty.
-    critics = _solve(cells, critics, tolerance * penalty, max_iterations)
+    with _partitioned(cells, 1 + totals["cells"] // _CELLS_PER_TASK) as (matrix, shares):
+        critics = _solve(matrix, critics.join(shares, "critic"), tolerance * penalty, max_iterations)
 
     leniency = skew_join(cells, critics.select("critic", "effect"), ["critic"], "inner")
     movies = summed("movie", leniency.withColumn("explained", F.expr("n * effect")), "explained")
@@ -79,20 +86,55 @@ def critic_and_movie_effects(
     return report("critic", critics).unionByName(report("movie", movies))
 
 
+@contextmanager
+def _partitioned(cells: DataFrame, tasks: int) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
+    """The cells kept by critic and by movie, and the shares into which each critic's are salted.
+
+    The copies are only caches. A lost executor's part is read again from the stored cells.
+    """
+    shares = {
+        subject: cells.groupBy(subject).agg(
+            F.ceil(F.count("*") / _CELLS_PER_SHARE).alias(f"{subject}_shares")
+        )
+        for subject in ("critic", "movie")
+    }
+    cells = cells.select("critic", "movie", "n", "share")
+    for subject, counts in shares.items():
+        cells = skew_join(cells, counts, [subject], "inner")
+    cells = materialize(cells)
+    copies = {
+        subject: cells.withColumn("salt", F.expr(f"pmod(hash(critic, movie), {subject}_shares)"))
+        .repartition(tasks, subject, "salt")
+        .sortWithinPartitions(subject, "salt")
+        .persist()
+        for subject in shares
+    }
+    try:
+        yield copies, shares["critic"]
+    finally:
+        for copy in copies.values():
+            copy.unpersist()
+        discard(cells)
+
+
 def _solve(
-    cells: DataFrame, critics: DataFrame, max_residual: float, max_iterations: int
+    matrix: dict[str, DataFrame], critics: DataFrame, max_residual: float, max_iterations: int
 ) -> DataFrame:
     """Find the critics' `effect`, starting from 0, at which no `residual` exceeds the bound."""
-    fixed = ["critic", "n", "points", "weight"]
+    fixed = ["critic", "n", "points", "weight", "critic_shares"]
     critics = critics.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image")
     last_norm = step = float("inf")
+    previous = None
     for iteration in range(max_iterations):
         critics, sums = materialize_and_measure(
-            _with_image(cells, critics.withColumn("probe", F.expr("residual / weight"))),
+            _with_image(matrix, critics.withColumn("probe", F.expr("residual / weight"))),
             norm=F.expr("sum(residual * probe)"),
             curvature=F.expr("sum(image * probe)"),
             worst=F.expr("coalesce(max(abs(residual)), 0)"),
         )
+        if previous is not None:
+            discard(previous)
+        previous = critics
         if sums["worst"] <= max_residual:
             log.info("critic effects converged after %d iterations", iteration)
             return critics
@@ -110,16 +152,19 @@ def _solve(
     raise RuntimeError(f"critic effects did not converge in {max_iterations} iterations")
 
 
-def _with_image(cells: DataFrame, critics: DataFrame) -> DataFrame:
+def _with_image(matrix: dict[str, DataFrame], critics: DataFrame) -> DataFrame:
     """Add `image`, the system's matrix times `probe`: from critics to movies and back."""
+
+    def times(subject: str, vector: DataFrame, value: str) -> DataFrame:
+        salts = f"explode(sequence(0L, {subject}_shares - 1)) AS salt"
+        return matrix[subject].join(vector.selectExpr(subject, value, salts), [subject, "salt"])
+
     per_movie = (
-        skew_join(cells, critics.select("critic", "probe"), ["critic"], "inner")
-        .groupBy("movie")
+        times("critic", critics, "probe")
+        .groupBy("movie", "movie_shares")
         .agg(F.expr("sum(n * probe) AS pull"))
     )
     per_critic = (
-        skew_join(cells, per_movie, ["movie"], "inner")
-        .groupBy("critic")
-        .agg(F.expr("sum(share * pull) AS echo"))
+        times("movie", per_movie, "pull").groupBy("critic").agg(F.expr("sum(share * pull) AS echo"))
     )
     return critics.join(per_critic, "critic").withColumn("image", F.expr("weight * probe - echo"))
