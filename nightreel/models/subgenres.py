@@ -1,111 +1,174 @@
-"""Find subgenres that genre codes do not carry, by clustering the films' overviews.
+"""Find subgenres that genre codes do not carry, by spectral clustering of the overviews' words.
 
-Overviews become TF-IDF vectors, which are projected on their main directions and grouped by
-k-means. Words that occur together across many overviews, such as "camp" and "stalker", make those
-directions, so the projection keeps the themes and drops the wording.
+Two words are linked when one is in the first half of an overview and the other in the second. The
+words of a theme, such as "camp" and "stalker", are linked that way, and those of a stock phrase are
+not. The main directions of these links, each word scaled by its frequency (Qin and Rohe, 2013), set
+the themes apart however rare or dominant they are. The matrix of links is never built: each pass
+over the overviews multiplies it with a few vectors.
 """
 
-import math
+import logging
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-    VectorSlicer,
-)
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightreel.functions.literals import literal
+from nightreel.functions.shipping import shipped
 from nightreel.functions.text import words
 from nightreel.operators.dedup import distinct_keys
-from nightreel.sources.workspace import materialize, materialize_and_measure
+from nightreel.operators.joins import skew_join
+from nightreel.operators.ranking import top_per_group
+from nightreel.sources.workspace import discard, materialize
+
+log = logging.getLogger(__name__)
 
 FEWEST_SUBGENRES, MOST_SUBGENRES = 4, 16
+LABEL_WORDS = 6
 
-# A theme word is in at least so many overviews, unlike a name, and at most so many, unlike a phrase
-# that all blurbs use. The size of the vocabulary bounds the matrix that PCA decomposes.
-MIN_SHARE, MAX_SHARE, MIN_OVERVIEWS = 0.002, 0.12, 3
-VOCABULARY_SIZE = 1000
+# Every word is hashed to one of so many slots, which bounds the vectors whatever the vocabulary.
+WORD_SLOTS = 1 << 18
 
-LABEL_WORDS = 6
+_PASSES, _SPARE_DIRECTIONS, _RARE_WORD_DAMPING = 7, 12, 2
+_RESTARTS, _CLUSTER_STEPS = 10, 15
 
 
 def overview_subgenres(films: DataFrame, subgenres: int | None = None, seed: int = 0) -> DataFrame:
     """One row per film, with its `subgenre_id` and as `subgenre` the words most typical of that.
 
-    Both are null for a film whose overview has no theme word. Without a number of `subgenres`, it
-    is taken from where the variance that the directions explain drops most steeply. The model
-    learns from each distinct overview once, so a much-copied text does not become a subgenre.
+    Both are null for a film whose overview shares no word, stop words aside, with another overview.
+    Without a number of `subgenres`, it is taken from the widest gap between the directions'
+    strengths. Each distinct overview counts once, so a much-copied text does not become a subgenre.
     """
-    overviews, found = materialize_and_measure(
-        distinct_keys(films, "overview").select(words("overview").alias("words")), n=F.count("*")
-    )
-    weights = _theme_words(overviews, found["n"])
-    if len(weights) < max(FEWEST_SUBGENRES, subgenres or 0):
-        return films.selectExpr(
-            "id", "title", "int(NULL) AS subgenre_id", "string(NULL) AS subgenre"
-        )
-
-    tf_idf = _tf_idf(weights)
-    vectors = materialize(tf_idf.transform(overviews).select("tf_idf"))
-    size = min(subgenres or MOST_SUBGENRES, len(weights))
-    directions = PCA(k=size, inputCol="tf_idf", outputCol="projection").fit(vectors)
-    subgenres = subgenres or _steepest_drop(directions.explainedVariance.toArray())
-    # The centres of k groups span k - 1 directions.
-    kept = list(range(subgenres - 1))
-    project = PipelineModel(
-        [directions, VectorSlicer(inputCol="projection", outputCol="features", indices=kept)]
-    )
-    has_theme = F.exists(vector_to_array(F.col("features")), lambda value: value != 0)
-    points = materialize(project.transform(vectors).select("features")).where(has_theme)
-    clusters = KMeans(k=subgenres, initSteps=3, tol=1e-3, seed=seed).fit(points)
-
-    centres = np.array(clusters.clusterCenters())
-    typicality = (centres - centres.mean(axis=0)) @ directions.pc.toArray()[:, kept].T
-    vocabulary = np.array(list(weights))
-    labels = [", ".join(vocabulary[np.argsort(-row)[:LABEL_WORDS]]) for row in typicality]
-    return (
-        PipelineModel([tf_idf, project, clusters])
-        .transform(films.select("id", "title", words("overview").alias("words")))
-        .select("id", "title", F.when(has_theme, F.col("prediction")).alias("subgenre_id"))
-        .withColumn("subgenre", F.get(literal(labels, "array<string>"), "subgenre_id"))
+    overviews = materialize(_with_words(distinct_keys(films, "overview")).select("slots"))
+    shared = overviews.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    slots = np.sort(shared.where("count > 1").toArrow()["slot"].to_numpy())
+    affinities = _affinities(overviews, slots, subgenres, np.random.default_rng(seed))
+    discard(overviews)
+
+    model = films.sparkSession.sparkContext.broadcast((slots, affinities))
+    nearest = F.arrow_udf(lambda slot_lists: _nearest_subgenres(model, slot_lists), "int")
+    assigned = materialize(
+        _with_words(films).select("id", "title", "words", nearest("slots").alias("subgenre_id"))
     )
+    named = skew_join(assigned, _names(assigned), ["subgenre_id"], "left")
+    return named.select("id", "title", "subgenre_id", "subgenre")
 
 
-def _theme_words(overviews: DataFrame, total: int) -> dict[str, float]:
-    """The vocabulary, with each word's inverse document frequency."""
-    stop_words = {"", *StopWordsRemover.loadDefaultStopWords("english")}
-    frequent = (
-        overviews.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(max(MIN_OVERVIEWS, MIN_SHARE * total), MAX_SHARE * total))
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
-    )
-    return {word: math.log(total / count) for word, count in frequent if word not in stop_words}
-
-
-def _tf_idf(weights: dict[str, float]) -> PipelineModel:
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(weights), "words", "counts", binary=True),
-            ElementwiseProduct(
-                scalingVec=list(weights.values()), inputCol="counts", outputCol="weighted"
-            ),
-            Normalizer(inputCol="weighted", outputCol="tf_idf"),
-        ]
+def _with_words(films: DataFrame) -> DataFrame:
+    stop_words = F.split(F.lit(" ".join(["", *StopWordsRemover.loadDefaultStopWords("english")])), " ")
+    return films.withColumn("words", F.array_except(words("overview"), stop_words)).withColumn(
+        "slots", F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS)))
     )
 
 
-def _steepest_drop(variances: np.ndarray) -> int:
-    """The number of groups k at which direction k - 1 explains most more than direction k."""
-    drops = -np.diff(np.log(np.nan_to_num(variances) + 1e-12))
-    return FEWEST_SUBGENRES + int(drops[FEWEST_SUBGENRES - 2 :].argmax())
+def _affinities(
+    overviews: DataFrame, slots: np.ndarray, subgenres: int | None, draw: np.random.Generator
+) -> np.ndarray:
+    """How strongly each slot speaks for each subgenre."""
+    links_times = partial(_links_times, overviews, slots)
+    degrees = links_times(np.ones((len(slots), 1)))
+    if np.count_nonzero(degrees) <= max(FEWEST_SUBGENRES, subgenres or 0):
+        log.warning("the overviews share too few words to tell subgenres apart")
+        return np.ones((len(slots), 1))
+
+    scale = 1 / np.sqrt(degrees + _RARE_WORD_DAMPING)
+    width = (subgenres or MOST_SUBGENRES) + _SPARE_DIRECTIONS
+    image = np.sqrt(degrees) * draw.normal(size=(len(slots), width))
+    for _ in range(_PASSES):
+        basis = np.linalg.qr(image)[0]
+        by_chance = degrees @ (degrees.T @ (scale * basis)) / degrees.sum()
+        image = scale * (links_times(scale * basis) - by_chance)
+    strengths, rotation = np.linalg.eigh(basis.T @ image)
+    # The centres of k groups span k - 1 directions.
+    gaps = -np.diff(strengths[::-1][FEWEST_SUBGENRES - 2 : MOST_SUBGENRES])
+    subgenres = subgenres or FEWEST_SUBGENRES + int(gaps.argmax())
+    points = basis @ rotation[:, ::-1][:, : max(1, subgenres - 1)]
+    return scale * points @ _centres(points, subgenres, draw).T
+
+
+def _centres(points: np.ndarray, count: int, draw: np.random.Generator) -> np.ndarray:
+    """Spherical k-means with k-means++ starts. A word weighs as much as it stands out."""
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
+
+    weights, directions = (points**2).sum(axis=1), unit(points)
+
+    def fitted() -> np.ndarray:
+        centres = directions[:0]
+        while len(centres) < count:
+            odds = weights * (1.001 - (directions @ centres.T).max(axis=1, initial=-1))
+            centres = np.vstack([centres, draw.choice(directions, p=odds / odds.sum())])
+        for _ in range(_CLUSTER_STEPS):
+            members = (directions @ centres.T).argmax(axis=1) == np.arange(count)[:, None]
+            centres = unit(members * weights @ directions)
+        return centres
+
+    attempts = (fitted() for _ in range(_RESTARTS))
+    return max(attempts, key=lambda centres: weights @ (directions @ centres.T).max(axis=1))
+
+
+def _links_times(overviews: DataFrame, slots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """One pass over the overviews. At most `WORD_SLOTS` rows are broadcast and collected."""
+    model = overviews.sparkSession.sparkContext.broadcast((slots, vectors))
+    names = ["row", *(f"v{place}" for place in range(vectors.shape[1]))]
+    schema = ", ".join(["row long", *(f"{name} double" for name in names[1:])])
+    sums = overviews.mapInArrow(partial(_sum_links, model, names), schema)
+    rows, *columns = sums.groupBy("row").sum(*names[1:]).toArrow().columns
+    model.destroy()
+    product = np.zeros_like(vectors)
+    product[rows.to_numpy()] = np.column_stack(columns)
+    return product
+
+
+@shipped
+def _sum_links(
+    model: Broadcast, names: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    slots, vectors = model.value
+    product = np.zeros(vectors.shape[::-1])
+    for batch in batches:
+        overview, rows = _known_words(slots, batch["slots"])
+        sizes = np.bincount(overview)
+        place = np.arange(len(rows)) - (sizes.cumsum() - sizes)[overview]
+        half = 2 * overview + (place >= sizes[overview] // 2)
+        for total, vector in zip(product, vectors.T):
+            of_half = np.bincount(half, vector[rows], 2 * len(sizes))
+            total += np.bincount(rows, of_half[half ^ 1] / sizes[overview], len(slots))
+    used = np.flatnonzero(product.any(axis=0))
+    yield pa.record_batch([used, *product[:, used]], names)
+
+
+def _nearest_subgenres(model: Broadcast, slot_lists: pa.Array) -> pa.Array:
+    slots, affinities = model.value
+    overview, rows = _known_words(slots, slot_lists)
+    scores = [np.bincount(overview, column[rows], len(slot_lists)) for column in affinities.T]
+    is_unknown = np.bincount(overview, minlength=len(slot_lists)) == 0
+    return pa.array(np.argmax(scores, axis=0).astype(np.int32), mask=is_unknown)
+
+
+def _known_words(slots: np.ndarray, slot_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word that has a row in the vectors: its overview, and that row."""
+    row_of_slot = np.full(WORD_SLOTS, -1)
+    row_of_slot[slots] = np.arange(len(slots))
+    rows = row_of_slot[slot_lists.flatten().to_numpy()]
+    return slot_lists.value_parent_indices().to_numpy()[rows >= 0], rows[rows >= 0]
+
+
+def _names(assigned: DataFrame) -> DataFrame:
+    """For each subgenre, the words that are both frequent in it and rare elsewhere."""
+    counts = (
+        assigned.where("subgenre_id IS NOT NULL")
+        .select("subgenre_id", F.explode("words").alias("word"))
+        .groupBy("subgenre_id", "word")
+        .count()
+        .withColumn("typicality", F.expr("count * pow(count / sum(count) OVER (PARTITION BY word), 3)"))
+    )
+    best = top_per_group(counts, ["subgenre_id"], [F.desc("typicality"), "word"], LABEL_WORDS)
+    name = "array_join(sort_array(collect_list((place, word))).word, ', ') AS subgenre"
+    return materialize(best.groupBy("subgenre_id").agg(F.expr(name)))
