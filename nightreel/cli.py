@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or put SQL to a refreshed warehouse."""
+"""The command line: list the queries, run one, convert dumps, or put SQL to a warehouse."""
 
 import argparse
 import dataclasses
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightreel.jobs.deliveries import convert_dump_files
 from nightreel.jobs.refresh import OUTPUTS
 from nightreel.operators.conform import MissingColumnsError
 from nightreel.queries.index import AREAS, QUERIES
@@ -60,6 +61,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return convert_dump_files(options.basics, options.ratings, Warehouse(spark, options.output))
+
+
 def _listing() -> str:
     lines = []
     for area in AREAS:
@@ -80,7 +85,7 @@ def _rule(assignment: str) -> tuple[str, object]:
         raise argparse.ArgumentTypeError(f"choose a rule from {', '.join(defaults)}")
     value = text if isinstance(defaults[name], str) else json.loads(text)
     if isinstance(value, list):
-        value = tuple(map(tuple, value))
+        value = tuple(tuple(entry) if isinstance(entry, list) else entry for entry in value)
     if type(value) is not type(defaults[name]):
         raise argparse.ArgumentTypeError(f"{name} takes a value like {json.dumps(defaults[name])}")
     return name, value
@@ -108,7 +113,13 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse", help="the root of the warehouse")
     sql.add_argument("statement", help="a query such as 'SELECT count(*) FROM films_combined'")
 
-    for command in (run, sql):
+    convert = commands.add_parser("convert", help="rewrite IMDb's two TSV dumps as CSV")
+    convert.set_defaults(answer=_convert)
+    convert.add_argument("basics", help="the dump of titles, as a file or a folder of files")
+    convert.add_argument("ratings", help="the dump of ratings")
+    convert.add_argument("output", help="the root under which the CSV files are stored")
+
+    for command in (run, sql, convert):
         command.add_argument("--master", help="the Spark master, unless spark-submit gives one")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser

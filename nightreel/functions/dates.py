@@ -1,6 +1,7 @@
 """Release and review dates. Each format is recognised by shape before Spark parses it."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +14,23 @@ _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _ISO_MOMENT = _ISO_DAY + "(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
-# The date formats of the scrape other than ISO, each with a regex for its shape.
-SOURCE_FORMATS = {
-    "MMM d, yyyy": "[A-Za-z]{3} [0-9]{1,2}, " + _YEAR,
-    "MMMM d, yyyy": "[A-Za-z]{4,9} [0-9]{1,2}, " + _YEAR,
-    "M/d/yyyy": "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR,
+# The date formats of the scrape other than ISO.
+SOURCE_FORMATS = ("MMM d, yyyy", "MMMM d, yyyy", "M/d/yyyy")
+
+# Spellings that the scrape holds now and then, and that a study may choose to accept.
+FURTHER_FORMATS = (
+    "d/M/yyyy", "yyyy/M/d", "d MMMM yyyy", "d MMM yyyy", "MMMM yyyy", "MMM yyyy", "yyyy"
+)
+
+# The fields that a format may have, each with a regex for its shape.
+_FIELD_SHAPES = {
+    "d": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "MM": "[0-9]{2}",
+    "MMM": "[A-Za-z]{3}",
+    "MMMM": "[A-Za-z]{3,9}",
+    "yyyy": _YEAR,
 }
 
 
@@ -27,14 +40,19 @@ def iso_day(text: ColumnOrName) -> Column:
     return F.when(is_shaped, F.try_to_date(text))
 
 
-def source_timestamp(text: ColumnOrName, formats: Mapping[str, str] = SOURCE_FORMATS) -> Column:
-    """A scraped date in any known format as a timestamp without time zone, else null."""
+def source_timestamp(text: ColumnOrName, further_formats: Sequence[str] = ()) -> Column:
+    """A scraped date as a timestamp without time zone, or null if no format gives a real day.
+
+    The `further_formats`, such as `d/M/yyyy`, are tried in order after the scrape's own. A missing
+    day or month is 1. Case and surrounding white space do not matter.
+    """
     bare = strip(text)
-    parsed = F.when(matches(text, _ISO_MOMENT), bare.try_cast("timestamp_ntz"))
-    for pattern, shape in formats.items():
-        day = F.try_to_date(bare, pattern)
-        parsed = parsed.when(matches(text, shape), day.cast("timestamp_ntz"))
-    return parsed
+    days = [
+        F.when(matches(text, _shape(pattern)), F.try_to_date(bare, pattern))
+        for pattern in (*SOURCE_FORMATS, *further_formats)
+    ]
+    moment = F.when(matches(text, _ISO_MOMENT), bare.try_cast("timestamp_ntz"))
+    return F.coalesce(moment, F.coalesce(*days).cast("timestamp_ntz"))
 
 
 def year_or_unknown(moment: ColumnOrName) -> Column:
@@ -45,3 +63,12 @@ def year_or_unknown(moment: ColumnOrName) -> Column:
 def decade_label(release_date: ColumnOrName) -> Column:
     """`1990s` for `1999-07-14`. It is cut from the text, so a bare year has a decade too."""
     return F.concat(F.substring(release_date, 1, 3), F.lit("0s"))
+
+
+def _shape(pattern: str) -> str:
+    def field_shape(field: re.Match) -> str:
+        if field[0] not in _FIELD_SHAPES:
+            raise ValueError(f"date format {pattern!r} may use only {', '.join(_FIELD_SHAPES)}")
+        return _FIELD_SHAPES[field[0]]
+
+    return re.sub(r"([A-Za-z])\1*", field_shape, re.escape(pattern))

@@ -1,5 +1,6 @@
 """Clean each catalogue into tables and reports. Later steps read what earlier ones stored."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from nightreel.operators.joins import Allowlist
 from nightreel.plans import audits, combined, finance, imdb, rt, tmdb
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
-from nightreel.study import Study
+from nightreel.study import EnlargedStudy, Study
 
 
 def store_films(study: Study, warehouse: Warehouse) -> None:
@@ -49,6 +50,7 @@ def store_genres(study: Study, warehouse: Warehouse) -> DataFrame:
 
 def integrate_imdb(study: Study, warehouse: Warehouse) -> DataFrame:
     """Store IMDb's two clean tables and three reports, and return the rated titles."""
+    study = EnlargedStudy(study, warehouse)
     links = materialize(study.imdb_links_with_suggestions)
     rated = imdb.rated_titles(links, study.genres)
     rejects = audits.genre_rejects(study.imdb_titles, "imdb_id", study.genres)
@@ -87,11 +89,18 @@ def store_rt_movies(study: Study, warehouse: Warehouse) -> DataFrame:
 def store_rt_reviews(study: Study, warehouse: Warehouse) -> DataFrame:
     """Store the clean reviews of the ids that the movie pass has stored, and return them."""
     allowlist = Allowlist.of(warehouse.table("rt_movie_ids"))
-    reviews = warehouse.save("rt_reviews", rt.clean_reviews(study.raw_reviews, allowlist))
-    warehouse.note("rt_review_yield", audits.review_yield(study.raw_reviews, reviews))
+    raw = EnlargedStudy(study, warehouse).raw_reviews
+    reviews = warehouse.save("rt_reviews", rt.clean_reviews(raw, allowlist, study.rules))
+    note_review_yield(study, warehouse)
     return reviews
 
 
+def note_review_yield(study: Study, warehouse: Warehouse) -> None:
+    """Report how many of all reviews the stored table has kept."""
+    raw = EnlargedStudy(study, warehouse).raw_reviews
+    warehouse.note("rt_review_yield", audits.review_yield(raw, warehouse.table("rt_reviews")))
+
+
 def clean_rt(study: Study, warehouse: Warehouse) -> DataFrame:
     """Run the movie pass and then the review pass, and return the clean reviews."""
     study.check(schemas.RT_MOVIE_LISTINGS, schemas.RT_CRITIC_REVIEWS)
@@ -101,12 +110,36 @@ def clean_rt(study: Study, warehouse: Warehouse) -> DataFrame:
 
 def store_combined(study: Study, warehouse: Warehouse) -> DataFrame:
     """Join the three stored catalogues, store the result and return it."""
-    clean, rt_movies = warehouse.table("films_clean"), warehouse.table("rt_movies")
-    films = materialize(combined.films_with_rt(clean, rt_movies))
-    view = combined.films_combined(films, warehouse.table("imdb_ratings"), study.rules)
+    view = combined_rows(warehouse.table("films_clean"), study, warehouse)
     return warehouse.save(combined.VIEW_NAME, view)
 
 
+def combined_rows(clean: DataFrame, study: Study, warehouse: Warehouse) -> DataFrame:
+    """The view's rows for some clean films, from the two other catalogues as stored."""
+    films = materialize(combined.films_with_rt(clean, warehouse.table("rt_movies")))
+    return combined.films_combined(films, warehouse.table("imdb_ratings"), study.rules)
+
+
+def alone(
+    job: Callable[[Study, Warehouse], DataFrame], study: Study, warehouse: Warehouse
+) -> DataFrame:
+    """Run one catalogue's job outside a refresh, and leave no stored table behind it."""
+    result = job(study, warehouse)
+    renew_derived_tables(study, warehouse)
+    return result
+
+
+def renew_derived_tables(study: Study, warehouse: Warehouse) -> None:
+    """Rebuild the genre bridge and the combined view, where they exist and have fallen behind."""
+    derived = [
+        ("film_genres", ["films_clean"], store_genres),
+        (combined.VIEW_NAME, combined.VIEW_SOURCES, store_combined),
+    ]
+    for name, sources, store in derived:
+        if all(map(warehouse.has, [name, *sources])) and warehouse.is_stale(name, sources):
+            store(study, warehouse)
+
+
 def export_genre_rejects(study: Study, warehouse: Warehouse) -> DataFrame:
     """Export only the two genre reject reports, and return their rows with their `source`."""
 

@@ -1,7 +1,7 @@
 """Grow the TMDB collection from a crawl.
 
 The collection is the input table, which is never rewritten, followed by the films that earlier
-runs have appended as CSV under the output root.
+runs have appended as CSV under the output root, and then by those of merged deliveries.
 """
 
 from pyspark.sql import DataFrame
@@ -11,17 +11,19 @@ from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.functions.text import TMDB_NULL_TOKENS
 from nightreel.operators.conform import empty_table, nullify, union_all
-from nightreel.plans import audits, crawl
+from nightreel.operators.dedup import first_per_key
+from nightreel.plans import audits, crawl, deliveries
 from nightreel.sources import files
 from nightreel.sources.delimited import read_csv, write_csv
 from nightreel.sources.keyed_table import KeyedTable
+from nightreel.sources.ledger import Ledger
 from nightreel.sources.warehouse import Warehouse, own_staging_folder
 from nightreel.study import Study
 
 COLLECTED = "collected_films"
 
-# Appended films come after all lines of the input, and their ids are unique.
-_APPENDED_LINE = 2**63 - 1
+# Appended and delivered films come after all lines of the input. Within each, ids are unique.
+_APPENDED_LINE, _DELIVERED_LINE = 2**63 - 2, 2**63 - 1
 
 
 def whole_collection(
@@ -38,19 +40,27 @@ def whole_collection(
     if has_appended:
         line = f"{_APPENDED_LINE} AS {schemas.LINE_NO}"
         parts.append(read_csv(spark, path, schemas.FILM).selectExpr("*", line, "true AS is_new"))
+    if (ledger := Ledger(warehouse)).batches:
+        delivered = first_per_key(ledger.table("tmdb_films"), ["id"], deliveries.ARRIVAL)
+        line = f"{_DELIVERED_LINE} AS {schemas.LINE_NO}"
+        parts.append(delivered.selectExpr(*schemas.FILM.names, line, "false AS is_new"))
     return union_all(parts)
 
 
-def collect_films(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Append the crawl's unseen films, and return the whole collection.
+def append_unseen_films(study: Study, warehouse: Warehouse) -> None:
+    """Append the crawl's films that the collection lacks.
 
     What is unseen is decided from what is in storage, so a run that follows a stop at any point
     adds exactly the films that are still missing.
     """
     known = whole_collection(study, warehouse, may_be_absent=True)
-    new_films = crawl.new_films(study.discovered_films, study.film_details, known)
+    new_films = crawl.new_films(study.discovered_films, study.details, known)
     write_csv(new_films, warehouse.csv_path(COLLECTED), "append", **own_staging_folder())
 
+
+def collect_films(study: Study, warehouse: Warehouse) -> DataFrame:
+    """Append the crawl's unseen films, write two reports, and return the whole collection."""
+    append_unseen_films(study, warehouse)
     collection = whole_collection(study, warehouse).drop(schemas.LINE_NO)
     # A usable detail answer always gives a budget, if only 0.
     without_details = collection.where("is_new AND budget IS NULL").select("id", "title")

@@ -1,34 +1,43 @@
 """Convert and load delivered files. A file that is refused is reported and stops nothing."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.concurrency import side_by_side
-from nightreel.operators.conform import union_all
+from nightreel.functions.literals import small_table
+from nightreel.functions.records import is_tab_separated
+from nightreel.functions.text import RT_NULL_TOKENS
+from nightreel.operators.conform import conform, empty_table, nullify, union_all
 from nightreel.plans import deliveries
-from nightreel.schemas import FEEDS
+from nightreel.schemas import CONVERTED_DUMP, FEEDS, FILM
+from nightreel.sources.delimited import DelimitedFiles
+from nightreel.sources.files import exists
+from nightreel.sources.landed import UnpackedFiles
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
 
-def report_refused(files: DataFrame, feed: str, warehouse: Warehouse) -> None:
-    """Write the feed's refused files, each with its reason, to the report `<feed>_refused`."""
-    warehouse.export(f"{feed}_refused", deliveries.refused_files(files, feed))
+
+def unpack_feed(files: DataFrame, feed: str, warehouse: Warehouse) -> UnpackedFiles:
+    """Unpack the feed's files, and write those refused with their reasons to `<feed>_refused`."""
+    unpacked = UnpackedFiles(files.where(F.col("feed") == feed))
+    warehouse.export(f"{feed}_refused", deliveries.refused_files(unpacked))
+    return unpacked
 
 
 def convert_imdb_dumps(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rewrite the tab-separated IMDb files as one CSV export per feed, and return their rows."""
-    dumps = deliveries.tab_separated(files)
-    refused = deliveries.refused_files(dumps, *deliveries.IMDB_FEEDS)
-    unreadable = refused.where("status = 'unreadable'")
+    is_dump = F.col("feed").isin(*deliveries.IMDB_FEEDS) & is_tab_separated("file_name")
+    dumps = UnpackedFiles(files.where(is_dump))
+    unreadable = deliveries.refused_files(dumps).where("status = 'unreadable'")
 
     def convert(feed: str) -> DataFrame:
         records = deliveries.imdb_text(dumps, feed)
-        under_headers = records.withColumnsRenamed(FEEDS[feed].headers)
-        written = warehouse.export(f"{feed}_converted", under_headers).toDF(*records.columns)
-        return written.select(F.lit(feed).alias("feed"), "*")
+        return _export_dump(feed, records.withColumnsRenamed(FEEDS[feed].headers), warehouse)
 
     tasks = [partial(convert, feed) for feed in deliveries.IMDB_FEEDS]
     *converted, _ = side_by_side(
@@ -37,16 +46,53 @@ def convert_imdb_dumps(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return union_all(converted)
 
 
+def convert_dump_files(basics_path: str, ratings_path: str, warehouse: Warehouse) -> DataFrame:
+    r"""Rewrite IMDb's two TSV dumps as CSV under their own headers, and return the written rows.
+
+    Each path is a file or a folder of files, of any size. `\N` stays as text, and other null
+    tokens become empty fields. A dump that is missing or empty is listed in the report
+    `imdb_dumps_unreadable`, and only one that has a header replaces its earlier export.
+    """
+    spark = warehouse.spark
+
+    def convert(feed: str, path: str) -> tuple[DataFrame, str | None]:
+        if not exists(spark, path):
+            return empty_table(spark, CONVERTED_DUMP), "missing"
+        dump = DelimitedFiles(spark, path)
+        if dump.is_empty:
+            return empty_table(spark, CONVERTED_DUMP), "empty"
+        records = dump.table({header: header for header in dump.headers()})
+        written = _export_dump(feed, nullify(records, RT_NULL_TOKENS), warehouse)
+        return written, "no records" if written.isEmpty() else None
+
+    paths = basics_path, ratings_path
+    tasks = (partial(convert, *dump) for dump in zip(deliveries.IMDB_FEEDS, paths))
+    converted, reasons = zip(*side_by_side(spark, tasks))
+    faults = [(path, "unreadable", reason) for path, reason in zip(paths, reasons) if reason]
+    for path, _, reason in faults:
+        log.warning("%s: %s", path, reason)
+    report = small_table(spark, faults, file_name="string", status="string", reason="string")
+    warehouse.export("imdb_dumps_unreadable", report)
+    return union_all(converted)
+
+
 def load_film_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the films of the faultless film files as `landed_films`, and return them."""
-    records = materialize(deliveries.film_records(files))
-    unfit = deliveries.refused_files(files, "tmdb_films", only_utf8=True)
-    refused = union_all([unfit, deliveries.faulty_film_files(records)])
+    unpacked = UnpackedFiles(files.where("feed = 'tmdb_films'"))
+    records = materialize(deliveries.film_records(unpacked))
+    refused = union_all([deliveries.refused_files(unpacked), deliveries.faulty_film_files(records)])
+    accepted = deliveries.accepted_films(records).select("file_name", *FILM.names)
     films, _ = side_by_side(
         warehouse.spark,
         [
-            lambda: warehouse.save("landed_films", deliveries.accepted_films(records)),
+            lambda: warehouse.save("landed_films", accepted),
             lambda: warehouse.export("tmdb_films_refused", refused),
         ],
     )
     return films
+
+
+def _export_dump(feed: str, records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    names = {header: name for name, header in FEEDS[feed].headers.items()}
+    written = warehouse.export(f"{feed}_converted", records).withColumnsRenamed(names)
+    return conform(written.withColumn("feed", F.lit(feed)), CONVERTED_DUMP)

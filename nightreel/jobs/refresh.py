@@ -13,10 +13,11 @@ from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.functions.literals import small_table
 from nightreel.jobs import catalogues
-from nightreel.jobs.collection import COLLECTED
+from nightreel.jobs.collection import COLLECTED, append_unseen_films, whole_collection
 from nightreel.operators.dedup import distinct_keys
-from nightreel.plans import crawl, tmdb
+from nightreel.plans import combined, crawl, tmdb
 from nightreel.sources import files
+from nightreel.sources.ledger import Ledger
 from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
@@ -31,7 +32,12 @@ CATALOGUE_INPUTS = (
     schemas.RT_MOVIE_LISTINGS,
     schemas.RT_CRITIC_REVIEWS,
 )
-LOOKUP_INPUTS = (schemas.GENRE_CODES, schemas.DISTRIBUTOR_TIERS, schemas.CULTURAL_TIMELINE)
+LOOKUP_INPUTS = (
+    schemas.GENRE_CODES,
+    schemas.DISTRIBUTOR_TIERS,
+    schemas.CULTURAL_TIMELINE,
+    schemas.FILM_SUBGENRE_LABELS,
+)
 
 
 class Stage(NamedTuple):
@@ -79,7 +85,7 @@ def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     inputs and rules are still the same, its finished stages are kept. Otherwise all are redone.
     """
     study.check(*CATALOGUE_INPUTS)
-    run = Run.resume_or_start(warehouse, _fingerprint(study, warehouse))
+    run = Run.resume_or_start(warehouse, fingerprint(study, warehouse))
 
     def work_off(*stages: Stage) -> None:
         for stage in stages:
@@ -96,25 +102,31 @@ def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
 
 
 def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Append the crawl's new films to the four film tables, which are built first if need be.
+    """Append the crawl's new films to the collection, the four film tables and any stored view.
 
-    `films_raw` says which films are known and is written last. So a restart finds the same films
-    new again, and adds them to just the tables that lack them. The result has one row per clean
-    film with its finance columns and its number of `genre_tags`.
+    The tables are built first if need be. `films_raw` says which collected films they have and is
+    written last. So a restart finds the same films new again, and adds them to just the tables that
+    lack them. The result has each clean film's finance columns and number of `genre_tags`.
     """
     study.check(schemas.TMDB_FILMS, schemas.TMDB_PAGES, schemas.TMDB_DETAILS)
     if not all(map(warehouse.has, FILMS.outputs + GENRES.outputs)):
         FILMS.run(study, warehouse)
         GENRES.run(study, warehouse)
+    catalogues.renew_derived_tables(study, warehouse)
 
-    new = crawl.new_films(study.discovered_films, study.film_details, warehouse.table("films_raw"))
+    append_unseen_films(study, warehouse)
+    collected = whole_collection(study, warehouse).where("is_new").select(schemas.FILM.names)
+    new = collected.join(warehouse.table("films_raw"), "id", "left_anti")
     loaded = materialize(tmdb.standardise(new))
     clean = tmdb.clean_films(loaded, study.rules)
+    warehouse.append_new("films_clean", clean, "id")
     additions = [
-        ("films_clean", clean, "id"),
         ("films_financial", tmdb.financial_films(clean, study.rules), "id"),
         ("film_genres", tmdb.genre_bridge(clean, study.genres), "film_id"),
     ]
+    if warehouse.has(combined.VIEW_NAME):
+        view = catalogues.combined_rows(clean, study, warehouse)
+        additions.append((combined.VIEW_NAME, view, "id"))
     side_by_side(study.spark, (partial(warehouse.append_new, *addition) for addition in additions))
     warehouse.append_new("films_raw", loaded, "id")
 
@@ -129,8 +141,8 @@ def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _fingerprint(study: Study, warehouse: Warehouse) -> str:
-    """A digest of the rules, and of the place, size and age of each input."""
+def fingerprint(study: Study, warehouse: Warehouse) -> str:
+    """A digest of the rules, the merged deliveries, and each input's place, size and age."""
     paths = [study.inputs.find(source) for source in CATALOGUE_INPUTS + LOOKUP_INPUTS]
     paths.append(warehouse.csv_path(COLLECTED))
     inputs = [
@@ -138,4 +150,5 @@ def _fingerprint(study: Study, warehouse: Warehouse) -> str:
         for path in paths
         if path and files.exists(study.spark, path)
     ]
-    return hashlib.sha256(repr((inputs, study.rules)).encode()).hexdigest()[:16]
+    state = inputs, study.rules, Ledger(warehouse).batches
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

@@ -69,11 +69,16 @@ def collection_summary(collection: DataFrame) -> DataFrame:
 
 
 def stage_yield(
-    titles: DataFrame, ratings: DataFrame, links: DataFrame, listings: DataFrame, reviews: DataFrame
+    titles: DataFrame,
+    ratings: DataFrame,
+    links: DataFrame,
+    listings: DataFrame,
+    reviews: DataFrame,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The records that each stage of the IMDb and RT jobs receives, keeps and drops."""
     exact = "count_if(match_kind = 'exact')"
-    movies = "count(DISTINCT IF(in_genre, struct(title, release_date_year), NULL))"
+    movies = f"count(DISTINCT IF(in_genre, struct({', '.join(rt.movie_identity(rules))}), NULL))"
     allowed = rt.movie_ids(listings).withColumn("is_allowed", F.lit(True))
     tallies = [
         _tally(titles, imdb_genre=("count(*)", "count_if(in_genre)")),
@@ -262,11 +267,11 @@ def copied_reviews(reviews: DataFrame, allowlist: Allowlist) -> DataFrame:
 
     Hashes first narrow the texts down to those that come twice, so the others are never grouped.
     """
-    hashed = reviews.where("review_text IS NOT NULL").withColumn("hash", F.xxhash64("review_text"))
+    allowed = allowlist.keep(reviews.where("review_text IS NOT NULL"))
+    hashed = allowed.withColumn("hash", F.xxhash64("review_text"))
     repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = skew_join(hashed, repeated, ["hash"], "left_semi")
     return (
-        allowlist.keep(suspects)
+        skew_join(hashed, repeated, ["hash"], "left_semi")
         .where(F.rlike("review_text", F.lit(f"[^{SPACE}]")))
         .groupBy("review_text")
         .agg(

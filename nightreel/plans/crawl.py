@@ -77,10 +77,12 @@ def flattened_details(details: DataFrame) -> DataFrame:
 def new_films(discovered: DataFrame, details: DataFrame, stored: DataFrame) -> DataFrame:
     """Collection rows for the discovered films whose `id` is not stored yet.
 
-    A film without a usable detail answer stays, with all seven detail fields null.
+    Only those films' raw `details` are parsed. A film without a usable answer stays, with all
+    seven detail fields null.
     """
-    unseen = discovered.join(distinct_keys(stored, "id"), "id", "left_anti")
-    return _collection_rows(unseen, details, "left").select(FILM.names)
+    unseen = materialize(discovered.join(distinct_keys(stored, "id"), "id", "left_anti"))
+    wanted = details.join(unseen.selectExpr("id AS film_id"), "film_id", "left_semi")
+    return _collection_rows(unseen, flattened_details(wanted), "left").select(FILM.names)
 
 
 def film_changes(stored: DataFrame, discovered: DataFrame, details: DataFrame) -> DataFrame:

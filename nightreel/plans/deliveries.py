@@ -6,49 +6,46 @@ from pyspark.sql.types import NumericType
 
 from nightreel.functions.numbers import exact_number, number, whole_number_or_zero
 from nightreel.functions.text import IMDB_NULL_TOKENS, RT_NULL_TOKENS
-from nightreel.operators.conform import nullify
+from nightreel.operators.conform import nullify, union_all
 from nightreel.operators.dedup import first_per_key
 from nightreel.operators.joins import without_partner
 from nightreel.plans import imdb, rt, tmdb
 from nightreel.schemas import FILM
-from nightreel.sources.delimited import is_tab_separated
-from nightreel.sources.landed import check_files, read_records
+from nightreel.sources.landed import UnpackedFiles
 
 IMDB_FEEDS = ("imdb_basics", "imdb_ratings")
 
+# Delivered records follow their table's own rows in this order.
+ARRIVAL = ("landed_at", "file_name", "record_no")
 
-def refused_files(files: DataFrame, *feeds: str, only_utf8: bool = False) -> DataFrame:
-    """The files of the feeds that cannot be loaded, each with its `status` and `reason`."""
-    checks = check_files(files.where(F.col("feed").isin(*feeds)), count_records=False)
-    refusal = f"""CASE
+
+def refused_files(files: UnpackedFiles) -> DataFrame:
+    """The files that cannot be read into their table, each with its `status` and `reason`."""
+    refusal = """CASE
         WHEN status = 'unreadable' THEN (status, 'empty or broken' AS reason)
         WHEN status = 'missing_columns' THEN (status, concat('lacks ', missing_columns) AS reason)
-        WHEN {only_utf8} AND encoding <> 'utf-8' THEN ('encoding' AS status, 'not UTF-8' AS reason)
+        WHEN feed = 'tmdb_films' AND encoding <> 'utf-8'
+            THEN ('encoding' AS status, 'not UTF-8' AS reason)
     END AS refusal"""
-    return checks.selectExpr("file_name", refusal).dropna().select("file_name", "refusal.*")
-
+    return files.checks().selectExpr("file_name", refusal).dropna().select("file_name", "refusal.*")
 
-def tab_separated(files: DataFrame) -> DataFrame:
-    """The files whose name says that tabs separate their fields."""
-    return files.where(is_tab_separated("file_name"))
 
-
-def imdb_text(files: DataFrame, feed: str) -> DataFrame:
+def imdb_text(files: UnpackedFiles, feed: str) -> DataFrame:
     r"""An IMDb feed's records as text under its usual columns. IMDb's own `\N` stays as it is."""
-    records = read_records(files, feed, only_complete=False)
-    return nullify(records.drop("file_name", "encoding", "record_no"), RT_NULL_TOKENS)
+    records = files.records(feed, only_complete=False)
+    return nullify(records.drop("encoding", *ARRIVAL), RT_NULL_TOKENS)
 
 
-def imdb_titles(files: DataFrame) -> DataFrame:
+def imdb_titles(files: UnpackedFiles) -> DataFrame:
     """The typed titles of the complete title files, of every genre."""
-    titles = imdb.typed_titles(read_records(files, "imdb_basics"))
+    titles = imdb.typed_titles(files.records("imdb_basics"))
     runtime = number("runtime_minutes").alias("runtime")
     return titles.select("file_name", "imdb_id", "title", "release_date_year", runtime, "genres")
 
 
-def imdb_ratings(files: DataFrame) -> DataFrame:
+def imdb_ratings(files: UnpackedFiles) -> DataFrame:
     """The typed ratings of the complete rating files."""
-    return nullify(read_records(files, "imdb_ratings"), IMDB_NULL_TOKENS).select(
+    return nullify(files.records("imdb_ratings"), IMDB_NULL_TOKENS).select(
         "file_name",
         F.col("tconst").alias("imdb_id"),
         number("average_rating").alias("vote_average"),
@@ -56,12 +53,12 @@ def imdb_ratings(files: DataFrame) -> DataFrame:
     )
 
 
-def rt_reviews(files: DataFrame) -> DataFrame:
+def rt_reviews(files: UnpackedFiles) -> DataFrame:
     """The reviews of the complete review files in the clean schema, whatever their movie."""
-    return rt.typed_reviews(rt.named_reviews(read_records(files, "rt_reviews")), "file_name")
+    return rt.typed_reviews(rt.named_reviews(files.records("rt_reviews")), "file_name")
 
 
-def film_records(files: DataFrame) -> DataFrame:
+def film_records(files: UnpackedFiles) -> DataFrame:
     """The typed records of the complete UTF-8 film files, each with its `fault` if it has one."""
     typed = {
         field.name: exact_number(field.name, field.dataType)
@@ -70,16 +67,16 @@ def film_records(files: DataFrame) -> DataFrame:
     }
 
     def malformed(name: str) -> Column:
-        return F.when(F.expr(f"{name} <> '' AND typed.{name} IS NULL"), f"malformed {name}")
+        return F.when(F.expr(f"{name} IS NOT NULL AND typed.{name} IS NULL"), f"malformed {name}")
 
-    fault = F.coalesce(F.when(F.expr("coalesce(id, '') = ''"), "no id"), *map(malformed, typed))
+    fault = F.coalesce(F.when(F.isnull("id"), "no id"), *map(malformed, typed))
     records = (
-        read_records(files, "tmdb_films")
+        files.records("tmdb_films")
         .where("encoding = 'utf-8'")
         .withColumn("typed", F.struct(*(value.alias(name) for name, value in typed.items())))
     )
     fields = [f"typed.{name}" if name in typed else name for name in FILM.names]
-    return records.select("file_name", "record_no", *fields, fault.alias("fault"))
+    return records.select(*ARRIVAL, *fields, fault.alias("fault"))
 
 
 def faulty_film_files(records: DataFrame) -> DataFrame:
@@ -94,4 +91,16 @@ def accepted_films(records: DataFrame) -> DataFrame:
     """The first record of each id in every film file that has no fault at all."""
     accepted = without_partner(records, records.where("fault IS NOT NULL"), "file_name")
     films = first_per_key(accepted, ["id", "file_name"], ["record_no"])
-    return tmdb.standardise(films.select("file_name", *FILM.names))
+    return tmdb.standardise(films.drop("fault"))
+
+
+def with_replacements(dump: DataFrame, delivered: DataFrame) -> DataFrame:
+    """An IMDb dump in which the last delivered record of each id takes that id's place, whole."""
+    named = delivered.where(~F.col("tconst").isin(*IMDB_NULL_TOKENS))
+    latest = first_per_key(named, ["tconst"], [F.desc(name) for name in ARRIVAL])
+    return union_all([without_partner(dump, named, "tconst"), latest]).select(dump.columns)
+
+
+def with_additions(table: DataFrame, delivered: DataFrame) -> DataFrame:
+    """A table followed by all its delivered records, repeats included."""
+    return table.unionByName(delivered.select(table.columns))

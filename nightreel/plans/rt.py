@@ -1,5 +1,7 @@
 """The Rotten Tomatoes scrape: movie listings first, then the reviews of the movies kept."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +28,26 @@ LISTING_NAMES = {
 REVIEW_NAMES = {"id": "rt_id", "publicatio_name": "publication_name"}
 
 
-def standard_listings(listings: DataFrame, genres: GenreBook) -> DataFrame:
+def standard_listings(
+    listings: DataFrame, genres: GenreBook, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """All listings under clean names, with `release_date_year` (0 if unknown) and `in_genre`."""
+    released = source_timestamp("release_date_theaters", rules.date_formats)
     typed = listings.withColumns(
-        {
-            "release_date_year": year_or_unknown(source_timestamp("release_date_theaters")),
-            "in_genre": genres.lists_target("genre"),
-        }
+        {"release_date_year": year_or_unknown(released), "in_genre": genres.lists_target("genre")}
     )
     return nullify(typed, RT_NULL_TOKENS).withColumnsRenamed(LISTING_NAMES)
 
 
+def movie_identity(rules: Rules = DEFAULT_RULES) -> list[str]:
+    """The SQL expressions in which two listings of one movie agree."""
+    undated_slug = f"IF(release_date_year = {UNKNOWN_YEAR}, rt_id, NULL)"
+    return ["title", "release_date_year", *([] if rules.merge_undated else [undated_slug])]
+
+
 def clean_movies(listings: DataFrame, genres: GenreBook, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The genre's movies, typed: the first listing of each title and year, with its `line_no`."""
-    identity = ["title", "release_date_year"]
-    if not rules.merge_undated:
-        identity.append(F.expr(f"IF(release_date_year = {UNKNOWN_YEAR}, rt_id, NULL)"))
+    identity = [F.expr(part) for part in movie_identity(rules)]
     movies = first_per_key(listings.where("in_genre"), identity, [LINE_NO])
     typed = {name: number(name) for name in ("runtime", "audience_score", "tomatometer")}
     typed["revenue"] = digits_as_number("revenue")
@@ -59,19 +65,21 @@ def named_reviews(reviews: DataFrame) -> DataFrame:
     return nullify(reviews, RT_NULL_TOKENS).withColumnsRenamed(REVIEW_NAMES)
 
 
-def typed_reviews(named: DataFrame, *extra: str) -> DataFrame:
+def typed_reviews(named: DataFrame, *extra: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Named reviews in the clean schema, after any `extra` columns."""
     typed = {
-        "creation_date": source_timestamp("creation_date"),
+        "creation_date": source_timestamp("creation_date", rules.date_formats),
         "is_top_critic": flag("is_top_critic"),
         "normalized_score": normalized_score("original_score"),
     }
     return named.withColumns(typed).select(*extra, *RT_REVIEW.names)
 
 
-def clean_reviews(reviews: DataFrame, allowlist: Allowlist) -> DataFrame:
+def clean_reviews(
+    reviews: DataFrame, allowlist: Allowlist, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The raw reviews whose movie is on the allowlist, typed. Repeated reviews stay repeated."""
-    return typed_reviews(allowlist.keep(named_reviews(reviews)))
+    return typed_reviews(allowlist.keep(named_reviews(reviews)), rules=rules)
 
 
 def reviews_per_movie(reviews: DataFrame) -> DataFrame:
@@ -92,3 +100,22 @@ def score_spellings(reviews: DataFrame) -> DataFrame:
             "reviews",
         )
     )
+
+
+def date_spellings(listings: DataFrame, reviews: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Each distinct raw date, how often it occurs, and whether only the further formats read it."""
+    dates = listings.selectExpr("'listings' AS source", "release_date_theaters AS date_text").union(
+        reviews.selectExpr("'reviews'", "creation_date")
+    )
+    form = (
+        F.when(F.isnotnull(source_timestamp("date_text")), "default")
+        .when(F.isnotnull("parsed_at"), "further")
+        .otherwise("unparsed")
+    )
+    return (
+        dates.where(~F.col("date_text").isin(*RT_NULL_TOKENS))
+        .groupBy("source", "date_text")
+        .agg(F.count("*").alias("records"))
+        .withColumn("parsed_at", source_timestamp("date_text", formats))
+        .select("source", "date_text", "records", form.alias("date_form"), "parsed_at")
+    )

@@ -1,7 +1,10 @@
 """Show what the cleaning drops, maps and misses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from nightreel.functions.dates import FURTHER_FORMATS
 from nightreel.jobs import catalogues
 from nightreel.plans import audits, rt
 from nightreel.rules import DEFAULT_RULES, Rules
@@ -52,12 +55,19 @@ def review_score_normalization(spark: SparkSession, folder: str) -> DataFrame:
     return rt.score_spellings(Study(spark, folder).raw_reviews)
 
 
+def source_date_normalization(
+    spark: SparkSession, folder: str, formats: Sequence[str] = FURTHER_FORMATS
+) -> DataFrame:
+    """Parse every spelling of RT's dates, and show which ones further formats recover."""
+    study = Study(spark, folder)
+    return rt.date_spellings(study.raw_listings, study.raw_reviews, formats)
+
+
 def stage_yield_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count what each stage of the IMDb and RT jobs keeps and drops."""
     study = Study(spark, folder, rules)
-    return audits.stage_yield(
-        study.imdb_titles, study.raw_ratings, study.imdb_links, study.rt_listings, study.raw_reviews
-    )
+    imdb_tables = study.imdb_titles, study.raw_ratings, study.imdb_links
+    return audits.stage_yield(*imdb_tables, study.rt_listings, study.raw_reviews, rules)
 
 
 def genre_reject_report(

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightreel.jobs import catalogues, publish, refresh
+from nightreel.jobs import catalogues, merge, publish, refresh
+from nightreel.jobs.catalogues import alone
 from nightreel.plans import combined, tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.warehouse import Warehouse
@@ -13,7 +14,7 @@ def tmdb_load_catalogue(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the loaded, clean and financial films, and return every film with its class."""
-    loaded = catalogues.load_films(Study(spark, folder, rules), Warehouse(spark, output))
+    loaded = alone(catalogues.load_films, Study(spark, folder, rules), Warehouse(spark, output))
     return tmdb.classified_films(loaded, rules)
 
 
@@ -31,21 +32,21 @@ def imdb_integrate_ratings(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep IMDb's titles of the genre, find their ratings and store tables and reports."""
-    return catalogues.integrate_imdb(Study(spark, folder, rules), Warehouse(spark, output))
+    return alone(catalogues.integrate_imdb, Study(spark, folder, rules), Warehouse(spark, output))
 
 
 def rt_clean_movies(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep RT's movies of the genre, type them, drop repeated scrapes and store them."""
-    return catalogues.store_rt_movies(Study(spark, folder, rules), Warehouse(spark, output))
+    return alone(catalogues.store_rt_movies, Study(spark, folder, rules), Warehouse(spark, output))
 
 
 def rt_clean_reviews(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Clean RT's movies and then their reviews, with all scores put on one scale."""
-    return catalogues.clean_rt(Study(spark, folder, rules), Warehouse(spark, output))
+    return alone(catalogues.clean_rt, Study(spark, folder, rules), Warehouse(spark, output))
 
 
 def films_combined_view(
@@ -71,6 +72,13 @@ def warehouse_incremental_refresh(
     return refresh.incremental_refresh(Study(spark, folder, rules), Warehouse(spark, output))
 
 
+def warehouse_delivery_merge(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge the delivered files of all feeds into the warehouse, each once, and report refusals."""
+    return merge.merge_deliveries(Study(spark, folder, rules), Warehouse(spark, output))
+
+
 def analysis_tables_publish(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

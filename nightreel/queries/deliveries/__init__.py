@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightreel.jobs.deliveries import convert_imdb_dumps, load_film_files, report_refused
+from nightreel.jobs.deliveries import convert_imdb_dumps, load_film_files, unpack_feed
 from nightreel.plans import deliveries
 from nightreel.sources.landed import check_files
 from nightreel.sources.warehouse import Warehouse
@@ -22,8 +22,7 @@ def imdb_tsv_to_csv(spark: SparkSession, folder: str, output: str | None = None)
 def imdb_basics_file_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Read title dumps of mixed make into one typed table, and report refused files."""
     files = Study(spark, folder).landed_files
-    report_refused(files, "imdb_basics", Warehouse(spark, output))
-    return deliveries.imdb_titles(files)
+    return deliveries.imdb_titles(unpack_feed(files, "imdb_basics", Warehouse(spark, output)))
 
 
 def imdb_ratings_file_scan(
@@ -31,15 +30,13 @@ def imdb_ratings_file_scan(
 ) -> DataFrame:
     """Read rating dumps of mixed make into one typed table, and report refused files."""
     files = Study(spark, folder).landed_files
-    report_refused(files, "imdb_ratings", Warehouse(spark, output))
-    return deliveries.imdb_ratings(files)
+    return deliveries.imdb_ratings(unpack_feed(files, "imdb_ratings", Warehouse(spark, output)))
 
 
 def rt_review_file_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Read review files into the clean review schema, and report refused files."""
     files = Study(spark, folder).landed_files
-    report_refused(files, "rt_reviews", Warehouse(spark, output))
-    return deliveries.rt_reviews(files)
+    return deliveries.rt_reviews(unpack_feed(files, "rt_reviews", Warehouse(spark, output)))
 
 
 def tmdb_csv_typed_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

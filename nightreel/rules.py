@@ -22,6 +22,8 @@ class Rules:
         review_score: title similarity from which a near miss is suggested to a person.
         merge_undated: whether undated RT listings of one title count as copies. Otherwise they do
             so only under one slug, which keeps different films such as the many "Dracula" apart.
+        date_formats: further spellings of RT's dates, such as `d/M/yyyy`, tried in order on the
+            dates that are in none of the scrape's own formats.
     """
 
     target_genre: str = "27"
@@ -41,6 +43,7 @@ class Rules:
     match_score: int = 80
     review_score: int = 75
     merge_undated: bool = True
+    date_formats: tuple[str, ...] = ()
 
     @property
     def tier_names(self) -> list[str]:

@@ -286,6 +286,10 @@ DISTRIBUTOR_TIERS = Source(
     "distributor_tiers", text_record("distributor", "tier"), required=("distributor", "tier")
 )
 
+FILM_SUBGENRE_LABELS = Source(
+    "film_subgenre_labels", record(film_id=BIGINT, subgenre=TEXT), required=("film_id", "subgenre")
+)
+
 CULTURAL_TIMELINE = Source(
     "cultural_timeline",
     record(event_id=BIGINT, event_name=TEXT, start_year=INT, end_year=INT),
@@ -299,3 +303,6 @@ FEEDS = {
     "rt_reviews": RT_CRITIC_REVIEWS,
     "tmdb_films": TMDB_FILMS,
 }
+
+# The rows of both IMDb dumps after their conversion to CSV.
+CONVERTED_DUMP = text_record("feed", *IMDB_TITLE_BASICS.schema.names, "average_rating", "num_votes")

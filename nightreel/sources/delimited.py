@@ -1,23 +1,19 @@
 """CSV and TSV files: deliveries of mixed make, and exports that read back without loss."""
 
-import csv
-import logging
-from collections import defaultdict
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightreel.operators.conform import MissingColumnsError, union_all
-from nightreel.operators.ranking import running_totals
-from nightreel.schemas import LINE_NO, Source, text_record
-from nightreel.sources.workspace import materialize
-
-log = logging.getLogger(__name__)
-
-TAB_SUFFIXES = (".tsv", ".tsv.gz")
+from nightreel.functions.literals import literal
+from nightreel.functions.records import fields_by_header, is_tab_separated, split_fields
+from nightreel.operators.conform import MissingColumnsError
+from nightreel.operators.joins import skew_join
+from nightreel.schemas import LINE_NO, Source
+from nightreel.sources.split_records import numbered_records
+from nightreel.sources.workspace import materialize, materialize_and_measure
 
 # Quotes are doubled inside quoted fields, and backslashes and white space are plain text.
 _DIALECT = {
@@ -27,28 +23,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Where a row lies: its file, the split of that, and a number that rises within the split.
-_POSITION = ["_file", "_split", "_row"]
-
-# Putting long records together in parallel is about so many times the work of a plain read.
-_FEW_SPLITS = 16
-
-
-class _Layout(NamedTuple):
-    """What files must have in common to be read by one scan."""
-
-    separator: str
-    encoding: str
-    has_long_records: bool
-    has_many_splits: bool
-    header: str
-
-
-def is_tab_separated(file_name: str) -> Column:
-    """Whether the name in the column is that of a plain or gzipped TSV file."""
-    plain, gzipped = (F.endswith(file_name, F.lit(suffix)) for suffix in TAB_SUFFIXES)
-    return plain | gzipped
-
 
 def write_csv(table: DataFrame, path: str, mode: str = "overwrite", **options: object) -> None:
     """Write a folder of UTF-8 CSV files, each with the header. An empty table has one too."""
@@ -62,137 +36,56 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, schema, header=True, lineSep="\n", multiLine=True, mode="FAILFAST")
 
 
-def read_delivery(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Read a delimited file, or a folder of them, as text columns found by header name.
+class DelimitedFiles:
+    """A delimited file, or a folder of them, read by one rule whatever their size.
 
-    The files may differ in separator, compression, column order and encoding. A file with any
-    byte that is not UTF-8 is read wholly as Latin-1. If the source has a `line_no`, it numbers
-    the records from 1 by file name and place in the file. The text is parsed only once, into
-    Parquet, which later steps can split and prune.
+    The files may differ in separator, compression, line ends, column order and encoding. A file
+    that lacks one of the `required` headers raises `MissingColumnsError`.
     """
-    layouts = _layouts(spark, path)
-    if not layouts:
-        raise MissingColumnsError(f"{path} has no header")
-    scans = [_scan(spark, paths, layout, source) for layout, paths in layouts.items()]
-    records = materialize(union_all(scans))
-    if LINE_NO in source.schema.names:
-        records = _with_line_numbers(records)
-    return records.drop(*_POSITION)
-
-
-def _placed(rows: DataFrame) -> DataFrame:
-    place = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"]
-    return rows.withColumns({name: F.expr(value) for name, value in zip(_POSITION, place)})
-
-
-def _is_whole_record(text: Column, separator: str) -> Column:
-    """Whether the text, read from the start of a record, does not end inside quotes."""
-    field = f'(?:"(?:[^"]++|"")*+"|(?!"))[^{separator}]*+'
-    return ~text.contains('"') | text.rlike(rf"\A{field}(?:{separator}{field})*+\z")
-
-
-def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Group the files by layout, in one parallel pass that returns one row per file."""
-    line, has_tabs = F.col("value"), is_tab_separated("_file")
-    is_whole = F.when(has_tabs, _is_whole_record(line, "\t")).otherwise(_is_whole_record(line, ","))
-    files = (
-        _placed(spark.read.text(path, lineSep="\n"))
-        .where(~line.isin("", "\r"))
-        .groupBy("_file", F.when(has_tabs, "\t").otherwise(","))
-        .agg(
-            F.when(F.bool_and(F.is_valid_utf8(line)), "UTF-8").otherwise("ISO-8859-1"),
-            ~F.bool_and(is_whole),
-            F.count_distinct("_split") > _FEW_SPLITS,
-            F.min_by(line.cast("binary"), F.struct("_split", "_row")),
+
+    def __init__(self, spark: SparkSession, path: str, required: Sequence[str] = ()):
+        self._records = numbered_records(spark, path)
+        headers = split_fields(F.col("record"), is_tab_separated("file"))
+        wanted = literal(list(required), "array<string>")
+        missing = F.array_join(F.array_except(wanted, "headers"), ", ")
+        complaint = F.concat("file", F.lit(" lacks required columns: "), missing)
+        self._files, found = materialize_and_measure(
+            self._records.where("record_no = 0").select("file", headers.alias("headers")),
+            first=F.min("file"),
+            complaint=F.min(F.when(missing != "", complaint)),
         )
-    )
-    layouts = defaultdict(list)
-    for file, separator, encoding, *shape, header in files.collect():
-        header_line = header.decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
-        layouts[_Layout(separator, encoding, *shape, header_line)].append(unquote(file))
-    return layouts
-
-
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout, source: Source) -> DataFrame:
-    headers = next(csv.reader([layout.header], delimiter=layout.separator))
-    missing = [header for header in source.required_headers if header not in headers]
-    if missing:
-        raise MissingColumnsError(f"{paths[0]} lacks required columns: {', '.join(missing)}")
-
-    fields = text_record(*(f"_c{place}" for place in range(len(headers))))
-    columns = [
-        F.col(fields.names[headers.index(header)]).alias(name)
+        if found["complaint"]:
+            raise MissingColumnsError(unquote(found["complaint"]))
+        self._first_file = found["first"]
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether no file has so much as a header."""
+        return self._first_file is None
+
+    def headers(self) -> list[str]:
+        """The headers of the first file."""
+        return self._files.where(F.col("file") == self._first_file).first()["headers"]
+
+    def table(self, columns: Mapping[str, str], *, numbered: bool = False) -> DataFrame:
+        """For each name, the text under its header. With `numbered`, also the rows' `line_no`."""
+        rows = skew_join(self._records.where("record_no > 0"), self._files, ["file"], "inner")
+        kept = [LINE_NO] if numbered else []
+        return fields_by_header(rows, F.col("record"), is_tab_separated("file"), columns, *kept)
+
+    def has_header(self, header: str) -> bool:
+        """Whether any of the files has the header."""
+        return not self._files.where(F.array_contains("headers", header)).isEmpty()
+
+
+def read_delivery(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """A source's columns as text. They are parsed once, into Parquet that later steps can prune."""
+    delivery = DelimitedFiles(spark, path, source.required_headers)
+    if delivery.is_empty:
+        raise MissingColumnsError(f"{path} has no header")
+    columns = {
+        name: header
         for name, header in source.file_headers.items()
-        if header in headers
-    ]
-    return _records(spark, paths, layout, fields).select(*columns, *_POSITION)
-
-
-def _records(
-    spark: SparkSession, paths: list[str], layout: _Layout, fields: StructType
-) -> DataFrame:
-    """The files' records and their position. Within a split, `_row` has no gaps."""
-    options = {**_DIALECT, "sep": layout.separator}
-    if layout.has_long_records:
-        # Spark reads a file with line breaks inside quotes in one task, however large it is.
-        if layout.has_many_splits and (texts := _joined_lines(spark, paths, layout)) is not None:
-            parsed = F.from_csv("value", fields.simpleString(), options)
-            return texts.select(F.inline(F.array(parsed)), *_POSITION)
-        options |= {"multiLine": "true", "lineSep": "\r\n" if layout.header[-1] == "\r" else "\n"}
-    reader = spark.read.options(**options)
-    return _placed(reader.csv(paths, fields, header=True, encoding=layout.encoding))
-
-
-def _joined_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame | None:
-    """The text of each record after the header, put together from lines that are read in parallel.
-
-    A line with an odd number of quotes starts or ends a long record, so a running count of such
-    lines says which lines belong together. A stray quote in an unquoted field would upset that
-    count, and then the result is None.
-    """
-    line = F.col("value")
-    lines = _placed(spark.read.text(paths, lineSep="\n")).withColumn(
-        "value", F.decode(line.cast("binary"), layout.encoding)
-    )
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = lines.withColumn("odd", quotes % 2)
-    lines = running_totals(lines, ["_file"], ["_split", "_row"], F.col("odd"))
-
-    starts_inside, ends_inside = F.expr("before % 2 = 1"), F.expr("(before + odd) % 2 = 1")
-    reopened = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
-    is_miscounted = _is_whole_record(reopened, layout.separator) == ends_inside
-    if not lines.where(is_miscounted | F.expr("total % 2 = 1")).isEmpty():
-        log.warning("stray quotes: reading each file beside %s in a single task", paths[0])
-        return None
-
-    pieces = F.sort_array(F.collect_list(F.struct("_split", "_row", "value")))
-    long_records = (
-        lines.where(starts_inside | ends_inside)
-        .groupBy("_file", F.expr("before div 2"))
-        .agg(pieces.alias("pieces"))
-        .select(
-            "_file",
-            *(F.expr(f"pieces[0].{name} AS {name}") for name in ("_split", "_row")),
-            F.array_join("pieces.value", "\n").alias("value"),
-        )
-    )
-    short_records = lines.where(~starts_inside & ~ends_inside & ~line.isin("", "\r"))
-    place = F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_row"))
-    return (
-        short_records.select(long_records.columns)
-        .unionByName(long_records)
-        .withColumn("_row", place)
-        .where("_split > 0 OR _row > 1")
-        .withColumn("value", F.regexp_replace(line, r"\r\z", ""))
-    )
-
-
-def _with_line_numbers(records: DataFrame) -> DataFrame:
-    """Number the records. The window sees one row per file split, never the records."""
-    splits = records.groupBy("_file", "_split").agg(
-        F.count("*").alias("_records"), F.max("_row").alias("_last_row")
-    )
-    last_line = F.sum("_records").over(Window.orderBy("_file", "_split"))
-    shifts = splits.select("_file", "_split", (last_line - F.col("_last_row")).alias("_shift"))
-    shifted = records.join(shifts, ["_file", "_split"])
-    return shifted.withColumn(LINE_NO, F.expr("_row + _shift")).drop("_shift")
+        if name not in source.optional or delivery.has_header(header)
+    }
+    return materialize(delivery.table(columns, numbered=LINE_NO in source.schema.names))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightreel.concurrency import side_by_side
 from nightreel.operators.conform import conform, require_columns
@@ -76,5 +77,12 @@ class Inputs:
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
         if path.endswith(".jsonl"):
-            return self.spark.read.json(path, source.schema, mode="FAILFAST")
+            return self._read_json_lines(path, source)
         return read_delivery(self.spark, path, source)
+
+    def _read_json_lines(self, path: str, source: Source) -> DataFrame:
+        """The source's columns that at least one record has a key for."""
+        keys = self.spark.read.text(path).select(F.explode(F.json_object_keys("value")).alias("key"))
+        found = keys.where(F.col("key").isin(source.schema.names)).distinct().collect()
+        table = self.spark.read.json(path, source.schema, mode="FAILFAST")
+        return table.select([row["key"] for row in found])

@@ -22,7 +22,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, and every `snapshot_every` upserts a new snapshot. A
     folder counts once Spark has finished it, so a stop leaves the old table or the new one.
-    Folders older than the second-latest snapshot are never read again and may be expired.
+    Folders older than the second-latest snapshot are never read again. This object removes those
+    that it wrote itself, so a running stream's storage is bounded, and leaves any others alone.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = keys
         self.snapshot_every = snapshot_every
+        self._written: set[_Revision] = set()
 
     def next_revision(self) -> int:
         """The number after that of the latest finished revision, or 0."""
@@ -71,12 +73,18 @@ class KeyedTable:
     def replace(self, rows: DataFrame, revision: int) -> None:
         """Make the rows the whole table."""
         self._write(rows, revision, "snapshot")
+        oldest_needed = min(self._live_revisions(before=revision), default=_Revision(0, ""))
+        for superseded in [own for own in self._written if own.number < oldest_needed.number]:
+            file_system, own_folder = files.resolve(self.spark, superseded.path)
+            file_system.delete(own_folder, True)
+            self._written.remove(superseded)
 
     def _write(self, rows: DataFrame, revision: int, kind: str) -> DataFrame:
         if revision < self.next_revision() - 1:
             raise ValueError(f"{self.path} is past revision {revision}; was a checkpoint lost?")
         folder = files.child(self.path, f"{revision:010d}-{kind}")
         conform(rows, self.schema).write.parquet(folder, mode="overwrite")
+        self._written.add(_Revision(revision, folder))
         return self._load(folder)
 
     def _load(self, folder: str) -> DataFrame:

@@ -1,147 +1,161 @@
 """Delivered files that are stored as bytes, one file per row.
 
-Spark has no functions to unzip a value or to cut one into quoted records, so that step runs in
-Python inside the tasks. Files are streamed, never unpacked whole, and all typing is left to Spark.
+Spark has no function to unzip a value, so Python streams each file once and cuts it into blocks of
+whole records. Encodings, headers, records and fields are all left to Spark.
 """
 
 import codecs
-import csv
 import gzip
 import io
-import sys
+import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
-from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 
+from nightreel.functions import records
+from nightreel.functions.literals import literal
+from nightreel.functions.records import LATIN_1, TAB_SUFFIXES
 from nightreel.functions.shipping import shipped
-from nightreel.schemas import BIGINT, FEEDS, TEXT, record
-from nightreel.sources.delimited import TAB_SUFFIXES
+from nightreel.operators.joins import skew_join
+from nightreel.schemas import BINARY, FEEDS, INT, record
+from nightreel.sources.workspace import LARGE_ROWS, materialize
 
-FILE_CHECK = record(
-    file_name=TEXT, feed=TEXT, status=TEXT, encoding=TEXT, records=BIGINT, missing_columns=TEXT
-)
+BLOCK_BYTES = 1 << 20
 
-_CHUNK_BYTES = 1 << 20
-_BATCH_ROWS = 10_000
+_FILE = ["file_no", "file_name", "feed", "landed_at"]
+_VERDICT = ["file_name", "feed", "status", "encoding", "records", "missing_columns"]
 
 
-class _OpenFile(NamedTuple):
-    encoding: str
-    headers: list[str]
-    records: Iterator[list[str]]
-
-
-def check_files(files: DataFrame, *, count_records: bool = True) -> DataFrame:
+def check_files(files: DataFrame) -> DataFrame:
     """One row per file with its `status`: `ok`, `missing_columns` or `unreadable`.
 
     A file is unreadable if its gzip is broken or it has no header. A bad file never fails the job.
     """
-    required = {feed: source.required_headers for feed, source in FEEDS.items()}
-    check = partial(_check_batches, required, count_records, to_arrow_schema(FILE_CHECK))
-    return files.select("file_name", "feed", "file_bytes").mapInArrow(check, FILE_CHECK)
+    return _described_files(_blocks(files, BLOCK_BYTES)).select(_VERDICT)
 
 
-def read_records(files: DataFrame, feed: str, *, only_complete: bool = True) -> DataFrame:
-    """The records of the feed's readable files, as text columns found by header name.
+class UnpackedFiles:
+    """Files that are unpacked once into stored blocks, which give both verdicts and records."""
 
-    Each has its `file_name`, the file's `encoding` and its `record_no` there. A field that the
-    record or file lacks is null. With `only_complete`, files without a required column are skipped.
-    """
-    source = FEEDS[feed]
-    columns = {
-        name: header for name, header in source.file_headers.items() if name not in source.optional
-    }
-    schema = record(file_name=TEXT, encoding=TEXT, record_no=BIGINT, **dict.fromkeys(columns, TEXT))
-    required = source.required_headers if only_complete else []
-    read = partial(_read_batches, list(columns.values()), required, to_arrow_schema(schema))
-    chosen = files.where(files["feed"] == feed).select("file_name", "file_bytes")
-    return chosen.mapInArrow(read, schema)
+    def __init__(self, files: DataFrame, block_bytes: int = BLOCK_BYTES):
+        self._blocks = materialize(_blocks(files, block_bytes), LARGE_ROWS)
 
+    def checks(self) -> DataFrame:
+        """What `check_files` returns."""
+        return _described_files(self._blocks).select(_VERDICT)
 
-@shipped
-def _check_batches(
-    required: dict[str, list[str]],
-    count_records: bool,
-    schema: pa.Schema,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    def verdict(name: str, feed: str, content: bytes) -> tuple:
-        file = _open(name, content)
-        if file is None:
-            return name, feed, "unreadable", None, None, None
-        missing = ",".join(
-            header for header in required.get(feed, []) if header not in file.headers
+    def records(self, feed: str, *, only_complete: bool = True) -> DataFrame:
+        """The records of the feed's readable files, as text columns found by header name.
+
+        Each has its file's `file_name`, `landed_at` and `encoding`, and its `record_no` there. An
+        empty or absent field is null. `only_complete` skips files without a required column.
+        """
+        source, blocks = FEEDS[feed], self._blocks.where(F.col("feed") == feed)
+        columns = {
+            name: header for name, header in source.file_headers.items() if name not in source.optional
+        }
+        files = _described_files(blocks).where(
+            "status = 'ok'" if only_complete else "status <> 'unreadable'"
         )
-        records = sum(1 for _ in file.records) if count_records else None
-        return name, feed, "missing_columns" if missing else "ok", file.encoding, records, missing
+        has_tabs = records.is_tab_separated("file_name")
+        text = records.decoded("block", F.expr("encoding = 'utf-8'"))
+        rows = (
+            skew_join(blocks.select("file_no", "block_no", "block"), files, ["file_no"], "inner")
+            .withColumn("earlier", F.expr("reduce(slice(counts, 1, block_no), 0L, (n, m) -> n + m)"))
+            .select("*", F.posexplode(records.split_records(text, has_tabs)).alias("place", "record"))
+            .withColumn("record_no", F.expr("earlier + place"))
+            .where("record_no > 0")
+        )
+        kept = "file_name", "landed_at", "encoding", "record_no"
+        return records.fields_by_header(rows, F.col("record"), has_tabs, columns, *kept)
+
+
+def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Each file's blocks, with their number of records and the bytes of the first."""
+    numbered = files.withColumn("file_no", F.monotonically_increasing_id())
+    patterns = {one: re.compile(records.whole_records_pattern(one).encode()) for one in ",\t"}
+    schema = record(*numbered.select(_FILE).schema, block_no=INT, block=BINARY)
+    found = records.split_records(F.decode("block", LATIN_1), records.is_tab_separated("file_name"))
+    return (
+        numbered.select(*_FILE, "file_bytes")
+        .mapInArrow(partial(_unpack, patterns, block_bytes), schema)
+        .withColumn("found", found)
+        .selectExpr(
+            *schema.names,
+            "is_valid_utf8(string(block)) AS is_utf8",
+            "array_size(found) AS records",
+            f"encode(get(found, 0), '{LATIN_1}') AS first_record",
+        )
+    )
+
 
-    return _to_batches((verdict(*row) for row in _to_rows(batches)), schema)
+def _described_files(blocks: DataFrame) -> DataFrame:
+    required = {feed: source.required_headers for feed, source in FEEDS.items()}
+    wanted = F.coalesce(literal(required, "map<string, array<string>>")[F.col("feed")], F.array())
+    header = records.decoded("header", F.col("is_utf8"))
+    return (
+        blocks.groupBy(_FILE)
+        .agg(
+            F.bool_and("is_utf8").alias("is_utf8"),
+            F.sum("records").alias("records"),
+            F.expr("sort_array(collect_list(struct(block_no, records))).records AS counts"),
+            F.expr(
+                "IF(every(records IS NOT NULL),"
+                " min_by(first_record, block_no) FILTER (WHERE records > 0), NULL) AS header"
+            ),
+        )
+        .withColumn("headers", records.split_fields(header, records.is_tab_separated("file_name")))
+        .withColumn("missing_columns", F.array_join(F.array_except(wanted, "headers"), ","))
+        .selectExpr(
+            *_FILE,
+            "headers",
+            "counts",
+            "missing_columns",
+            "IF(header IS NULL, 'unreadable', IF(missing_columns = '', 'ok', 'missing_columns')) status",
+            "IF(header IS NULL, NULL, IF(is_utf8, 'utf-8', 'latin-1')) AS encoding",
+            "IF(header IS NULL, NULL, records - 1) AS records",
+        )
+    )
 
 
 @shipped
-def _read_batches(
-    wanted: Sequence[str],
-    required: Sequence[str],
-    schema: pa.Schema,
-    batches: Iterable[pa.RecordBatch],
+def _unpack(
+    patterns: dict[str, re.Pattern], block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for name, content in _to_rows(batches):
-            file = _open(name, content)
-            if file is None or not set(required) <= set(file.headers):
-                continue
-            places = [file.headers.index(h) if h in file.headers else sys.maxsize for h in wanted]
-            for record_no, fields in enumerate(file.records, 1):
-                size = len(fields)
-                values = [fields[place] if place < size else None for place in places]
-                yield name, file.encoding, record_no, *values
-
-    return _to_batches(rows(), schema)
-
-
-def _open(name: str, content: bytes | None) -> _OpenFile | None:
-    """Settle the encoding in one pass over the bytes, and start a second one for the records."""
-
-    def unpacked() -> BinaryIO:
-        stream = io.BytesIO(content)
-        return gzip.GzipFile(fileobj=stream) if name.endswith(".gz") else stream
-
+    def rows_of(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
+        owners, numbers, contents = zip(*blocks)
+        rows = files.drop_columns("file_bytes").take(list(owners))
+        rows = rows.append_column("block_no", pa.array(numbers, pa.int32()))
+        return rows.append_column("block", pa.array(contents, pa.binary()))
+
+    for files in batches:
+        waiting, size = [], 0
+        for row, name in enumerate(files["file_name"].fill_null("").to_pylist()):
+            stream = io.BytesIO(files["file_bytes"][row].as_py())
+            stream = gzip.GzipFile(fileobj=stream) if name.endswith(".gz") else stream
+            whole_records = patterns["\t" if name.endswith(TAB_SUFFIXES) else ","]
+            for number, block in enumerate(_cut(stream, whole_records, block_bytes)):
+                waiting.append((row, number, block))
+                size += len(block or b"")
+                if size >= block_bytes:
+                    yield rows_of(files, waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield rows_of(files, waiting)
+
+
+def _cut(stream: io.IOBase, whole_records: re.Pattern, size: int) -> Iterator[bytes | None]:
+    """Blocks that start with a record. A broken archive ends with None."""
     try:
-        is_utf8 = _is_utf8(unpacked())
+        rest = stream.read(max(size, len(codecs.BOM_UTF8))).removeprefix(codecs.BOM_UTF8)
+        while more := stream.read(max(size, len(rest) // 2)):
+            end = whole_records.match(rest).end()
+            yield rest[:end]
+            rest = rest[end:] + more
+        yield rest
     except (OSError, EOFError, zlib.error):
-        return None
-    text = io.TextIOWrapper(unpacked(), "utf-8-sig" if is_utf8 else "latin-1", newline="")
-    csv.field_size_limit(sys.maxsize)
-    records = filter(None, csv.reader(text, delimiter="\t" if name.endswith(TAB_SUFFIXES) else ","))
-    headers = next(records, None)
-    return headers and _OpenFile("utf-8" if is_utf8 else "latin-1", headers, records)
-
-
-def _is_utf8(stream: BinaryIO) -> bool:
-    """Read to the very end, even after a bad byte, so that a cut-off archive raises."""
-    chunks = iter(partial(stream.read, _CHUNK_BYTES), b"")
-    try:
-        for _ in codecs.iterdecode(chunks, "utf-8"):
-            pass
-    except UnicodeDecodeError:
-        for _ in chunks:
-            pass
-        return False
-    return True
-
-
-def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        for cells in zip(*batch.columns):
-            yield [cell.as_py() for cell in cells]
-
-
-def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+        yield None

@@ -43,6 +43,12 @@ class Warehouse:
         """Whether the table has been written completely."""
         return files.is_complete(self.spark, self.path(name))
 
+    def is_stale(self, name: str, sources: Sequence[str]) -> bool:
+        """Whether one of the tables that this one is made from has been written since."""
+        written = (files.describe(self.spark, self.path(one, "_SUCCESS")) for one in (name, *sources))
+        own, *others = (marker.modified for marker in written)
+        return own < max(others)
+
     def table(self, name: str) -> DataFrame:
         """A stored table, as it is now. A half-written one is refused."""
         if not self.has(name):
@@ -65,7 +71,11 @@ class Warehouse:
         known = self.table(name).select(key).join(table.select(key), key, "left_semi")
         # All rows of a key go to one file, so a stop between files never leaves half of them.
         unseen = table.join(known, key, "left_anti").select(table.columns).repartition(key)
-        with _counting(unseen, self.path(name)) as rows:
+        self.append(name, unseen)
+
+    def append(self, name: str, table: DataFrame) -> None:
+        """Append all the rows."""
+        with _counting(table, self.path(name)) as rows:
             rows.write.options(**own_staging_folder()).parquet(self.path(name), mode="append")
 
     def export(self, name: str, table: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The tables of a study, wired together. This is where most uses of the library start."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,10 @@ from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.functions.genres import GenreBook
 from nightreel.operators.joins import Allowlist
-from nightreel.plans import combined, crawl, finance, imdb, rt, tmdb
+from nightreel.plans import combined, crawl, deliveries, finance, imdb, rt, tmdb
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.inputs import Inputs
+from nightreel.sources.ledger import Ledger
 from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
@@ -80,6 +82,26 @@ class Study:
         """The saved discovery pages of a crawl."""
         return self.inputs.spread_table(schemas.TMDB_PAGES)
 
+    @property
+    def details(self) -> DataFrame:
+        """The saved answers to a crawl's detail requests."""
+        return self.inputs.spread_table(schemas.TMDB_DETAILS)
+
+    @property
+    def subgenre_labels(self) -> DataFrame:
+        """The analyst's hand labels for some of the films."""
+        return self.inputs.table(schemas.FILM_SUBGENRE_LABELS)
+
+    @property
+    def raw_titles(self) -> DataFrame:
+        """IMDb's titles as delivered."""
+        return self.inputs.table(schemas.IMDB_TITLE_BASICS)
+
+    @property
+    def raw_listings(self) -> DataFrame:
+        """RT's listings as scraped."""
+        return self.inputs.table(schemas.RT_MOVIE_LISTINGS)
+
     @property
     def raw_ratings(self) -> DataFrame:
         """IMDb's ratings as delivered."""
@@ -103,7 +125,7 @@ class Study:
     @cached_property
     def film_details(self) -> DataFrame:
         """The detail fields of each film for which the crawl got an answer."""
-        return crawl.flattened_details(self.inputs.spread_table(schemas.TMDB_DETAILS))
+        return crawl.flattened_details(self.details)
 
     @cached_property
     def films_raw(self) -> DataFrame:
@@ -123,7 +145,7 @@ class Study:
     @cached_property
     def imdb_titles(self) -> DataFrame:
         """All IMDb titles, typed and marked `in_genre`."""
-        return imdb.standard_titles(self.inputs.table(schemas.IMDB_TITLE_BASICS), self.genres)
+        return imdb.standard_titles(self.raw_titles, self.genres)
 
     @cached_property
     def imdb_pairs(self) -> imdb.IdPairs:
@@ -148,7 +170,7 @@ class Study:
     @cached_property
     def rt_listings(self) -> DataFrame:
         """All RT listings, with their year and marked `in_genre`."""
-        return rt.standard_listings(self.inputs.table(schemas.RT_MOVIE_LISTINGS), self.genres)
+        return rt.standard_listings(self.raw_listings, self.genres, self.rules)
 
     @cached_property
     def rt_movies(self) -> DataFrame:
@@ -168,12 +190,12 @@ class Study:
     @cached_property
     def rt_reviews(self) -> DataFrame:
         """The typed reviews of the genre's movies."""
-        return rt.clean_reviews(self.raw_reviews, self.review_allowlist)
+        return rt.clean_reviews(self.raw_reviews, self.review_allowlist, self.rules)
 
     @cached_property
     def joinable_reviews(self) -> DataFrame:
         """At least the rows of `rt_reviews`. A later join to movies needs no allowlist first."""
-        return rt.typed_reviews(rt.named_reviews(self.raw_reviews))
+        return rt.typed_reviews(rt.named_reviews(self.raw_reviews), rules=self.rules)
 
     @cached_property
     def films_with_rt(self) -> DataFrame:
@@ -210,6 +232,33 @@ class Study:
         return imdb.rated_titles(links, self.genres)
 
 
+class EnlargedStudy(Study):
+    """A study whose IMDb dumps and reviews include what a warehouse has been delivered since."""
+
+    def __init__(self, study: Study, warehouse: Warehouse):
+        super().__init__(study.spark, study.inputs.folder, study.rules)
+        self.inputs, self.genres = study.inputs, study.genres
+        self._ledger = Ledger(warehouse)
+
+    @property
+    def raw_titles(self) -> DataFrame:
+        """IMDb's titles, each as last delivered."""
+        return self._enlarged(super().raw_titles, "imdb_basics", deliveries.with_replacements)
+
+    @property
+    def raw_ratings(self) -> DataFrame:
+        """IMDb's ratings, each as last delivered."""
+        return self._enlarged(super().raw_ratings, "imdb_ratings", deliveries.with_replacements)
+
+    @property
+    def raw_reviews(self) -> DataFrame:
+        """The scraped reviews and the delivered ones."""
+        return self._enlarged(super().raw_reviews, "rt_reviews", deliveries.with_additions)
+
+    def _enlarged(self, table: DataFrame, feed: str, merge: Callable) -> DataFrame:
+        return merge(table, self._ledger.table(feed)) if self._ledger.batches else table
+
+
 def _stored(name: str) -> cached_property:
     return cached_property(lambda study: study.warehouse.table(name))
 
@@ -225,7 +274,6 @@ class StoredStudy(Study):
     rt_movie_ids = _stored("rt_movie_ids")
     rt_reviews = _stored("rt_reviews")
     joinable_reviews = _stored("rt_reviews")
-    films_combined = _stored(combined.VIEW_NAME)
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
         super().__init__(warehouse.spark, warehouse.path(LOOKUP_FOLDER), rules)
@@ -235,6 +283,13 @@ class StoredStudy(Study):
         if others:
             raise UnfitWarehouseError(f"{warehouse.root} was cleaned with {', '.join(others)}")
 
+    @cached_property
+    def films_combined(self) -> DataFrame:
+        """The stored view or, if a job has stopped before renewing it, a fresh join."""
+        if self.warehouse.is_stale(combined.VIEW_NAME, combined.VIEW_SOURCES):
+            return combined.films_combined(self.films_with_rt, self.imdb_ratings, self.rules)
+        return self.warehouse.table(combined.VIEW_NAME)
+
     def link_catalogues(self) -> DataFrame:
         """Return `films_with_rt`. IMDb's ratings are stored already."""
         return self.films_with_rt

@@ -1,6 +1,7 @@
 """What the batch jobs store, and that reruns and restarts leave the same tables."""
 
 import csv
+import json
 import shutil
 from pathlib import Path
 
@@ -154,6 +155,8 @@ def test_ratings_without_titles_skip_the_search(spark, tmp_path, warehouse):
 def test_undated_namesakes_can_be_kept_apart(spark, folder, merge_undated, slugs):
     movies = Study(spark, folder, Rules(merge_undated=merge_undated)).rt_movies
     assert sorted(row.rt_id for row in movies.where("title = 'Leap'").collect()) == slugs
+    stages = QUERIES["stage_yield_report"](spark, folder, Rules(merge_undated=merge_undated))
+    assert stages.where("stage = 'rt_dedup'").first().kept == movies.count()
 
 
 def test_missing_columns_stop_a_refresh_before_any_write(spark, folder, tmp_path, warehouse):
@@ -165,6 +168,14 @@ def test_missing_columns_stop_a_refresh_before_any_write(spark, folder, tmp_path
     assert not Path(warehouse.root).exists()
 
 
+def test_json_lines_without_a_required_key_stop_a_job_before_any_write(spark, tmp_path, warehouse):
+    (tmp_path / "imdb_title_basics.jsonl").write_text(json.dumps(awkward.TITLES[0]))
+    (tmp_path / "imdb_title_ratings.jsonl").write_text('{"tconst": "tt1"}\n{"num_votes": null}')
+    with pytest.raises(MissingColumnsError, match="columns: average_rating$"):
+        catalogues.imdb_integrate_ratings(spark, str(tmp_path), warehouse.root)
+    assert not Path(warehouse.root).exists()
+
+
 def test_stored_tables_have_their_declared_types(refreshed):
     declared = {
         "films_clean": schemas.FILM,
@@ -220,6 +231,25 @@ def test_an_interrupted_merge_ends_like_a_rebuild(spark, folder, warehouse, monk
         assert_same_rows(rows_of(warehouse.table(name)), rows_of(rebuilt.table(name)))
 
 
+def test_a_merged_crawl_is_in_the_view_and_survives_a_reload(spark, folder, refreshed, warehouse):
+    def film_ids(table, column="id") -> set[int]:
+        return {row[0] for row in table.select(column).collect()}
+
+    shutil.copytree(refreshed.root, warehouse.root)
+    merged = film_ids(catalogues.warehouse_incremental_refresh(spark, folder, warehouse.root))
+    assert merged > film_ids(refreshed.table("films_clean"))
+    view = rows_of(warehouse.table("films_combined"))
+    assert film_ids(catalogues.films_combined_view(spark, warehouse.root)) == merged
+
+    catalogues.tmdb_load_catalogue(spark, folder, warehouse.root)
+    assert film_ids(warehouse.table("films_clean")) == merged
+    assert film_ids(warehouse.table("film_genres"), "film_id") <= merged
+    assert_same_rows(rows_of(warehouse.table("films_combined")), view)
+
+    warehouse.save("films_clean", refreshed.table("films_clean").where("id = 1"))
+    assert film_ids(catalogues.films_combined_view(spark, warehouse.root)) == {1}
+
+
 @pytest.mark.parametrize("source", ["raw inputs", "warehouse"])
 def test_published_tables_equal_the_single_analyses(spark, folder, refreshed, warehouse, source):
     origin = folder if source == "raw inputs" else refreshed.root

@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import io
+import itertools
 import json
 import random
 from pathlib import Path
@@ -18,6 +20,7 @@ from nightreel.operators.conform import MissingColumnsError
 from nightreel.sources import workspace
 from nightreel.sources.inputs import Inputs
 from nightreel.sources.keyed_table import KeyedTable
+from nightreel.sources.landed import UnpackedFiles
 from tests.support import assert_same_rows, executed_plan, rows_of
 
 LISTING_HEADER = "id,title,releaseDateTheaters,genre"
@@ -94,7 +97,7 @@ def test_a_large_file_is_split_and_still_numbered_in_file_order(spark, configure
     [("utf-8", "\r\n", 0), ("latin-1", "\n", 0), ("utf-8", "\n", 2)],
 )
 def test_records_with_line_breaks_may_cross_splits(
-    spark, configure, tmp_path, caplog, encoding, line_end, stray_quotes
+    spark, configure, tmp_path, encoding, line_end, stray_quotes
 ):
     configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"})
     draw = random.Random(7)
@@ -112,7 +115,47 @@ def test_records_with_line_breaks_may_cross_splits(
     expected = [*((title, title) for title in titles), *[('5"', "5")] * stray_quotes]
     found = sorted(rows_of(table.select("line_no", "title", "genre")))
     assert found == [(line_no, *fields) for line_no, fields in enumerate(expected, 1)]
-    assert ("single task" in caplog.text) == bool(stray_quotes)
+
+
+@pytest.mark.parametrize("split_size", ["1k", "128m"])
+def test_any_line_ends_read_as_python_reads_them_at_any_size(spark, configure, tmp_path, split_size):
+    configure({"spark.sql.files.maxPartitionBytes": split_size})
+    draw, folder, expected = random.Random(11), tmp_path / "rt_movie_listings.csv", []
+    folder.mkdir()
+    mixes = itertools.product(["\n", "\r\n"], [["\n"], ["\r\n"], ["\n", "\r\n", "\r"]])
+    texts = [
+        LISTING_HEADER
+        + header_end
+        + "".join(f'{n},"a\r\n\nb ""{n}""",x,Horror{draw.choice(ends)}' for n in range(700))
+        for header_end, ends in mixes
+    ]
+    # This file is deliberately garbled for the test, with stray quotes throughout.
+    soup = draw.choices(['"', '""', ",", "\n", "\r\n", "\r", "é", " ", "word" * 9], k=9000)
+    texts.insert(3, f'\n{LISTING_HEADER}\n{"".join(soup)}x"\n')
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+        _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [[field or None for field in [*record, "", "", ""][:4]] for record in records]
+
+    table = Inputs(spark, str(tmp_path)).table(schemas.RT_MOVIE_LISTINGS)
+    found = rows_of(table.select("line_no", "id", "title", "release_date_theaters", "genre"))
+    assert sorted(found) == [(line_no, *fields) for line_no, fields in enumerate(expected, 1)]
+
+
+@pytest.mark.parametrize("block_bytes", [50, 1 << 20])
+def test_landed_bytes_read_as_python_reads_them_in_blocks_of_any_size(spark, block_bytes):
+    # The text is deliberately garbled for the test.
+    soup = random.Random(5).choices(['"', '""', "\t", "\n", "\r\n", "\r", "é", "word"], k=5000)
+    text = "\n" * 70 + "tconst\taverageRating\tnumVotes\n" + "".join(soup)
+    row = "a.tsv.gz", "imdb_ratings", None, gzip.compress(text.encode())
+    files = UnpackedFiles(spark.createDataFrame([row], schemas.LANDED_FILES.schema), block_bytes)
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter="\t"))
+    found = files.records("imdb_ratings").select("record_no", "tconst", "average_rating")
+    assert sorted(rows_of(found)) == [
+        (number, *(field or None for field in [*record, ""][:2]))
+        for number, record in enumerate(records, 1)
+    ]
+    assert files.checks().first().records == len(records)
 
 
 def test_missing_headers_and_tables_are_named(spark, tmp_path):
@@ -178,3 +221,24 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_keyed_table_expires_only_the_revisions_that_it_wrote(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), schemas.record(id=schemas.BIGINT), ["id"])
+
+    opened().replace(spark.range(1), 0)
+    table = opened()
+    for revision in range(1, 5):
+        table.replace(spark.range(revision), revision)
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [0, 3, 4]
+    assert (table.read(before=4).count(), table.read().count()) == (3, 4)
+
+
+def test_only_a_scratch_table_can_be_discarded(spark, warehouse):
+    scratch = workspace.materialize(spark.range(3))
+    folder = Path(urlparse(scratch.inputFiles()[0]).path).parent
+    workspace.discard(scratch)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        workspace.discard(warehouse.save("kept", spark.range(3)))
