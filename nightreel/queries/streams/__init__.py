@@ -18,7 +18,8 @@ def stream_review_ingest(
     """Clean arriving reviews and append those of the genre's movies, each exactly once."""
     study = Study(spark, folder, rules)
     arrivals = study.inputs.stream(schemas.RT_CRITIC_REVIEWS)
-    job = reviews.review_ingest(arrivals, study.review_allowlist, Warehouse(spark, output))
+    warehouse = Warehouse(spark, output)
+    job = reviews.review_ingest(arrivals, study.review_allowlist, warehouse, rules)
     return job.catch_up()
 
 
@@ -38,7 +39,8 @@ def stream_monthly_critic_scores(
     """Keep monthly review volume and mean scores of top and other critics."""
     study = Study(spark, folder, rules)
     arrivals = study.inputs.stream(schemas.RT_CRITIC_REVIEWS)
-    job = reviews.monthly_critic_scores(arrivals, study.review_allowlist, Warehouse(spark, output))
+    warehouse = Warehouse(spark, output)
+    job = reviews.monthly_critic_scores(arrivals, study.review_allowlist, warehouse, rules)
     return job.catch_up()
 
 

@@ -1,9 +1,16 @@
 """Jobs over streams of TMDB discovery pages and of rows of the film collection."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import DecimalType
 
+from nightreel.functions.shipping import shipped
 from nightreel.operators.conform import union_all
 from nightreel.operators.dedup import distinct_keys
 from nightreel.plans import crawl, tmdb
@@ -27,6 +34,11 @@ TIER_ROI = record(
 _SIGHTED_FIELDS = ["title", "release_date", "popularity", "vote_count"]
 _TIER_SUMS = ["films", "roi_cents", "adjusted_films", "adjusted_roi_cents"]
 
+# Neighbouring ids share one entry of the state, a shelf, which spares a call to Python per film.
+_SHELF_BITS = 12
+_KEPT_FILM = np.dtype([("id", "<i8"), (LINE_NO, "<i8"), ("tier", "<i2"), ("roi", "<f8")])
+_LAST_LINE = 2**63 - 1
+
 
 def film_discovery(pages: DataFrame, stored: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each film's winning sighting, how often and when it was seen, and whether it is new."""
@@ -59,37 +71,41 @@ def tier_roi(
     """Keep the return by budget tier current.
 
     A late row with a lower `line_no` replaces its film, which may then change tier or drop out.
-    Each batch therefore takes back what its films contributed before and adds what they do now.
-    Returns are summed in whole hundredths, so taking back leaves no rounding error behind.
+    The state therefore takes back what a changed film contributed before and gives what it does
+    now, so a batch costs only what it brings. Returns are summed in whole hundredths, and taking
+    back leaves no rounding error behind.
     """
     name = "tier_roi"
-    first_rows = (
-        tmdb.classified_films(collection, rules)
-        .groupBy("id")
-        .agg(*(F.min_by(column, LINE_NO).alias(column) for column in ("budget_tier", "roi")))
+    films = tmdb.classified_films(collection, rules).select(
+        "id",
+        F.coalesce(LINE_NO, F.lit(_LAST_LINE)).alias(LINE_NO),
+        F.zeroifnull(F.array_position(F.lit(rules.tier_names), F.col("budget_tier"))).alias("tier"),
+        F.zeroifnull("roi").alias("roi"),
     )
-    tiers = KeyedTable(warehouse.spark, warehouse.path(name), TIER_ROI, ["budget_tier"])
-    films = KeyedTable(warehouse.spark, warehouse.path(f"{name}_films"), first_rows.schema, ["id"])
-
-    def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        cents = f"{sign} * CAST(rint(roi * 100) AS DECIMAL(28, 0))"
-        is_ordinary = f"roi <= {rules.unicorn_roi}"
-        return rows.where("budget_tier IS NOT NULL").selectExpr(
-            "budget_tier",
-            f"{sign}L AS films",
-            f"{cents} AS roi_cents",
-            f"IF({is_ordinary}, {sign}L, 0) AS adjusted_films",
-            f"IF({is_ordinary}, {cents}, 0) AS adjusted_roi_cents",
+    changes = (
+        films.mapInArrow(_first_per_batch, films.schema)
+        .withColumn("shelf", F.shiftright("id", _SHELF_BITS))
+        .groupBy("shelf")
+        .applyInPandasWithState(
+            _exchange, "tier int, roi double, sign long", "films binary", "update", "NoTimeout"
         )
+        .withColumn("budget_tier", F.element_at(F.lit(rules.tier_names), F.col("tier")))
+    )
+    tiers = KeyedTable(warehouse.spark, warehouse.path(name), TIER_ROI, ["budget_tier"])
+
+    cents = "CAST(sign * rint(roi * 100) AS DECIMAL(28, 0))"
+    is_ordinary = f"roi <= {rules.unicorn_roi}"
+    contributions = changes.selectExpr(
+        "budget_tier",
+        "sign AS films",
+        f"{cents} AS roi_cents",
+        f"IF({is_ordinary}, sign, 0) AS adjusted_films",
+        f"IF({is_ordinary}, {cents}, 0) AS adjusted_roi_cents",
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = films.upsert(batch, batch_id)
-        replaced = films.read(before=batch_id).join(changed, "id", "left_semi")
-        parts = [
-            tiers.read(before=batch_id), contributions(replaced, -1), contributions(changed, 1)
-        ]
         totals = (
-            union_all(parts)
+            union_all([batch, tiers.read(before=batch_id)])
             .groupBy("budget_tier")
             .agg(*(F.sum(column).alias(column) for column in _TIER_SUMS))
             .where("films > 0")
@@ -104,5 +120,34 @@ def tier_roi(
     def result() -> DataFrame:
         return tiers.read().drop("roi_cents", "adjusted_roi_cents")
 
-    writer = first_rows.writeStream.outputMode("update").foreachBatch(store)
+    writer = contributions.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(name, warehouse, writer, result)
+
+
+def _first_rows(ids: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Where each id has its lowest line. Of equal lines the earlier row wins."""
+    order = np.argsort(lines, kind="stable")
+    return order[np.unique(ids[order], return_index=True)[1]]
+
+
+@shipped
+def _first_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a much-repeated film before the shuffle."""
+    for batch in batches:
+        named = batch.filter(batch["id"].is_valid())
+        yield named.take(_first_rows(named["id"].to_numpy(), named[LINE_NO].to_numpy()))
+
+
+@shipped
+def _exchange(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a shelf's first rows. Yield the financial ones that go, with sign -1, and that come."""
+    kept = np.frombuffer(state.get[0] if state.exists else b"", _KEPT_FILM)
+    for frame in arrivals:
+        fields = [frame[name] for name in _KEPT_FILM.names]
+        rows = np.concatenate([kept, np.rec.fromarrays(fields, dtype=_KEPT_FILM)])
+        first = _first_rows(rows["id"], rows[LINE_NO])
+        sign = np.bincount(first, minlength=len(rows)) - (np.arange(len(rows)) < len(kept))
+        changes = pd.DataFrame({"tier": rows["tier"], "roi": rows["roi"], "sign": sign})
+        yield changes[(sign != 0) & (rows["tier"] > 0)]
+        kept = rows[first]
+    state.update((kept.tobytes(),))

@@ -10,6 +10,7 @@ from nightreel.functions.shipping import shipped
 from nightreel.functions.statistics import percentage
 from nightreel.operators.joins import Allowlist
 from nightreel.plans import rt
+from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.schemas import BIGINT, BOOLEAN, DOUBLE, RT_REVIEW, TEXT, record
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.sources.warehouse import Warehouse
@@ -25,11 +26,14 @@ MONTHLY_SCORES = record(
 )
 
 
-def review_ingest(reviews: DataFrame, allowlist: Allowlist, warehouse: Warehouse) -> StreamJob:
+def review_ingest(
+    reviews: DataFrame, allowlist: Allowlist, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+) -> StreamJob:
     """Clean arriving reviews and append them. The file sink's log makes each row count once."""
     name = "rt_reviews_live"
     path = warehouse.path(name)
-    writer = rt.clean_reviews(reviews, allowlist).writeStream.format("parquet").option("path", path)
+    clean = rt.clean_reviews(reviews, allowlist, rules)
+    writer = clean.writeStream.format("parquet").option("path", path)
     return StreamJob(
         name, warehouse, writer, lambda: warehouse.spark.read.schema(RT_REVIEW).parquet(path)
     )
@@ -40,9 +44,9 @@ def running_tomatometer(
 ) -> StreamJob:
     """Keep each movie's share of fresh reviews, counting a review that is scraped twice once.
 
-    The state holds one key per review, so a much-reviewed movie is spread over all partitions. A
-    stateful stream cannot split a skewed join. So the allowlist filters the reviews only if it is
-    small enough to broadcast, and otherwise filters the figures, which have one row per movie.
+    The state holds one key per review, so a much-reviewed movie is spread over all partitions.
+    Figures are kept for every movie, and the allowlist filters them only as they are read. So a
+    movie that is listed later has all its earlier reviews at once.
     """
     name = "running_tomatometer"
     verdicts = (
@@ -50,8 +54,6 @@ def running_tomatometer(
         .where("rt_id IS NOT NULL AND review_state IN ('fresh', 'rotten')")
         .selectExpr("rt_id", "review_id", "review_state = 'fresh' AS is_fresh")
     )
-    if allowlist.is_small:
-        verdicts = allowlist.keep(verdicts)
     identified = (
         verdicts.where("review_id IS NOT NULL")
         .mapInArrow(_distinct_per_batch, verdicts.schema)
@@ -64,16 +66,12 @@ def running_tomatometer(
         .withColumn("fresh_pct", percentage("fresh", "reviews"))
     )
     table = KeyedTable(warehouse.spark, warehouse.path(name), figures.schema, ["rt_id"])
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed if allowlist.is_small else allowlist.keep(changed), batch_id)
-
-    writer = figures.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(name, warehouse, writer, table.read)
+    writer = figures.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return StreamJob(name, warehouse, writer, lambda: allowlist.keep(table.read()))
 
 
 def monthly_critic_scores(
-    reviews: DataFrame, allowlist: Allowlist, warehouse: Warehouse
+    reviews: DataFrame, allowlist: Allowlist, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Keep the volume and mean score of each month and class of critic, revising past months.
 
@@ -84,7 +82,7 @@ def monthly_critic_scores(
     keys = ["review_month", "is_top_critic"]
     sums = ["reviews", "scored", "points"]
     table = KeyedTable(warehouse.spark, warehouse.path(name), MONTHLY_SCORES, keys)
-    contributions = rt.clean_reviews(reviews, allowlist).selectExpr(
+    contributions = rt.clean_reviews(reviews, allowlist, rules).selectExpr(
         "left(string(creation_date), 7) AS review_month",
         "is_top_critic",
         "1L AS reviews",

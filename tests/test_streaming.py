@@ -79,9 +79,7 @@ def test_a_batch_that_is_stored_but_not_committed_counts_once(
     write = KeyedTable._write
 
     def write_and_die(keyed, *arguments):
-        stored = write(keyed, *arguments)
-        if keyed.path.endswith("tier_roi_films"):
-            return stored
+        write(keyed, *arguments)
         raise RuntimeError("killed for the test")
 
     deliver(folder, table, 2, second)
@@ -122,6 +120,18 @@ def test_a_running_stream_with_an_allowlist_too_large_to_broadcast(
     assert_matches_sql(job.result(), "stream_running_tomatometer", complete)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_movie_that_is_listed_late_has_its_earlier_reviews(
+    spark, tmp_path, warehouse, broadcast_bytes
+):
+    for number, listed in enumerate(["('a')", "('a'), ('b')"]):
+        deliver(str(tmp_path), "rt_critic_reviews", number, [review(one, str(number)) for one in "abc"])
+        arrivals = Study(spark, str(tmp_path)).inputs.stream(schemas.RT_CRITIC_REVIEWS)
+        allowlist = Allowlist.of(spark.sql(f"VALUES {listed} AS ids(rt_id)"), broadcast_bytes)
+        figures = reviews.running_tomatometer(arrivals, allowlist, warehouse).catch_up()
+    assert sorted(rows_of(figures)) == [("a", 2, 2, 100.0), ("b", 2, 2, 100.0)]
+
+
 @pytest.mark.parametrize("make_job", [reviews.review_ingest, reviews.monthly_critic_scores])
 def test_a_hot_movie_is_split_in_the_allowlist_join(
     spark, configure, tmp_path, warehouse, capsys, make_job
