@@ -6,6 +6,7 @@ from nightreel.models import (
     assumptions,
     bootstrap,
     critic_bias,
+    hand_labels,
     review_scores,
     subgenres,
     tier_effects,
@@ -70,6 +71,17 @@ def review_score_estimator(
     return estimates
 
 
+def film_subgenre_classifier(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Extend the analyst's subgenre labels to every clean film, and report the quality."""
+    study = Study.open(spark, folder, rules)
+    predictions = hand_labels.predicted_subgenres(study.films_clean, study.subgenre_labels)
+    quality = hand_labels.held_out_quality(predictions)
+    Warehouse(spark, output).note("subgenre_model_quality", quality)
+    return predictions
+
+
 def overview_subgenre_discovery(
     spark: SparkSession, folder: str, k: int | None = None
 ) -> DataFrame:

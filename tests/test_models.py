@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightreel import Study
 from nightreel.models import assumptions, bootstrap, critic_bias
 from nightreel.models.cross_fit import cross_fit
+from nightreel.models.hand_labels import predicted_subgenres
 from nightreel.queries import finance, models, reception
 from tests.support import (
     exported,
@@ -65,7 +66,9 @@ def test_reach_estimates_are_close(spark, sample, reviews):
 def test_bootstrap_bounds_agree_with_resampling_the_films(spark, sample, financial):
     ordinary = financial[financial["roi"] <= 10_000].groupby("budget_tier")["roi"]
     draw = np.random.default_rng(5)
-    for tier, films, mean, low, high in rows_of(models.roi_bootstrap_intervals(spark, sample)):
+    intervals = rows_of(models.roi_bootstrap_intervals(spark, sample))
+    assert sorted(row[0] for row in intervals) == ["low", "micro", "mid", "wide"]
+    for tier, films, mean, low, high in intervals:
         values = ordinary.get_group(tier)
         means = draw.choice(values, (20_000, len(values))).mean(axis=1)
         assert (films, mean) == (len(values), pytest.approx(values.mean()))
@@ -198,6 +201,41 @@ def test_planted_subgenres_are_found_and_named(spark, tmp_path):
     assert all(set(name.split(", ")) <= set(themes[theme].split()) for theme, name in groups)
 
 
+def test_a_rare_subgenre_is_found_among_more_than_a_thousand_theme_words(spark, tmp_path):
+    draw, themes = random.Random(2), [4 if number % 20 == 0 else number % 4 for number in range(4000)]
+    stock = [["".join(draw.choices("bcdfgklmnp", k=8)) for _ in range(260)] for _ in range(5)]
+    films = [film(n, overview=" ".join(draw.sample(stock[one], 12))) for n, one in enumerate(themes)]
+    found = models.overview_subgenre_discovery(spark, write_inputs(tmp_path, tmdb_films=films))
+    groups = {(themes[row.id], row.subgenre_id) for row in found.collect()}
+    assert sorted(subgenre for _, subgenre in groups) == list(range(5))
+
+
+def test_discovered_subgenres_agree_with_the_hand_labels(spark, sample):
+    found = models.overview_subgenre_discovery(spark, sample).selectExpr("id film_id", "subgenre_id")
+    both = found.join(Study(spark, sample).subgenre_labels, "film_id").dropna().toPandas()
+    overlap = pd.crosstab(both["subgenre_id"], both["subgenre"])
+    assert len(overlap) == 6 and overlap.max(axis=1).sum() > 0.88 * len(both)
+
+
+def test_hand_labels_are_extended_accurately_and_with_honest_confidence(spark, sample, warehouse):
+    found = models.film_subgenre_classifier(spark, sample, warehouse.root).toPandas().set_index("id")
+    clean = Study(spark, sample).films_clean.toPandas().set_index("id")
+    assert sorted(found.index) == sorted(clean.index) and found["confidence"].between(0, 1).all()
+    judged = found.dropna().join(clean["overview"].dropna(), how="inner")
+    is_right = judged["hand_label"] == judged["predicted_subgenre"]
+    assert is_right.mean() > 0.88
+    assert judged["confidence"].mean() == pytest.approx(is_right.mean(), abs=0.06)
+    assert len(exported(warehouse, "subgenre_model_quality")) == found["hand_label"].nunique() + 1
+
+
+def test_a_film_is_predicted_without_its_own_label(spark, sample):
+    study = Study(spark, sample)
+    before = predicted_subgenres(study.films_clean, study.subgenre_labels).dropna().first()
+    changed = F.expr(f"IF(film_id = {before.id}, 'other', subgenre)")
+    after = predicted_subgenres(study.films_clean, study.subgenre_labels.withColumn("subgenre", changed))
+    assert after.where(f"id = {before.id}").first() == (before.id, "other", *before[2:])
+
+
 def test_subgenre_performance_equals_a_recount(spark, sample, financial, reviews):
     films = models.overview_subgenre_discovery(spark, sample).toPandas().set_index("id")
     received = Study(spark, sample).reception_films.toPandas().set_index("id")
@@ -212,7 +250,7 @@ def test_subgenre_performance_equals_a_recount(spark, sample, financial, reviews
     np.testing.assert_allclose(found.sort_index(), expected.sort_index())
 
 
-def world(sign: int) -> dict:
+def world(sign: int, top_level: int = 80) -> dict:
     """Made-up catalogues in which every assumption holds or, for a sign of -1, its opposite."""
     draw = random.Random(6)
     tables = {name: [] for name in ("films", "titles", "ratings", "listings", "reviews")}
@@ -245,7 +283,7 @@ def world(sign: int) -> dict:
                 distributor="major" if is_major else "independent",
             )
         )
-        top_score = str(round(draw.gauss(80 + sign * (4 if is_elevated else -4), 3)))
+        top_score = str(round(draw.gauss(top_level + sign * (4 if is_elevated else -4), 3)))
         tables["reviews"].append(review(slug, None))
         tables["reviews"].append(review(slug, None, is_top_critic="True", original_score=top_score))
     return {
@@ -274,3 +312,14 @@ def test_assumptions_follow_the_planted_effects(spark, tmp_path, sign, verdict):
     assert sorted(rows_of(verdicts.select("assumption_no", "verdict"))) == [
         (number, verdict) for number in range(1, 8)
     ]
+
+
+def test_top_critics_who_mark_down_all_films_reward_none(spark, tmp_path):
+    folder = write_inputs(tmp_path, **world(1, top_level=70))
+    found = models.core_assumption_verdicts(spark, folder).where("assumption_no = 4").first()
+    assert found[2:5] == ("rejected", "contradicted", "top_critics_reward_elevated")
+
+
+def test_without_films_no_assumption_has_data(spark, tmp_path):
+    verdicts = models.core_assumption_verdicts(spark, write_inputs(tmp_path))
+    assert rows_of(verdicts.select("verdict", "reason")) == [("rejected", "no data")] * 7
