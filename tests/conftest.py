@@ -30,6 +30,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def partitioned(spark: SparkSession) -> SparkSession:
+    """A session that keeps even a few rows in several partitions, as a cluster has them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -65,12 +65,17 @@ def write_table(path: Path, name: str, rows: Sequence[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(numbered, to_arrow_schema(SOURCES[name].schema)), path)
 
 
-def write_inputs(folder: Path, **tables: Sequence[dict]) -> str:
-    """Write a folder of all input tables. Those not given are empty, but for the genre list."""
+def write_inputs(folder: Path, parts: int = 1, **tables: Sequence[dict]) -> str:
+    """Write a folder of all input tables. Those not given are empty, but for the genre list.
+
+    With several `parts`, each table is a folder of so many files, to which its rows are dealt.
+    """
     genres = [dict(zip(schemas.GENRE_CODES.schema.names, genre)) for genre in TMDB_GENRES]
     for name in SOURCES:
-        rows = tables.get(name, genres if name == "genre_codes" else [])
-        write_table(folder / f"{name}.parquet", name, rows)
+        given, path = tables.get(name, genres * (name == "genre_codes")), folder / f"{name}.parquet"
+        rows = [{schemas.LINE_NO: line_no, **row} for line_no, row in enumerate(given, 1)]
+        for part in range(parts):
+            write_table(path / f"{part}.parquet" if parts > 1 else path, name, rows[part::parts])
     return str(folder)
 
 

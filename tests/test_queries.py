@@ -15,19 +15,22 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, samples, tmp_path_factory):
+def runs(request, spark, partitioned, samples, tmp_path_factory):
     """Run the selected cases several at a time, since a small job leaves most cores idle."""
     folders = {
         "sample": str(samples / "sf0.01"),
-        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.TABLES),
+        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), parts=3, **awkward.TABLES),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }
 
+    def result(name: str, data: str):
+        return QUERIES[name](partitioned if data == "awkward" else spark, folders[data])
+
     def compare(name: str, data: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[data]), name, folders[data])
+        assert_matches_sql(result(name, data), name, folders[data])
 
     def check_soundness(name: str) -> None:
-        few, none = (QUERIES[name](spark, folders[data]) for data in ("awkward", "empty"))
+        few, none = (result(name, data) for data in ("awkward", "empty"))
         assert few.dtypes == none.dtypes
         cells = [cell for table in (few, none) for row in rows_of(table) for cell in row]
         assert all(math.isfinite(cell) for cell in cells if isinstance(cell, float))
