@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame
 
     The text is the article's blocks in page order, joined by blank lines, with character references
     decoded and each run of white space as one space. Menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and reader comments are left out. `path` says where it was found.
+    adverts, forms, scripts, styles and reader comments are left out. `path` says where it was
+    found.
 
     A page that lacks its host's winning paths, or has no host, keeps its own best container, unless
     the host knows that as furniture. Null html is empty, and so is the text of a page without an

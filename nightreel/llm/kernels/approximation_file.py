@@ -72,7 +72,9 @@ class ApproximationFile:
     ) -> Found:
         """Read exact vectors by ascending lower bound, until the next one cannot be among `k`."""
         if self.vectors.dtype == np.int64:
-            lower, upper = (bound.clip(-_NEARLY_LARGEST, _NEARLY_LARGEST) for bound in (lower, upper))
+            lower, upper = (
+                bound.clip(-_NEARLY_LARGEST, _NEARLY_LARGEST) for bound in (lower, upper)
+            )
         if len(rows) > k:
             hopeful = lower <= np.partition(upper, k - 1)[k - 1]
             rows, lower = rows[hopeful], lower[hopeful]
@@ -107,4 +109,6 @@ def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     if exact.dtype != np.int64:
         return exact
     rough = vectors.astype(np.float64) @ query.astype(np.float64)
-    return np.where(np.abs(rough) < _NEARLY_LARGEST, exact, np.where(rough > 0, _LARGEST, -_LARGEST))
+    return np.where(
+        np.abs(rough) < _NEARLY_LARGEST, exact, np.where(rough > 0, _LARGEST, -_LARGEST)
+    )

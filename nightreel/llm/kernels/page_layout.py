@@ -233,7 +233,9 @@ class _Reader(HTMLParser):
             return False
         if element.is_header or element.is_suspect:
             return element.is_header or not (element.has_title and element.plain_size)
-        if element.tag in _CONTAINERS and element.first < len(self.blocks) and not element.has_title:
+        if element.has_title:
+            return False
+        if element.tag in _CONTAINERS and element.first < len(self.blocks):
             text, is_heading = self.blocks[element.first]
             if is_heading and len(text) < _LONGEST_LABEL and _FURNITURE_HEADING.fullmatch(text):
                 return True
@@ -241,7 +243,6 @@ class _Reader(HTMLParser):
             element.links >= _MENU_LINKS
             and (element.tag in _CONTAINERS or element.tag in _LISTS)
             and element.link_size >= _MENU_SHARE * (element.link_size + element.plain_size)
-            and not element.has_title
         )
 
     def _score(self, element: _Element) -> None:

@@ -48,7 +48,7 @@ def word_vectors(contexts: np.ndarray) -> np.ndarray:
 
 
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Each text's words and, for both kinds of row, their mean vector, variety and concentration."""
+    """Each text's length and, for both kinds of row, its mean vector, variety and repetition."""
     words = split_words(texts)
     kinds, pools = _rows(words), np.zeros((len(texts), FEATURES), np.float32)
     for pool, start, size in zip(pools, words.offsets, np.diff(words.offsets)):
@@ -63,7 +63,7 @@ def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
 
 
 def deviations(pools: np.ndarray, typical: np.ndarray) -> np.ndarray:
-    """How pools differ from a typical one. A few words say little, so short texts are drawn to it."""
+    """How pools differ from a typical one. A few words say little, and are drawn towards it."""
     sizes = pools[:, :1]
     return (pools - typical)[:, 1:] * np.sqrt(DIMENSIONS) * sizes / (sizes + _IMAGINED_WORDS)
 

@@ -1,4 +1,4 @@
-"""Score documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
+"""Score documents by n-grams with deleted interpolation (Jelinek and Mercer, 1980).
 
 A token's probability mixes a uniform one with the maximum-likelihood estimates of each order. The
 weights depend on how often the token's contexts were seen, in buckets by powers of two. They are
@@ -123,7 +123,8 @@ def _estimates(
     bucket = np.zeros(len(counts[0][chosen]), np.int64)
     for seen in contexts[1:]:
         bucket = bucket << _BUCKET_BITS | np.frexp(seen[chosen])[1]
-    return bucket, [top[chosen] / np.maximum(seen[chosen], 1) for top, seen in zip(counts, contexts)]
+    estimates = [top[chosen] / np.maximum(seen[chosen], 1) for top, seen in zip(counts, contexts)]
+    return bucket, estimates
 
 
 def _count_and_delete(block: Block, totals: list[np.ndarray], training: _Training) -> tasks.Columns:

@@ -101,9 +101,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     links = _anchored(_anchored(ends, anchors, "a", "a"), anchors, "b", "b")
     components = connected_components(links.unionByName(_links_in_tiles(tiles, nodes, similarity)))
 
-    rows = weighted.selectExpr(
-        "doc_id", "row_key", "node", "struct(doc_id IS NULL AS unnamed, doc_id, row_key, row) AS own"
-    )
+    preference = "struct(doc_id IS NULL AS unnamed, doc_id, row_key, row)"
+    rows = weighted.selectExpr("doc_id", "row_key", "node", f"{preference} AS own")
     anchored = _anchored(rows.where("node IS NOT NULL"), anchors, "node", "node")
     labelled = stored(_anchored(anchored, components.toDF("node", "anchor"), "node", "node"))
     classes = labelled.groupBy("node").agg(F.min("own").alias("best"), F.count("*").alias("size"))
@@ -161,8 +160,8 @@ def _weighted_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return *block.documents.flatten(), nodes, descriptions
 
     schema = (
-        "doc_id long, row_key string, node binary,"
-        " description struct<total: long, shared: long, rarity: double, size: long, shingles: binary>"
+        "doc_id long, row_key string, node binary, description"
+        " struct<total: long, shared: long, rarity: double, size: long, shingles: binary>"
     )
     weighted = blocks.map_with_totals([blocks.total(frequencies)], weigh, schema)
     return stored(weighted.withColumn("row", F.monotonically_increasing_id()))
@@ -221,7 +220,9 @@ def _links_to_centres(members: DataFrame, nodes: DataFrame, similarity: Similari
     sets = nodes.select("node", "total", "shingles")
     pairs = members.select("node", "centre").distinct()
     halves = skew_join(pairs, sets, ["node"], "inner").withColumn("other", F.col("centre.node"))
-    both = skew_join(halves, sets.toDF("other", "other_total", "other_shingles"), ["other"], "inner")
+    both = skew_join(
+        halves, sets.toDF("other", "other_total", "other_shingles"), ["other"], "inner"
+    )
     return stored(tasks.map_partitions(both, verify, pairs.schema))
 
 

@@ -1,8 +1,8 @@
 """Hierarchical multi-length packing of documents into training sequences.
 
-Documents are dealt by hash into pools of bounded size, which also mixes their sources. A pool routes
-each document to the smallest context size that holds it, packs each tier, fills the gaps of long
-windows from the shorter tiers, and groups windows of like attention cost into steps.
+Documents are dealt by hash into pools of bounded size, which also mixes their sources. A pool
+routes each document to the smallest context size that holds it, packs each tier, fills the gaps of
+long windows from the shorter tiers, and groups windows of like attention cost into steps.
 """
 
 from collections.abc import Iterator, Sequence

@@ -90,7 +90,7 @@ def _context_vectors(texts: DataFrame) -> np.ndarray:
         for batch in tasks.regrouped(batches):
             random_indexing.add_contexts(table, batch["text"])
         if table.any():
-            yield np.arange(_SLABS), [arrays.pack_signed(slab) for slab in table.reshape(_SLABS, -1)]
+            yield np.arange(_SLABS), [*map(arrays.pack_signed, table.reshape(_SLABS, -1))]
 
     def add(group: pa.Table) -> tasks.Columns:
         total = sum(arrays.unpack_signed(packed.as_py()) for packed in group["sums"])

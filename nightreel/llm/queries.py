@@ -45,9 +45,9 @@ WITH vectors AS (
     FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-    vec_id, score
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
 FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
 
@@ -154,4 +154,6 @@ def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' ids as wavelet matrices, and list what is read back from the files."""
     docs, target = read_table(spark, folder, "documents"), new_folder(spark, "tokens")
     store = write_tokens(docs, target, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

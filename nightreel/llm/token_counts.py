@@ -141,7 +141,9 @@ def _interval_join(
         token = np.minimum(whole, len(stops) - 1)
         inside, size = bounds - firsts[token], stops[token] - firsts[token]
         is_cut = (inside > 0) & (inside < size)
-        shares = {"first": 1, "middle": inside > size // 2, "last": 0, "proportional": inside / size}
+        shares = {
+            "first": 1, "middle": inside > size // 2, "last": 0, "proportional": inside / size
+        }
         return whole + is_cut * shares[rule], np.where(is_cut, token, -1)
 
     (earlier, entering), (so_far, leaving) = tokens_before(starts), tokens_before(ends)

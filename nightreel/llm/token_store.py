@@ -2,8 +2,8 @@
 
 A shard is one file, which holds its bit planes, their rank directory, its alphabet and its list of
 documents. The same bits give back whole documents, single tokens, counts and occurrences. Each file
-is a Parquet container of one row, so Spark commits it on any file system whatever tasks are retried,
-and the list of documents can be read without the planes.
+is a Parquet container of one row, so Spark commits it on any file system whatever tasks are
+retried, and the list of documents can be read without the planes.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -31,7 +31,8 @@ def top_matches(
 
     Both tables have `vec_id` and `embedding`. A query never finds a row with its own id, and ties
     go to the smaller id. For cosines, scale the vectors to unit length first. If both hold integers
-    the scores are exact integers, which saturate at the ends of 64 bits. Otherwise they are doubles.
+    the scores are exact integers, which saturate at the ends of 64 bits. Otherwise they are
+    doubles.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A shorter
     vector is padded with zeros. Each repeated row can be found, while a repeated query is answered
@@ -63,7 +64,9 @@ def top_matches(
         ).hint("merge"),
         ["i", "j"],
     )
-    found = tasks.map_partitions(tiles, search, f"query_id long, draw long, vec_id long, score {kind}")
+    found = tasks.map_partitions(
+        tiles, search, f"query_id long, draw long, vec_id long, score {kind}"
+    )
     best = top_per_group(found, ["query_id", "draw"], [F.desc("score"), "vec_id"], k, name="rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -89,5 +92,7 @@ def _blocks(
         data = encode(group["vec_id"].to_numpy(), matrix, group["draw"].to_numpy())
         return group["block"][:1], [data]
 
-    dealt = rows.selectExpr("*", "xxhash64(vec_id, vector) AS draw", f"pmod(draw, {blocks}) AS block")
+    dealt = rows.selectExpr(
+        "*", "xxhash64(vec_id, vector) AS draw", f"pmod(draw, {blocks}) AS block"
+    )
     return tasks.map_groups(dealt, ["block"], gather, "block long, data binary"), blocks

@@ -54,7 +54,9 @@ def test_remembered_chunks_give_the_ids_of_whole_texts(encoders, texts):
 @pytest.mark.parametrize("seed", range(8))
 def test_ranks_in_any_order_merge_lowest_and_leftmost_first(tmp_path, seed):
     draw = random.Random(seed)
-    spellings = [bytes(one) for size in range(2, 6) for one in itertools.product(b"ab", repeat=size)]
+    spellings = [
+        bytes(one) for size in range(2, 6) for one in itertools.product(b"ab", repeat=size)
+    ]
     tokens = [bytes([byte]) for byte in range(256)] + draw.sample(spellings, 40)
     lines = b"".join(b"%s %d\n" % (base64.b64encode(one), n) for n, one in enumerate(tokens))
     (tmp_path / "ranks").write_bytes(lines)

@@ -27,7 +27,9 @@ def own_choice(page: str) -> str:
 
 def extracted(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    found = extract_main_text(pages.selectExpr("*", "1 AS text", "1 AS host", "1 AS path")).collect()
+    found = extract_main_text(
+        pages.selectExpr("*", "1 AS text", "1 AS host", "1 AS path")
+    ).collect()
     assert all(row.n_chars == len(row.text) for row in found)
     return [(row.page_id, row.text) for row in found]
 
@@ -37,29 +39,32 @@ def extracted(spark, rows):
     [
         BODY,
         f"<title>x</title><header><h1>Site</h1>{NOISE}</header>{MENU}{BODY}<footer>{NOISE}",
-        f"<main><article>{BODY}</article><section id=comments><article>{NOISE * 9}</article></section>",
-        f"<div class=cookieNotice>{NOISE}</div><div>{BODY}</div><div role=complementary>{NOISE * 9}",
-        f"<article>{BODY}<div class='ad-slot'>{NOISE}</div><form>{NOISE}<input></form>{MENU}</article>",
+        f"<main><article>{BODY}</article><section id=comments><article>{NOISE * 9}</article>",
+        f"<div id=cookieNotice>{NOISE}</div><div>{BODY}</div><div role=complementary>{NOISE * 9}",
+        f"<article>{BODY}<div class='ad-slot'>{NOISE}</div><form>{NOISE}<input></form>{MENU}",
         f"<article>{BODY}<script>x='</p><p>y'</script><style>p{{}}</style><!-- <p>c --></article>",
         f"<article>{BODY}<p hidden>{NOISE}<p style='display: none'>{NOISE}<aside>{NOISE}</article>",
-        f"<form><div class=sidebar-layout><div class=a>{BODY}</div><div class=b>{NOISE}</div></div>",
+        f"<form><div class=sidebar-layout><div class=a>{BODY}</div><div class=b>{NOISE}</div>",
         f"<article>{BODY}<div class=z><h3>2 Comments:</h3><p>{NOISE}<p>{NOISE}</div></article>",
         f"<table><tr><td>{MENU}<td>{BODY}<td>{NOISE}</table>",
         "<div class=x><h1>Title</h1><div class=y><p>First paragraph of the story.<p>Second one.",
         "<div><h1>Title</h1><div>First paragraph of the story.</div><div>Second one.</div></div>",
         "<article><header><h1>Title</h1><p>By someone</p></header>"
         "<section><p>First <b>para</b>graph\n of<br>the&nbsp;story.</section><section>Second one.",
-        "<div><h1>Title</h1>First paragraph of <a href=x>the story</a>&#46;<br> <br>Second one.</div>",
+        "<div><h1>Title</h1>First paragraph of <a href=x>the story</a>&#46;<br> <br>Second one.",
     ],
 )
 def test_a_page_finds_its_own_article(page):
     assert own_choice(page) == TEXT
 
 
-FRAGMENTS = "<p> </p> <div> </div> <a> </a> <b> </b> <nav> </nav> <li> <td> <h1> <main> <br> <![x[ <!-- &#x < x"
+FRAGMENTS = [
+    *"<p> </p> <div> </div> <div/> <a> </a> <b> </b> <nav> </nav> <li> <td> <h1> <main>".split(),
+    *["<header>", "<span class=ad>", "<br>", "<![x[", "<!--", "&#x", "<", "x"],
+]
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "<header>", "<span class=ad>", "<div/>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_is_read(fragments):
     blocks, containers = read_layout("".join(fragments))
     assert all(0 <= one.first < one.end <= len(blocks) for one in containers)
@@ -73,10 +78,10 @@ def test_very_deep_and_very_long_pages_are_read_whole():
 def test_the_host_outvotes_a_page_whose_article_is_short_or_missing(spark):
     stories = [prose(n, 200).replace("\n", " ") for n in range(12)] + ["Short.", ""]
     rows = [
-        (n, f"https://One.example:80/{n}", f"<div class='k{n} m'><p>{story}</div><div class=q>{NOISE}")
+        (n, f"//One.example:80/{n}", f"<div class='k{n} m'><p>{story}</div><div class=q>{NOISE}")
         for n, story in enumerate(stories)
     ]
-    second_template = [(n, "//one.example/t", f"<section>{BODY}</section>") for n in (20, 21)]
+    second_template = [(n, "https://one.example", f"<section>{BODY}</section>") for n in (20, 21)]
     elsewhere = [(30, "http://two.example/", rows[12][2]), (31, None, rows[12][2])]
     assert own_choice(rows[12][2]) == NOISE
     assert_same_rows(
@@ -86,7 +91,9 @@ def test_the_host_outvotes_a_page_whose_article_is_short_or_missing(spark):
 
 
 def test_odd_rows_have_a_defined_text(spark):
-    rows = [(1, None, None), (2, "", ""), (None, "::", "😀 &lt;b&gt;"), *[(3, "a.example", BODY)] * 2]
+    rows = [
+        (1, None, None), (2, "", ""), (None, "::", "😀 &lt;b&gt;"), *[(3, "a.example", BODY)] * 2
+    ]
     assert_same_rows(extracted(spark, rows), [(1, ""), (2, ""), (None, "😀 <b>"), *[(3, TEXT)] * 2])
     assert extracted(spark, []) == []
 

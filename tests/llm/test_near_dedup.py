@@ -27,7 +27,9 @@ def crowded_rows():
     """A crowd around the threshold, a chain of small edits, a shared passage and exact copies."""
     draw, original, passage = random.Random(5), prose(1, 150), prose(2, 100)
     crowd = [edited(original, draw, draw.randint(1, 4), stock=2) for _ in range(120)]
-    chain = itertools.accumulate(range(40), lambda text, _: edited(text, draw, 2), initial=prose(3, 150))
+    chain = itertools.accumulate(
+        range(40), lambda text, _: edited(text, draw, 2), initial=prose(3, 150)
+    )
     quoting = [f"{passage} {prose(50 + n, 5 + n)}" for n in range(40)]
     texts = [*crowd, *chain, *quoting, *[prose(4, 60)] * 50, prose(4, 60).upper(), "one", "one two"]
     return [*ODD_ROWS, *plain_rows(40), *enumerate(texts, 1000)]

@@ -76,7 +76,9 @@ def test_odd_rows_are_packed_whole_whatever_their_partitioning(spark):
         for n, token in enumerate(np.frombuffer(piece.ids, "<u4").tolist())
     )
     encoded = [(doc_id, [*library_ids(WORDS, text), 2]) for doc_id, text in rows]
-    assert placed == Counter((key, len(ids), *one) for key, ids in encoded for one in enumerate(ids))
+    assert placed == Counter(
+        (key, len(ids), *one) for key, ids in encoded for one in enumerate(ids)
+    )
 
 
 def test_an_empty_table_has_no_sequences(spark):

@@ -31,7 +31,9 @@ def test_words_of_like_neighbours_get_like_vectors():
     texts = pa.array(["the cat sleeps", "the dog sleeps", "we ran home"])
     contexts = np.zeros((random_indexing.ROWS, random_indexing.DIMENSIONS), np.int64)
     random_indexing.add_contexts(contexts, texts)
-    pools = random_indexing.pooled(random_indexing.word_vectors(contexts), pa.array(["cat", "dog", "ran"]))
+    pools = random_indexing.pooled(
+        random_indexing.word_vectors(contexts), pa.array(["cat", "dog", "ran"])
+    )
     cat, dog, ran = pools[:, 1 : 1 + random_indexing.DIMENSIONS]
     assert cat @ dog > cat @ ran + 0.5
 
@@ -63,7 +65,9 @@ def test_unlabelled_texts_are_told_apart_and_odd_rows_get_a_score(spark, model):
 
     accepted = model.accepted(docs)
     assert accepted.columns == docs.columns
-    assert_same_rows(rows_of(accepted.select("doc_id")), [row[:1] for row in found if row.predicted])
+    assert_same_rows(
+        rows_of(accepted.select("doc_id")), [row[:1] for row in found if row.predicted]
+    )
 
 
 @pytest.mark.parametrize(

@@ -72,7 +72,9 @@ def test_fields_are_counted_as_parts_of_one_text(spark):
 def test_no_rows_and_no_spans_give_no_counts(spark):
     path = tokenizer_file(BYTES)
     assert rows_of(token_counts.count_by_section(documents(spark, []), path)) == []
-    assert rows_of(token_counts.count_by_span(documents(spark, [(1, "a")]), path, F.lit(None))) == []
+    assert rows_of(
+        token_counts.count_by_span(documents(spark, [(1, "a")]), path, F.lit(None))
+    ) == []
 
 
 def test_the_query_adds_up_to_each_document_without_a_shuffle(spark, samples):

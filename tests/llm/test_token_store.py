@@ -73,7 +73,9 @@ def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_
 
 def test_the_query_reads_every_document_back(spark, samples):
     expected, start = [], 0
-    for row in pq.read_table(samples / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pylist():
+    for row in pq.read_table(
+        samples / "sf0.001" / "documents.parquet"
+    ).sort_by("doc_id").to_pylist():
         ids = np.array([*library_ids(BYTES, row["text"]), 0], "<u4")
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)

@@ -56,7 +56,9 @@ def test_odd_vectors_take_no_part_or_are_padded(spark):
 def test_integer_scores_saturate(spark):
     table = table_of(spark, [(1, [2**40]), (2, [2**41]), (3, [2**42]), (4, [-(2**42)]), (5, [])])
     found = rows_of(top_matches(table, table.where("vec_id = 1"), 4))
-    assert [row[2:] for row in sorted(found)] == [(2, 2**63 - 1), (3, 2**63 - 1), (5, 0), (4, 1 - 2**63)]
+    assert [row[2:] for row in sorted(found)] == [
+        (2, 2**63 - 1), (3, 2**63 - 1), (5, 0), (4, 1 - 2**63)
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])], [(0, None)]])
