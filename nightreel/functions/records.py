@@ -81,7 +81,9 @@ def fields_by_header(
     split = records.withColumn("fields", F.explode_outer(F.array(split_fields(record, has_tabs))))
     places = {name: F.array_position("headers", header) - 1 for name, header in columns.items()}
     found = {name: F.get("fields", place.cast("int")) for name, place in places.items()}
-    return split.select(*kept, *(F.nullif(one, F.lit("")).alias(name) for name, one in found.items()))
+    return split.select(
+        *kept, *(F.nullif(one, F.lit("")).alias(name) for name, one in found.items())
+    )
 
 
 def _field(separator: str) -> str:

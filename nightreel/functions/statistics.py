@@ -37,7 +37,9 @@ def varies(value: ColumnOrName) -> Column:
 def moments(value: ColumnOrName) -> Column:
     """Aggregate the non-null values to a struct of their count, mean and sample variance."""
     variance = F.var_samp(value) * varies(value).cast("int")
-    return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), variance.alias("variance"))
+    return F.struct(
+        F.count(value).alias("n"), F.avg(value).alias("mean"), variance.alias("variance")
+    )
 
 
 def one_sample_t(sample: Column) -> Column:

@@ -36,8 +36,8 @@ def merge_deliveries(study: Study, warehouse: Warehouse) -> DataFrame:
     `deliveries_refused` lists every file that has been refused, with the reason.
     """
     study.check(*refresh.CATALOGUE_INPUTS, schemas.LANDED_FILES)
-    last = Run.latest(warehouse)
-    if not (last and last.is_finished and last.fingerprint == refresh.fingerprint(study, warehouse)):
+    last, current = Run.latest(warehouse), refresh.fingerprint(study, warehouse)
+    if not (last and last.is_finished and last.fingerprint == current):
         refresh.full_refresh(study, warehouse)
 
     ledger, arrivals = Ledger(warehouse), study.landed_files

@@ -1,8 +1,8 @@
 """Test the study's seven core assumptions.
 
 Each assumption makes claims of the form "this group's mean is higher than that of every rival
-group", or "is above zero". Each comparison is a one-sided Welch or one-sample test. An assumption is
-confirmed only if all its comparisons are significant, so it is as strong as the weakest one and
+group", or "is above zero". Each comparison is a one-sided Welch or one-sample test. An assumption
+is confirmed only if all its comparisons are significant, so it is as strong as the weakest one and
 needs no further correction.
 """
 
@@ -52,7 +52,9 @@ CLAIMS = (
     Claim(3, "audience_favourites_earn_more", "revenue", "audience favourite"),
     Claim(4, "prestige_bias", "top minus other critics' score", "elevated"),
     Claim(4, "top_critics_reward_elevated", "top minus other critics' score", "elevated", True),
-    Claim(4, "top_critics_penalise_mainstream", "other minus top critics' score", "mainstream", True),
+    Claim(
+        4, "top_critics_penalise_mainstream", "other minus top critics' score", "mainstream", True
+    ),
     Claim(5, "independents_return_more", "roi without extreme hits", "independent"),
     Claim(5, "majors_earn_more", "revenue", "major"),
     Claim(6, "events_shift_genres", "yearly change of the genre mix", "event starts"),

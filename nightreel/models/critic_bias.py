@@ -68,7 +68,9 @@ def critic_and_movie_effects(
     )
     # The system is diagonally dominant by `penalty`, so no error exceeds residual / penalty.
     with _partitioned(cells, 1 + totals["cells"] // _CELLS_PER_TASK) as (matrix, shares):
-        critics = _solve(matrix, critics.join(shares, "critic"), tolerance * penalty, max_iterations)
+        critics = _solve(
+            matrix, critics.join(shares, "critic"), tolerance * penalty, max_iterations
+        )
 
     leniency = skew_join(cells, critics.select("critic", "effect"), ["critic"], "inner")
     movies = summed("movie", leniency.withColumn("explained", F.expr("n * effect")), "explained")

@@ -1,4 +1,4 @@
-"""Extend the analyst's subgenre labels to every film, by naive Bayes on overview, genres and decade.
+"""Extend subgenre labels to every film, by naive Bayes on overview, genres and decade.
 
 The model is a table of counts, so it takes any vocabulary and any set of labels. Films are dealt
 into folds, and a film is predicted from the counts of the other folds. Its confidence is how often
@@ -28,7 +28,9 @@ def predicted_subgenres(clean: DataFrame, labels: DataFrame) -> DataFrame:
     The last two are null only if no other fold has a labelled film. Of several labels for one film
     the first in code point order counts.
     """
-    by_hand = labels.groupBy(F.col("film_id").alias("id")).agg(F.min("subgenre").alias("hand_label"))
+    by_hand = labels.groupBy(F.col("film_id").alias("id")).agg(
+        F.min("subgenre").alias("hand_label")
+    )
     # Every film has the empty term, whose counts are therefore those of the labels themselves.
     facts = F.concat(pipe_list("genre_ids"), F.array(decade_label("release_date"), F.lit("")))
     films = materialize(
@@ -47,7 +49,9 @@ def predicted_subgenres(clean: DataFrame, labels: DataFrame) -> DataFrame:
     )
     own = skew_join(guesses.where("left_out = fold"), record, ["left_out", "clarity"], "left")
     return films.select("id", "hand_label").join(
-        own.selectExpr("id", "label AS predicted_subgenre", "coalesce(confidence, 0.5D) AS confidence"),
+        own.selectExpr(
+            "id", "label AS predicted_subgenre", "coalesce(confidence, 0.5D) AS confidence"
+        ),
         "id",
         "left",
     )
@@ -68,14 +72,16 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _guesses(films: DataFrame) -> DataFrame:
-    """Each film's best `label` without its fold, and a labelled one's without any second fold too."""
+    """Each film's best `label` without its fold, and a labelled one's without each other too."""
     terms = films.selectExpr("id", "hand_label", "fold", "explode(terms) AS term")
     per_fold = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(FOLDS)))
     labelled = terms.where("hand_label IS NOT NULL").withColumnRenamed("hand_label", "label")
     with_label = labelled.groupBy("term", "label").agg(per_fold.alias("both"))
     with_term = labelled.groupBy("term").agg(per_fold.alias("with_term"))
     counts = materialize(skew_join(with_label, with_term, ["term"], "inner"))
-    sizes = counts.where("term = ''").selectExpr("label", "both AS with_label", "with_term AS films")
+    sizes = counts.where("term = ''").selectExpr(
+        "label", "both AS with_label", "with_term AS films"
+    )
 
     def seen(name: str) -> str:
         return " + ".join(f"IF({n} IN (fold, left_out), 0, {name}[{n}])" for n in range(FOLDS))
@@ -94,6 +100,8 @@ def _guesses(films: DataFrame) -> DataFrame:
         .agg(F.expr(f"-sum(CAST({gain} AS DECIMAL(18, 9))) AS cost"))
         .groupBy(film)
         .agg(F.expr("sort_array(collect_list((cost, label))) AS ranking"))
-        .selectExpr(*film, "ranking[0].label AS label", "get(ranking, 1).cost - ranking[0].cost AS lead")
+        .selectExpr(
+            *film, "ranking[0].label AS label", "get(ranking, 1).cost - ranking[0].cost AS lead"
+        )
         .withColumn("clarity", F.expr(clarity))
     )

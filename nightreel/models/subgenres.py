@@ -18,6 +18,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightreel.functions.literals import literal
 from nightreel.functions.shipping import shipped
 from nightreel.functions.text import words
 from nightreel.operators.dedup import distinct_keys
@@ -60,7 +61,7 @@ def overview_subgenres(films: DataFrame, subgenres: int | None = None, seed: int
 
 
 def _with_words(films: DataFrame) -> DataFrame:
-    stop_words = F.split(F.lit(" ".join(["", *StopWordsRemover.loadDefaultStopWords("english")])), " ")
+    stop_words = literal(["", *StopWordsRemover.loadDefaultStopWords("english")], "array<string>")
     return films.withColumn("words", F.array_except(words("overview"), stop_words)).withColumn(
         "slots", F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS)))
     )
@@ -167,7 +168,9 @@ def _names(assigned: DataFrame) -> DataFrame:
         .select("subgenre_id", F.explode("words").alias("word"))
         .groupBy("subgenre_id", "word")
         .count()
-        .withColumn("typicality", F.expr("count * pow(count / sum(count) OVER (PARTITION BY word), 3)"))
+        .withColumn(
+            "typicality", F.expr("count * pow(count / sum(count) OVER (PARTITION BY word), 3)")
+        )
     )
     best = top_per_group(counts, ["subgenre_id"], [F.desc("typicality"), "word"], LABEL_WORDS)
     name = "array_join(sort_array(collect_list((place, word))).word, ', ') AS subgenre"

@@ -6,13 +6,13 @@ subsequence of length L, their score is 200 L / (m + n), from 0 to 100.
 This is a prefix-filter join in the manner of Vernica, Carey and Li (2010). It misses no match:
 
 1. Each side is reduced to its distinct texts, so copies of a text cost nothing.
-2. Equal texts are joined first. The others are sought at falling thresholds, each of which gets only
-   the texts that the one above has left, since a higher threshold is far more selective.
+2. Equal texts are joined first. The others are sought at falling thresholds, each of which gets
+   only the texts that the one above has left, since a higher threshold is far more selective.
 3. A threshold lets a text spare only so many letters. So the two rarest letters that a match has in
    common are among the rarest few of each text. A second "e" counts as a letter of its own.
 4. Texts are shuffled by the first of the two, salted on both sides into tiles of bounded size.
-5. A tile joins its texts on the second, and on lengths that can spare all rarer letters. That leaves
-   a small share of all pairs to test. Only each text's best partner leaves the task.
+5. A tile joins its texts on the second, and on lengths that can spare all rarer letters. That
+   leaves a small share of all pairs to test. Only each text's best partner leaves the task.
 """
 
 import logging
@@ -84,7 +84,7 @@ def best_match_join(
         tie_break: columns of `right`; among equal scores the smallest values win.
         keys: columns of both sides that must be equal.
         tile_rows: about how many texts of each side may meet in one tile.
-        cascade_pairs: from so many pairs of distinct texts on, higher thresholds pay for their jobs.
+        cascade_pairs: from so many pairs of distinct texts on, easier matches are sought first.
     """
     if not 0 < min_score <= 100:
         raise ValueError(f"min_score must be from 1 to 100, not {min_score}")
@@ -198,7 +198,9 @@ def _tiled(probes: DataFrame, keys: Sequence[str], tile_rows: int, may_overflow:
         per_key = probes.groupBy("_letter", *keys).agg(
             F.expr("sum(_rows * int(_is_left)) AS seekers"), F.sum("_rows").alias("rows")
         )
-        shares = (F.expr(f"1 + max({one}) div {tile_rows:d}") for one in ("seekers", "rows - seekers"))
+        shares = (
+            F.expr(f"1 + max({one}) div {tile_rows:d}") for one in ("seekers", "rows - seekers")
+        )
         *grid, rows = _per_slot(per_key, *shares, F.sum("rows"))
         dealt = sum(count * max(sides) for count, *sides in zip(rows, *grid))
         tasks = min(max(tasks, dealt // _ROWS_PER_TASK), _MAX_TASKS)

@@ -43,7 +43,7 @@ def many_to_many_join(
     join to a billion rows. Here both sides are counted per key first. The pairs of a heavy key are
     dealt into a grid of cells, with about `cell_rows` of each side, and the cells over many tasks.
     """
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.select(*keys, F.expr("true AS _is_left")).union(right.select(*keys, F.lit(False)))
     grids, found = materialize_and_measure(
         sides.dropna()
         .groupBy(*keys)
@@ -70,8 +70,8 @@ def many_to_many_join(
         )
 
     heavy = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), cell)
-    light = skew_join(*(without_partner(side, grids, *keys) for side in (left, right)), keys, "left")
-    return light.unionByName(heavy.drop("_row", "_column"))
+    light = [without_partner(side, grids, *keys) for side in (left, right)]
+    return skew_join(*light, keys, "left").unionByName(heavy.drop("_row", "_column"))
 
 
 def with_partner(table: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:

@@ -164,7 +164,8 @@ class _Ranking:
         is_long, common = self._size[left] > 64, np.zeros(len(left), np.int64)
         pairs = np.flatnonzero(~is_long)
         pairs = pairs[np.argsort(self._size[right[pairs]], kind="stable")]
-        ours, theirs, sizes = 128 * left[pairs], self._starts[right[pairs]], self._size[right[pairs]]
+        ours, theirs = 128 * left[pairs], self._starts[right[pairs]]
+        sizes = self._size[right[pairs]]
         unmatched = ~np.zeros(len(pairs), np.uint64)
         for step, first in enumerate(sizes.searchsorted(np.arange(sizes.max(initial=0)), "right")):
             matched = going = unmatched[first:]

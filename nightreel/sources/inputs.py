@@ -82,7 +82,9 @@ class Inputs:
 
     def _read_json_lines(self, path: str, source: Source) -> DataFrame:
         """The source's columns that at least one record has a key for."""
-        keys = self.spark.read.text(path).select(F.explode(F.json_object_keys("value")).alias("key"))
+        keys = self.spark.read.text(path).select(
+            F.explode(F.json_object_keys("value")).alias("key")
+        )
         found = keys.where(F.col("key").isin(source.schema.names)).distinct().collect()
         table = self.spark.read.json(path, source.schema, mode="FAILFAST")
         return table.select([row["key"] for row in found])

@@ -55,18 +55,19 @@ class UnpackedFiles:
         empty or absent field is null. `only_complete` skips files without a required column.
         """
         source, blocks = FEEDS[feed], self._blocks.where(F.col("feed") == feed)
-        columns = {
-            name: header for name, header in source.file_headers.items() if name not in source.optional
-        }
+        headers = source.file_headers
+        columns = {name: headers[name] for name in headers if name not in source.optional}
         files = _described_files(blocks).where(
             "status = 'ok'" if only_complete else "status <> 'unreadable'"
         )
         has_tabs = records.is_tab_separated("file_name")
         text = records.decoded("block", F.expr("encoding = 'utf-8'"))
+        earlier = F.expr("reduce(slice(counts, 1, block_no), 0L, (total, more) -> total + more)")
+        found = F.posexplode(records.split_records(text, has_tabs)).alias("place", "record")
         rows = (
             skew_join(blocks.select("file_no", "block_no", "block"), files, ["file_no"], "inner")
-            .withColumn("earlier", F.expr("reduce(slice(counts, 1, block_no), 0L, (n, m) -> n + m)"))
-            .select("*", F.posexplode(records.split_records(text, has_tabs)).alias("place", "record"))
+            .withColumn("earlier", earlier)
+            .select("*", found)
             .withColumn("record_no", F.expr("earlier + place"))
             .where("record_no > 0")
         )
@@ -115,7 +116,8 @@ def _described_files(blocks: DataFrame) -> DataFrame:
             "headers",
             "counts",
             "missing_columns",
-            "IF(header IS NULL, 'unreadable', IF(missing_columns = '', 'ok', 'missing_columns')) status",
+            "CASE WHEN header IS NULL THEN 'unreadable' WHEN missing_columns = '' THEN 'ok'"
+            " ELSE 'missing_columns' END AS status",
             "IF(header IS NULL, NULL, IF(is_utf8, 'utf-8', 'latin-1')) AS encoding",
             "IF(header IS NULL, NULL, records - 1) AS records",
         )

@@ -34,7 +34,9 @@ class Ledger:
     def add(self, records: Mapping[str, DataFrame], file_list: DataFrame) -> None:
         """Store one more batch."""
         batch, save = f"{len(self.batches):08d}", self.warehouse.save
-        writes = (partial(save, f"{_FOLDER}/{batch}/{feed}", rows) for feed, rows in records.items())
+        writes = (
+            partial(save, f"{_FOLDER}/{batch}/{feed}", rows) for feed, rows in records.items()
+        )
         side_by_side(self.warehouse.spark, writes)
         save(f"{_FOLDER}/{batch}/{FILES}", file_list)
         self.batches.append(batch)

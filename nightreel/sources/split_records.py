@@ -1,4 +1,4 @@
-"""Find the records of delimited files of any size in one parallel pass, line breaks in quotes and all.
+"""Find the records of delimited files in one parallel pass, even with line breaks in quotes.
 
 A task cannot know whether its split starts inside a quoted field, so it follows both cases. One row
 per split then settles which is true. Only the records at the start of a split, up to where the two

@@ -45,7 +45,9 @@ class Warehouse:
 
     def is_stale(self, name: str, sources: Sequence[str]) -> bool:
         """Whether one of the tables that this one is made from has been written since."""
-        written = (files.describe(self.spark, self.path(one, "_SUCCESS")) for one in (name, *sources))
+        written = (
+            files.describe(self.spark, self.path(one, "_SUCCESS")) for one in (name, *sources)
+        )
         own, *others = (marker.modified for marker in written)
         return own < max(others)
 

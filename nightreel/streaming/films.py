@@ -139,7 +139,9 @@ def _first_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 @shipped
-def _exchange(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _exchange(
+    _: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Keep a shelf's first rows. Yield the financial ones that go, with sign -1, and that come."""
     kept = np.frombuffer(state.get[0] if state.exists else b"", _KEPT_FILM)
     for frame in arrivals:

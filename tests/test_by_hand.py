@@ -104,7 +104,9 @@ TABLES = {
         answer(1, 1, '{"budget": 1}', status=500),
         answer(2, 1, '{"budget": 2'),
         answer(4, 1, '{"budget": 4}'),
-        answer(3, 1, '{"runtime": 90, "spoken_languages": [{"iso_639_1": ""}, {"iso_639_1": "en"}]}'),
+        answer(
+            3, 1, '{"runtime": 90, "spoken_languages": [{"iso_639_1": ""}, {"iso_639_1": "en"}]}'
+        ),
         answer(5, 2, r'{"production_companies": [{"name": "é"}, {}, {"name": "é"}], "budget": 5}'),
         answer(6, 3, "[]"),
     ],
@@ -250,7 +252,9 @@ EXPECTED = {
     ),
     "roi_by_tier_and_decade": (
         f"decade budget_tier {RETURNS}",
-        [("1990s", "micro", *ALPHA), ("2000s", "micro", 2, 9975.0, 1, -50.0), ("2010s", "low", *DELTA)],
+        [("1990s", "micro", *ALPHA), (
+            "2000s", "micro", 2, 9975.0, 1, -50.0
+        ), ("2010s", "low", *DELTA)],
     ),
     "roi_by_genre_and_tier": (
         f"genre_name budget_tier {RETURNS}",
@@ -263,7 +267,9 @@ EXPECTED = {
         ],
     ),
     "tier_risk_profile": ("*", [("micro", 3, 1, 1, 100 / 3, 100 / 3), ("low", 1, 0, 0, 0.0, 0.0)]),
-    "micro_winners_vs_losers": ("*", [("winner", 1, 8.0, 50.0, 0.0), ("loser", 1, None, 50.0, None)]),
+    "micro_winners_vs_losers": (
+        "*", [("winner", 1, 8.0, 50.0, 0.0), ("loser", 1, None, 50.0, None)]
+    ),
     "release_month_performance": (
         f"release_month {RETURNS} avg_revenue adjusted_avg_revenue",
         [
@@ -350,7 +356,9 @@ EXPECTED = {
     "tag_density": ("*", [(7, 10, 6, 4, 1, 11 / 7, 4 / 7)]),
     "subgenre_cycles": (
         "decade genre_name films baseline_pct lift",
-        [("1990s", "Drama", 1, 50.0, 2.0), *((f"20{n}0s", "Thriller", 1, 50.0, 2.0) for n in (0, 1))],
+        [("1990s", "Drama", 1, 50.0, 2.0), *(
+            (f"20{n}0s", "Thriller", 1, 50.0, 2.0) for n in (0, 1)
+        )],
     ),
     "timeline_overlay": ("decade event_id", [("1990s", None), ("2000s", 1), ("2010s", 1)]),
     "production_geography": (

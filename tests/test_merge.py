@@ -24,6 +24,7 @@ from tests.support import (
 from tests.test_deliveries import film_file
 
 TITLES = "tconst,primaryTitle,startYear,genres\n"
+RATINGS = b"tconst,averageRating,numVotes\ntt3,1,1\ntt3,6.5,100\ntt9,6.5,100\n"
 REVIEWS = b"id,creationDate,isTopCritic,originalScore\none,,True,B\none,,True,B\nunlisted,,,\n"
 DELIVERED_REVIEW = {"id": "one", "is_top_critic": "True", "original_score": "B"}
 
@@ -41,7 +42,7 @@ FILES = [
     ("w.csv", "tmdb_films", film_file(film(3), film(4, budget="much"))),
     ("v.csv", "tmdb_films", film_file(film(2, title="Later"))),
     ("u.csv", "imdb_basics", f"{TITLES}tt3,Film 2,2001,Horror\n\\N,None,2001,Horror\n".encode()),
-    ("t.csv", "imdb_ratings", b"tconst,averageRating,numVotes\ntt3,1,1\ntt3,6.5,100\ntt9,6.5,100\n"),
+    ("t.csv", "imdb_ratings", RATINGS),
     ("s.csv", "rt_reviews", REVIEWS),
     ("r.csv", "rt_reviews", b""),
 ]
@@ -62,7 +63,9 @@ def test_merges_with_a_stop_between_end_like_a_refresh(spark, tmp_path, warehous
 
     def merged(count: int) -> dict:
         rows = [
-            {"file_name": name, "feed": feed, "file_bytes": content, "landed_at": datetime(2026, 1, day)}
+            {"file_name": name, "feed": feed, "file_bytes": content, "landed_at": datetime(
+                2026, 1, day
+            )}
             for day, (name, feed, content) in enumerate(FILES[:count], 1)
         ]
         write_table(tmp_path / "inputs" / "landed_files.parquet", "landed_files", rows)
@@ -80,7 +83,9 @@ def test_merges_with_a_stop_between_end_like_a_refresh(spark, tmp_path, warehous
     counts = merged(len(FILES))
     assert merged(len(FILES)) == counts
     assert (counts["rt_reviews"], counts["imdb_ratings"], len(counts)) == ((1, 5), (2, 1), 14)
-    assert {row["file_name"]: row["reason"] for row in exported(warehouse, "deliveries_refused")} == {
+    assert {
+        row["file_name"]: row["reason"] for row in exported(warehouse, "deliveries_refused")
+    } == {
         "w.csv": "record 2: malformed budget",
         "r.csv": "empty or broken",
     }
@@ -105,4 +110,6 @@ def test_a_dump_keeps_its_header_and_text(spark, tmp_path, warehouse, monkeypatc
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     assert cli.main(["convert", str(basics), str(ratings), warehouse.root]) == 0
     assert [row["reason"] for row in exported(warehouse, "imdb_dumps_unreadable")] == ["empty"]
-    assert sorted(row["note"] for row in exported(warehouse, "imdb_basics_converted")) == ["\\N", "x"]
+    assert sorted(
+        row["note"] for row in exported(warehouse, "imdb_basics_converted")
+    ) == ["\\N", "x"]

@@ -202,23 +202,31 @@ def test_planted_subgenres_are_found_and_named(spark, tmp_path):
 
 
 def test_a_rare_subgenre_is_found_among_more_than_a_thousand_theme_words(spark, tmp_path):
-    draw, themes = random.Random(2), [4 if number % 20 == 0 else number % 4 for number in range(4000)]
+    draw, themes = random.Random(2), [
+        4 if number % 20 == 0 else number % 4 for number in range(4000)
+    ]
     stock = [["".join(draw.choices("bcdfgklmnp", k=8)) for _ in range(260)] for _ in range(5)]
-    films = [film(n, overview=" ".join(draw.sample(stock[one], 12))) for n, one in enumerate(themes)]
+    films = [
+        film(n, overview=" ".join(draw.sample(stock[one], 12))) for n, one in enumerate(themes)
+    ]
     found = models.overview_subgenre_discovery(spark, write_inputs(tmp_path, tmdb_films=films))
     groups = {(themes[row.id], row.subgenre_id) for row in found.collect()}
     assert sorted(subgenre for _, subgenre in groups) == list(range(5))
 
 
 def test_discovered_subgenres_agree_with_the_hand_labels(spark, sample):
-    found = models.overview_subgenre_discovery(spark, sample).selectExpr("id film_id", "subgenre_id")
+    found = models.overview_subgenre_discovery(spark, sample).selectExpr(
+        "id film_id", "subgenre_id"
+    )
     both = found.join(Study(spark, sample).subgenre_labels, "film_id").dropna().toPandas()
     overlap = pd.crosstab(both["subgenre_id"], both["subgenre"])
     assert len(overlap) == 6 and overlap.max(axis=1).sum() > 0.88 * len(both)
 
 
 def test_hand_labels_are_extended_accurately_and_with_honest_confidence(spark, sample, warehouse):
-    found = models.film_subgenre_classifier(spark, sample, warehouse.root).toPandas().set_index("id")
+    found = models.film_subgenre_classifier(
+        spark, sample, warehouse.root
+    ).toPandas().set_index("id")
     clean = Study(spark, sample).films_clean.toPandas().set_index("id")
     assert sorted(found.index) == sorted(clean.index) and found["confidence"].between(0, 1).all()
     judged = found.dropna().join(clean["overview"].dropna(), how="inner")
@@ -232,7 +240,9 @@ def test_a_film_is_predicted_without_its_own_label(spark, sample):
     study = Study(spark, sample)
     before = predicted_subgenres(study.films_clean, study.subgenre_labels).dropna().first()
     changed = F.expr(f"IF(film_id = {before.id}, 'other', subgenre)")
-    after = predicted_subgenres(study.films_clean, study.subgenre_labels.withColumn("subgenre", changed))
+    after = predicted_subgenres(
+        study.films_clean, study.subgenre_labels.withColumn("subgenre", changed)
+    )
     assert after.where(f"id = {before.id}").first() == (before.id, "other", *before[2:])
 
 

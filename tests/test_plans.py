@@ -103,10 +103,14 @@ def test_the_view_spreads_the_pairs_of_a_stock_title_over_many_tasks(spark, tmp_
         tmp_path,
         tmdb_films=[film(-1), *(film(number, title="Dracula") for number in namesakes)],
         imdb_title_basics=[imdb_title(f"tt{number}", "Dracula") for number in namesakes],
-        imdb_title_ratings=[imdb_rating(f"tt{number}", num_votes=str(number)) for number in namesakes],
+        imdb_title_ratings=[
+            imdb_rating(f"tt{number}", num_votes=str(number)) for number in namesakes
+        ],
     )
     view = QUERIES["films_combined_view"](spark, folder)
-    tasks = view.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(id * imdb_vote_count)"))
+    tasks = view.groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.expr("sum(id * imdb_vote_count)")
+    )
     _, sizes, products = zip(*tasks.collect())
     assert (sum(sizes), sum(filter(None, products))) == (8000**2 + 1, sum(namesakes) ** 2)
     assert len(sizes) > 10 and max(sizes) < sum(sizes) / 5

@@ -118,7 +118,9 @@ def test_records_with_line_breaks_may_cross_splits(
 
 
 @pytest.mark.parametrize("split_size", ["1k", "128m"])
-def test_any_line_ends_read_as_python_reads_them_at_any_size(spark, configure, tmp_path, split_size):
+def test_any_line_ends_read_as_python_reads_them_at_any_size(
+    spark, configure, tmp_path, split_size
+):
     configure({"spark.sql.files.maxPartitionBytes": split_size})
     draw, folder, expected = random.Random(11), tmp_path / "rt_movie_listings.csv", []
     folder.mkdir()

@@ -125,7 +125,9 @@ def test_a_movie_that_is_listed_late_has_its_earlier_reviews(
     spark, tmp_path, warehouse, broadcast_bytes
 ):
     for number, listed in enumerate(["('a')", "('a'), ('b')"]):
-        deliver(str(tmp_path), "rt_critic_reviews", number, [review(one, str(number)) for one in "abc"])
+        deliver(
+            str(tmp_path), "rt_critic_reviews", number, [review(one, str(number)) for one in "abc"]
+        )
         arrivals = Study(spark, str(tmp_path)).inputs.stream(schemas.RT_CRITIC_REVIEWS)
         allowlist = Allowlist.of(spark.sql(f"VALUES {listed} AS ids(rt_id)"), broadcast_bytes)
         figures = reviews.running_tomatometer(arrivals, allowlist, warehouse).catch_up()
