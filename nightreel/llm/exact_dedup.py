@@ -6,6 +6,8 @@ to a comparison of its bytes. Every other text is certainly unique.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
-from nightreel.llm.kernels.arrays import changes
 from nightreel.llm.kernels.quotient_filter import QuotientFilter
 from nightreel.llm.storage import stored
 from nightreel.operators.joins import Allowlist, skew_join
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+# A filter is split into at most so many shards at once, so that none of them is tiny.
+FAN_OUT = 256
+
 _FILTER_ENTRIES = 1 << 20
+_FILTERS = "shard long, filter binary"
 
 
 def copy_groups(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
@@ -94,23 +99,32 @@ def _preference(tie_break: Column) -> Column:
 def _repeated_fingerprints(texts: DataFrame, bits: int) -> Allowlist:
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, tasks.parts_for(texts.count(), _FILTER_ENTRIES))
+    levels = tasks.fan_out_levels(shards, FAN_OUT)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for fingerprints in _gathered(batches):
-            shard = fingerprints % np.uint64(shards)
-            order = np.argsort(shard)
-            starts = np.flatnonzero(changes(shard[order]))
-            parts = np.split(fingerprints[order], starts[1:])
-            yield shard[order[starts]], [QuotientFilter.of(part, bits).to_bytes() for part in parts]
-
-    def merge(shard: pa.Table) -> tasks.Columns:
-        filters = [QuotientFilter.from_bytes(data) for data in shard["filter"].to_pylist()]
-        fingerprints, counts = QuotientFilter.merged(filters).entries()
+        return (_sharded(QuotientFilter.of(lot, bits), levels[0]) for lot in _gathered(batches))
+
+    def reshard(finer: int, group: pa.Table) -> tasks.Columns:
+        return _sharded(_merged(group), finer)
+
+    def repeated(shard: pa.Table) -> tasks.Columns:
+        fingerprints, counts = _merged(shard).entries()
         return [fingerprints[counts > 1].view(np.int64)]
 
-    fingerprints = texts.select(_fingerprint(bits))
-    filters = tasks.map_partitions(fingerprints, build, "shard long, filter binary")
-    return Allowlist.of(tasks.map_groups(filters, ["shard"], merge, "fingerprint long"))
+    filters = tasks.map_partitions(texts.select(_fingerprint(bits)), build, _FILTERS)
+    for coarser, finer in pairwise(levels):
+        teams = filters.withColumn("team", F.pmod(F.hash("filter"), F.lit(levels[-1] // coarser)))
+        filters = tasks.map_groups(teams, ["shard", "team"], partial(reshard, finer), _FILTERS)
+    return Allowlist.of(tasks.map_groups(filters, ["shard"], repeated, "fingerprint long"))
+
+
+def _sharded(whole: QuotientFilter, shards: int) -> tasks.Columns:
+    parts = whole.split(shards)
+    return list(parts), [part.to_bytes() for part in parts.values()]
+
+
+def _merged(group: pa.Table) -> QuotientFilter:
+    return QuotientFilter.merged([*map(QuotientFilter.from_bytes, group["filter"].to_pylist())])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

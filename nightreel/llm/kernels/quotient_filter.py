@@ -85,6 +85,14 @@ class QuotientFilter:
         quotients = homes[run[heads]].astype(np.uint64) << np.uint64(self.remainder_bits)
         return quotients | contents[heads], counts.astype(np.int64)
 
+    def split(self, shards: int) -> dict[int, "QuotientFilter"]:
+        """A filter for each remainder that some fingerprint leaves when divided by `shards`."""
+        keys, counts = self.entries()
+        shard, bits = keys % np.uint64(shards), self.quotient_bits + self.remainder_bits
+        order = np.argsort(shard, kind="stable")
+        parts = np.split(order, np.flatnonzero(changes(shard[order])))[1:]
+        return {int(shard[one[0]]): self._of_sorted(keys[one], counts[one], bits) for one in parts}
+
     def to_bytes(self) -> bytes:
         """The three bit vectors, then as many bytes of each slot as a remainder needs."""
         header = struct.pack(_HEADER, self.quotient_bits, self.remainder_bits, len(self.slots))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
 from nightreel.llm.kernels import arrays
-from nightreel.llm.ngram_counts import BLOCK_BYTES, Block, WordBlocks
+from nightreel.llm.ngram_counts import Block, Sizes, WordBlocks
 from nightreel.llm.storage import stored
 
 MAX_ORDER = 4
@@ -56,7 +56,7 @@ class ScoredCorpus:
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, order: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, held_out: Column, order: int = 3, sizes: Sizes = Sizes()
 ) -> ScoredCorpus:
     """Train on all documents that are not `held_out`, and score every document.
 
@@ -71,7 +71,7 @@ def score_documents(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     texts = tasks.texts_of(docs, held_out.eqNullSafe(True).alias("held_out"))
-    blocks = WordBlocks(texts, pc.ascii_lower, block_bytes)
+    blocks = WordBlocks(texts, pc.ascii_lower, sizes)
     totals = [blocks.total(_tally(size)) for size in range(1, order + 1)]
     training = _Training(*_training_size(blocks), totals[0].distinct + 1)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from nightreel.llm import tasks
 from nightreel.llm.kernels import arrays
 from nightreel.llm.kernels.weighted_minhash import Sampler, WeightedSet, is_similar, spanning_links
-from nightreel.llm.ngram_counts import BLOCK_BYTES, Block, WordBlocks
+from nightreel.llm.ngram_counts import Block, Sizes, WordBlocks
 from nightreel.llm.storage import stored
 from nightreel.operators.components import connected_components
 from nightreel.operators.joins import Allowlist, skew_join
@@ -41,8 +41,8 @@ class Similarity:
     usual smoothed IDF, under which a thousand near copies devalue the very shingles that they
     share. The default discounts only shingles that are common in the corpus as a whole.
 
-    A pair at the default threshold shares none of the default bands once in 20,000 times. The two
-    sizes bound what a task holds, and change no result.
+    A pair at the default threshold shares none of the default bands once in 20,000 times. The last
+    two fields bound what a task holds, and change no result.
     """
 
     threshold: float = 0.8
@@ -50,7 +50,7 @@ class Similarity:
     idf_smoothing: float = 0.05
     bands: int = 25
     band_rows: int = 5
-    block_bytes: int = BLOCK_BYTES
+    sizes: Sizes = Sizes()
     tile_shingles: int = 1 << 18
 
     def __post_init__(self) -> None:
@@ -134,7 +134,7 @@ def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _weighted_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row with its `node`, unless it is unique. A block describes each of its nodes once."""
     texts = tasks.texts_of(docs).select("*", _row_key())
-    blocks = WordBlocks(texts, pc.utf8_lower, similarity.block_bytes)
+    blocks = WordBlocks(texts, pc.utf8_lower, similarity.sizes)
     documents = blocks.n_documents
 
     def frequencies(block: Block) -> tuple[np.ndarray, np.ndarray]:

@@ -3,32 +3,46 @@
 A row per n-gram would make a shuffle many times the corpus. Instead the texts are split once into
 stored blocks of words. Each block sends its distinct keys, summed up and compressed, to the ranges
 of the key space. Each range adds up what it gets and answers every block with the totals alone, in
-the order in which it was asked. A key in every document thus costs one entry per block.
+the order in which it was asked. A key in every document thus costs one entry per block. Where
+there are too many ranges for each to get a sizeable part of a block, relays add up the questions of
+many blocks about a wide range and ask the finer ranges in their turn.
 
 Keys have 64 bits. Two n-grams that share one are counted together, which among a trillion distinct
 n-grams happens to one in twenty million.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
 from nightreel.llm.kernels import arrays
 from nightreel.llm.kernels.words import split_words
-from nightreel.llm.storage import stored_with_sums
-
-BLOCK_BYTES = 8 << 20
-RANGE_KEYS = 2 << 20
+from nightreel.llm.storage import stored, stored_with_sums
 
+_QUESTION = "asker long, key_range long, keys binary, counts binary"
+_ANSWER = "asker long, key_range long, totals binary, n_keys long"
 _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """What one task holds and sends. No result depends on these.
+
+    With the defaults, there is no relay up to 8 billion words and one level up to 35 trillion.
+    """
+
+    block_bytes: int = 8 << 20
+    range_keys: int = 2 << 20
+    fan_out: int = 4096
+
+
 @dataclass
 class Block:
     """Whole documents: their other columns, and their words' hashes with an end after each."""
@@ -68,10 +82,7 @@ class WordBlocks:
     """A corpus as stored blocks. Columns beside `text` come along, and must be small."""
 
     def __init__(
-        self,
-        texts: DataFrame,
-        normalize: Callable[[pa.Array], pa.Array],
-        block_bytes: int = BLOCK_BYTES,
+        self, texts: DataFrame, normalize: Callable[[pa.Array], pa.Array], sizes: Sizes = Sizes()
     ):
         def split(batch: pa.RecordBatch) -> tasks.Columns:
             words = split_words(normalize(batch["text"]))
@@ -89,37 +100,25 @@ class WordBlocks:
             f"documents array<{texts.drop('text').schema.simpleString()}>, vocabulary binary,"
             " codes binary, lengths array<long>, n_tokens long, n_documents long"
         )
-        blocks = tasks.map_texts(texts, split, schema, block_bytes)
+        blocks = tasks.map_texts(texts, split, schema, sizes.block_bytes)
         self.table, sums = stored_with_sums(
             blocks.withColumn("block", F.monotonically_increasing_id()), "n_tokens", "n_documents"
         )
         self.n_tokens, self.n_documents = sums["n_tokens"], sums["n_documents"]
+        self._sizes = sizes
 
     def total(self, tally: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> Totals:
         """Add up over all blocks what `tally` gives for one: ascending distinct keys and counts."""
         cores = self.table.sparkSession.sparkContext.defaultParallelism
-        ranges = max(cores, tasks.parts_for(self.n_tokens, RANGE_KEYS))
+        needed = max(cores, tasks.parts_for(self.n_tokens, self._sizes.range_keys))
+        levels = tasks.fan_out_levels(needed, self._sizes.fan_out)
 
-        def ask(row: pa.RecordBatch) -> tasks.Columns:
-            keys, counts = tally(Block.of(row))
-            key_range = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-            starts = np.flatnonzero(arrays.changes(key_range))
-            return (
-                pa.repeat(row["block"][0], len(starts)),
-                key_range[starts],
-                [arrays.pack_sorted(part) for part in np.split(keys, starts[1:])],
-                [arrays.pack(part) for part in np.split(counts, starts[1:])],
-            )
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+            for row in (rows[n : n + 1] for rows in batches for n in range(len(rows))):
+                yield _questions(row["block"][0], *tally(Block.of(row)), levels[0])
 
-        questions = tasks.map_partitions(
-            self.table,
-            lambda batches: (ask(rows[n : n + 1]) for rows in batches for n in range(len(rows))),
-            "block long, key_range long, keys binary, counts binary",
-        )
-        schema = "block long, key_range long, totals binary, n_keys long"
-        answers, sums = stored_with_sums(
-            tasks.map_groups(questions, ["key_range"], _answer, schema), "n_keys"
-        )
+        questions = tasks.map_partitions(self.table, ask, _QUESTION)
+        answers, sums = stored_with_sums(_answered(questions, levels), "n_keys")
         return Totals(answers.drop("n_keys"), sums["n_keys"])
 
     def map_with_totals(
@@ -129,27 +128,66 @@ class WordBlocks:
         schema: str,
     ) -> DataFrame:
         """Apply a function to each block and, for each tally, the totals of the block's keys."""
-        declared, tallies = tasks.arrow_schema(schema), len(totals)
+        tallies = range(len(totals))
 
-        def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-            parts = [[] for _ in range(tallies)]
-            for answer in answers.sort_by("key_range").to_pylist():
-                parts[answer["tally"]].append(answer["totals"])
-            found = [np.concatenate([*map(arrays.unpack, packed)]) for packed in parts]
-            return pa.table(list(work(Block.of(block), found)), schema=declared)
+        def run(block: pa.Table, answers: pa.Table) -> tasks.Columns:
+            found = [_joined_totals(answers.filter(pc.equal(answers["tally"], n))) for n in tallies]
+            return work(Block.of(block), found)
 
         numbered = (one.answers.withColumn("tally", F.lit(n)) for n, one in enumerate(totals))
-        answers = reduce(DataFrame.union, numbered).groupBy("block")
-        return self.table.groupBy("block").cogroup(answers).applyInArrow(run, schema)
+        answers = reduce(DataFrame.union, numbered)
+        return tasks.map_cogroups(
+            self.table.groupBy("block"), answers.groupBy("asker"), run, schema
+        )
 
 
-def _answer(asked: pa.Table) -> tasks.Columns:
-    keys = [arrays.unpack_sorted(packed.as_py()) for packed in asked["keys"]]
-    offsets = arrays.offsets_of([len(part) for part in keys])
-    keys = np.concatenate(keys)
+def _answered(questions: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Answer questions that are dealt to the first of the levels' numbers of ranges."""
+    if len(levels) == 1:
+        return tasks.map_groups(questions, ["key_range"], _answers, _ANSWER)
+
+    def pass_on(asked: pa.Table) -> tasks.Columns:
+        keys, counts, _ = _unpacked(asked)
+        return _questions(asked["relay"][0], *arrays.sum_by_key(keys, counts), levels[1])
+
+    teams = levels[-1] // levels[0]
+    relay = F.expr(f"key_range * {teams} + pmod(xxhash64(asker), {teams})")
+    relayed = stored(questions.withColumn("relay", relay))
+    replies = _answered(tasks.map_groups(relayed, ["relay"], pass_on, _QUESTION), levels[1:])
+    return tasks.map_cogroups(relayed.groupBy("relay"), replies.groupBy("asker"), _answers, _ANSWER)
+
+
+def _questions(
+    asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, ranges: int
+) -> tasks.Columns:
+    key_range = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    starts = np.flatnonzero(arrays.changes(key_range))
+    return (
+        pa.repeat(asker, len(starts)),
+        key_range[starts],
+        [arrays.pack_sorted(part) for part in np.split(keys, starts[1:])],
+        [arrays.pack(part) for part in np.split(counts, starts[1:])],
+    )
+
+
+def _answers(asked: pa.Table, replies: pa.Table | None = None) -> tasks.Columns:
+    """The totals for each question: their own sums or, for a relay, what it has been told."""
+    keys, counts, offsets = _unpacked(asked)
     places = arrays.dense_ranks(keys)
-    counts = np.concatenate([arrays.unpack(packed.as_py()) for packed in asked["counts"]])
-    totals = np.bincount(places, counts).astype(np.int64)
+    if replies is None:
+        totals = np.bincount(places, counts).astype(np.int64)
+        n_keys = np.count_nonzero(totals)
+    else:
+        totals, n_keys = _joined_totals(replies), pc.sum(replies["n_keys"]).as_py()
     answers = [arrays.pack(totals[part]) for part in np.split(places, offsets[1:-1])]
-    n_keys = [np.count_nonzero(totals)] + [0] * (len(asked) - 1)
-    return asked["block"], asked["key_range"], answers, n_keys
+    return asked["asker"], asked["key_range"], answers, [n_keys] + [0] * (len(asked) - 1)
+
+
+def _unpacked(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = [arrays.unpack_sorted(packed.as_py()) for packed in asked["keys"]]
+    counts = [arrays.unpack(packed.as_py()) for packed in asked["counts"]]
+    return np.concatenate(keys), np.concatenate(counts), arrays.offsets_of([*map(len, keys)])
+
+
+def _joined_totals(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([*map(arrays.unpack, answers.sort_by("key_range")["totals"].to_pylist())])

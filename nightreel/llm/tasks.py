@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,9 +40,12 @@ def parts_for(total: int | None, per_part: int) -> int:
     return max(1, math.ceil((total or 0) / per_part))
 
 
-def arrow_schema(schema: str | StructType) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+def fan_out_levels(parts: int, fan_out: int) -> list[int]:
+    """Rising numbers of parts, up to at least `parts`, each at most `fan_out` times the last."""
+    levels = [min(parts, fan_out)]
+    while levels[-1] < parts:
+        levels.append(levels[-1] * min(parts_for(parts, levels[-1]), fan_out))
+    return levels
 
 
 def regrouped(
@@ -72,7 +75,7 @@ def map_partitions(
     schema: str | StructType,
 ) -> DataFrame:
     """Stream each partition through a function that yields the columns of its result batches."""
-    declared = arrow_schema(schema)
+    declared = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
@@ -95,7 +98,7 @@ def map_groups(
     table: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply a function to the rows of each key. The caller sees to it that groups are bounded."""
-    declared = arrow_schema(schema)
+    declared = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.table(list(work(group)), schema=declared)
@@ -103,6 +106,21 @@ def map_groups(
     return table.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_cogroups(
+    left: GroupedData,
+    right: GroupedData,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like `map_groups`, for the rows that two grouped tables have under each key."""
+    declared = _arrow_schema(schema)
+
+    def run(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
+        return pa.table(list(work(left_group, right_group)), schema=declared)
+
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
 class PerWorker:
     """A tool, with its caches, that each Python worker builds once for all its tasks of a job.
 
@@ -119,3 +137,7 @@ class PerWorker:
         if "tool" not in slot:
             slot["tool"] = self._build(slot["source"])
         return slot["tool"]
+
+
+def _arrow_schema(schema: str | StructType) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

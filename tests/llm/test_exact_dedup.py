@@ -49,8 +49,9 @@ def test_a_million_copies_take_a_few_bytes():
     assert len(QuotientFilter.of(np.full(10**6, 77, np.uint64), 64).to_bytes()) < 64
 
 
-@pytest.mark.parametrize("bits", [64, 4])
-def test_groups_are_exact_even_if_most_fingerprints_collide(spark, bits):
+@pytest.mark.parametrize(("bits", "fan_out"), [(64, 256), (4, 256), (64, 2)])
+def test_groups_are_exact_even_if_most_fingerprints_collide(spark, monkeypatch, bits, fan_out):
+    monkeypatch.setattr("nightreel.llm.exact_dedup.FAN_OUT", fan_out)
     docs, expected = documents(spark, ROWS), list(by_comparing_all(ROWS))
     assert_same_rows(rows_of(copy_groups(docs, bits)), [row for _, row in expected])
     kept = without_copies(docs, bits)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from nightreel.llm import queries
 from nightreel.llm.language_model import score_documents
+from nightreel.llm.ngram_counts import Sizes
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows, sql_rows
 from tests.support import assert_same_rows, rows_of
 
 ROWS = [*ODD_ROWS, *plain_rows(150)]
+THROUGH_RELAYS = Sizes(block_bytes=5000, range_keys=1000, fan_out=4)
 
 
 def histories(text, order):
@@ -47,10 +49,10 @@ def trains(doc_id):
     return doc_id is None or doc_id % 4 != 1
 
 
-@pytest.fixture(scope="module", params=[1, 3])
+@pytest.fixture(scope="module", params=[(1, Sizes()), (3, Sizes(20_000)), (2, THROUGH_RELAYS)])
 def fitted(request, spark):
-    order, training = request.param, [text for doc_id, text in ROWS if trains(doc_id)]
-    scored = score_documents(documents(spark, ROWS), F.col("doc_id") % 4 == 1, order, 20_000)
+    (order, sizes), training = request.param, [text for doc_id, text in ROWS if trains(doc_id)]
+    scored = score_documents(documents(spark, ROWS), F.col("doc_id") % 4 == 1, order, sizes)
     return order, training, counts_of(training, order), scored
 
 

@@ -12,6 +12,7 @@ import pytest
 from nightreel.llm import queries
 from nightreel.llm.kernels.weighted_minhash import Sampler
 from nightreel.llm.near_dedup import Similarity, duplicate_classes, without_near_duplicates
+from nightreel.llm.ngram_counts import Sizes
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
@@ -75,7 +76,7 @@ def test_common_shingles_weigh_less_and_repeated_ones_more():
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(), Similarity(idf_smoothing=0, block_bytes=30_000, tile_shingles=1500)],
+    [Similarity(), Similarity(idf_smoothing=0, sizes=Sizes(30_000, fan_out=4), tile_shingles=1500)],
 )
 def test_classes_equal_those_of_all_pairs(spark, configure, similarity):
     configure(AS_IF_LARGE if similarity != Similarity() else {})
