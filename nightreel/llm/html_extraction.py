@@ -23,7 +23,7 @@ _FURNITURE_SHARE = 0.8
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _LAYOUT = (
     "page_id long, url string, blocks array<string>,"
-    " containers array<struct<path: string, first: int, end: int>>"
+    " containers array<struct<path: string, first: int, end: int, is_marked: boolean>>"
 )
 
 
@@ -32,12 +32,12 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame
 
     The text is the article's blocks in page order, joined by blank lines, with character references
     decoded and each run of white space as one space. Menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and reader comments are left out. `path` says where it was
-    found.
+    adverts, forms, scripts, styles and reader comments are left out. `path` leads to the text.
 
     A page that lacks its host's winning paths, or has no host, keeps its own best container, unless
     the host knows that as furniture. Null html is empty, and so is the text of a page without an
     article. Null ids pass through, and each repeated row votes and is returned.
+    Pages of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
     layouts = page_layouts(pages)
     voted = skew_join(layouts, stored(host_paths(layouts, min_votes)), ["host"], "left")
@@ -72,8 +72,8 @@ def host_paths(layouts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """For each `host`, its `winners` from the surest down, and the paths of its `furniture`.
 
     A path wins if most of the pages that have it vote for it, so each template of a host has its
-    own. Ties go to more votes and then to the smaller path. Furniture lies beside the choice of
-    nearly all pages that have it.
+    own. It needs `min_votes` unless the pages mark it as their content. Ties go to more votes and
+    then to the smaller path. Furniture lies beside the choice of nearly all pages that have it.
     """
     ballots = layouts.where("host IS NOT NULL").selectExpr(
         "host", "get(containers, 0) AS choice", "inline(containers)"
@@ -81,11 +81,12 @@ def host_paths(layouts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     paths = ballots.groupBy("host", "path").agg(
         F.count("*").alias("pages"),
         F.expr("count_if(path = choice.path) AS votes"),
+        F.expr("bool_or(path = choice.path AND is_marked) AS is_marked"),
         F.expr("count_if(end <= choice.first OR choice.end <= first) AS beside"),
     )
     chosen = paths.where("votes > 0")
     turnout = chosen.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    quorum = f"greatest({min_votes:d}, {_LEAST_SHARE} * turnout)"
+    quorum = f"greatest(IF(is_marked, 1, {min_votes:d}), {_LEAST_SHARE} * turnout)"
     wins = f"votes >= {quorum} AND 2 * votes > pages"
     is_furniture = f"beside >= {quorum} AND beside >= {_FURNITURE_SHARE} * pages"
     ranking = "struct(-votes / pages AS doubt, -votes AS rarity, path)"

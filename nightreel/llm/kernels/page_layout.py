@@ -59,11 +59,15 @@ _WRAPPER_SHARE, _CONTENT_BONUS, _TITLE_BONUS = 0.5, 3, 3
 
 
 class Container(NamedTuple):
-    """An element that may be the article: its generalised path and its range of blocks."""
+    """An element that may be the article: its generalised path and its range of blocks.
+
+    It `is_marked` if it holds the page's title, or its tag or names say that it is the content.
+    """
 
     path: str
     first: int
     end: int
+    is_marked: bool
 
 
 @dataclass
@@ -261,5 +265,6 @@ class _Reader(HTMLParser):
         else:
             element.weight = element.own_size + _WRAPPER_SHARE * inner + (not part)
         if element.plain_size or element.has_title:
-            container = Container(">".join(element.path), element.first, len(self.blocks))
+            path, is_marked = ">".join(element.path), element.has_title or element.is_content
+            container = Container(path, element.first, len(self.blocks), is_marked)
             self.containers.append((element.score, container))

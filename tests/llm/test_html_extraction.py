@@ -81,7 +81,10 @@ def test_the_host_outvotes_a_page_whose_article_is_short_or_missing(spark):
         (n, f"//One.example:80/{n}", f"<div class='k{n} m'><p>{story}</div><div class=q>{NOISE}")
         for n, story in enumerate(stories)
     ]
-    second_template = [(n, "https://one.example", f"<section>{BODY}</section>") for n in (20, 21)]
+    second_template = [
+        (20, "https://one.example", f"<section>{BODY}</section>"),
+        (21, "one.example", f"<div class='k9 m'>Not the story</div><article>{BODY}</article>"),
+    ]
     elsewhere = [(30, "http://two.example/", rows[12][2]), (31, None, rows[12][2])]
     assert own_choice(rows[12][2]) == NOISE
     assert_same_rows(
