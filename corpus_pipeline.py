@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: quality, copies, near copies, then packing.
 
 Each stage takes the session, the documents that the one before it kept, and the folder of input
-tables. All but the last return those documents' columns unchanged, whatever they are called. A null
-text counts as empty, a repeated row as a copy, and an empty table gives an empty result.
+tables. All but the last return those documents' columns unchanged, whatever they are called. Every
+stage takes texts of any length whole, and gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +15,39 @@ from nightreel.llm.storage import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's documents and labels, rejects."""
+    """Drop what a classifier, fitted on the folder's documents and labels, rejects.
+
+    A null text is empty, and is kept if a typical text is. Repeated rows go or stay together. If no
+    document is labelled as bad, none is dropped.
+    """
     corpus, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     return fit_quality_model(corpus, labels).accepted(docs)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space keep the longest, then the smallest id."""
+    """Of texts that differ only in white space keep the longest, then the smallest id.
+
+    Null, empty and blank texts are all equal. A null id ranks last, and of a repeated row one
+    stays.
+    """
     return without_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates."""
+    """Keep the smallest id of each class of near duplicates.
+
+    Texts of under five words must have the same words, and those without any are one class. A null
+    id ranks last, and of a repeated row one stays.
+    """
     return without_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 4096 tokens."""
+    """One row per piece of a document, with its place in a sequence of at most 4096 tokens.
+
+    A null or empty text is its end id alone, and a very long one is cut into as many pieces as it
+    needs. Every row is packed, whether its id is null or repeated.
+    """
     return packed_pieces(docs)
 
 
