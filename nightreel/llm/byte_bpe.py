@@ -29,6 +29,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     What counts as a letter follows the Unicode version of the `regex` package.
 
     A null text has no ids. Null ids and repeated rows pass through as they are.
+    Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
 
     def build(ranks: dict[bytes, int]) -> ChunkMemo:
@@ -47,6 +48,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """One row per input row: `doc_id`, its `ids`, and the bytes that they spell as `decoded`.
 
     A null list is empty. A null or unknown id spells the replacement character.
+    Null document ids and repeated rows pass through, and other columns are ignored.
     """
 
     def build(ranks: dict[bytes, int]) -> pa.Array:

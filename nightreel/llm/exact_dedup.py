@@ -35,6 +35,7 @@ def copy_groups(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     normal form. A null text is empty. Of equal texts, the longest original is kept, then the
     smallest id, with null ids last. A repeated row is a copy like any other, so exactly one row of
     each group is kept. Fewer `fingerprint_bits` cost more comparisons but never change the result.
+    Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
     texts = tasks.texts_of(docs)
     routed = _repeated_fingerprints(texts, fingerprint_bits).join(

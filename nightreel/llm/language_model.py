@@ -67,6 +67,7 @@ def score_documents(
 
     A null text is empty and so has one token. Where `held_out` is null the row trains. Each
     repeated row counts. Without training documents, every token is unknown and has probability 1.
+    Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")

@@ -52,6 +52,7 @@ def pack_documents(
 
     A null text is empty and so has one id. Every row is a document, whether its id is null or
     repeated. The result does not depend on the order or partitioning of the rows.
+    Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
     sizes = sorted(set(tiers))
     if workers < 1 or not sizes or sizes[0] < 1 or any(sizes[-1] % size for size in sizes):

@@ -37,6 +37,7 @@ class QualityModel:
 
         A null text is empty and is scored as a typical one. Null ids and repeated rows pass
         through as they are.
+        Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
         """
         scored = tasks.texts_of(docs).select("doc_id", self._scorer(docs)("text").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -12,6 +12,7 @@ Under every rule, parts that tile a text add up to its `doc_tokens`. Each functi
 per part: `doc_id`, `section` (from 0), `start` and `end` (code points, from 0, end excluded),
 `n_tokens`, `crossing_tokens` (those that a boundary of the part cuts) and `doc_tokens`. A null text
 is empty, and null ids and repeated rows pass through as they are.
+Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
 """
 
 import re

@@ -48,6 +48,7 @@ def write_tokens(
 
     A shard takes about `shard_bytes` of whole texts. A null text is empty and so has one id. Rows
     with one id are all written, in the order of their texts' hashes, and null ids come last.
+    A longer text makes a longer shard, other columns are ignored, and no rows give an empty store.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     encoder = tasks.PerWorker(docs.sparkSession, id_encoder, definition)

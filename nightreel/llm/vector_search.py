@@ -31,12 +31,12 @@ def top_matches(
 
     Both tables have `vec_id` and `embedding`. A query never finds a row with its own id, and ties
     go to the smaller id. For cosines, scale the vectors to unit length first. If both hold integers
-    the scores are exact integers, which saturate at the ends of 64 bits. Otherwise they are
-    doubles.
+    the scores are exact, and saturate at the ends of 64 bits. Otherwise they are doubles.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A shorter
     vector is padded with zeros. Each repeated row can be found, while a repeated query is answered
     once. Different queries under one id get a ranking each.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError("k must be positive, and a cell has from 1 to 8 bits")
