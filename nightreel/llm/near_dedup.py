@@ -31,6 +31,9 @@ from nightreel.operators.joins import Allowlist, skew_join
 
 WEIGHT_UNIT = 1024
 
+# However short its texts are, each side of a tile has only about so many.
+_CHUNK_NODES = 128
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,6 +74,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     text with fewer words than a shingle is one shingle, so it matches only the same words. A null
     text is empty, and all texts without words form one class. Null ids rank last. A repeated row is
     a duplicate like any other, so exactly one row of each class is kept.
+    Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
     return _classes(docs, similarity).drop("row_key")
 
@@ -235,8 +239,9 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     # No partner can do better than to hold all of a node's shared shingles and little else.
     reach = F.expr("shared / (total - shared + greatest(shared, lightest))")
     hopeful = members.where((F.col("nodes") > 2) & (reach >= similarity.threshold))
-    hopeful = stored(hopeful.select("bucket", "node", "anchor", "size"))
     chunk = similarity.tile_shingles
+    size = f"greatest(size, {chunk // _CHUNK_NODES:d}) AS size"
+    hopeful = stored(hopeful.selectExpr("bucket", "node", "anchor", size))
     buckets = (
         hopeful.groupBy("bucket", "anchor")
         .agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
