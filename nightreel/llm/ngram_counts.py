@@ -35,11 +35,11 @@ _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
 class Sizes:
     """What one task holds and sends. No result depends on these.
 
-    With the defaults, there is no relay up to 8 billion words and one level up to 35 trillion.
+    With the defaults, there is no relay up to 4 billion words and one level up to 17 trillion.
     """
 
-    block_bytes: int = 8 << 20
-    range_keys: int = 2 << 20
+    block_bytes: int = 6 << 20
+    range_keys: int = 1 << 20
     fan_out: int = 4096
 
 

@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 
 from nightreel.sources.workspace import LARGE_ROWS, materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Send Python small batches, and drop a write's shuffle files as soon as it has ended."""
+    before = {key: spark.conf.get(key) for key in _LEAN}
     try:
+        for key, value in _LEAN.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stored(table: DataFrame) -> DataFrame:
     """Write a table, whose rows may be large, to the shared folder and cut its lineage."""
-    with freeing_shuffles(table.sparkSession):
+    with lean_execution(table.sparkSession):
         return materialize(table, LARGE_ROWS)
 
 

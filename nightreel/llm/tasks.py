@@ -80,6 +80,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=declared)
+        # Arrow would keep its freed memory, which numpy cannot use in this worker's next task.
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(run, schema)
 

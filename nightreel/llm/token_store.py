@@ -22,7 +22,7 @@ from nightreel.llm.kernels.arrays import binaries, lists, offsets_of
 from nightreel.llm.kernels.chunk_memo import with_end_id
 from nightreel.llm.kernels.library_encoders import id_encoder
 from nightreel.llm.kernels.wavelet_matrix import WaveletMatrix
-from nightreel.llm.storage import freeing_shuffles
+from nightreel.llm.storage import lean_execution
 from nightreel.sources.workspace import LARGE_ROWS
 
 SHARD_BYTES = 8 << 20
@@ -72,7 +72,7 @@ def write_tokens(
         .withColumn("part", F.spark_partition_id())
     )
     writer = tasks.map_partitions(ranged, build, _SHARD).write
-    with freeing_shuffles(docs.sparkSession):
+    with lean_execution(docs.sparkSession):
         writer.options(**LARGE_ROWS, maxRecordsPerFile=1).parquet(folder)
     return TokenStore(docs.sparkSession, folder)
 
