@@ -60,9 +60,8 @@ ODD_ROWS: Rows = [
 def plain_rows(count: int, first_id: int = 100) -> Rows:
     """Unrelated documents of very different lengths."""
     draw = random.Random(count)
-    return [(
-        first_id + n, prose(first_id + n, int(draw.lognormvariate(4, 1)) + 6)
-    ) for n in range(count)]
+    ids = range(first_id, first_id + count)
+    return [(doc_id, prose(doc_id, int(draw.lognormvariate(4, 1)) + 6)) for doc_id in ids]
 
 
 def documents(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:
