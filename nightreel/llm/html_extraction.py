@@ -17,8 +17,6 @@ from nightreel.operators.joins import skew_join
 
 MIN_VOTES = 2
 
-# A path wins only with this share of its host's votes, which leaves a host at most 100 winners.
-_LEAST_SHARE = 0.01
 _FURNITURE_SHARE = 0.8
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _LAYOUT = (
@@ -40,22 +38,21 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame
     Pages of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
     layouts = page_layouts(pages)
-    voted = skew_join(layouts, stored(host_paths(layouts, min_votes)), ["host"], "left")
-    path = """coalesce(
-        get(array_intersect(winners, containers.path), 0),
-        IF(array_contains(furniture, get(containers.path, 0)), NULL, get(containers.path, 0))
-    )"""
+    outvoted = stored(_outvoted_pages(layouts, stored(host_paths(layouts, min_votes))))
     blocks = "slice(blocks, chosen.first + 1, chosen.end - chosen.first)"
     return (
-        voted.withColumn("path", F.expr(path))
-        .withColumn("chosen", F.expr("get(filter(containers, one -> one.path = path), 0)"))
+        skew_join(layouts, outvoted, ["row_id"], "left")
+        .withColumn("chosen", F.expr("get(containers, coalesce(place, 0))"))
         .withColumn("text", F.coalesce(F.array_join(F.expr(blocks), "\n\n"), F.lit("")))
-        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "path")
+        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "chosen.path")
     )
 
 
 def page_layouts(pages: DataFrame) -> DataFrame:
-    """Each page's `host`, its `blocks` and its `containers`, best first, as a stored table."""
+    """Each page's `host`, its `blocks` and its `containers`, best first, as a stored table.
+
+    A `row_id` tells the rows apart, since page ids may be null or repeated.
+    """
 
     def read(batch: pa.RecordBatch) -> tasks.Columns:
         blocks, containers = zip(*map(read_layout, batch["text"].to_pylist()))
@@ -65,11 +62,12 @@ def page_layouts(pages: DataFrame) -> DataFrame:
         F.col("page_id").cast("long"), F.col("url").cast("string"), tasks.whole_text("html")
     )
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    return stored(tasks.map_texts(given, read, _LAYOUT).withColumn("host", host))
+    layouts = tasks.map_texts(given, read, _LAYOUT)
+    return stored(layouts.withColumns({"host": host, "row_id": F.monotonically_increasing_id()}))
 
 
 def host_paths(layouts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """For each `host`, its `winners` from the surest down, and the paths of its `furniture`.
+    """A row for each `host` and `path` that `wins` or is furniture. The least `ranking` is surest.
 
     A path wins if most of the pages that have it vote for it, so each template of a host has its
     own. It needs `min_votes` unless the pages mark it as their content. Ties go to more votes and
@@ -84,18 +82,30 @@ def host_paths(layouts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
         F.expr("bool_or(path = choice.path AND is_marked) AS is_marked"),
         F.expr("count_if(end <= choice.first OR choice.end <= first) AS beside"),
     )
-    chosen = paths.where("votes > 0")
-    turnout = chosen.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    quorum = f"greatest(IF(is_marked, 1, {min_votes:d}), {_LEAST_SHARE} * turnout)"
+    quorum = f"IF(is_marked, 1, {min_votes:d})"
     wins = f"votes >= {quorum} AND 2 * votes > pages"
     is_furniture = f"beside >= {quorum} AND beside >= {_FURNITURE_SHARE} * pages"
     ranking = "struct(-votes / pages AS doubt, -votes AS rarity, path)"
     return (
-        skew_join(chosen, turnout, ["host"], "inner")
+        paths.where("votes > 0")
         .where(f"({wins}) OR {is_furniture}")
-        .groupBy("host")
-        .agg(
-            F.expr(f"array_sort(collect_list({ranking}) FILTER (WHERE {wins})).path AS winners"),
-            F.expr(f"collect_list(path) FILTER (WHERE {is_furniture}) AS furniture"),
-        )
+        .selectExpr("host", "path", f"{wins} AS wins", f"{ranking} AS ranking")
+    )
+
+
+def _outvoted_pages(layouts: DataFrame, paths: DataFrame) -> DataFrame:
+    """The `row_id` of each page that loses its own choice, and the `place` of its new container.
+
+    The place is -1 if the page chose furniture and has no winning path. Pages that keep their
+    choice are left out, so that the texts need no shuffle while few pages are outvoted.
+    """
+    candidates = layouts.where("host IS NOT NULL").selectExpr(
+        "row_id", "host", "posexplode(containers.path) AS (place, path)"
+    )
+    return (
+        skew_join(candidates, paths, ["host", "path"], "inner")
+        .where("wins OR place = 0")
+        .groupBy("row_id")
+        .agg(F.expr("coalesce(min_by(place, ranking) FILTER (WHERE wins), -1) AS place"))
+        .where("place != 0")
     )

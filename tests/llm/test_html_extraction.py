@@ -1,6 +1,7 @@
 """Articles are found in many layouts, and a host's pages correct each other. All are made up."""
 
 import html
+import itertools
 import re
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
 BODY = "<h1>Title</h1><p>First paragraph of the story.</p><p>Second one.</p>"
 TEXT = "Title\n\nFirst paragraph of the story.\n\nSecond one."
 NOISE = "Words that are no part of the story, and quite a few of them, too."
+LONG_STORY = " ".join(["The story goes on."] * 20)
 
 
 def own_choice(page: str) -> str:
@@ -93,6 +95,37 @@ def test_the_host_outvotes_a_page_whose_article_is_short_or_missing(spark):
     )
 
 
+def beside_a_sidebar(template: str, story: str) -> str:
+    return f"<div class=x-{template}><p>{story}</div><div class=y-{template}>{NOISE}</div>"
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_rare_template_of_a_large_host_has_its_own_vote(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    common = [(beside_a_sidebar("usual", LONG_STORY), LONG_STORY)] * 900
+    marked = [(f"<div class=x-usual>Not the story</div><article>{BODY}</article>", TEXT)] * 3
+    unmarked = [(beside_a_sidebar("rare", one), one) for one in [*[LONG_STORY] * 8, "Short.", ""]]
+    pages, texts = zip(*common, *marked, *unmarked)
+    assert own_choice(pages[-2]) == own_choice(pages[-1]) == NOISE
+    rows = [(n, f"//one.example/{n}", page) for n, page in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows), list(enumerate(texts)))
+
+
+def test_a_host_may_have_any_number_of_templates(spark):
+    # Named by letters, since paths that differ only in digits are one path.
+    templates = ["".join(letters) for letters in itertools.product("uvwxyz", repeat=3)]
+    cases = list(enumerate(itertools.product(templates, [LONG_STORY, LONG_STORY, "Short."])))
+    rows = [(n, "one.example", beside_a_sidebar(*case)) for n, case in cases]
+    assert_same_rows(extracted(spark, rows), [(n, story) for n, (_, story) in cases])
+
+
+@pytest.mark.parametrize("page_id", [7, None])
+def test_pages_that_share_an_id_are_outvoted_one_by_one(partitioned, page_id):
+    stories = [*[LONG_STORY] * 12, "Short.", "Short.", ""]
+    rows = [(page_id, "one.example", beside_a_sidebar("usual", story)) for story in stories]
+    assert_same_rows(extracted(partitioned, rows), [(page_id, story) for story in stories])
+
+
 def test_odd_rows_have_a_defined_text(spark):
     rows = [
         (1, None, None), (2, "", ""), (None, "::", "😀 &lt;b&gt;"), *[(3, "a.example", BODY)] * 2
