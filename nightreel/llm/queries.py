@@ -1,19 +1,24 @@
 """Each corpus operator applied to a whole table of a folder, with the settings for production."""
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightreel.llm import byte_bpe, tasks
+from nightreel.llm.collocations import top_collocations
 from nightreel.llm.exact_dedup import copy_groups
 from nightreel.llm.html_extraction import extract_main_text
 from nightreel.llm.language_model import score_documents
 from nightreel.llm.near_dedup import duplicate_classes
 from nightreel.llm.packing import pack_documents, pieces_of
 from nightreel.llm.quality import fit_quality_model
+from nightreel.llm.residual_packing import pack_best_fit
 from nightreel.llm.token_counts import count_by_section
 from nightreel.llm.token_store import write_tokens
+from nightreel.llm.tokenizer_alignment import index_alignment
 from nightreel.llm.vector_search import top_matches
 from nightreel.sources import files
 from nightreel.sources.inputs import spread
@@ -70,6 +75,45 @@ FROM tokens LEFT JOIN counts USING (token), training
 GROUP BY ALL
 """
 
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[i:i + k] FOR i IN range(1, len(words) - k + 1)]) AS words
+        FROM pieces, range(3) AS further(k)
+    )
+    GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE f >= 10
+), nested AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM candidates WHERE len(words) = 3
+), scored AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l,
+        rest.f AS r, (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) AS whole
+    JOIN candidates AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN candidates AS rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]
+    ANTI JOIN nested
+        ON nested.lang = whole.lang AND nested.words = whole.words AND 2 * nested.f >= whole.f
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+), sizes AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang)
+QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table of that name in the folder."""
@@ -157,3 +201,34 @@ def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return store.documents().select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most cohesive phrases of two or three words in each language."""
+    return top_collocations(read_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens pair up under two vocabularies, and how usual those pairs are."""
+    vocabularies = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    index = index_alignment(read_table(spark, folder, "documents"), *vocabularies, _digests)
+    return index.document_scores().selectExpr(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        "groups AS groups_sha256",
+    )
+
+
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in sequences of 2048 tokens, uncut unless it exceeds one."""
+    docs = read_table(spark, folder, "documents")
+    sequences = pack_best_fit(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048)
+    return pieces_of(sequences).select(
+        *("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
+        *("sequence_id", "offset"),
+    )
+
+
+def _digests(texts: pa.Array) -> pa.Array:
+    """The SHA-256 of each text. An empty one stays empty."""
+    spelled = texts.cast(pa.large_binary()).to_pylist()
+    return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in spelled])
