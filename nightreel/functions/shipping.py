@@ -7,6 +7,6 @@ from pyspark import cloudpickle
 
 
 def shipped(function: Callable) -> Callable:
-    """Send the function, and what it uses from its own module, along with the tasks."""
+    """Send the function or class, and what it uses from its own module, along with the tasks."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

@@ -6,19 +6,21 @@ subsequence of length L, their score is 200 L / (m + n), from 0 to 100.
 This is a prefix-filter join in the manner of Vernica, Carey and Li (2010). It misses no match:
 
 1. Each side is reduced to its distinct texts, so copies of a text cost nothing.
-2. Equal texts are joined first. The others are sought at falling thresholds, each of which gets
-   only the texts that the one above has left, since a higher threshold is far more selective.
-3. A threshold lets a text spare only so many letters. So the two rarest letters that a match has in
-   common are among the rarest few of each text. A second "e" counts as a letter of its own.
-4. Texts are shuffled by the first of the two, salted on both sides into tiles of bounded size.
-5. A tile joins its texts on the second, and on lengths that can spare all rarer letters. That
-   leaves a small share of all pairs to test. Only each text's best partner leaves the task.
+2. A score lets a text spare only so many letters. So the rarest letter that a match has in common
+   is among the rarest few of each text. A second "e" counts as a letter of its own.
+3. Texts are shuffled by those letters, salted on both sides into tiles of bounded size.
+4. A tile indexes its candidates by their other letters, and scores only the few pairs that share
+   enough of them. Only each text's best partner leaves the task.
+5. The search is best first. The more letters a text must spare in a tile, the less it can score
+   there. So it goes to its most promising tiles first, and to the others only if they can reach
+   the bar that it has then.
 """
 
 import logging
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,36 +29,27 @@ from nightreel.functions.text import sorted_words
 from nightreel.operators.conform import union_all
 from nightreel.operators.dedup import first_per_key
 from nightreel.operators.joins import skew_join
-from nightreel.operators.tile_search import best_in_tiles
+from nightreel.operators.letter_index import SLOTS
+from nightreel.operators.tile_search import Effort, best_in_tiles
 from nightreel.schemas import DOUBLE, TEXT, record
-from nightreel.sources.workspace import materialize, materialize_and_measure
+from nightreel.sources.workspace import discard, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-TILE_ROWS = 16_384
-CASCADE_PAIRS = 10**9
+TILE_ROWS = 32_768
+CASCADE_PAIRS = 10**10
 
-# An intermediate threshold is tried only while the step before it resolves this share of the texts.
-_HIGHER_THRESHOLDS, _WORTHWHILE_SHARE = (90, 80), 0.1
-_ROWS_PER_TASK = 100_000
+# The tiles that a text goes to in each round, by the letters that it must spare there.
+_ROUNDS = ("_rarer = 0", "_rarer > 0")
+_ROWS_PER_TASK = 65_536
 _MAX_TASKS = 1_000_000
 
-# A longer text would have too many pairs of letters, and meets all texts of its band of lengths.
+# A longer text would go to too many tiles, and meets all texts of its band of lengths.
 # It counts as several rows, which bounds a tile's bytes.
 _LONG_TEXT = 96
 
-# The frequencies of letters are kept per hash slot, which bounds their table.
-_SLOTS = 4093
-
-# Bit sets of the letters that a text holds at least once, twice and three times. One edit flips at
-# most one bit, so the bits in which two texts differ are a lower bound on the edits between them.
-# The third set is folded into the little-used half of the second.
-_LETTER_SETS = """aggregate(
-    transform(_points, point -> shiftleft(1L, point % 64)),
-    array(0L, 0L, 0L),
-    (sets, bit) -> array(sets[0] | bit, sets[1] | (sets[0] & bit), sets[2] | (sets[1] & bit)),
-    sets -> array(sets[0], sets[1] ^ shiftleft(sets[2], 32) ^ shiftrightunsigned(sets[2], 32))
-)"""
+# The frequencies of letters are kept per hash bucket, which bounds their table.
+_BUCKETS = 4093
 
 
 def best_match_join(
@@ -67,6 +60,7 @@ def best_match_join(
     min_score: int,
     tie_break: Sequence[str],
     keys: Sequence[str] = (),
+    bar: str | None = None,
     tile_rows: int = TILE_ROWS,
     cascade_pairs: int = CASCADE_PAIRS,
 ) -> DataFrame:
@@ -83,58 +77,64 @@ def best_match_join(
         min_score: the lowest score that counts, from 1 to 100.
         tie_break: columns of `right`; among equal scores the smallest values win.
         keys: columns of both sides that must be equal.
+        bar: a column of `left` with a score that its match must reach as well, unless it is null.
         tile_rows: about how many texts of each side may meet in one tile.
-        cascade_pairs: from so many pairs of distinct texts on, easier matches are sought first.
+        cascade_pairs: from so many pairs of distinct texts on, the tiles are searched in rounds.
     """
     if not 0 < min_score <= 100:
         raise ValueError(f"min_score must be from 1 to 100, not {min_score}")
 
-    seekers = left.withColumn("_text", sorted_words(left_text))
+    own_bar = F.greatest(F.lit(float(min_score)), F.col(bar) if bar else F.lit(None))
+    seekers = left.withColumns({"_text": sorted_words(left_text), "_bar": own_bar})
     offers = right.withColumns(
         {"_text": sorted_words(right_text), "_offer": F.struct(*right.columns)}
     )
     identity, preference = ["_text", *keys], [f"_offer.{name}" for name in tie_break]
-    both_sides = union_all([seekers.select(identity), offers.select(*identity, "_offer")])
+    both_sides = union_all([seekers.select(*identity, "_bar"), offers.select(*identity, "_offer")])
     both_sides = both_sides.withColumn("_is_left", F.isnull("_offer"))
-    distinct = first_per_key(both_sides, [*identity, "_is_left"], preference)
+    distinct = first_per_key(both_sides, [*identity, "_is_left"], ["_bar", *preference])
     texts, sides = materialize_and_measure(
         _with_signatures(distinct.where("_text <> ''").dropna(subset=identity)),
         left=F.count_if("_is_left"),
         right=F.count("_offer"),
         rows=F.zeroifnull(F.sum("_rows")),
     )
-    sought, offered = texts.where("_is_left"), texts.where("NOT _is_left")
-    (frequencies,) = _per_slot(texts.select(F.explode("_letters").alias("_letter")), F.count("*"))
-    tested = left.sparkSession.sparkContext.accumulator(0)
+    letters = texts.select(F.explode("_letters").alias("_letter"))
+    ranks = _frequency_ranks(*_per_bucket(letters, F.count("*")))
+    ordered, may_overflow = _by_rarity(texts, ranks, min_score), sides["rows"] > tile_rows
+    if may_overflow:
+        unordered, texts = texts, (ordered := materialize(ordered))
+        discard(unordered)
+    effort = Effort(*(left.sparkSession.sparkContext.accumulator(0) for _ in Effort._fields))
 
-    def search(unresolved: DataFrame, threshold: int) -> DataFrame:
-        probes = _probes(unresolved, frequencies, threshold)
+    def search(known: DataFrame, is_due: str) -> DataFrame:
+        probes = _probes(known).where(f"NOT _is_left OR {is_due}")
         result = record(_text=TEXT, _offer=texts.schema["_offer"].dataType, score=DOUBLE)
-        found = (
-            _tiled(probes, keys, tile_rows, may_overflow=sides["rows"] > tile_rows)
+        return (
+            _tiled(probes, keys, tile_rows, may_overflow)
             .sortWithinPartitions("_tile", *preference)
-            .mapInArrow(partial(best_in_tiles, threshold, tested), result)
+            .mapInArrow(partial(best_in_tiles, effort), result)
             .select("_text", "_offer.*", "score")
         )
-        return materialize(first_per_key(found, identity, [F.desc("score"), *tie_break]))
 
-    def left_by(resolved: list[DataFrame]) -> DataFrame:
-        return offered.unionByName(sought.join(union_all(resolved), identity, "left_anti"))
+    def best_of(*found: DataFrame) -> DataFrame:
+        return materialize(first_per_key(union_all(found), identity, [F.desc("score"), *tie_break]))
 
-    if sides["left"] * sides["right"] < cascade_pairs:
-        best = [search(texts, min_score)]
-    else:
-        equal = offered.join(sought, identity, "left_semi")
-        best = [materialize(equal.selectExpr("_text", "_offer.*", "100D AS score"))]
-        for threshold in _HIGHER_THRESHOLDS:
-            if threshold > min_score and best[-1].count() >= _WORTHWHILE_SHARE * sides["left"]:
-                best.append(search(left_by(best), threshold))
-        best.append(search(left_by(best), min_score))
-    log.info("tested %d of %d pairs of texts", tested.value, sides["left"] * sides["right"])
+    pairs = sides["left"] * sides["right"]
+    first_round, *later_rounds = _ROUNDS if pairs >= cascade_pairs else ("true",)
+    best = best_of(search(ordered, first_round))
+    for is_due in later_rounds:
+        scored = ordered.join(best.select(*identity, "score"), identity, "left")
+        raised = scored.withColumn("_bar", F.greatest("_bar", "score"))
+        earlier, best = best, best_of(best, search(raised, is_due))
+        discard(earlier)
+    discard(texts)
+    tested, scanned = effort.tested.value, effort.scanned.value
+    log.info("tested %d of %d pairs of texts, after scanning %d", tested, pairs, scanned)
 
-    added = [name for name in right.columns if name not in keys]
-    matched = skew_join(seekers, union_all(best), identity, "left")
-    return matched.select(*left.columns, *added, "score")
+    found = [name for name in (*right.columns, "score") if name not in keys]
+    added = (F.when(F.expr("score >= _bar"), F.col(name)).alias(name) for name in found)
+    return skew_join(seekers, best, identity, "left").select(*left.columns, *added)
 
 
 def _with_signatures(texts: DataFrame) -> DataFrame:
@@ -145,53 +145,67 @@ def _with_signatures(texts: DataFrame) -> DataFrame:
         texts.withColumn("_points", F.transform(F.split("_text", ""), F.ascii))
         .selectExpr("*", "length(_text) AS _size", f"1 + _size div {_LONG_TEXT} AS _rows")
         .withColumn("_letters", F.expr(f"flatten(transform(array_distinct(_points), {letters}))"))
-        .withColumn("_letter_sets", F.expr(_LETTER_SETS))
         .drop("_points")
     )
 
 
-def _slot(letter: Column | str) -> Column:
-    return F.pmod(F.hash(letter), F.lit(_SLOTS))
+def _bucket(letter: Column | str) -> Column:
+    return F.pmod(F.hash(letter), F.lit(_BUCKETS))
 
 
-def _per_slot(rows: DataFrame, *measures: Column) -> list[list[int]]:
-    """Each measure for each slot of the rows' `_letter`. At most `_SLOTS` rows are collected."""
-    found = {slot: rest for slot, *rest in rows.groupBy(_slot("_letter")).agg(*measures).collect()}
-    table = (found.get(slot, [0] * len(measures)) for slot in range(_SLOTS))
+def _per_bucket(rows: DataFrame, *measures: Column) -> list[list[int]]:
+    """Each measure for each bucket of the rows' `_letter`. One row per bucket is collected."""
+    measured = rows.groupBy(_bucket("_letter")).agg(*measures)
+    found = {bucket: rest for bucket, *rest in measured.collect()}
+    table = (found.get(bucket, [0] * len(measures)) for bucket in range(_BUCKETS))
     return [list(column) for column in zip(*table)]
 
 
-def _probes(texts: DataFrame, frequencies: list[int], threshold: int) -> DataFrame:
-    """One row per text and `_letter` that can be the rarest one which it shares with a match.
+def _frequency_ranks(frequencies: list[int]) -> list[int]:
+    """Each bucket's place, counted from 0 for the most frequent one."""
+    return np.argsort(np.argsort(np.negative(frequencies), kind="stable")).tolist()
+
+
+def _by_rarity(texts: DataFrame, ranks: list[int], threshold: int) -> DataFrame:
+    """Keep the `_letters` that can be the rarest one which the text shares with a match.
 
-    The text must spare all its `_rarer` letters for that. `_next` lists the letters that can be
-    the second rarest, and a last letter, 0, that all texts share. A band is a negative letter.
+    A band is a negative letter. `_slots` has the index's slots of all letters, rarest first.
     """
-    frequency = literal(frequencies, "array<bigint>")
-    by_rarity = F.transform(
-        "_letters", lambda letter: F.struct(F.get(frequency, _slot(letter)), letter.alias("letter"))
-    )
+
+    def ranked(letter: Column) -> Column:
+        rank = F.get(literal(ranks, "array<int>"), _bucket(letter))
+        return F.struct(rank.alias("rank"), letter.alias("letter"))
+
     spare = f"int({200 - 2 * threshold:d}L * _size div {200 - threshold:d})"
     longest = f"({200 - threshold:d}L * _size div {threshold:d})"
-    by_letter = f"""transform(sequence(0, {spare}), n -> (
-        _letters[n] AS _letter, n AS _rarer, slice(_letters, n + 2, {spare} - n + 1) AS _next
-    ))"""
-    by_band = f"""transform(
-        sequence(floor(log2(greatest(_size, {_LONG_TEXT}))), floor(log2({longest}))),
-        band -> (-band AS _letter, 0 AS _rarer, array(0L) AS _next)
+    bands = f"sequence(-floor(log2(greatest(_size, {_LONG_TEXT}))), -floor(log2({longest})))"
+    rarest = f"""concat(
+        IF(_size <= {_LONG_TEXT}, slice(_letters.letter, 1, {spare} + 1), array()),
+        IF({longest} > {_LONG_TEXT}, {bands}, array())
     )"""
-    probes = f"""inline_outer(concat(
-        IF(_size <= {_LONG_TEXT}, {by_letter}, array()),
-        IF({longest} > {_LONG_TEXT}, {by_band}, array())
-    ))"""
-    ordered = texts.withColumn("_letters", F.array_append(F.sort_array(by_rarity)["letter"], 0))
-    return ordered.selectExpr("* EXCEPT (_letters)", probes)
+    slots = f"transform(_letters.rank, rank -> smallint(1 + rank % {SLOTS - 1}))"
+    ordered = texts.withColumn("_letters", F.sort_array(F.transform("_letters", ranked), asc=False))
+    return ordered.withColumns({"_letters": F.expr(rarest), "_slots": F.expr(slots)})
+
+
+def _probes(texts: DataFrame) -> DataFrame:
+    """One row per text and `_letter` under which it can reach its bar, if it has one.
+
+    The text must spare all its `_rarer` letters there. `_open` has the slots of the others.
+    """
+    return (
+        texts.selectExpr("*", "posexplode_outer(_letters) AS (_place, _letter)")
+        .withColumn("_rarer", F.expr("IF(_letter < 0, 0, _place)"))
+        .withColumn("_open", F.expr("IF(_letter < 0, _slots, slice(_slots, _place + 2, _size))"))
+        .where("_bar IS NULL OR 200L * (_size - _rarer) / (2L * _size - _rarer) >= _bar")
+    )
 
 
 def _tiled(probes: DataFrame, keys: Sequence[str], tile_rows: int, may_overflow: bool) -> DataFrame:
     """Put each row in one share of its side of the letter, once for each share of the other side.
 
     The tiles are dealt to enough tasks to bound the work of each. Spark would size them by bytes.
+    A letter that only one side has is left out, so a few seekers move only some of the candidates.
     """
     tasks, cell = probes.sparkSession.sparkContext.defaultParallelism, F.lit(0)
     if may_overflow:
@@ -199,17 +213,18 @@ def _tiled(probes: DataFrame, keys: Sequence[str], tile_rows: int, may_overflow:
             F.expr("sum(_rows * int(_is_left)) AS seekers"), F.sum("_rows").alias("rows")
         )
         shares = (
-            F.expr(f"1 + max({one}) div {tile_rows:d}") for one in ("seekers", "rows - seekers")
+            F.expr(f"ceil(max({one}) / {tile_rows:d})") for one in ("seekers", "rows - seekers")
         )
-        *grid, rows = _per_slot(per_key, *shares, F.sum("rows"))
+        *grid, rows = _per_bucket(per_key, *shares, F.sum("rows"))
         dealt = sum(count * max(sides) for count, *sides in zip(rows, *grid))
         tasks = min(max(tasks, dealt // _ROWS_PER_TASK), _MAX_TASKS)
 
-        left, right = (F.get(literal(side, "array<int>"), _slot("_letter")) for side in grid)
+        left, right = (F.get(literal(side, "array<int>"), _bucket("_letter")) for side in grid)
+        probes = probes.where(F.least(left, right) > 0)
         own = F.pmod(F.hash("_text"), F.when(F.col("_is_left"), left).otherwise(right))
         others = F.sequence(F.lit(0), F.when(F.col("_is_left"), right).otherwise(left) - 1)
         probes = probes.select("*", own.alias("_own"), F.explode(others).alias("_other"))
         cell = F.expr("IF(_is_left, array(_own, _other), array(_other, _own))")
     tile = F.xxhash64("_letter", cell, *keys).alias("_tile")
-    kept = "_is_left", "_text", "_offer", "_size", "_rarer", "_next", "_letter_sets"
+    kept = "_is_left", "_text", "_offer", "_size", "_rarer", "_open", "_bar"
     return probes.select(tile, *kept).repartition(tasks, "_tile")

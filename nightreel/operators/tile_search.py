@@ -5,35 +5,50 @@ since that counts a substitution as one edit, not two.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
 
 from nightreel.functions.shipping import shipped
+from nightreel.operators.letter_index import LetterIndex, Texts, Visits, ranges
 
-# Small tiles are searched together, and pairs in lots that fit the processor's cache.
+# Small tiles are searched together, and the pages of large ones a bounded number at a time.
 _LOT_CHARACTERS = 1 << 17
-_LOT_PAIRS = 1 << 15
+_LOT_VISITS = 1 << 16
 _SCORED_TOGETHER = 1 << 14
 
-# Left rows, right rows, and a lower bound on the edits between the two.
-_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+class Effort(NamedTuple):
+    """Counts the pairs of texts in the pages that were `scanned`, and those `tested` one by one."""
+
+    scanned: Accumulator
+    tested: Accumulator
 
 
 @shipped
-def best_in_tiles(
-    threshold: int, tested: Accumulator, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def best_in_tiles(effort: Effort, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield each left row's `_text` with the `_offer` and `score` of its best right row, if any.
 
+    That must reach the left row's own `_bar`. Each visits its most promising pages first, and what
+    it finds there raises its bar for the others.
+
     The rows come sorted by tile and then by tie-break. One tile is held at a time, or a few small.
     """
     for rows in _whole_tiles(batches):
-        ranking = _Ranking(rows, threshold)
-        for pairs in _gathered(_near_pairs(rows, threshold, tested)):
-            ranking.offer(*pairs)
+        is_left = np.array(rows["_is_left"])
+        if is_left.all() or not is_left.any():
+            continue
+        index, ranking = LetterIndex(_indexed(rows), np.flatnonzero(~is_left)), _Ranking(rows)
+        thresholds = ranking.best[is_left].astype(np.int64)
+        for visits in Visits.in_lots(index, np.flatnonzero(is_left), thresholds, _LOT_VISITS):
+            for turn in _highest_first(visits.seekers, visits.bounds):
+                due = np.flatnonzero(turn & (visits.bounds >= ranking.best[visits.seekers]))
+                effort.scanned.add(len(due) * index.page)
+                for pairs in _gathered(visits.candidates(due, ranking.best)):
+                    effort.tested.add(pairs.shape[1])
+                    ranking.offer(*pairs)
         found = np.flatnonzero(ranking.partner < len(rows))
         texts, offers = rows["_text"].take(found), rows["_offer"].take(ranking.partner[found])
         yield pa.record_batch([texts, offers, ranking.best[found]], ["_text", "_offer", "score"])
@@ -53,63 +68,21 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """The members of all the ranges, one range after the other."""
-    return np.arange(counts.sum()) + (starts + counts - counts.cumsum()).repeat(counts)
+def _indexed(rows: pa.RecordBatch) -> Texts:
+    numbers = rows["_tile"].dictionary_encode().indices, rows["_size"], rows["_rarer"]
+    offsets = np.append(0, np.cumsum(rows["_open"].value_lengths()))
+    slots = np.array(rows["_open"].flatten(), np.uint8)
+    return Texts(*(np.array(column, np.int64) for column in numbers), slots, offsets)
 
 
-def _candidates(rows: pa.RecordBatch, threshold: int) -> tuple[np.ndarray, ...]:
-    """Join on tile, second letter and sizes: left rows, each with a range of a list of right rows.
+def _highest_first(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks each row's highest bounds, and then its others. A row's bounds lie side by side."""
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    highest = np.maximum.reduceat(bounds, starts).repeat(np.diff(starts, append=len(rows)))
+    return bounds == highest, bounds < highest
 
-    The more letters a text skips to get to its second, the shorter its partner must be. `reach` is
-    the longest such partner.
-    """
-    choices = np.array(rows["_next"].value_lengths())
-    row = np.arange(len(rows)).repeat(choices)
-    size, is_left, rarer = (np.array(rows[name])[row] for name in ("_size", "_is_left", "_rarer"))
-    sizes = int(size.max()) + 1
-    reach = np.minimum(200 * (size - rarer - _ranges(0, choices)) // threshold - size, sizes - 1)
-    tile = np.array(rows["_tile"].dictionary_encode().indices, np.int64)[row]
-    second = np.array(rows["_next"].flatten().dictionary_encode().indices)
-    key = (tile * (second.max() + 1) + second) * sizes
-
-    # The right rows are listed by key and size, and within such a class by falling reach.
-    classes, of_class = np.unique((key + size)[~is_left], return_inverse=True)
-    places = of_class * sizes + sizes - 1 - reach[~is_left]
-    order = places.argsort()
-    places, offers = places[order], row[~is_left][order]
-
-    left = np.flatnonzero(is_left)
-    left = left[(key + size)[left].argsort()]
-    shortest = classes.searchsorted(key[left] - (-threshold * size[left] // (200 - threshold)))
-    fitting = np.maximum(classes.searchsorted((key + reach)[left], "right") - shortest, 0)
-    left, met = left.repeat(fitting), _ranges(shortest, fitting)
-    firsts = places.searchsorted(np.arange(len(classes)) * sizes)[met]
-    counts = places.searchsorted(met * sizes + sizes - size[left]) - firsts
-    return row[left][counts > 0], firsts[counts > 0], counts[counts > 0], offers
-
-
-def _near_pairs(rows: pa.RecordBatch, threshold: int, tested: Accumulator) -> Iterator[_Pairs]:
-    """The candidates whose sets of letters may allow a match."""
-    seekers, firsts, counts, offers = _candidates(rows, threshold)
-    tested.add(int(counts.sum()))
-    size = np.array(rows["_size"], np.int64)
-    most_edits = (100 - threshold) * (size[seekers] + size[offers[firsts]]) // 100
-    most_edits = np.minimum(most_edits, 255).astype(np.uint8)
-    letter_sets = np.array(rows["_letter_sets"].flatten()).view(np.uint64).reshape(-1, 2)
-    ours, theirs = letter_sets.take(seekers, axis=0), letter_sets.take(offers, axis=0)
-    cuts = counts.cumsum().searchsorted(np.arange(0, counts.sum(), _LOT_PAIRS), "right")
-    for start, end in pairwise([*np.unique(cuts), len(counts)]):
-        times = counts[start:end]
-        partners = _ranges(firsts[start:end], times)
-        bits = np.bitwise_count(ours[start:end].repeat(times, 0) ^ theirs.take(partners, 0))
-        edits = bits[:, 0] + bits[:, 1]
-        near = np.flatnonzero(edits <= most_edits[start:end].repeat(times))
-        owners = start + times.cumsum().searchsorted(near, "right")
-        yield seekers[owners], offers[partners[near]], edits[near]
-
-
-def _gathered(pieces: Iterable[_Pairs]) -> Iterator[_Pairs]:
+
+def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Join small pieces, since scoring has a fixed cost per call."""
     waiting, count = [], 0
     for piece in pieces:
@@ -125,28 +98,27 @@ def _gathered(pieces: Iterable[_Pairs]) -> Iterator[_Pairs]:
 class _Ranking:
     """The `best` score that each left row has so far, and the first `partner` that reaches it."""
 
-    def __init__(self, rows: pa.RecordBatch, threshold: int):
+    def __init__(self, rows: pa.RecordBatch):
         self._texts, self._size = np.array(rows["_text"]), np.array(rows["_size"], np.int64)
         self._starts = self._size.cumsum() - self._size
         points = np.frombuffer("".join(self._texts).encode("utf-32-le"), np.int32)
         letters = (np.cumsum(np.bincount(points) > 0) - 1)[points]
         # For each base-128 digit of the letters' numbers: where each text has which value of it.
         owner = np.arange(len(rows)).repeat(self._size)
-        bits = np.uint64(1) << _ranges(0, self._size).astype(np.uint64)
+        bits = np.uint64(1) << ranges(0, self._size).astype(np.uint64)
         self._digits = []
         for shift in range(0, int(letters.max() | 1).bit_length(), 7):
             digits, places = letters >> shift & 127, np.zeros(128 * len(rows), np.uint64)
             np.add.at(places, 128 * owner + digits, bits)
             self._digits.append((digits.astype(np.uint8), places))
-        self.best = np.full(len(rows), float(threshold))
+        self.best = np.array(rows["_bar"], np.float64)
         self.partner = np.full(len(rows), len(rows))
 
-    def offer(self, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> None:
+    def offer(self, left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> None:
         """Score each left row's likeliest pairs first. They set a bar that few others can reach."""
-        total, highest = self._size[left] + self._size[right], np.zeros(len(self.best))
-        bound = 200 * ((total - edits) // 2) / total
-        np.maximum.at(highest, left, bound)
-        for turn in bound == highest[left], bound < highest[left]:
+        total = self._size[left] + self._size[right]
+        bound = 200 * shared / total
+        for turn in _highest_first(left, bound):
             due = np.flatnonzero(turn & self._would_win(left, right, bound))
             seekers, offers = left[due], right[due]
             scores = 200 * self._common_lengths(seekers, offers) / total[due]

@@ -124,3 +124,40 @@ def test_only_a_small_share_of_all_pairs_is_tested(spark, samples, caplog):
         matched(spark, left, right, 80)
     (tested,) = (one.args[0] for one in caplog.records if one.name == "nightreel.operators.fuzzy")
     assert 0 < tested < 0.1 * len(left) * len(right)
+
+
+def effort(caplog):
+    """The shares of all pairs that the last search tested and scanned."""
+    tested, pairs, scanned = caplog.records[-1].args
+    return tested / pairs, scanned / pairs
+
+
+def test_the_index_rejects_a_growing_share_of_the_pairs(spark, samples, caplog):
+    names = pd.read_parquet(samples / "sf0.1" / "imdb_title_basics.parquet")["primary_title"]
+    titles = [(number, 0, name.lower()) for number, name in enumerate(names.dropna().unique())]
+    shares = []
+    with caplog.at_level("INFO", "nightreel"):
+        for count in 5_000, 10_000, 20_000:
+            matched(spark, titles[:count:2], titles[1:count:2], 75)
+            shares.append(effort(caplog))
+    for small, middle, large in zip(*shares):
+        assert small > middle > large
+    assert shares[-1][0] < 0.02
+
+
+def test_a_good_match_spares_its_text_the_later_round(spark, caplog):
+    right = [(number, 0, text) for number, text in enumerate(respellings(1, 2000))]
+    with caplog.at_level("INFO", "nightreel"):
+        at_once, (_, scanned_at_once) = matched(spark, right, right, 60), effort(caplog)
+        assert matched(spark, right, right, 60, cascade_pairs=0) == at_once
+    assert effort(caplog)[1] < scanned_at_once / 2
+
+
+def test_each_row_may_set_its_own_bar(spark):
+    rows = [(1, "abcdefghij", None), (2, "abcdefghij", 90.0), (3, "abcdefghij", 90.5)]
+    rows += [(4, "abcdefghxx", 50.0), (5, "abcdefgxxx", 50.0), (6, "abcdefghiz", 100.0)]
+    left = spark.createDataFrame(rows, "left_id int, title string, to_beat double")
+    right = spark.createDataFrame([("abcdefghiz",)], "name string")
+    joined = best_match_join(left, right, "title", "name", 75, ["name"], bar="to_beat")
+    found = {row.left_id: row.score for row in joined.collect() if row.name or row.score}
+    assert found == {1: 90.0, 2: 90.0, 4: 80.0, 6: 100.0}
