@@ -8,7 +8,7 @@ over the overviews multiplies it with a few vectors.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,14 +28,18 @@ from nightreel.sources.workspace import discard, materialize
 
 log = logging.getLogger(__name__)
 
-FEWEST_SUBGENRES, MOST_SUBGENRES = 4, 16
+FEWEST_SUBGENRES = 4
 LABEL_WORDS = 6
 
 # Every word is hashed to one of so many slots, which bounds the vectors whatever the vocabulary.
 WORD_SLOTS = 1 << 18
 
 _PASSES, _SPARE_DIRECTIONS, _RARE_WORD_DAMPING = 7, 12, 2
-_RESTARTS, _CLUSTER_STEPS = 10, 15
+_RESTARTS, _CLUSTER_STEPS, _TRIED_STARTS = 10, 15, 4
+
+# The search for the number of subgenres starts with so many and doubles. It is refused, and not cut
+# short, if its vectors would be too large to broadcast.
+_FIRST_GUESS, _MOST_VECTOR_BYTES = 16, 512 << 20
 
 
 def overview_subgenres(films: DataFrame, subgenres: int | None = None, seed: int = 0) -> DataFrame:
@@ -44,6 +48,9 @@ def overview_subgenres(films: DataFrame, subgenres: int | None = None, seed: int
     Both are null for a film whose overview shares no word, stop words aside, with another overview.
     Without a number of `subgenres`, it is taken from the widest gap between the directions'
     strengths. Each distinct overview counts once, so a much-copied text does not become a subgenre.
+
+    Raises:
+        ValueError: if hundreds of directions show no gap, so that the number must be given.
     """
     overviews = materialize(_with_words(distinct_keys(films, "overview")).select("slots"))
     shared = overviews.select(F.explode("slots").alias("slot")).groupBy("slot").count()
@@ -78,20 +85,40 @@ def _affinities(
         return np.ones((len(slots), 1))
 
     scale = 1 / np.sqrt(degrees + _RARE_WORD_DAMPING)
-    width = (subgenres or MOST_SUBGENRES) + _SPARE_DIRECTIONS
-    image = np.sqrt(degrees) * draw.normal(size=(len(slots), width))
-    for _ in range(_PASSES):
-        basis = np.linalg.qr(image)[0]
-        by_chance = degrees @ (degrees.T @ (scale * basis)) / degrees.sum()
-        image = scale * (links_times(scale * basis) - by_chance)
-    strengths, rotation = np.linalg.eigh(basis.T @ image)
-    # The centres of k groups span k - 1 directions.
-    gaps = -np.diff(strengths[::-1][FEWEST_SUBGENRES - 2 : MOST_SUBGENRES])
-    subgenres = subgenres or FEWEST_SUBGENRES + int(gaps.argmax())
-    points = basis @ rotation[:, ::-1][:, : max(1, subgenres - 1)]
+
+    def spectrum(count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The strongest directions, by subspace iteration, and their strengths from 0 up."""
+        width = count + _SPARE_DIRECTIONS
+        if not subgenres and 8 * width * len(slots) > _MOST_VECTOR_BYTES:
+            raise ValueError(f"no gap among {count // 2} themes; pass the number of subgenres")
+        image = np.sqrt(degrees) * draw.normal(size=(len(slots), width))
+        for _ in range(_PASSES):
+            basis = np.linalg.qr(image)[0]
+            by_chance = degrees @ (degrees.T @ (scale * basis)) / degrees.sum()
+            image = scale * (links_times(scale * basis) - by_chance)
+        strengths, rotation = np.linalg.eigh(basis.T @ image)
+        return basis @ rotation[:, ::-1][:, :count], strengths[::-1][:count].clip(0)
+
+    subgenres, directions = (subgenres, spectrum(subgenres)[0]) if subgenres else _at_gap(spectrum)
+    points = directions[:, : max(1, subgenres - 1)]
     return scale * points @ _centres(points, subgenres, draw).T
 
 
+def _at_gap(spectrum: Callable[[int], tuple[np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray]:
+    """The number of groups at the widest gap between the strengths, and the directions.
+
+    More directions are sought until the last is weaker than that gap, so no later gap is wider.
+    """
+    count = _FIRST_GUESS
+    while True:
+        directions, strengths = spectrum(count)
+        # The centres of k groups span k - 1 directions.
+        gaps = -np.diff(strengths[FEWEST_SUBGENRES - 2 :])
+        if gaps.max() >= strengths[-1] or len(strengths) < count:
+            return FEWEST_SUBGENRES + int(gaps.argmax()), directions
+        count *= 2
+
+
 def _centres(points: np.ndarray, count: int, draw: np.random.Generator) -> np.ndarray:
     """Spherical k-means with k-means++ starts. A word weighs as much as it stands out."""
 
@@ -101,10 +128,13 @@ def _centres(points: np.ndarray, count: int, draw: np.random.Generator) -> np.nd
     weights, directions = (points**2).sum(axis=1), unit(points)
 
     def fitted() -> np.ndarray:
-        centres = directions[:0]
+        centres, nearest = directions[:0], np.full(len(points), -1.0)
         while len(centres) < count:
-            odds = weights * (1.001 - (directions @ centres.T).max(axis=1, initial=-1))
-            centres = np.vstack([centres, draw.choice(directions, p=odds / odds.sum())])
+            odds = weights * (1.001 - nearest)
+            tried = draw.choice(directions, _TRIED_STARTS, p=odds / odds.sum())
+            fits = weights @ np.maximum(directions @ tried.T, nearest[:, None])
+            centres = np.vstack([centres, tried[fits.argmax()]])
+            nearest = np.maximum(nearest, directions @ centres[-1])
         for _ in range(_CLUSTER_STEPS):
             members = (directions @ centres.T).argmax(axis=1) == np.arange(count)[:, None]
             centres = unit(members * weights @ directions)

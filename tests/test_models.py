@@ -214,6 +214,19 @@ def test_a_rare_subgenre_is_found_among_more_than_a_thousand_theme_words(spark,
     assert sorted(subgenre for _, subgenre in groups) == list(range(5))
 
 
+@pytest.mark.parametrize("themes", [12, 24, 40])
+def test_any_number_of_planted_subgenres_is_found(spark, tmp_path, themes):
+    draw = random.Random(themes)
+    stock = [["".join(draw.choices("bcdfgklmnp", k=8)) for _ in range(30)] for _ in range(themes)]
+    films = [
+        film(n, overview=" ".join(draw.sample(stock[n % themes], 10))) for n in range(80 * themes)
+    ]
+    folder = write_inputs(tmp_path, tmdb_films=films)
+    found = models.overview_subgenre_discovery(spark, folder).toPandas()
+    overlap = pd.crosstab(found["subgenre_id"], found["id"] % themes)
+    assert len(overlap) == themes and overlap.max(axis=1).sum() > 0.95 * len(films)
+
+
 def test_discovered_subgenres_agree_with_the_hand_labels(spark, sample):
     found = models.overview_subgenre_discovery(spark, sample).selectExpr(
         "id film_id", "subgenre_id"
