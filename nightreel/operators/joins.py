@@ -1,11 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightreel.operators.bloom import BloomFilter
+from nightreel.operators.conform import union_all
 from nightreel.operators.dedup import distinct_keys
 from nightreel.sources.workspace import materialize_and_measure
 
@@ -27,7 +29,11 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 
     An inner join may be skewed on both sides. Other joins need few right rows per key.
     """
-    route = F.xxhash64(*keys)
+    # Equal numbers of different types have different hashes.
+    ours, theirs = dict(left.dtypes), dict(right.dtypes)
+    route = F.xxhash64(
+        *(key if ours[key] == theirs[key] else F.col(key).try_cast(theirs[key]) for key in keys)
+    )
     routed = left.withColumn("_route", route).join(
         right.withColumn("_route", route), ["_route", *keys], how
     )
@@ -86,31 +92,67 @@ def without_partner(table: DataFrame, partners: DataFrame, *keys: str) -> DataFr
 
 @dataclass(frozen=True)
 class Allowlist:
-    """Stored keys of a measured size, by which a far larger and wider table is filtered."""
+    """Stored keys of a measured size, by which a far larger and wider table is filtered.
+
+    A small list is broadcast, and the table is not shuffled at all. A larger one has a Bloom
+    filter, and only the rows that pass it are shuffled to meet the keys.
+    """
 
     keys: DataFrame
     is_small: bool
+    bloom: BloomFilter | None = None
 
     @classmethod
-    def of(cls, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> "Allowlist":
+    def of(
+        cls,
+        keys: DataFrame,
+        broadcast_bytes: int = BROADCAST_BYTES,
+        filter_bytes: int = BROADCAST_BYTES,
+    ) -> "Allowlist":
         """Store and measure a table of one column, whose values are distinct."""
         (key,) = keys.columns
         stored, size = materialize_and_measure(
-            keys, bytes=F.sum(F.octet_length(key) + _BYTES_AROUND_A_KEY)
+            keys, keys=F.count(key), bytes=F.sum(F.octet_length(key) + _BYTES_AROUND_A_KEY)
         )
-        return cls(stored, is_small=(size["bytes"] or 0) <= broadcast_bytes)
+        if (size["bytes"] or 0) <= broadcast_bytes:
+            return cls(stored, is_small=True)
+        return cls(stored, is_small=False, bloom=BloomFilter.of(stored, size["keys"], filter_bytes))
+
+    def under(self, key: str) -> "Allowlist":
+        """The same list, for tables that give the key another name."""
+        return replace(self, keys=self.keys.toDF(key))
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """The rows whose key is listed. If the list is small, they are not shuffled at all."""
+        """The rows whose key is listed."""
         return self.join(table, "left_semi")
 
+    def keep_early(self, table: DataFrame) -> DataFrame:
+        """Like `keep`, in a form that Spark can push below the steps that parse the rows.
+
+        It does not move a join on a computed key, but it moves a predicate: that of the Bloom
+        filter, or for a small list a subquery, which only then becomes the join.
+        """
+        if self.is_small:
+            return table.where(F.col(*self.keys.columns).isin(F.broadcast(self.keys)))
+        return self.keep(table)
+
     def drop(self, table: DataFrame) -> DataFrame:
         """The rows whose key is not listed."""
         return self.join(table, "left_anti")
 
     def join(self, table: DataFrame, how: str) -> DataFrame:
-        """Join the table with the keys, which bring along a column `listed` that is true."""
+        """Join the table with the keys, which bring along a column `listed` that is true.
+
+        A `left` or `left_anti` join with a large list reads the table twice, in place of shuffling
+        all of it.
+        """
         listed = self.keys.withColumn("listed", F.lit(True))
         if self.is_small:
             return table.join(F.broadcast(listed), self.keys.columns, how)
-        return skew_join(table, listed, self.keys.columns, how)
+        if self.bloom is None:
+            return skew_join(table, listed, self.keys.columns, how)
+        passes = self.bloom.may_hold(*self.keys.columns)
+        joined = skew_join(table.where(passes), listed, self.keys.columns, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return union_all([joined, table.where(~passes)])

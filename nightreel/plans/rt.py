@@ -79,7 +79,7 @@ def clean_reviews(
     reviews: DataFrame, allowlist: Allowlist, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The raw reviews whose movie is on the allowlist, typed. Repeated reviews stay repeated."""
-    return typed_reviews(allowlist.keep(named_reviews(reviews)), rules=rules)
+    return typed_reviews(allowlist.keep_early(named_reviews(reviews)), rules=rules)
 
 
 def reviews_per_movie(reviews: DataFrame) -> DataFrame:

@@ -165,6 +165,27 @@ def exported(warehouse: Warehouse, name: str) -> list[dict]:
     return records
 
 
+def data_files(folder: str) -> set[Path]:
+    """All Parquet and CSV files below the folder. Each write gives its files new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def shuffled_rows(table: DataFrame) -> int:
+    """Run the table and count the rows that its shuffles wrote."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 def executed_plan(table: DataFrame) -> str:
     """Run the table and return the physical plan as adaptive execution left it."""
     table.collect()

@@ -21,7 +21,7 @@ from nightreel.operators.conform import (
 from nightreel.operators.dedup import first_per_key
 from nightreel.operators.joins import Allowlist, skew_join, with_partner, without_partner
 from nightreel.schemas import BIGINT, DOUBLE, TEXT, record
-from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, rows_of, shuffled_rows
 
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -97,6 +97,25 @@ def test_an_allowlist_is_broadcast_only_within_its_limit(spark, configure, limit
     assert ("BroadcastHashJoin" in executed_plan(kept), kept.count()) == (is_broadcast, 200)
 
 
+def test_a_large_allowlist_shuffles_little_more_than_the_rows_it_keeps(spark, configure):
+    configure(AS_IF_LARGE)
+    allowlist = Allowlist.of(spark.range(1000).selectExpr("string(id) AS key"), broadcast_bytes=0)
+    table = spark.range(100_000).selectExpr("string(id div 2) AS key")
+    for filtered, rows in (allowlist.keep(table), 2000), (allowlist.drop(table), 98_000):
+        assert filtered.count() == rows
+        assert 3000 <= shuffled_rows(filtered) < 4500
+
+
+@pytest.mark.parametrize("filter_bytes", [0, 128, 1 << 20])
+def test_a_bloom_filter_of_any_size_changes_no_result(spark, filter_bytes):
+    keys = spark.range(-600, 600, 3).selectExpr("nullif(id, 0) AS key")
+    table = spark.range(-900, 900).selectExpr("int(nullif(id % 800, 1)) AS key", "id AS payload")
+    small, large = Allowlist.of(keys), Allowlist.of(keys, 0, filter_bytes)
+    assert (large.bloom is not None) == (filter_bytes > 0)
+    for how in "left_semi", "left_anti", "left":
+        assert_same_rows(rows_of(large.join(table, how)), rows_of(small.join(table, how)))
+
+
 def test_numbering_splits_a_hot_value_over_blocks(skewed, configure):
     configure(MANY_BLOCKS)
     expected = sorted(rows_of(skewed), key=lambda row: (-row[1], row[0]))
