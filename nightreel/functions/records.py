@@ -6,10 +6,12 @@ and empty lines are skipped.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightreel.functions.literals import sql_string
 from nightreel.functions.text import ColumnOrName, strip
 
 TAB_SUFFIXES = (".tsv", ".tsv.gz")
@@ -26,6 +28,11 @@ def is_tab_separated(file_name: ColumnOrName) -> Column:
     return plain | gzipped
 
 
+def record_pattern(separator: str) -> str:
+    """A regex for one record without its line end. Its last quote may be open."""
+    return rf"(?=[^\r\n]){_field(separator)}(?:{separator}{_field(separator)})*+"
+
+
 def whole_records_pattern(separator: str) -> str:
     """A regex for any number of records, each with its quotes closed and its line end."""
     field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{separator}\r\n]*+'
@@ -40,29 +47,14 @@ def ends_inside_quotes(text: Column, has_tabs: Column) -> Column:
 
 def split_records(text: Column, has_tabs: Column) -> Column:
     """The records of a text that starts with one."""
-
-    def found(separator: str) -> Column:
-        record = rf"(?=[^\r\n]){_field(separator)}(?:{separator}{_field(separator)})*+"
-        return F.regexp_extract_all(text, F.lit(record), 0)
-
-    return _by_separator(has_tabs, found)
+    return _by_separator(
+        has_tabs, lambda separator: F.regexp_extract_all(text, F.lit(record_pattern(separator)), 0)
+    )
 
 
 def split_fields(record: Column, has_tabs: Column) -> Column:
     """The fields of one record, without their quoting."""
-
-    def unquoted(field: Column) -> Column:
-        inside, rest = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
-        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
-        return F.when(field.startswith('"'), text).otherwise(field)
-
-    def as_written(separator: str) -> Column:
-        pattern = F.lit(f"{separator}({_field(separator)})")
-        return F.regexp_extract_all(F.concat(F.lit(separator), record), pattern)
-
-    plain = _by_separator(has_tabs, lambda separator: F.split(strip(record, "\r\n"), separator))
-    quoted = F.transform(_by_separator(has_tabs, as_written), unquoted)
-    return F.when(record.contains('"'), quoted).otherwise(plain)
+    return F.transform(_fields_as_written(record, has_tabs), _text_of)
 
 
 def decoded(content: ColumnOrName, is_utf8: Column) -> Column:
@@ -76,14 +68,48 @@ def fields_by_header(
     """The `kept` columns, then for each name the field under its header in the row's `headers`.
 
     A field that is empty, or that the record or its file lacks, is null.
+
+    Spark can push work down into this. The first name, which is a table's id, is read without the
+    others, so a filter or semi join on it runs before a record is split. And only the fields that
+    are selected in the end are unquoted.
     """
-    # As a generator's result the record is split once, however many filters are pushed towards it.
-    split = records.withColumn("fields", F.explode_outer(F.array(split_fields(record, has_tabs))))
-    places = {name: F.array_position("headers", header) - 1 for name, header in columns.items()}
-    found = {name: F.get("fields", place.cast("int")) for name, place in places.items()}
-    return split.select(
-        *kept, *(F.nullif(one, F.lit("")).alias(name) for name, one in found.items())
-    )
+    (key, key_header), *others = columns.items()
+    first = _unquoted(_by_separator(has_tabs, partial(_field_at, record, _place(key_header))))
+    # A generator's result is computed once, however many filters are pushed towards it.
+    keyed = records.withColumn("key", F.explode_outer(F.array(first)))
+    fields = _fields_as_written(record, has_tabs)
+    split = keyed.withColumn("fields", F.explode_outer(F.array(fields)))
+    texts = {name: _text_of(F.expr(f"get(fields, {_place(header)})")) for name, header in others}
+    values = (F.nullif(text, F.lit("")).alias(name) for name, text in texts.items())
+    return split.select(*kept, F.expr("IF(key = '', NULL, key)").alias(key), *values)
+
+
+def _place(header: str) -> str:
+    return f"int(array_position(headers, {sql_string(header)}) - 1)"
+
+
+def _field_at(record: Column, place: str, separator: str) -> Column:
+    field = _field(separator)
+    pattern = F.format_string(rf"\A(?:{field}{separator}){{%d}}({field})", F.expr(place))
+    return F.when(F.expr(f"{place} >= 0"), F.call_function("regexp_extract", record, pattern))
+
+
+def _fields_as_written(record: Column, has_tabs: Column) -> Column:
+    def with_quotes(separator: str) -> Column:
+        pattern = F.lit(f"{separator}({_field(separator)})")
+        return F.regexp_extract_all(F.concat(F.lit(separator), record), pattern)
+
+    plain = _by_separator(has_tabs, lambda separator: F.split(strip(record, "\r\n"), separator))
+    return F.when(record.contains('"'), _by_separator(has_tabs, with_quotes)).otherwise(plain)
+
+
+def _unquoted(field: Column) -> Column:
+    """The first match takes the opening quote, and each later one goes on after a doubled one."""
+    return F.regexp_replace(field, r'(?s)\G(?:\A"|(?!\A))([^"]*+)(?:"(")|"?(.*))', "$1$2$3")
+
+
+def _text_of(field: Column) -> Column:
+    return F.when(field.startswith('"'), _unquoted(field)).otherwise(field)
 
 
 def _field(separator: str) -> str:

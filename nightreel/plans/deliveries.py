@@ -10,6 +10,7 @@ from nightreel.operators.conform import nullify, union_all
 from nightreel.operators.dedup import first_per_key
 from nightreel.operators.joins import without_partner
 from nightreel.plans import imdb, rt, tmdb
+from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.schemas import FILM
 from nightreel.sources.landed import UnpackedFiles
 
@@ -27,7 +28,8 @@ def refused_files(files: UnpackedFiles) -> DataFrame:
         WHEN feed = 'tmdb_films' AND encoding <> 'utf-8'
             THEN ('encoding' AS status, 'not UTF-8' AS reason)
     END AS refusal"""
-    return files.checks().selectExpr("file_name", refusal).dropna().select("file_name", "refusal.*")
+    refusals = files.verdicts().selectExpr("file_name", refusal).dropna()
+    return refusals.select("file_name", "refusal.*")
 
 
 def imdb_text(files: UnpackedFiles, feed: str) -> DataFrame:
@@ -53,9 +55,9 @@ def imdb_ratings(files: UnpackedFiles) -> DataFrame:
     )
 
 
-def rt_reviews(files: UnpackedFiles) -> DataFrame:
+def rt_reviews(files: UnpackedFiles, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reviews of the complete review files in the clean schema, whatever their movie."""
-    return rt.typed_reviews(rt.named_reviews(files.records("rt_reviews")), "file_name")
+    return rt.typed_reviews(rt.named_reviews(files.records("rt_reviews")), "file_name", rules=rules)
 
 
 def film_records(files: UnpackedFiles) -> DataFrame:

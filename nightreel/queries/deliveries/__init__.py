@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightreel.jobs.deliveries import convert_imdb_dumps, load_film_files, unpack_feed
 from nightreel.plans import deliveries
+from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.landed import check_files
 from nightreel.sources.warehouse import Warehouse
 from nightreel.study import Study
@@ -33,10 +34,12 @@ def imdb_ratings_file_scan(
     return deliveries.imdb_ratings(unpack_feed(files, "imdb_ratings", Warehouse(spark, output)))
 
 
-def rt_review_file_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rt_review_file_scan(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Read review files into the clean review schema, and report refused files."""
     files = Study(spark, folder).landed_files
-    return deliveries.rt_reviews(unpack_feed(files, "rt_reviews", Warehouse(spark, output)))
+    return deliveries.rt_reviews(unpack_feed(files, "rt_reviews", Warehouse(spark, output)), rules)
 
 
 def tmdb_csv_typed_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from nightreel.operators.conform import MissingColumnsError
 from nightreel.operators.joins import skew_join
 from nightreel.schemas import LINE_NO, Source
 from nightreel.sources.split_records import numbered_records
-from nightreel.sources.workspace import materialize, materialize_and_measure
+from nightreel.sources.workspace import materialize_and_measure
 
 # Quotes are doubled inside quoted fields, and backslashes and white space are plain text.
 _DIALECT = {
@@ -24,10 +24,14 @@ _DIALECT = {
 }
 
 
+def csv_writer(table: DataFrame) -> DataFrameWriter:
+    """Writes a folder of UTF-8 CSV files, each with the header. An empty table has one too."""
+    return table.write.format("csv").options(**_DIALECT, header=True, lineSep="\n", emptyValue="")
+
+
 def write_csv(table: DataFrame, path: str, mode: str = "overwrite", **options: object) -> None:
-    """Write a folder of UTF-8 CSV files, each with the header. An empty table has one too."""
-    writer = table.write.mode(mode).options(**_DIALECT, **options)
-    writer.csv(path, header=True, lineSep="\n", emptyValue="")
+    """Write the table through `csv_writer`."""
+    csv_writer(table).options(**options).save(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -79,7 +83,11 @@ class DelimitedFiles:
 
 
 def read_delivery(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """A source's columns as text. They are parsed once, into Parquet that later steps can prune."""
+    """A source's columns as text.
+
+    The records are stored once, unparsed. Each use splits only the rows whose id it keeps, and
+    unquotes only the columns that it selects.
+    """
     delivery = DelimitedFiles(spark, path, source.required_headers)
     if delivery.is_empty:
         raise MissingColumnsError(f"{path} has no header")
@@ -88,4 +96,4 @@ def read_delivery(spark: SparkSession, path: str, source: Source) -> DataFrame:
         for name, header in source.file_headers.items()
         if name not in source.optional or delivery.has_header(header)
     }
-    return materialize(delivery.table(columns, numbered=LINE_NO in source.schema.names))
+    return delivery.table(columns, numbered=LINE_NO in source.schema.names)

@@ -1,7 +1,8 @@
 """Delivered files that are stored as bytes, one file per row.
 
-Spark has no function to unzip a value, so Python streams each file once and cuts it into blocks of
-whole records. Encodings, headers, records and fields are all left to Spark.
+Spark has no function to unzip a value, so Python streams each file and cuts it into blocks of whole
+records. Each block carries its file's header and encoding, so that Spark can split its records and
+fields, and judge the file, without bringing the file's blocks together.
 """
 
 import codecs
@@ -9,25 +10,28 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightreel.functions import records
 from nightreel.functions.literals import literal
-from nightreel.functions.records import LATIN_1, TAB_SUFFIXES
+from nightreel.functions.records import TAB_SUFFIXES
 from nightreel.functions.shipping import shipped
-from nightreel.operators.joins import skew_join
-from nightreel.schemas import BINARY, FEEDS, INT, record
-from nightreel.sources.workspace import LARGE_ROWS, materialize
+from nightreel.schemas import BINARY, BOOLEAN, FEEDS, INT, record
+from nightreel.sources.workspace import LARGE_ROWS, materialize, materialize_and_measure
 
 BLOCK_BYTES = 1 << 20
 
 _FILE = ["file_no", "file_name", "feed", "landed_at"]
-_VERDICT = ["file_name", "feed", "status", "encoding", "records", "missing_columns"]
+_VERDICT = ["file_name", "feed", "status", "encoding", "missing_columns"]
+_BLOCK = {"block_no": "int32", "block": "binary", "header": "binary", "is_utf8": "bool"}
+
+# The patterns of one record, and of any number of whole records.
+_Grammar = tuple[re.Pattern, re.Pattern]
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -35,18 +39,25 @@ def check_files(files: DataFrame) -> DataFrame:
 
     A file is unreadable if its gzip is broken or it has no header. A bad file never fails the job.
     """
-    return _described_files(_blocks(files, BLOCK_BYTES)).select(_VERDICT)
+    return _with_record_counts(_blocks(files, BLOCK_BYTES))
 
 
 class UnpackedFiles:
-    """Files that are unpacked once into stored blocks, which give both verdicts and records."""
+    """A stored index of some files: each block's records, split once, and its file's verdict."""
 
     def __init__(self, files: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._blocks = materialize(_blocks(files, block_bytes), LARGE_ROWS)
+        self._blocks, found = materialize_and_measure(
+            _blocks(files, block_bytes), LARGE_ROWS, last_block=F.max("block_no")
+        )
+        self._starts = materialize(_block_starts(self._blocks)) if found["last_block"] else None
 
     def checks(self) -> DataFrame:
         """What `check_files` returns."""
-        return _described_files(self._blocks).select(_VERDICT)
+        return _with_record_counts(self._blocks)
+
+    def verdicts(self) -> DataFrame:
+        """The same without the numbers of records, which takes no shuffle."""
+        return self._blocks.where("block_no = 0").select(_VERDICT)
 
     def records(self, feed: str, *, only_complete: bool = True) -> DataFrame:
         """The records of the feed's readable files, as text columns found by header name.
@@ -54,94 +65,86 @@ class UnpackedFiles:
         Each has its file's `file_name`, `landed_at` and `encoding`, and its `record_no` there. An
         empty or absent field is null. `only_complete` skips files without a required column.
         """
-        source, blocks = FEEDS[feed], self._blocks.where(F.col("feed") == feed)
+        source = FEEDS[feed]
         headers = source.file_headers
         columns = {name: headers[name] for name in headers if name not in source.optional}
-        files = _described_files(blocks).where(
+        blocks = self._blocks.where(F.col("feed") == feed).where(
             "status = 'ok'" if only_complete else "status <> 'unreadable'"
         )
-        has_tabs = records.is_tab_separated("file_name")
-        text = records.decoded("block", F.expr("encoding = 'utf-8'"))
-        earlier = F.expr("reduce(slice(counts, 1, block_no), 0L, (total, more) -> total + more)")
-        found = F.posexplode(records.split_records(text, has_tabs)).alias("place", "record")
+        if self._starts is None:
+            blocks = blocks.withColumn("earlier", F.lit(0))
+        else:
+            blocks = blocks.join(self._starts, ["file_no", "block_no"], "left")
         rows = (
-            skew_join(blocks.select("file_no", "block_no", "block"), files, ["file_no"], "inner")
-            .withColumn("earlier", earlier)
-            .select("*", found)
-            .withColumn("record_no", F.expr("earlier + place"))
+            blocks.selectExpr("*", "posexplode(found) AS (place, record)")
+            .withColumn("record_no", F.expr("coalesce(earlier, 0L) + place"))
             .where("record_no > 0")
         )
         kept = "file_name", "landed_at", "encoding", "record_no"
+        has_tabs = records.is_tab_separated("file_name")
         return records.fields_by_header(rows, F.col("record"), has_tabs, columns, *kept)
 
 
 def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """Each file's blocks, with their number of records and the bytes of the first."""
+    """At least one block of each file, with the records `found` in it and the file's verdict."""
     numbered = files.withColumn("file_no", F.monotonically_increasing_id())
-    patterns = {one: re.compile(records.whole_records_pattern(one).encode()) for one in ",\t"}
-    schema = record(*numbered.select(_FILE).schema, block_no=INT, block=BINARY)
-    found = records.split_records(F.decode("block", LATIN_1), records.is_tab_separated("file_name"))
-    return (
-        numbered.select(*_FILE, "file_bytes")
-        .mapInArrow(partial(_unpack, patterns, block_bytes), schema)
-        .withColumn("found", found)
-        .selectExpr(
-            *schema.names,
-            "is_valid_utf8(string(block)) AS is_utf8",
-            "array_size(found) AS records",
-            f"encode(get(found, 0), '{LATIN_1}') AS first_record",
-        )
+    patterns = records.record_pattern, records.whole_records_pattern
+    grammars = {one: tuple(re.compile(of(one).encode()) for of in patterns) for one in ",\t"}
+    schema = record(
+        *numbered.select(_FILE).schema, block_no=INT, block=BINARY, header=BINARY, is_utf8=BOOLEAN
     )
-
-
-def _described_files(blocks: DataFrame) -> DataFrame:
+    has_tabs, is_utf8 = records.is_tab_separated("file_name"), F.col("is_utf8")
     required = {feed: source.required_headers for feed, source in FEEDS.items()}
     wanted = F.coalesce(literal(required, "map<string, array<string>>")[F.col("feed")], F.array())
-    header = records.decoded("header", F.col("is_utf8"))
+    parsed = {
+        "found": records.split_records(records.decoded("block", is_utf8), has_tabs),
+        "headers": records.split_fields(records.decoded("header", is_utf8), has_tabs),
+    }
     return (
-        blocks.groupBy(_FILE)
-        .agg(
-            F.bool_and("is_utf8").alias("is_utf8"),
-            F.sum("records").alias("records"),
-            F.expr("sort_array(collect_list(struct(block_no, records))).records AS counts"),
-            F.expr(
-                "IF(every(records IS NOT NULL),"
-                " min_by(first_record, block_no) FILTER (WHERE records > 0), NULL) AS header"
-            ),
-        )
-        .withColumn("headers", records.split_fields(header, records.is_tab_separated("file_name")))
+        numbered.select(*_FILE, "file_bytes")
+        .mapInArrow(partial(_unpack, grammars, block_bytes), schema)
+        .withColumns(parsed)
         .withColumn("missing_columns", F.array_join(F.array_except(wanted, "headers"), ","))
         .selectExpr(
-            *_FILE,
-            "headers",
-            "counts",
-            "missing_columns",
+            "* EXCEPT (block, header, is_utf8)",
+            "array_size(found) AS records",
             "CASE WHEN header IS NULL THEN 'unreadable' WHEN missing_columns = '' THEN 'ok'"
             " ELSE 'missing_columns' END AS status",
             "IF(header IS NULL, NULL, IF(is_utf8, 'utf-8', 'latin-1')) AS encoding",
-            "IF(header IS NULL, NULL, records - 1) AS records",
         )
     )
 
 
+def _with_record_counts(blocks: DataFrame) -> DataFrame:
+    counted = blocks.groupBy("file_no", *_VERDICT).agg(F.expr("sum(records) - 1 AS records"))
+    return counted.select(*_VERDICT[:-1], "records", _VERDICT[-1])
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """For each block but a file's first, the number of `earlier` records, the header included."""
+    so_far = F.sum("records").over(Window.partitionBy("file_no").orderBy("block_no"))
+    earlier = (so_far - F.col("records")).alias("earlier")
+    return blocks.select("file_no", "block_no", earlier).where("block_no > 0")
+
+
 @shipped
 def _unpack(
-    patterns: dict[str, re.Pattern], block_bytes: int, batches: Iterable[pa.RecordBatch]
+    grammars: dict[str, _Grammar], block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def rows_of(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
-        owners, numbers, contents = zip(*blocks)
+        owners, *columns = zip(*blocks)
         rows = files.drop_columns("file_bytes").take(list(owners))
-        rows = rows.append_column("block_no", pa.array(numbers, pa.int32()))
-        return rows.append_column("block", pa.array(contents, pa.binary()))
+        for (name, kind), values in zip(_BLOCK.items(), columns):
+            rows = rows.append_column(name, pa.array(values, kind))
+        return rows
 
     for files in batches:
         waiting, size = [], 0
         for row, name in enumerate(files["file_name"].fill_null("").to_pylist()):
-            stream = io.BytesIO(files["file_bytes"][row].as_py())
-            stream = gzip.GzipFile(fileobj=stream) if name.endswith(".gz") else stream
-            whole_records = patterns["\t" if name.endswith(TAB_SUFFIXES) else ","]
-            for number, block in enumerate(_cut(stream, whole_records, block_bytes)):
-                waiting.append((row, number, block))
+            opened = partial(_opened, files["file_bytes"][row].as_py(), name.endswith(".gz"))
+            grammar = grammars["\t" if name.endswith(TAB_SUFFIXES) else ","]
+            for number, (block, *facts) in enumerate(_described(opened, grammar, block_bytes)):
+                waiting.append((row, number, block, *facts))
                 size += len(block or b"")
                 if size >= block_bytes:
                     yield rows_of(files, waiting)
@@ -150,14 +153,41 @@ def _unpack(
             yield rows_of(files, waiting)
 
 
-def _cut(stream: io.IOBase, whole_records: re.Pattern, size: int) -> Iterator[bytes | None]:
-    """Blocks that start with a record. A broken archive ends with None."""
-    try:
-        rest = stream.read(max(size, len(codecs.BOM_UTF8))).removeprefix(codecs.BOM_UTF8)
-        while more := stream.read(max(size, len(rest) // 2)):
-            end = whole_records.match(rest).end()
-            yield rest[:end]
-            rest = rest[end:] + more
-        yield rest
-    except (OSError, EOFError, zlib.error):
-        yield None
+def _opened(content: bytes | None, is_zipped: bool) -> io.IOBase:
+    return gzip.GzipFile(fileobj=io.BytesIO(content)) if is_zipped else io.BytesIO(content)
+
+
+def _described(opened: Callable[[], io.IOBase], grammar: _Grammar, size: int) -> Iterator[tuple]:
+    """Each block with the file's header and whether it is UTF-8. An unreadable file has nulls."""
+    one_record, whole_records = grammar
+    header, is_utf8 = None, _is_utf8(opened(), size)
+    if is_utf8 is not None:
+        for block in _cut(opened(), whole_records, size):
+            if header := header or one_record.search(block):
+                yield block, header[0], is_utf8
+    if not header:
+        yield None, None, None
+
+
+def _is_utf8(stream: io.IOBase, size: int) -> bool | None:
+    """Whether all of the stream is UTF-8, or None if it is a broken archive."""
+    decoder, is_utf8, chunk = codecs.getincrementaldecoder("utf-8")(), True, True
+    while chunk:
+        try:
+            chunk = stream.read(size)
+            decoder.decode(chunk, final=not chunk)
+        except UnicodeDecodeError:
+            is_utf8 = False
+        except (OSError, EOFError, zlib.error):
+            return None
+    return is_utf8
+
+
+def _cut(stream: io.IOBase, whole_records: re.Pattern, size: int) -> Iterator[bytes]:
+    """Blocks that start with a record."""
+    rest = stream.read(max(size, len(codecs.BOM_UTF8))).removeprefix(codecs.BOM_UTF8)
+    while more := stream.read(max(size, len(rest) // 2)):
+        end = whole_records.match(rest).end()
+        yield rest[:end]
+        rest = rest[end:] + more
+    yield rest

@@ -45,7 +45,7 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     parts = "sort_array(collect_list(struct(split, place, string(content) AS text))).text"
     joined = settled.where(is_part).groupBy(keys).agg(F.expr(f"binary(concat_ws('', {parts}))"))
     whole = settled.where(~is_part & F.expr(r"btrim(string(content), '\r\n') <> ''"))
-    records = whole.select(*keys, "content").union(joined)
+    records = whole.select(*keys, "content").union(materialize(joined.toDF(*keys, "content")))
     return records.select(*keys[:-1], decoded("content", F.col("is_utf8")).alias("record"))
 
 

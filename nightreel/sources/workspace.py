@@ -69,11 +69,13 @@ def discard(stored: DataFrame) -> None:
     file_system.cancelDeleteOnExit(own_folder)
 
 
-def materialize_and_measure(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    table: DataFrame, options: Mapping[str, str] | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return aggregates that are taken while the rows are stored."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(table.observe(observation, *named)), observation.get
+    return materialize(table.observe(observation, *named), options), observation.get
 
 
 @cache

@@ -6,6 +6,7 @@ import io
 import itertools
 import json
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -17,11 +18,13 @@ import pytest
 
 from nightreel import schemas
 from nightreel.operators.conform import MissingColumnsError
+from nightreel.operators.joins import Allowlist
+from nightreel.plans import rt
 from nightreel.sources import workspace
 from nightreel.sources.inputs import Inputs
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.sources.landed import UnpackedFiles
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, data_files, executed_plan, rows_of
 
 LISTING_HEADER = "id,title,releaseDateTheaters,genre"
 
@@ -160,6 +163,29 @@ def test_landed_bytes_read_as_python_reads_them_in_blocks_of_any_size(spark, blo
     assert files.checks().first().records == len(records)
 
 
+def test_reviews_are_stored_once_and_filtered_before_they_are_split(spark, tmp_path):
+    draw, path = random.Random(2), tmp_path / "rt_critic_reviews.csv"
+    lines = (f'True,"m{n % 50}",,B,"{draw.randbytes(500).hex()},"\n' for n in range(2000))
+    path.write_text("isTopCritic,id,creationDate,originalScore,reviewText\n" + "".join(lines))
+    scratch = spark.conf.get(workspace.CHECKPOINT_SETTING)
+    before = data_files(scratch)
+
+    reviews = Inputs(spark, str(tmp_path)).table(schemas.RT_CRITIC_REVIEWS)
+    kept = rt.clean_reviews(reviews, Allowlist.of(spark.sql("SELECT 'm7' AS rt_id")))
+    plan = executed_plan(kept)
+    assert plan.index("Generate explode") < plan.index("LeftSemi")
+    assert kept.where("rt_id = 'm7' AND length(review_text) = 1001").count() == kept.count() == 40
+    stored = sum(file.stat().st_size for file in data_files(scratch) - before)
+    assert stored < 1.2 * path.stat().st_size
+
+
+def test_unpacked_files_are_neither_split_nor_described_again(spark):
+    row = "a.tsv", "imdb_ratings", None, b"tconst\taverageRating\tnumVotes\ntt1\t5\t7\n"
+    files = UnpackedFiles(spark.createDataFrame([row], schemas.LANDED_FILES.schema))
+    for table in files.records("imdb_ratings"), files.verdicts():
+        assert not re.search("Exchange|MapInArrow|decode", executed_plan(table))
+
+
 def test_missing_headers_and_tables_are_named(spark, tmp_path):
     (tmp_path / "imdb_title_ratings.tsv").write_text("tconst\tvotes\ntt1\t5\n")
     inputs = Inputs(spark, str(tmp_path))
