@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nightreel import schemas
 from nightreel.concurrency import side_by_side
+from nightreel.functions.genres import GenreBook
 from nightreel.jobs.collection import whole_collection
 from nightreel.operators.conform import conform, union_all
 from nightreel.operators.joins import Allowlist
@@ -16,6 +17,11 @@ from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
 from nightreel.study import EnlargedStudy, Study
 
+# The tables from which a delivery carries the linkage of IMDb's ratings forward.
+IMDB_STATE = ("imdb_links", "imdb_candidates")
+
+_IMDB_REPORTS = ("imdb_rejects", "imdb_unmatched", "fuzzy_review")
+
 
 def store_films(study: Study, warehouse: Warehouse) -> None:
     """Store the loaded, clean and financial films of the whole collection."""
@@ -48,23 +54,30 @@ def store_genres(study: Study, warehouse: Warehouse) -> DataFrame:
     return warehouse.save("film_genres", bridge)
 
 
+def imdb_tables(links: DataFrame, titles: DataFrame, genres: GenreBook) -> dict[str, DataFrame]:
+    """Everything that is stored under a title's id, for some standard titles and their links."""
+    rated = imdb.rated_titles(links, genres)
+    return {
+        "imdb_basics": conform(rated, schemas.IMDB_BASICS),
+        "imdb_ratings": conform(rated, schemas.IMDB_RATINGS),
+        "imdb_rejects": audits.genre_rejects(titles, "imdb_id", genres),
+        "imdb_unmatched": audits.unmatched_titles(links),
+        "fuzzy_review": imdb.review_queue(links),
+    }
+
+
 def integrate_imdb(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Store IMDb's two clean tables and three reports, and return the rated titles."""
+    """Store IMDb's linkage, two clean tables and three reports, and return the rated titles."""
     study = EnlargedStudy(study, warehouse)
-    links = materialize(study.imdb_links_with_suggestions)
-    rated = imdb.rated_titles(links, study.genres)
-    rejects = audits.genre_rejects(study.imdb_titles, "imdb_id", study.genres)
-    side_by_side(
-        study.spark,
-        [
-            lambda: warehouse.save("imdb_basics", conform(rated, schemas.IMDB_BASICS)),
-            lambda: warehouse.save("imdb_ratings", conform(rated, schemas.IMDB_RATINGS)),
-            lambda: warehouse.report("imdb_rejects", rejects),
-            lambda: warehouse.report("imdb_unmatched", audits.unmatched_titles(links)),
-            lambda: warehouse.report("fuzzy_review", imdb.review_queue(links)),
-        ],
+    links = warehouse.save("imdb_links", study.imdb_links_with_suggestions)
+    tables = imdb_tables(links, study.imdb_titles, study.genres)
+    tables["imdb_candidates"] = study.imdb_pairs.offers
+    writes = (
+        partial(warehouse.report if name in _IMDB_REPORTS else warehouse.save, name, table)
+        for name, table in tables.items()
     )
-    return rated
+    side_by_side(study.spark, writes)
+    return imdb.rated_titles(links, study.genres)
 
 
 def store_rt_movies(study: Study, warehouse: Warehouse) -> DataFrame:

@@ -1,14 +1,21 @@
 """Merge delivered files of all four feeds into a stored warehouse, each file once."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightreel import schemas
-from nightreel.jobs import catalogues, refresh
+from nightreel.concurrency import side_by_side
+from nightreel.jobs import catalogues, deltas, refresh
 from nightreel.operators.conform import union_all
-from nightreel.operators.joins import Allowlist
-from nightreel.plans import deliveries, rt
+from nightreel.operators.dedup import distinct_keys
+from nightreel.operators.joins import Allowlist, without_partner
+from nightreel.plans import deliveries
 from nightreel.sources.landed import UnpackedFiles
-from nightreel.sources.ledger import FILES, Ledger
+from nightreel.sources.ledger import Ledger
 from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
 from nightreel.sources.workspace import materialize
@@ -16,71 +23,95 @@ from nightreel.study import Study
 
 _ROWS_BEFORE = "deliveries/rows_before"
 
-# The stages whose outputs each feed changes. The combined view is always built anew.
-_STAGES_OF_FEED = {
-    "tmdb_films": (refresh.FILMS, refresh.GENRES),
-    "imdb_basics": (refresh.IMDB,),
-    "imdb_ratings": (refresh.IMDB,),
-    "rt_reviews": (refresh.RT_REVIEWS,),
-}
+
+class _Delta(NamedTuple):
+    """How the records of some feeds reach the outputs of some stages."""
+
+    feeds: tuple[str, ...]
+    apply: Callable[[Study, Ledger], DataFrame | None]
+    stages: tuple[refresh.Stage, ...]
+
+
+_FILMS = _Delta(("tmdb_films",), deltas.add_films, (refresh.FILMS, refresh.GENRES))
+_IMDB = _Delta(deliveries.IMDB_FEEDS, deltas.relink_imdb, (refresh.IMDB,))
+_REVIEWS = _Delta(("rt_reviews",), deltas.add_reviews, (refresh.RT_REVIEWS,))
 
 
 def merge_deliveries(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Take in the files whose names are new, and make the outputs equal those of a full refresh.
+    """Take in the files that are new, and make the outputs equal those of a full refresh.
+
+    A file is new unless one of its name has been accepted, or the same bytes have been refused
+    under that name. So a refused file can be mended and delivered again.
 
-    The files' records are first added to the ledger, all at once. Then only the stages that they
-    touch are redone, and reviews, by far the largest table, are appended. After a stop, the stages
-    that had not finished are rebuilt from the inputs and the ledger, so no row is doubled.
+    The files' records are first added to the ledger, all at once. Then each catalogue changes only
+    the rows that they affect. After a stop, the stages that had not finished are rebuilt from the
+    inputs and the ledger, so no row is doubled.
 
     Returns each output's `rows_before` any delivery and its `row_count` now. The report
-    `deliveries_refused` lists every file that has been refused, with the reason.
+    `deliveries_refused` lists every file that is still refused, with the reason.
     """
     study.check(*refresh.CATALOGUE_INPUTS, schemas.LANDED_FILES)
     last, current = Run.latest(warehouse), refresh.fingerprint(study, warehouse)
-    if not (last and last.is_finished and last.fingerprint == current):
+    is_current = last and last.is_finished and last.fingerprint == current
+    if not (is_current and all(map(warehouse.has, catalogues.IMDB_STATE))):
         refresh.full_refresh(study, warehouse)
 
-    ledger, arrivals = Ledger(warehouse), study.landed_files
-    if ledger.batches:
-        arrivals = Allowlist.of(ledger.table(FILES).select("file_name").distinct()).drop(arrivals)
-    else:
+    ledger = Ledger(warehouse)
+    if not ledger.batches:
         warehouse.save(_ROWS_BEFORE, warehouse.row_counts(refresh.OUTPUTS))
+    arrivals = _new_files(study.landed_files, ledger)
     if not arrivals.isEmpty():
-        _take_in(UnpackedFiles(arrivals), ledger)
+        _take_in(arrivals, ledger)
         _apply_latest_batch(study, ledger)
     if ledger.batches:
-        warehouse.export("deliveries_refused", ledger.table(FILES).where("reason IS NOT NULL"))
+        listed = ledger.files().drop("digest").distinct()
+        refused = without_partner(listed, listed.where("reason IS NULL"), "file_name")
+        warehouse.export("deliveries_refused", refused)
 
     before = warehouse.table(_ROWS_BEFORE).withColumnRenamed("row_count", "rows_before")
     return before.join(warehouse.row_counts(refresh.OUTPUTS), "output_name")
 
 
-def _take_in(files: UnpackedFiles, ledger: Ledger) -> None:
+def _new_files(landed: DataFrame, ledger: Ledger) -> DataFrame:
+    digest = F.sha2(F.concat(F.sha2("file_bytes", 256), "file_name"), 256)
+    if not ledger.batches:
+        return landed.withColumn("digest", digest)
+    listed = ledger.files()
+    accepted = Allowlist.of(distinct_keys(listed.where("reason IS NULL"), "file_name"))
+    refused = Allowlist.of(distinct_keys(listed.where("reason IS NOT NULL"), "digest"))
+    return refused.drop(accepted.drop(landed).withColumn("digest", digest))
+
+
+def _take_in(arrivals: DataFrame, ledger: Ledger) -> None:
+    files = UnpackedFiles(arrivals)
     films = materialize(deliveries.film_records(files))
     records = {
         feed: deliveries.accepted_films(films) if feed == "tmdb_films" else files.records(feed)
         for feed in schemas.FEEDS
     }
     refused = union_all([deliveries.refused_files(files), deliveries.faulty_film_files(films)])
-    listed = files.checks().select("file_name", "feed").join(refused, "file_name", "left")
+    listed = arrivals.select("file_name", "feed", "digest").join(refused, "file_name", "left")
     ledger.add(records, listed.distinct())
 
 
 def _apply_latest_batch(study: Study, ledger: Ledger) -> None:
     warehouse = ledger.warehouse
     run = Run.resume_or_start(warehouse, refresh.fingerprint(study, warehouse))
-    touched = {
-        stage
-        for feed, stages in _STAGES_OF_FEED.items()
-        if not ledger.table(feed, latest_only=True).isEmpty()
-        for stage in stages
-    }
-    if refresh.RT_REVIEWS in touched:
-        reviews = ledger.table("rt_reviews", latest_only=True)
-        allowlist = Allowlist.of(warehouse.table("rt_movie_ids"))
-        warehouse.append("rt_reviews", rt.clean_reviews(reviews, allowlist, study.rules))
-        catalogues.note_review_yield(study, warehouse)
-        touched.remove(refresh.RT_REVIEWS)
-    for stage in (stage for chain in refresh.CHAINS for stage in chain if stage not in touched):
+    for stage in refresh.RT_MOVIES, refresh.LOOKUPS:
         run.mark_done(stage.name)
+
+    def apply(delta: _Delta) -> DataFrame | None:
+        is_empty = all(ledger.latest(feed).isEmpty() for feed in delta.feeds)
+        touched = None if is_empty else delta.apply(study, ledger)
+        for stage in delta.stages:
+            run.mark_done(stage.name)
+        return touched
+
+    # Films can only be appended. If one must give way, the refresh rebuilds them and the view.
+    due = (_IMDB, _REVIEWS) if deltas.displaces_films(ledger) else (_FILMS, _IMDB, _REVIEWS)
+    results = side_by_side(study.spark, (partial(apply, delta) for delta in due))
+    if _FILMS in due:
+        if touched := [keys for keys in results if keys is not None]:
+            deltas.renew_view(study, warehouse, union_all(touched))
+        run.mark_done(refresh.COMBINED.name)
     refresh.full_refresh(study, warehouse)

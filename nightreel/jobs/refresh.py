@@ -17,6 +17,7 @@ from nightreel.jobs.collection import COLLECTED, append_unseen_films, whole_coll
 from nightreel.operators.dedup import distinct_keys
 from nightreel.plans import combined, crawl, tmdb
 from nightreel.sources import files
+from nightreel.sources.layouts import Layout
 from nightreel.sources.ledger import Ledger
 from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
@@ -85,6 +86,7 @@ def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     inputs and rules are still the same, its finished stages are kept. Otherwise all are redone.
     """
     study.check(*CATALOGUE_INPUTS)
+    warehouse.lay_out(_layout_for(study))
     run = Run.resume_or_start(warehouse, fingerprint(study, warehouse))
 
     def work_off(*stages: Stage) -> None:
@@ -109,6 +111,7 @@ def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     lack them. The result has each clean film's finance columns and number of `genre_tags`.
     """
     study.check(schemas.TMDB_FILMS, schemas.TMDB_PAGES, schemas.TMDB_DETAILS)
+    warehouse.lay_out(_layout_for(study))
     if not all(map(warehouse.has, FILMS.outputs + GENRES.outputs)):
         FILMS.run(study, warehouse)
         GENRES.run(study, warehouse)
@@ -116,8 +119,7 @@ def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
 
     append_unseen_films(study, warehouse)
     collected = whole_collection(study, warehouse).where("is_new").select(schemas.FILM.names)
-    new = collected.join(warehouse.table("films_raw"), "id", "left_anti")
-    loaded = materialize(tmdb.standardise(new))
+    loaded = materialize(tmdb.standardise(warehouse.unseen("films_raw", collected, "id")))
     clean = tmdb.clean_films(loaded, study.rules)
     warehouse.append_new("films_clean", clean, "id")
     additions = [
@@ -152,3 +154,8 @@ def fingerprint(study: Study, warehouse: Warehouse) -> str:
     ]
     state = inputs, study.rules, Ledger(warehouse).batches
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
+def _layout_for(study: Study) -> Layout:
+    paths = map(study.inputs.find, (schemas.TMDB_FILMS, schemas.IMDB_TITLE_BASICS))
+    return Layout.for_size(max(files.describe(study.spark, path).size for path in paths if path))

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightreel.functions.genres import GenreBook, serialised_genres
@@ -10,7 +10,8 @@ from nightreel.functions.numbers import number, whole_number_or_zero
 from nightreel.functions.text import IMDB_NULL_TOKENS
 from nightreel.operators.conform import nullify, union_all
 from nightreel.operators.fuzzy import best_match_join
-from nightreel.operators.joins import with_partner
+from nightreel.operators.joins import Allowlist, with_partner, without_partner
+from nightreel.operators.rematch import Offers, changed_matches
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.workspace import materialize_and_measure
 
@@ -26,16 +27,25 @@ class IdPairs(NamedTuple):
     Attributes:
         exact: the titles that have a rating under their own id, with it.
         unrated: the other titles.
-        candidates: the ratings that no title has claimed and that have a title themselves, if any.
+        offers: the ratings that no title has claimed and that have a title themselves.
+        has_offers: whether there are any of those.
         is_searchable: whether a search by title takes place, be it among no candidates.
     """
 
     exact: DataFrame
     unrated: DataFrame
-    candidates: DataFrame | None
+    offers: DataFrame
+    has_offers: bool
     is_searchable: bool
 
 
+class Linkage(NamedTuple):
+    """What `link_ratings` has found with suggestions, and the candidates that it chose from."""
+
+    links: DataFrame
+    candidates: DataFrame
+
+
 def typed_titles(basics: DataFrame) -> DataFrame:
     """Raw titles with `imdb_id`, `title` and `release_date_year`, which is 0 if unknown."""
     typed = basics.withColumn("release_date_year", whole_number_or_zero("start_year", "int"))
@@ -49,8 +59,8 @@ def standard_titles(basics: DataFrame, genres: GenreBook) -> DataFrame:
 
 def pair_by_id(titles: DataFrame, ratings: DataFrame) -> IdPairs:
     """Match the genre's titles to ratings by id. The same join gives both sides' leftovers."""
+    given, has_titles = (titles, ratings), "title" in ratings.columns
     titles = titles.where("in_genre").select(_TITLE_COLUMNS)
-    has_titles = "title" in ratings.columns
     ratings = nullify(ratings, IMDB_NULL_TOKENS).selectExpr(
         "tconst AS rating_id",
         f"{'title' if has_titles else 'string(NULL)'} AS best_match",
@@ -67,11 +77,15 @@ def pair_by_id(titles: DataFrame, ratings: DataFrame) -> IdPairs:
     )
     exact = paired.where("is_title AND rating_id IS NOT NULL").drop("is_title")
     unrated = paired.where("is_title AND rating_id IS NULL").select(_TITLE_COLUMNS)
-    if found["candidates"]:
-        candidates = paired.where("is_title IS NULL").select(ratings.columns)
-        return IdPairs(exact, unrated, candidates, is_searchable=True)
-    is_searchable = has_titles and not ratings.join(titles, same_id, "left_anti").isEmpty()
-    return IdPairs(exact, unrated, None, is_searchable)
+    offers, has_offers = paired.where("is_title IS NULL"), bool(found["candidates"])
+    is_searchable = has_offers or has_unclaimed_ratings(*given)
+    return IdPairs(exact, unrated, offers.select(ratings.columns), has_offers, is_searchable)
+
+
+def has_unclaimed_ratings(titles: DataFrame, ratings: DataFrame) -> bool:
+    """Whether ratings can have titles, and one of them belongs to no title of the genre."""
+    claimed = titles.where("in_genre").selectExpr("imdb_id AS tconst")
+    return "title" in ratings.columns and not ratings.join(claimed, "tconst", "left_anti").isEmpty()
 
 
 def link_ratings(
@@ -84,25 +98,52 @@ def link_ratings(
     `needs_review` marks the titles for which that search failed. With `suggest`, they keep a near
     miss down to `rules.review_score` in `best_match`.
     """
-    if pairs.candidates is None:
-        searched = pairs.unrated.withColumn("score", F.expr("double(NULL)"))
-    else:
-        floor = min(rules.review_score, rules.match_score) if suggest else rules.match_score
+    if pairs.has_offers:
+        floor = rules.suggestion_score if suggest else rules.match_score
         searched = best_match_join(
-            pairs.unrated, pairs.candidates, "title", "best_match", floor, tie_break=["rating_id"]
+            pairs.unrated, pairs.offers, "title", "best_match", floor, tie_break=["rating_id"]
         )
-    is_match = f"coalesce(score >= {rules.match_score:d}, false)"
-    return union_all(
-        [
-            pairs.exact.selectExpr("*", "'exact' AS match_kind", "false AS needs_review"),
-            searched.selectExpr(
-                "*",
-                f"IF({is_match}, 'fuzzy', NULL) AS match_kind",
-                f"{pairs.is_searchable} AND title IS NOT NULL AND NOT {is_match} AS needs_review",
-            ),
-        ]
+    else:
+        searched = pairs.unrated.withColumn("score", F.expr("double(NULL)"))
+    links = _with_match_kind(pairs.exact, searched, rules)
+    return links.withColumn("needs_review", _needs_review(pairs.is_searchable))
+
+
+def changed_links(
+    stored: Linkage,
+    ids: Allowlist,
+    pairs: IdPairs,
+    is_searchable: bool,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The links of the titles among some ids, and those of other titles that may differ now.
+
+    `pairs` are the present titles and ratings of those ids. Nothing else has changed since the
+    linkage was stored. A title that comes again under the same name is not searched again.
+    `is_searchable` is that of the whole catalogue.
+    """
+    searched = stored.links.where("match_kind IS DISTINCT FROM 'exact'")
+    earlier = searched.drop("match_kind", "needs_review")
+    titles, ratings = ids.under("imdb_id"), ids.under("rating_id")
+    names = ["imdb_id", "title"]
+    known = titles.keep(earlier).select(*names, *pairs.offers.columns, "score")
+    repeated = pairs.unrated.join(known, names)
+
+    replaced = ratings.keep(stored.candidates).select(pairs.offers.columns)
+    offers = Offers.after(ratings.drop(stored.candidates), replaced, pairs.offers)
+    standing = titles.drop(earlier).unionByName(repeated)
+    newcomers = pairs.unrated.join(known, names, "left_anti")
+    rematched = changed_matches(
+        standing, newcomers, offers, "title", "best_match", rules.suggestion_score, "rating_id"
     )
 
+    # All unmatched titles enter or leave the queue with the first or last unclaimed rating.
+    remarked = titles.drop(searched.where(F.col("needs_review") != _needs_review(is_searchable)))
+    others = repeated.union(remarked.select(repeated.columns))
+    by_title = rematched.unionByName(without_partner(others, rematched, "imdb_id"))
+    links = _with_match_kind(pairs.exact, by_title, rules)
+    return links.withColumn("needs_review", _needs_review(is_searchable))
+
 
 def seeking_only(pairs: IdPairs, films: DataFrame) -> IdPairs:
     """Drop the unrated titles that none of the films could join, to spare their costly search."""
@@ -134,3 +175,13 @@ def review_queue(links: DataFrame) -> DataFrame:
     """The titles for a person to look at, each with its near miss or else `''` and score 0."""
     queue = links.where("needs_review").select("imdb_id", "title", "best_match", "score")
     return queue.fillna({"best_match": "", "score": 0.0})
+
+
+def _with_match_kind(exact: DataFrame, searched: DataFrame, rules: Rules) -> DataFrame:
+    kind = f"IF(score >= {rules.match_score:d}, 'fuzzy', NULL) AS match_kind"
+    by_id = exact.selectExpr("*", "'exact' AS match_kind")
+    return union_all([by_id, searched.selectExpr("*", kind)])
+
+
+def _needs_review(is_searchable: bool) -> Column:
+    return F.expr(f"{is_searchable} AND title IS NOT NULL AND match_kind IS NULL")

@@ -50,6 +50,11 @@ class Rules:
         """All budget tiers, cheapest first."""
         return [name for name, _ in self.budget_tiers] + [self.top_tier]
 
+    @property
+    def suggestion_score(self) -> int:
+        """The lowest title similarity that is either accepted or suggested."""
+        return min(self.review_score, self.match_score)
+
     @property
     def cleaning(self) -> dict[str, str]:
         """The rules that the stored tables depend on, spelled as text."""

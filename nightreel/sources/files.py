@@ -48,10 +48,17 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     return (ascending[place].getPath().getName() for place in reversed(range(len(ascending))))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and the folders above it, unless it is there."""
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits the glob."""
+    file_system, location = resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def touch(spark: SparkSession, path: str, *, anew: bool = False) -> None:
+    """Create an empty marker file and the folders above it. Only `anew` renews an old one."""
     file_system, location = resolve(spark, path)
-    file_system.createNewFile(location)
+    if anew or not file_system.exists(location):
+        file_system.create(location, True).close()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

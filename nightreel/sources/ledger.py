@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from nightreel.concurrency import side_by_side
+from nightreel.schemas import text_record
 from nightreel.sources import files
 from nightreel.sources.warehouse import Warehouse
 
-FILES = "files"
-
-_FOLDER = "deliveries"
+_FOLDER, _FILES = "deliveries", "files"
+_LISTED_FILE = text_record("file_name", "feed", "digest", "status", "reason")
 
 
 class Ledger:
@@ -23,13 +23,23 @@ class Ledger:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         names = files.names_descending(warehouse.spark, warehouse.path(_FOLDER))
-        self.batches = sorted(name for name in names if warehouse.has(f"{_FOLDER}/{name}/{FILES}"))
+        self.batches = sorted(one for one in names if warehouse.has(f"{_FOLDER}/{one}/{_FILES}"))
+
+    def table(self, feed: str) -> DataFrame:
+        """A feed's records of all batches. There must be one."""
+        return self.warehouse.spark.read.parquet(*self._paths(feed))
+
+    def latest(self, feed: str) -> DataFrame:
+        """A feed's records of the last batch."""
+        return self.warehouse.table(f"{_FOLDER}/{self.batches[-1]}/{feed}")
 
-    def table(self, name: str, *, latest_only: bool = False) -> DataFrame:
-        """A feed's records, or the list of files, of all batches. There must be one."""
-        batches = self.batches[-1:] if latest_only else self.batches
-        paths = (self.warehouse.path(_FOLDER, batch, name) for batch in batches)
-        return self.warehouse.spark.read.parquet(*paths)
+    def earlier(self, feed: str) -> DataFrame:
+        """A feed's records of the other batches. There must be one."""
+        return self.warehouse.spark.read.parquet(*self._paths(feed)[:-1])
+
+    def files(self) -> DataFrame:
+        """The files of all batches. One that was refused has a `status` and a `reason`."""
+        return self.warehouse.spark.read.schema(_LISTED_FILE).parquet(*self._paths(_FILES))
 
     def add(self, records: Mapping[str, DataFrame], file_list: DataFrame) -> None:
         """Store one more batch."""
@@ -38,5 +48,8 @@ class Ledger:
             partial(save, f"{_FOLDER}/{batch}/{feed}", rows) for feed, rows in records.items()
         )
         side_by_side(self.warehouse.spark, writes)
-        save(f"{_FOLDER}/{batch}/{FILES}", file_list)
+        save(f"{_FOLDER}/{batch}/{_FILES}", file_list)
         self.batches.append(batch)
+
+    def _paths(self, name: str) -> list[str]:
+        return [self.warehouse.path(_FOLDER, batch, name) for batch in self.batches]

@@ -2,28 +2,33 @@
 
 import logging
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightreel.operators.conform import union_all
+from nightreel.operators.joins import Allowlist
 from nightreel.sources import files
-from nightreel.sources.delimited import read_csv, write_csv
-from nightreel.sources.workspace import new_folder
+from nightreel.sources.delimited import csv_writer, read_csv
+from nightreel.sources.layouts import DIVIDED_TABLES, PART, Layout, declare_buckets
+from nightreel.sources.workspace import discard, materialize, materialize_and_measure, new_folder
 
 log = logging.getLogger(__name__)
 
 _LOGGED_ROWS = 20
+_LAYOUT_FOLDER = "_layout"
+
+_Writer = Callable[[DataFrame], DataFrameWriter]
 
 
 class Warehouse:
     """Keeps tables in `<root>/<name>` and CSV exports in `<root>/csv/<name>`.
 
     Without a root, the outputs go to a new folder under `spark.checkpoint.dir`. Every write logs
-    its path and its number of rows.
+    its path and its number of rows. The tables that deliveries change follow the root's `Layout`.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -39,6 +44,12 @@ class Warehouse:
         """The folder of a CSV export."""
         return self.path("csv", name)
 
+    def lay_out(self, layout: Layout) -> None:
+        """Give a new root its layout. Any other keeps the one that it has."""
+        signs = [self.path(name) for name in (_LAYOUT_FOLDER, *DIVIDED_TABLES)]
+        if not any(files.exists(self.spark, path) for path in signs):
+            files.touch(self.spark, self.path(_LAYOUT_FOLDER, str(layout.parts)))
+
     def has(self, name: str) -> bool:
         """Whether the table has been written completely."""
         return files.is_complete(self.spark, self.path(name))
@@ -55,36 +66,72 @@ class Warehouse:
         """A stored table, as it is now. A half-written one is refused."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.root} has no finished table {name}")
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(self.path(name))
+        table, layout = self._read(name), self._layout(name)
+        if key := layout.bucket_key(name):
+            declared = declare_buckets(self.spark, self.path(name), table.schema, key, layout.parts)
+            return self.spark.table(declared)
+        return table.drop(PART) if name in DIVIDED_TABLES else table
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Store the table in place of the earlier one, and return it as stored."""
-        with _counting(table, self.path(name)) as rows:
-            rows.write.parquet(self.path(name), mode="overwrite")
+        self._store(name, table, "overwrite")
         self._schemas[name] = table.schema
         return self.table(name)
 
+    def unseen(self, name: str, table: DataFrame, key: str) -> DataFrame:
+        """The rows whose key is not stored yet.
+
+        The stored table is not shuffled if it is bucketed, or if the offered keys are few.
+        """
+        known = self.table(name).select(key).join(table.select(key), key, "left_semi")
+        return table.join(known, key, "left_anti").select(table.columns)
+
     def append_new(self, name: str, table: DataFrame, key: str) -> None:
         """Append the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        # Looking up just the offered keys lets Spark scan a large table without shuffling it.
-        known = self.table(name).select(key).join(table.select(key), key, "left_semi")
         # All rows of a key go to one file, so a stop between files never leaves half of them.
-        unseen = table.join(known, key, "left_anti").select(table.columns).repartition(key)
-        self.append(name, unseen)
-
-    def append(self, name: str, table: DataFrame) -> None:
-        """Append all the rows."""
-        with _counting(table, self.path(name)) as rows:
-            rows.write.options(**own_staging_folder()).parquet(self.path(name), mode="append")
+        self.append(name, self.unseen(name, table, key), key)
+
+    def append(self, name: str, table: DataFrame, together: str | None = None) -> None:
+        """Append all the rows. Those that agree in the column `together` go to one file."""
+        self._store(name, table, "append", together, **own_staging_folder())
+
+    def replace(
+        self, name: str, stale: Allowlist, rows: DataFrame, located: DataFrame | None = None
+    ) -> None:
+        """Put the rows in place of those with a stale key, in the table and in any CSV export.
+
+        All their keys must be among the stale ones. Only the partitions of those keys are read and
+        rewritten. Where a key alone does not tell its partition, `located` has the columns that do.
+        A stop may leave some partitions changed and others not.
+        """
+        partition, stored = self._layout(name).partition(name), self._read(name)
+        has_export = files.exists(self.spark, self.csv_path(name))
+        if partition is None:
+            content = materialize(rows.unionByName(stale.drop(stored)))
+            (self.report if has_export else self.save)(name, content)
+            discard(content)
+            return
+
+        places = (stale.keys if located is None else located).select(partition).distinct()
+        touched = {part for (part,) in places.collect()}
+        others = stale.drop(stored.where(F.col(PART).isin(touched))).drop(PART)
+        content, found = materialize_and_measure(
+            rows.unionByName(others), parts=F.collect_set(partition)
+        )
+        copies = [(self.path(name), _parquet_writer), (self.csv_path(name), csv_writer)]
+        for path, writer in copies[: 1 + has_export]:
+            self._write(name, content, path, writer, "overwrite", partitionOverwriteMode="dynamic")
+            # A dynamic overwrite would leave the old rows of a partition that gets no new ones.
+            for part in touched.difference(found["parts"]):
+                _write_empty_partition(content, path, writer, part)
+            files.touch(self.spark, files.child(path, "_SUCCESS"), anew=True)
+        discard(content)
 
     def export(self, name: str, table: DataFrame) -> DataFrame:
         """Write the table as CSV in place of the earlier export, and return it as read back."""
-        with _counting(table, self.csv_path(name)) as rows:
-            write_csv(rows, self.csv_path(name))
-        return read_csv(self.spark, self.csv_path(name), table.schema)
+        self._write(name, table, self.csv_path(name), csv_writer, "overwrite")
+        written = read_csv(self.spark, self.csv_path(name), table.schema)
+        return written.drop(PART) if name in DIVIDED_TABLES else written
 
     def report(self, name: str, table: DataFrame) -> None:
         """Store a report both ways: as a typed table to query, and as CSV to read."""
@@ -104,6 +151,53 @@ class Warehouse:
             [self.table(name).select(F.lit(name).alias("output_name"), count) for name in names]
         )
 
+    def _layout(self, name: str) -> Layout:
+        if name not in DIVIDED_TABLES:
+            return Layout()
+        return Layout(int(next(files.names_descending(self.spark, self.path(_LAYOUT_FOLDER)), 1)))
+
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(self.path(name))
+
+    def _store(
+        self, name: str, table: DataFrame, mode: str, together: str | None = None, **options: object
+    ) -> None:
+        layout, path = self._layout(name), self.path(name)
+        if not (key := layout.bucket_key(name)):
+            self._write(name, table, path, _parquet_writer, mode, together, **options)
+            return
+        declared = declare_buckets(self.spark, path, table.schema, key, layout.parts, **options)
+        with _counting(table.repartition(layout.parts, key), path) as rows:
+            rows.write.insertInto(declared, overwrite=mode == "overwrite")
+        if options:
+            self.spark.sql(f"DROP TABLE {declared}")
+
+    def _write(
+        self,
+        name: str,
+        table: DataFrame,
+        path: str,
+        writer: _Writer,
+        mode: str,
+        together: str | None = None,
+        **options: object,
+    ) -> None:
+        partition = self._layout(name).partition(name)
+        folders = [] if partition is None else [PART]
+        placed = table.withColumn(PART, partition) if folders else table
+        if together:
+            placed = placed.repartition(together)
+        elif folders:
+            placed = placed.hint("rebalance", PART)
+        with _counting(placed, path) as rows:
+            settings = {"partitionOverwriteMode": "static", **options}
+            writer(rows).options(**settings).save(path, mode=mode, partitionBy=folders or None)
+        if folders and not files.has_match(self.spark, files.child(path, f"{PART}=*")):
+            _write_empty_partition(table, path, writer, 0)
+
 
 def own_staging_folder() -> dict[str, int]:
     """Write options under which an append ignores the files that a killed one had staged.
@@ -114,6 +208,15 @@ def own_staging_folder() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
 
 
+def _parquet_writer(table: DataFrame) -> DataFrameWriter:
+    return table.write.format("parquet")
+
+
+def _write_empty_partition(like: DataFrame, path: str, writer: _Writer, part: int) -> None:
+    """Make the partition one file that has the table's columns and no rows."""
+    writer(like.limit(0)).save(files.child(path, f"{PART}={part:d}"), mode="overwrite")
+
+
 @contextmanager
 def _counting(table: DataFrame, path: str) -> Iterator[DataFrame]:
     """Count the rows as they are written, without a second pass, and log the count."""

@@ -20,7 +20,7 @@ from nightreel.sources.workspace import materialize
 LOOKUP_FOLDER = "lookups"
 RULES_TABLE = f"{LOOKUP_FOLDER}/rules"
 
-_LINKED_INPUTS = (
+LINKED_INPUTS = (
     schemas.TMDB_FILMS,
     schemas.IMDB_TITLE_BASICS,
     schemas.IMDB_TITLE_RATINGS,
@@ -222,7 +222,7 @@ class Study:
 
     def link_catalogues(self) -> DataFrame:
         """Return `films_with_rt`, and meanwhile match IMDb's ids, which does not depend on it."""
-        self.check(*_LINKED_INPUTS)
+        self.check(*LINKED_INPUTS)
         films, _ = side_by_side(self.spark, [lambda: self.films_with_rt, lambda: self.imdb_pairs])
         return films
 
@@ -233,22 +233,25 @@ class Study:
 
 
 class EnlargedStudy(Study):
-    """A study whose IMDb dumps and reviews include what a warehouse has been delivered since."""
+    """A study whose IMDb dumps and reviews include what a warehouse has been delivered since.
 
-    def __init__(self, study: Study, warehouse: Warehouse):
+    With `imdb_ids`, it sees only the titles and ratings of those ids.
+    """
+
+    def __init__(self, study: Study, warehouse: Warehouse, imdb_ids: Allowlist | None = None):
         super().__init__(study.spark, study.inputs.folder, study.rules)
         self.inputs, self.genres = study.inputs, study.genres
-        self._ledger = Ledger(warehouse)
+        self._ledger, self._imdb_ids = Ledger(warehouse), imdb_ids
 
     @property
     def raw_titles(self) -> DataFrame:
         """IMDb's titles, each as last delivered."""
-        return self._enlarged(super().raw_titles, "imdb_basics", deliveries.with_replacements)
+        return self._enlarged(super().raw_titles, "imdb_basics", self._with_replacements)
 
     @property
     def raw_ratings(self) -> DataFrame:
         """IMDb's ratings, each as last delivered."""
-        return self._enlarged(super().raw_ratings, "imdb_ratings", deliveries.with_replacements)
+        return self._enlarged(super().raw_ratings, "imdb_ratings", self._with_replacements)
 
     @property
     def raw_reviews(self) -> DataFrame:
@@ -258,6 +261,10 @@ class EnlargedStudy(Study):
     def _enlarged(self, table: DataFrame, feed: str, merge: Callable) -> DataFrame:
         return merge(table, self._ledger.table(feed)) if self._ledger.batches else table
 
+    def _with_replacements(self, *tables: DataFrame) -> DataFrame:
+        seen = map(self._imdb_ids.keep, tables) if self._imdb_ids else tables
+        return deliveries.with_replacements(*seen)
+
 
 def _stored(name: str) -> cached_property:
     return cached_property(lambda study: study.warehouse.table(name))

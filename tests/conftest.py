@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalogue")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
