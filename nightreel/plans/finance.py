@@ -6,10 +6,10 @@ of which can outweigh all other films.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightreel.functions.dates import UNKNOWN_YEAR
+from nightreel.functions.dates import UNKNOWN_YEAR, iso_day
 from nightreel.functions.finance import roi_measures, without_unicorns
 from nightreel.functions.statistics import percentage
 from nightreel.operators import ranking
@@ -224,3 +224,27 @@ def dashboard_cube(financial: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         F.sum("revenue").alias("total_revenue"),
     )
     return totals.fillna("all", dimensions)
+
+
+def crowding_effect(
+    clean: DataFrame, rules: Rules = DEFAULT_RULES, rival_days: int = 14, peer_days: int = 182
+) -> DataFrame:
+    """Per budget tier, the figures of the films that opened in crowded weeks and of the others.
+
+    A film's rivals are the other clean films released within `rival_days` of it, and its peers
+    those within `peer_days`. It `is_crowded` if it has more rivals per day than peers per day.
+    Films are never paired: the windows run over one row for each day of the calendar.
+    """
+    dated = clean.withColumn("day", F.unix_date(iso_day("release_date"))).dropna(subset="day")
+
+    def others_within(days: int) -> Column:
+        return F.sum("count").over(Window.orderBy("day").rangeBetween(-days, days)) - 1
+
+    rivals, peers = others_within(rival_days), others_within(peer_days)
+    is_crowded = (2 * peer_days + 1) * rivals > (2 * rival_days + 1) * peers
+    releases = dated.groupBy("day").count()
+    calendar = releases.select("day", rivals.alias("rivals"), is_crowded.alias("is_crowded"))
+    films, *returns = roi_measures(rules)
+    means = (F.avg(name).alias(f"avg_{name}") for name in ("rivals", "revenue"))
+    placed = skew_join(tmdb.financial_films(dated, rules), calendar, ["day"], "inner")
+    return placed.groupBy("budget_tier", "is_crowded").agg(films, *means, *returns)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nightreel.functions.dates import FURTHER_FORMATS
-from nightreel.jobs import catalogues
+from nightreel.jobs import catalogues, integrity, refresh
 from nightreel.plans import audits, rt
 from nightreel.rules import DEFAULT_RULES, Rules
+from nightreel.schemas import TMDB_FILMS
 from nightreel.sources.warehouse import Warehouse
 from nightreel.study import Study
 
@@ -129,3 +130,14 @@ def copied_review_audit(
     """Find review texts that were pasted under several critics' names."""
     study = Study.open(spark, folder, rules)
     return audits.copied_reviews(study.joinable_reviews, study.review_allowlist)
+
+
+def warehouse_integrity_check(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Check a warehouse's columns, keys, values and joins. Raw inputs are refreshed into one."""
+    study, warehouse = Study(spark, folder, rules), Warehouse(spark, folder)
+    if study.inputs.find(TMDB_FILMS):
+        warehouse = Warehouse(spark, output)
+        refresh.full_refresh(study, warehouse)
+    return integrity.check_warehouse(warehouse)

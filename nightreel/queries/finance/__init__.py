@@ -151,3 +151,10 @@ def financial_csv_export(
     """Export the financial films as CSV, and return the export as it reads back."""
     study = Study.open(spark, folder, rules)
     return Warehouse(spark, output).export("films_financial", study.films_financial)
+
+
+def release_crowding_effect(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Compare the films that open amid many others with those that open in quieter weeks."""
+    return finance.crowding_effect(Study.open(spark, folder, rules).films_clean, rules)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightreel.jobs.master import store_master_catalogue
 from nightreel.plans import combined, imdb, linkage
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.warehouse import Warehouse
@@ -58,3 +59,10 @@ def catalogue_match_coverage(
     study = Study.open(spark, folder, rules)
     films = study.link_catalogues()
     return combined.match_coverage(films, study.imdb_ratings_of(films), rules)
+
+
+def film_master_catalogue(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge the three catalogues into one stored record per film, with a crosswalk to it."""
+    return store_master_catalogue(Study(spark, folder, rules), Warehouse(spark, output))

@@ -98,6 +98,44 @@ RT_REVIEW = record(
     review_url=TEXT,
 )
 
+_LOG_ENTRY = text_record("error_type", "details")
+
+# The tables and reports of a refreshed warehouse.
+OUTPUT_SCHEMAS = {
+    "films_raw": FILM,
+    "films_clean": FILM,
+    "films_financial": record(*FILM, roi=DOUBLE, decade=TEXT, budget_tier=TEXT),
+    "film_genres": record(film_id=BIGINT, genre_id=INT, genre_name=TEXT),
+    "imdb_basics": IMDB_BASICS,
+    "imdb_ratings": IMDB_RATINGS,
+    "imdb_rejects": record(*text_record("imdb_id", "original_title"), *_LOG_ENTRY),
+    "imdb_unmatched": record(*text_record("imdb_id", "title"), *_LOG_ENTRY),
+    "fuzzy_review": record(imdb_id=TEXT, title=TEXT, best_match=TEXT, score=DOUBLE),
+    "rt_movies": RT_MOVIE,
+    "rt_rejects": record(*text_record("rt_id", "original_title"), *_LOG_ENTRY),
+    "rt_missing_year": record(*text_record("rt_id", "title"), *_LOG_ENTRY),
+    "rt_reviews": RT_REVIEW,
+    "films_combined": record(
+        *FILM[:3],
+        release_year=INT,
+        release_month=INT,
+        original_language=TEXT,
+        production_countries=TEXT,
+        budget=BIGINT,
+        revenue=BIGINT,
+        roi=DOUBLE,
+        imdb_id=TEXT,
+        imdb_vote_average=DOUBLE,
+        imdb_vote_count=BIGINT,
+        rt_id=TEXT,
+        tomatometer=DOUBLE,
+        audience_score=DOUBLE,
+        distributor=TEXT,
+        critic_audience_delta=DOUBLE,
+        in_reception=BOOLEAN,
+    ),
+}
+
 # JSON bodies saved by a crawl of TMDB
 
 PAGE_RESULT = record(*FILM[:8], genre_ids=T.ArrayType(INT))

@@ -186,6 +186,8 @@ def test_stored_tables_have_their_declared_types(refreshed):
     }
     for name, schema in declared.items():
         assert refreshed.spark.read.parquet(refreshed.path(name)).schema == schema
+    for name, schema in schemas.OUTPUT_SCHEMAS.items():
+        assert Warehouse(refreshed.spark, refreshed.root).table(name).schema == schema
 
 
 def test_a_restart_keeps_finished_stages_unlike_a_rerun(spark, folder, warehouse, monkeypatch):
