@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
-from nightreel.llm.kernels.arrays import binaries, lists, offsets_of, owners, ranges
+from nightreel.llm.kernels.arrays import binaries, lists, offsets_of, owners
 from nightreel.llm.kernels.best_fit import best_fit
 from nightreel.llm.kernels.chunk_memo import with_end_id
 from nightreel.llm.kernels.library_encoders import id_encoder
