@@ -1,27 +1,34 @@
 """The main text of web pages, found by the consensus of each host's pages.
 
 Each page is parsed once, into blocks of text and scored containers. It votes for the generalised
-path of tags and classes that leads to its best container, and against the paths beside that one.
-Then its text is cut anew from the container on its host's winning path. So a short article is still
-found next to a long sidebar or discussion, whatever their classes are called.
+path of tags and classes that leads to its best container, and against the paths beside that one. It
+also votes on whether its doubtful parts are furniture. Then its text is cut anew from all
+containers on its host's winning path, without what the host takes for furniture. So a short article
+is still found next to a long sidebar or discussion, whatever their classes are called.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
-from nightreel.llm.kernels.page_layout import read_layout
+from nightreel.llm.kernels.page_layout import Container, Doubt, Layout, read_layout
 from nightreel.llm.storage import stored
+from nightreel.operators.conform import union_all
 from nightreel.operators.joins import skew_join
+from nightreel.sources.workspace import discard
 
 MIN_VOTES = 2
 
 _FURNITURE_SHARE = 0.8
+_BLOCKS_PER_BATCH = 1 << 16
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _LAYOUT = (
-    "page_id long, url string, blocks array<string>,"
-    " containers array<struct<path: string, first: int, end: int, is_marked: boolean>>"
+    "page_id long, url string, choice int, blocks array<string>, containers array<struct<"
+    "path: long, label: string, spans: array<array<int>>, is_marked: boolean, is_eligible: boolean"
+    ">>, doubts array<struct<path: long, first: int, end: int, is_furniture: boolean>>"
 )
 
 
@@ -30,7 +37,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame
 
     The text is the article's blocks in page order, joined by blank lines, with character references
     decoded and each run of white space as one space. Menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and reader comments are left out. `path` leads to the text.
+    adverts, forms, scripts, styles and reader comments are left out. `path` names the container.
 
     A page that lacks its host's winning paths, or has no host, keeps its own best container, unless
     the host knows that as furniture. Null html is empty, and so is the text of a page without an
@@ -38,25 +45,32 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame
     Pages of any length are taken whole, other columns are ignored, and no rows give no rows.
     """
     layouts = page_layouts(pages)
-    outvoted = stored(_outvoted_pages(layouts, stored(host_paths(layouts, min_votes))))
-    blocks = "slice(blocks, chosen.first + 1, chosen.end - chosen.first)"
-    return (
-        skew_join(layouts, outvoted, ["row_id"], "left")
-        .withColumn("chosen", F.expr("get(containers, coalesce(place, 0))"))
-        .withColumn("text", F.coalesce(F.array_join(F.expr(blocks), "\n\n"), F.lit("")))
-        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "chosen.path")
+    voters = layouts.where("host IS NOT NULL")
+    standings = stored(_standings(voters, host_paths(voters, min_votes)))
+    # Pages that keep their own view are left out, so the texts seldom need a shuffle.
+    corrections = stored(
+        union_all([_outvoted_choices(standings), _outvoted_doubts(voters)])
+        .groupBy("row_id")
+        .agg(F.max("place").alias("place"), F.collect_list("doubt").alias("overruled"))
     )
+    discard(standings)
+    corrected = skew_join(layouts, corrections, ["row_id"], "left").select(
+        "page_id", "url", F.coalesce("place", "choice").alias("place"), "overruled", *Layout._fields
+    )
+    schema = "page_id long, url string, text string, n_chars long, path string"
+    return tasks.map_partitions(corrected, _cut_batches, schema)
 
 
 def page_layouts(pages: DataFrame) -> DataFrame:
-    """Each page's `host`, its `blocks` and its `containers`, best first, as a stored table.
+    """Each page's `host`, `blocks`, `containers`, own `choice` and `doubts`, as a stored table.
 
     A `row_id` tells the rows apart, since page ids may be null or repeated.
     """
 
     def read(batch: pa.RecordBatch) -> tasks.Columns:
-        blocks, containers = zip(*map(read_layout, batch["text"].to_pylist()))
-        return batch["page_id"], batch["url"], list(blocks), list(containers)
+        found = list(map(read_layout, batch["text"].to_pylist()))
+        choices = [layout.choice for layout in found]
+        return batch["page_id"], batch["url"], choices, *map(list, zip(*found))
 
     given = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), tasks.whole_text("html")
@@ -67,45 +81,91 @@ def page_layouts(pages: DataFrame) -> DataFrame:
 
 
 def host_paths(layouts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """A row for each `host` and `path` that `wins` or is furniture. The least `ranking` is surest.
+    """A row for each `host` and `path` that `wins`, or that is furniture and yet has a vote.
 
     A path wins if most of the pages that have it vote for it, so each template of a host has its
-    own. It needs `min_votes` unless the pages mark it as their content. Ties go to more votes and
-    then to the smaller path. Furniture lies beside the choice of nearly all pages that have it.
+    own. It needs `min_votes` unless the pages mark it as their content. Furniture lies beside the
+    choice of nearly all pages that have it. A page without a choice does not vote.
     """
-    ballots = layouts.where("host IS NOT NULL").selectExpr(
-        "host", "get(containers, 0) AS choice", "inline(containers)"
+    ballots = layouts.where("host IS NOT NULL AND choice = 0").selectExpr(
+        "host", "containers[0] AS own", "inline(containers)"
+    )
+    is_beside = (
+        "element_at(spans, -1)[1] <= own.spans[0][0] OR element_at(own.spans, -1)[1] <= spans[0][0]"
     )
     paths = ballots.groupBy("host", "path").agg(
         F.count("*").alias("pages"),
-        F.expr("count_if(path = choice.path) AS votes"),
-        F.expr("bool_or(path = choice.path AND is_marked) AS is_marked"),
-        F.expr("count_if(end <= choice.first OR choice.end <= first) AS beside"),
+        F.expr("count_if(path = own.path) AS votes"),
+        F.expr("bool_or(path = own.path AND is_marked) AS is_marked"),
+        F.expr(f"count_if({is_beside}) AS beside"),
     )
     quorum = f"IF(is_marked, 1, {min_votes:d})"
     wins = f"votes >= {quorum} AND 2 * votes > pages"
-    is_furniture = f"beside >= {quorum} AND beside >= {_FURNITURE_SHARE} * pages"
-    ranking = "struct(-votes / pages AS doubt, -votes AS rarity, path)"
+    is_furniture = f"votes > 0 AND beside >= {quorum} AND beside >= {_FURNITURE_SHARE} * pages"
+    return paths.where(f"{wins} OR {is_furniture}").selectExpr("host", "path", f"{wins} AS wins")
+
+
+def _standings(layouts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each page's winning paths, and its choice if that is furniture, beside its `best` winner."""
+    candidates = layouts.selectExpr(
+        "row_id", "host", "choice", "posexplode(containers.path) AS (place, path)"
+    )
+    best = F.min(F.when(F.col("wins"), F.struct("place", "path")))
     return (
-        paths.where("votes > 0")
-        .where(f"({wins}) OR {is_furniture}")
-        .selectExpr("host", "path", f"{wins} AS wins", f"{ranking} AS ranking")
+        skew_join(candidates, paths, ["host", "path"], "inner")
+        .where("wins OR place = choice")
+        .withColumn("best", best.over(Window.partitionBy("row_id")))
     )
 
 
-def _outvoted_pages(layouts: DataFrame, paths: DataFrame) -> DataFrame:
+def _outvoted_choices(standings: DataFrame) -> DataFrame:
     """The `row_id` of each page that loses its own choice, and the `place` of its new container.
 
-    The place is -1 if the page chose furniture and has no winning path. Pages that keep their
-    choice are left out, so that the texts need no shuffle while few pages are outvoted.
+    A page takes its best winning path, unless the pages that have both prefer another of its
+    winners; then it takes the one preferred by the most. Without a winner, the place is -1.
     """
-    candidates = layouts.where("host IS NOT NULL").selectExpr(
-        "row_id", "host", "posexplode(containers.path) AS (place, path)"
+    pair = ["host", "one", "other"]
+    duels = standings.where("wins AND path <> best.path").selectExpr(
+        "*",
+        "least(path, best.path) AS one",
+        "greatest(path, best.path) AS other",
+        "IF(best.path < path, 1, -1) AS side",
+    )
+    leads = duels.where("best.place = choice").groupBy(pair).agg(F.sum("side").alias("lead"))
+    rivals = skew_join(duels, leads, pair, "inner").selectExpr(
+        "row_id", "choice", "place", "lead * side AS deficit"
     )
+    holders = standings.selectExpr("row_id", "choice", "coalesce(best.place, -1)", "0")
     return (
-        skew_join(candidates, paths, ["host", "path"], "inner")
-        .where("wins OR place = 0")
-        .groupBy("row_id")
-        .agg(F.expr("coalesce(min_by(place, ranking) FILTER (WHERE wins), -1) AS place"))
-        .where("place != 0")
+        rivals.union(holders)
+        .groupBy("row_id", "choice")
+        .agg(F.expr("min((deficit, place)).place AS place"))
+        .where("place <> choice")
+        .drop("choice")
+    )
+
+
+def _outvoted_doubts(layouts: DataFrame) -> DataFrame:
+    """The `row_id` and place of each `doubt` on which most of its host has the other verdict."""
+    ballots = layouts.selectExpr("row_id", "host", "posexplode(doubts) AS (doubt, own)").selectExpr(
+        "row_id", "host", "doubt", "own.path", "IF(own.is_furniture, 1, -1) AS side"
     )
+    leads = ballots.groupBy("host", "path").agg(
+        F.sum("side").alias("lead"), F.expr("min(side) < max(side) AS is_disputed")
+    )
+    disputed = skew_join(ballots, leads.where("is_disputed"), ["host", "path"], "inner")
+    return disputed.where("lead * side < 0").select("row_id", "doubt")
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    return map(_cut_texts, tasks.regrouped(batches, _BLOCKS_PER_BATCH, by="blocks"))
+
+
+def _cut_texts(pages: pa.RecordBatch) -> tasks.Columns:
+    texts, labels = [], []
+    for page in (row.as_py() for row in pages.to_struct_array()):
+        containers, place = [Container(**one) for one in page["containers"]], page["place"]
+        layout = Layout(page["blocks"], containers, [Doubt(**one) for one in page["doubts"]])
+        texts.append(layout.text(place, set(page["overruled"] or ())))
+        labels.append(containers[place].label if place >= 0 else None)
+    return pages["page_id"], pages["url"], texts, list(map(len, texts)), labels

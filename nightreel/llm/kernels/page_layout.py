@@ -1,15 +1,23 @@
-"""Read one page into its blocks of text and its scored containers."""
+"""Read one page into its blocks of text, its scored containers and its doubtful parts.
+
+Only tags that never hold an article, and hidden elements, lose their text here. A class name or a
+run of links merely casts doubt, which the page's host can still overrule.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import xxhash
+
 # Tags by their part in a page.
 _CONTAINERS = {"article", "center", "div", "form", "main", "section", "td"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _LISTS = {"dl", "ol", "table", "ul"}
+_PROSE = {"article", "blockquote", "dd", "dt", "figure", "li", "p", "section", "table", "td", "th"}
 _BLOCKS = _CONTAINERS | _HEADINGS | _LISTS | set(
     "address aside blockquote caption dd details dialog dt fieldset figcaption figure footer header"
     " hgroup hr li menu nav p pre summary tbody tfoot th thead tr".split()
@@ -41,6 +49,10 @@ _FURNITURE_WORDS = set(
 )
 _HEADER_WORDS = {"header", "masthead"}
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+_PLACE_WORDS = set(
+    "area bar block bottom box button buttons container form inner item left link links list posts"
+    " reader right section site slot text top unit user wrap wrapper".split()
+)
 _STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 _FURNITURE_HEADING = re.compile(
@@ -52,35 +64,89 @@ _FURNITURE_HEADING = re.compile(
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED = re.compile(r"(?<![a-z0-9])(?=[a-f]*\d)[0-9a-f]{5,}(?![a-z0-9])|\d+", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits. Eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-_PATH_STEPS, _LONGEST_LABEL = 8, 40
-_MENU_LINKS, _MENU_SHARE = 3, 0.8
-_WRAPPER_SHARE, _CONTENT_BONUS, _TITLE_BONUS = 0.5, 3, 3
+_LONGEST_LABEL = 40
+_LIST_LINKS, _MENU_LINKS, _MENU_SHARE = 3, 5, 0.8
+_WRAPPER_SHARE, _DOUBTED_SHARE, _CONTENT_BONUS, _TITLE_BONUS = 0.5, 0.03, 3, 3
 
 
 class Container(NamedTuple):
-    """An element that may be the article: its generalised path and its range of blocks.
+    """The elements on one generalised path, which may be the article.
 
-    It `is_marked` if it holds the page's title, or its tag or names say that it is the content.
+    Attributes:
+        path: a hash of all the tags and classes that lead to them.
+        label: the last of those steps.
+        spans: the first block and the end of each run of them.
+        is_marked: whether they hold the title, or their tag or names say that they are content.
+        is_eligible: whether the page would choose them without its host's word.
     """
 
-    path: str
+    path: int
+    label: str
+    spans: list[list[int]]
+    is_marked: bool
+    is_eligible: bool
+
+
+class Doubt(NamedTuple):
+    """Blocks that may be furniture, the path of their element, and the page's own verdict."""
+
+    path: int
     first: int
     end: int
-    is_marked: bool
+    is_furniture: bool
+
 
+class Layout(NamedTuple):
+    """A page's blocks of text, its containers from the best on, and its doubts."""
 
-@dataclass
+    blocks: list[str]
+    containers: list[Container]
+    doubts: list[Doubt]
+
+    @property
+    def choice(self) -> int:
+        """The place of the page's own choice among the containers: 0, or -1 for none."""
+        return 0 if self.containers and self.containers[0].is_eligible else -1
+
+    def text(self, place: int, overruled: Collection[int] = ()) -> str:
+        """The blocks of a container, without the furniture inside it.
+
+        The verdicts on the doubts at the `overruled` places are reversed.
+        """
+        cuts = [one for n, one in enumerate(self.doubts) if one.is_furniture != (n in overruled)]
+        cuts.sort(key=lambda cut: cut.first, reverse=True)
+        kept = []
+        for first, end in self.containers[place].spans if place >= 0 else ():
+            start = first
+            while cuts and cuts[-1].first < end:
+                cut = cuts.pop()
+                if first <= cut.first and cut.end - cut.first < end - first:
+                    kept += self.blocks[start : cut.first]
+                    start = max(start, cut.end)
+            kept += self.blocks[start:end]
+        return "\n\n".join(kept)
+
+
+@dataclass(eq=False)
 class _Element:
     tag: str
+    parent: "_Element | None" = None
     first: int = 0
-    first_container: int = 0
-    path: tuple[str, ...] = ()
+    end: int = 0
+    path: int = 0
+    label: str = "body"
     is_muted: bool = False
+    # A suspect has a name of furniture. It is named so if its names have no unknown words besides.
     is_suspect: bool = False
+    is_named_so: bool = False
+    is_doubted: bool = False
     is_header: bool = False
     is_content: bool = False
     has_title: bool = False
+    has_heading: bool = False
     has_main: bool = False
     links: int = 0
     link_size: int = 0
@@ -90,39 +156,80 @@ class _Element:
     weight: float = 0
     children: list["_Element"] = field(default_factory=list)
 
+    @property
+    def stands_alone(self) -> bool:
+        return self.has_title and self.tag != "section"
+
     @property
     def score(self) -> float:
-        return self.weight * _CONTENT_BONUS**self.is_content * _TITLE_BONUS**self.has_title
+        score = self.weight * _CONTENT_BONUS**self.is_content * _TITLE_BONUS**self.has_title
+        if self.is_doubted:
+            return score * _DOUBTED_SHARE * (self.has_heading or self.is_content)
+        return score
 
 
-def read_layout(html: str) -> tuple[list[str], list[Container]]:
-    """The blocks that are not known to be furniture, and each path's best container, best first."""
+def read_layout(html: str) -> Layout:
+    """Parse a page, however broken."""
     reader = _Reader()
     # The parser gives up on marked sections that it does not know. Browsers read them as comments.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
     reader.close()
-    best = {}
-    for _, container in sorted(reader.containers, key=lambda scored: -scored[0]):
-        best.setdefault(container.path, container)
-    return [text for text, _ in reader.blocks], list(best.values())
+    ranked = sorted(_by_path(reader.closed), key=lambda scored: scored[0], reverse=True)
+    return Layout([text for text, _ in reader.blocks], [one for _, one in ranked], reader.doubts)
+
+
+def _by_path(closed: list[_Element]) -> Iterator[tuple[tuple[bool, float], Container]]:
+    """Each path's rank and container. Siblings take in what lies between them, such as a quote."""
+    for element in reversed(closed[:-1]):
+        element.is_doubted |= element.parent.is_doubted
+    paths: dict[int, list[_Element]] = {}
+    for element in closed:
+        is_container = element.tag in _CONTAINERS or element.parent is None
+        if is_container and (element.plain_size or element.has_title):
+            paths.setdefault(element.path, []).append(element)
+    # However long a discussion is, it does not outweigh an article that is beyond doubt.
+    is_settled = any(
+        (one.has_title or one.tag == "article") and one.plain_size and not one.is_doubted
+        for one in closed[:-1]
+    )
+    for path, alike in paths.items():
+        best = max(alike, key=lambda one: one.score)
+        parts = [one for one in alike if one.is_doubted == best.is_doubted and not one.stands_alone]
+        parts, spans = [best] if best.stands_alone else parts, {}
+        for part in parts:
+            spans.setdefault(part.parent, [part.first, part.end])[1] = part.end
+        rank = not (is_settled and best.is_doubted), sum(part.score for part in parts)
+        is_marked = (best.has_title or best.is_content) and not best.is_doubted
+        yield rank, Container(path, best.label, list(spans.values()), is_marked, best.score > 0)
+
+
+def _names_furniture(caption: str) -> bool:
+    return len(caption) < _LONGEST_LABEL and bool(_FURNITURE_HEADING.fullmatch(caption))
+
+
+def _longer_path(path: int, step: str) -> int:
+    return xxhash.xxh3_64_intdigest(step.encode(errors="replace"), seed=path) >> 1
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[tuple[str, bool]] = []
-        self.containers: list[tuple[float, Container]] = []
-        self._stack = [_Element("body", path=("body",))]
-        self._inline: list[tuple[str, int, bool]] = []
+        self.closed: list[_Element] = []
+        self.doubts: list[Doubt] = []
+        self._stack = [_Element("body")]
+        self._inline: list[tuple[_Element, int]] = []
         self._open = Counter()
         self._text: list[str] = []
-        self._link_size = self._muted = 0
-        self._after_break = False
+        self._link_size = self._muted = self._named_so = 0
+        self._after_break = self._has_unnamed_text = False
 
     def handle_data(self, data: str) -> None:
         if not self._muted:
             self._text.append(data)
-            self._after_break &= data.isspace()
+            if not data.isspace():
+                self._after_break = False
+                self._has_unnamed_text |= not self._named_so
             if self._open["a"]:
                 self._link_size += len(data.strip())
 
@@ -144,8 +251,8 @@ class _Reader(HTMLParser):
         if tag in _BLOCKS:
             self._stack.append(element)
         else:
-            element.is_muted |= element.is_suspect
-            self._inline.append((tag, len(self._stack), element.is_muted))
+            self._inline.append((element, len(self._stack)))
+            self._named_so += element.is_named_so
         self._open[tag] += 1
         self._muted += element.is_muted
 
@@ -161,11 +268,12 @@ class _Reader(HTMLParser):
         self._end_block()
         while len(self._stack) > 1:
             self._close_element()
-        self._score(self._stack[0])
+        self._score(self._ended())
 
     def _described(self, tag: str, attributes: dict) -> _Element:
-        element = _Element(tag, len(self.blocks), len(self.containers), self._stack[-1].path)
-        element.is_muted, element.is_suspect = tag in _FURNITURE, tag == "form"
+        element = _Element(tag, self._stack[-1], len(self.blocks), path=self._stack[-1].path)
+        element.is_muted = tag in _FURNITURE
+        element.is_suspect = element.is_named_so = tag == "form"
         element.is_header, element.is_content = tag == "header", tag in ("article", "main")
         classes = (attributes.get("class") or "").split()
         if attributes:
@@ -174,87 +282,124 @@ class _Reader(HTMLParser):
             # The id of a heading repeats its words, and classes in code name its syntax.
             marks = [attributes.get(name) or "" for name in ("id", "role", "itemprop")] + classes
             if any(marks) and not (tag in _HEADINGS or self._open["pre"] or self._open["code"]):
-                named = " ".join(mark for mark in marks if not mark.startswith(_STATE_PREFIXES))
-                words = {word.lower() for word in _WORDS.findall(_GENERATED.sub(" ", named))}
-                element.is_suspect |= bool(words & _FURNITURE_WORDS)
-                element.is_header |= bool(words & _HEADER_WORDS) and tag in _CONTAINERS
-                element.is_content |= bool(words & _CONTENT_WORDS)
-        if tag in _CONTAINERS:
+                for mark in marks:
+                    if mark and not mark.startswith(_STATE_PREFIXES):
+                        self._weigh_name(element, mark)
+        if tag in _BLOCKS:
             names = {_GENERATED.sub("*", name) for name in classes or [attributes.get("id") or ""]}
-            step = ".".join([tag, *sorted(names - {""})])
-            element.path = (*element.path[1 - _PATH_STEPS :], step)
+            element.label = ".".join([tag, *sorted(names - {""})])
+        if tag in _CONTAINERS:
+            element.path = _longer_path(element.path, element.label)
         return element
 
+    @staticmethod
+    def _weigh_name(element: _Element, name: str) -> None:
+        words = {word.lower() for word in _WORDS.findall(_GENERATED.sub(" ", name))}
+        element.is_header |= bool(words & _HEADER_WORDS) and element.tag in _CONTAINERS
+        element.is_content |= bool(words & _CONTENT_WORDS)
+        if words & _FURNITURE_WORDS:
+            element.is_suspect = True
+            element.is_named_so |= not words - _FURNITURE_WORDS - _PLACE_WORDS - _CONTENT_WORDS
+
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             element, link_size = self._stack[-1], min(self._link_size, len(text))
             is_heading = element.tag in _HEADINGS
             self.blocks.append((text, is_heading))
+            if not self._has_unnamed_text:
+                self._doubt(element, "inline", len(self.blocks) - 1, len(self.blocks), True)
             element.has_title |= element.tag == "h1"
+            element.has_heading |= is_heading and not _names_furniture(text)
             element.link_size += link_size
             if not is_heading:
                 element.plain_size += len(text) - link_size
                 element.own_size += len(text) - link_size
-        self._text, self._link_size = [], 0
+        self._text, self._link_size, self._has_unnamed_text = [], 0, False
 
     def _close_inline(self) -> None:
-        tag, _, is_muted = self._inline.pop()
-        self._open[tag] -= 1
-        self._muted -= is_muted
+        element, _ = self._inline.pop()
+        self._open[element.tag] -= 1
+        self._muted -= element.is_muted
+        self._named_so -= element.is_named_so
+
+    def _ended(self) -> _Element:
+        self.closed.append(element := self._stack.pop())
+        element.end = len(self.blocks)
+        return element
+
+    def _doubt(self, element: _Element, cause: str, first: int, end: int, verdict: bool) -> None:
+        if first < end:
+            path = _longer_path(element.path, f"{element.label} {cause}")
+            self.doubts.append(Doubt(path, first, end, verdict))
 
     def _close_element(self) -> None:
         while self._inline and self._inline[-1][1] >= len(self._stack):
             self._close_inline()
-        element = self._stack.pop()
-        parent = self._stack[-1]
+        element, parent = self._ended(), self._stack[-1]
         self._open[element.tag] -= 1
         self._muted -= element.is_muted
         element.has_main |= element.tag == "main"
-        if self._is_furniture(element):
+        cause, element.is_doubted = self._suspicion(element)
+        if cause == "header" and (element.is_content or self._in_article()):
             # An article's own header keeps its headings.
-            in_article = element.is_content or self._open["article"] or self._open["main"]
-            keeps = element.is_header and in_article and not element.is_suspect
-            held = self.blocks[element.first :]
-            self.blocks[element.first :] = [block for block in held if keeps and block[1]]
-            parent.has_title |= bool(keeps and element.has_title)
-            del self.containers[element.first_container :]
+            for place in range(element.first, element.end):
+                if not self.blocks[place][1]:
+                    self._doubt(element, cause, place, place + 1, True)
+            parent.has_title |= element.has_title
+            parent.has_heading |= element.has_heading
+        elif cause:
+            self._doubt(element, cause, element.first, element.end, element.is_doubted)
+        if element.tag in _CONTAINERS:
+            self._score(element)
+        if element.is_doubted:
             return
+        parent.has_heading |= element.has_heading
         parent.links += element.links
         parent.link_size += element.link_size
         parent.plain_size += element.plain_size
         parent.has_title |= element.has_title
         parent.has_main |= element.has_main
         if element.tag in _CONTAINERS:
-            self._score(element)
             parent.children.append(element)
         else:
             parent.own_size += element.own_size
             parent.children += element.children
 
-    def _is_furniture(self, element: _Element) -> bool:
-        """Names can mislead: a form or a "sidebar-layout" may wrap the whole article."""
-        if element.has_main:
-            return False
-        if element.is_header or element.is_suspect:
-            return element.is_header or not (element.has_title and element.plain_size)
-        if element.has_title:
-            return False
-        if element.tag in _CONTAINERS and element.first < len(self.blocks):
-            text, is_heading = self.blocks[element.first]
-            if is_heading and len(text) < _LONGEST_LABEL and _FURNITURE_HEADING.fullmatch(text):
-                return True
-        return (
-            element.links >= _MENU_LINKS
-            and (element.tag in _CONTAINERS or element.tag in _LISTS)
-            and element.link_size >= _MENU_SHARE * (element.link_size + element.plain_size)
+    def _in_article(self) -> bool:
+        return bool(self._open["article"] or self._open["main"])
+
+    def _suspicion(self, element: _Element) -> tuple[str | None, bool]:
+        """What casts doubt on the element, if anything, and whether it looks like furniture."""
+        if element.has_main or element.first == element.end:
+            return None, False
+        opening, has_caption = self.blocks[element.first]
+        is_links = element.links >= _LIST_LINKS and element.link_size >= _MENU_SHARE * (
+            element.link_size + element.plain_size
         )
+        if element.is_header:
+            return "name" if element.is_suspect else "header", True
+        if element.has_title and (element.plain_size or not element.is_suspect):
+            return None, False
+        if element.tag in _CONTAINERS and has_caption and _names_furniture(opening):
+            return "caption", True
+        if element.is_suspect:
+            is_prose = (element.tag in _PROSE or has_caption) and not is_links
+            return "name", element.is_named_so or not is_prose
+        if not is_links or element.tag not in _CONTAINERS | _LISTS:
+            return None, False
+        if element.tag in _CONTAINERS or element.first == element.parent.first:
+            return "links", True
+        # A list of links belongs to the prose around it if that introduces it, or if it is short.
+        lead, is_heading = self.blocks[element.first - 1]
+        is_introduced = is_heading or lead.endswith(":")
+        belongs = element.parent.plain_size and (is_introduced or element.links < _MENU_LINKS)
+        return "links", not belongs or _names_furniture(lead)
 
     def _score(self, element: _Element) -> None:
         """Own prose counts fully. So does that of the best inner part, if this completes it."""
         alike: dict[tuple, list[_Element]] = {}
         for child in element.children:
-            stands_alone = child.has_title and child.tag != "section"
-            alike.setdefault((child.path, stands_alone), []).append(child)
+            alike.setdefault((child.path, child.stands_alone), []).append(child)
         part = max(alike.values(), key=lambda run: sum(one.score for one in run), default=[])
         only_part = element.own_size + sum(one.plain_size for one in part) == element.plain_size
         adds_title = element.has_title and not any(one.has_title for one in part)
@@ -264,7 +409,4 @@ class _Reader(HTMLParser):
             element.weight = 1 + element.own_size + inner
         else:
             element.weight = element.own_size + _WRAPPER_SHARE * inner + (not part)
-        if element.plain_size or element.has_title:
-            path, is_marked = ">".join(element.path), element.has_title or element.is_content
-            container = Container(path, element.first, len(self.blocks), is_marked)
-            self.containers.append((element.score, container))
+        element.children = []

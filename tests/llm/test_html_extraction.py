@@ -2,7 +2,9 @@
 
 import html
 import itertools
+import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,8 +25,8 @@ LONG_STORY = " ".join(["The story goes on."] * 20)
 
 
 def own_choice(page: str) -> str:
-    blocks, containers = read_layout(page)
-    return "\n\n".join(blocks[containers[0].first : containers[0].end]) if containers else ""
+    layout = read_layout(page)
+    return layout.text(layout.choice)
 
 
 def extracted(spark, rows):
@@ -68,8 +70,123 @@ FRAGMENTS = [
 
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_is_read(fragments):
-    blocks, containers = read_layout("".join(fragments))
-    assert all(0 <= one.first < one.end <= len(blocks) for one in containers)
+    blocks, containers, doubts = read_layout("".join(fragments))
+    spans = [span for one in containers for span in one.spans] + [one[1:3] for one in doubts]
+    assert all(0 <= first < end <= len(blocks) for first, end in spans)
+
+
+STORY = f"<h2>Title</h2><p>{LONG_STORY}</p>"
+FILMS = "<ul>" + "".join(f"<li><a href=/{n}>Film {n}</a>" for n in range(3)) + "</ul>"
+MISLEADING = [
+    (
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar>{NOISE}",
+        ["Title", LONG_STORY],
+    ),
+    (f"<article class='post comments-open'>{STORY}</article>{NOISE}", ["Title", LONG_STORY]),
+    (f"<form>{MENU}<div class=x>{STORY}</div></form>", ["Title", LONG_STORY]),
+    (
+        f"<article>{STORY}<section id=social-impact>One</section><section id=binary-search>Two",
+        ["Title", LONG_STORY, "One", "Two"],
+    ),
+    (
+        "<p>See <a class=related-link>the report</a> and <span class=share-price>$42</span> now."
+        "<p><span class=ad>Buy this</span>",
+        ["See the report and $42 now."],
+    ),
+    (f"<article>{STORY}{FILMS}</article>", ["Title", LONG_STORY, "Film 0", "Film 1", "Film 2"]),
+    (
+        f"<div class=t1>{LONG_STORY}</div><div class=q>Quote</div><div class=t2>End</div>"
+        f"<div class=z>{NOISE}</div>",
+        [LONG_STORY, "Quote", "End"],
+    ),
+    (
+        f"<article><p>Short.</p></article><div class=comments><h3>Ann</h3><p>{NOISE * 900}",
+        ["Short."],
+    ),
+    ("<div class=ad>Buy this</div><article></article>", []),
+    (f"<p title='&#{'7' * 5000}'>a&#{'9' * 5000};b&#{'0' * 5000}65;", ["a\ufffdbA"]),
+]
+
+
+def test_names_and_links_do_not_cost_an_article_its_text(spark):
+    # Each page comes once without a host, and twenty times on a host of its own.
+    hosts = [None, *["{}.example"] * 20]
+    rows = [(n, at and at.format(n), one[0]) for n, one in enumerate(MISLEADING) for at in hosts]
+    assert_same_rows(extracted(spark, rows), [(n, "\n\n".join(MISLEADING[n][1])) for n, *_ in rows])
+
+
+def test_paths_that_differ_only_far_up_stay_apart(spark):
+    def deep(name: str, text: str) -> str:
+        return f"<div class={name}>{'<div>' * 30}<p>{text}{'</div>' * 31}"
+
+    stories = [*[LONG_STORY] * 19, "Short."]
+    pages = (deep("left", story) + deep("right", NOISE) for story in stories)
+    rows = [(n, "a.example", page) for n, page in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows), list(enumerate(stories)))
+
+
+def test_two_winning_paths_are_compared_on_the_pages_that_have_both(spark):
+    stories = [*[LONG_STORY] * 8, "Short."]
+    rare = [f"<div class=rare><p>{story}</div><div class=usual>{NOISE}</div>" for story in stories]
+    pages = [*rare, *[f"<div class=usual>{LONG_STORY}</div>"] * 900]
+    found = dict(extracted(spark, [(n, "a.example", page) for n, page in enumerate(pages)]))
+    assert [found[n] for n in range(10)] == [*stories, LONG_STORY]
+
+
+def by_plain_vote(layouts):
+    """The texts of one host's pages."""
+    voters = [[*layout.containers] for layout in layouts if layout.choice == 0]
+
+    def having(*paths):
+        return [page for page in voters if set(paths) <= {one.path for one in page}]
+
+    def standing(path):
+        pages = having(path)
+        chosen = [page[0] for page in pages if page[0].path == path]
+        quorum = 1 if any(one.is_marked for one in chosen) else 2
+        if len(chosen) >= quorum and 2 * len(chosen) > len(pages):
+            return "wins"
+        spans = [(page[0].spans, one.spans) for page in pages for one in page if one.path == path]
+        beside = sum(a[-1][1] <= b[0][0] or b[-1][1] <= a[0][0] for a, b in spans)
+        return "furniture" if beside >= max(quorum, 0.8 * len(pages)) else None
+
+    def lead(path, rival):
+        choices = [page[0].path for page in having(path, rival)]
+        return choices.count(path) - choices.count(rival)
+
+    verdicts = Counter((one.path, one.is_furniture) for page in layouts for one in page.doubts)
+    for layout in layouts:
+        paths, place = [one.path for one in layout.containers], layout.choice
+        if winners := [path for path in paths if standing(path) == "wins"]:
+            place = paths.index(max(winners, key=lambda path: lead(path, winners[0])))
+        elif place == 0 and standing(paths[0]) == "furniture":
+            place = -1
+        overruled = [
+            n
+            for n, (path, _, _, verdict) in enumerate(layout.doubts)
+            if verdicts[path, verdict] < verdicts[path, not verdict]
+        ]
+        yield layout.text(place, overruled)
+
+
+def test_generated_hosts_vote_as_a_plain_count_does(spark):
+    draw, names = random.Random(3), ["w", "x", "y", "z", "story", "promo-of-sorts", "comments"]
+    rows, expected = [], []
+    for host in range(40):
+        usual_sizes = {name: draw.choice([3, 10, 60]) for name in names}
+        templates = [draw.sample(names, draw.randint(1, 4)) for _ in range(3)]
+        pages = [
+            "".join(
+                f"<div class={name}><p>{prose(draw.random(), draw.randint(0, usual_sizes[name]))}"
+                f"<div class=social-life>{'<h3>Aside</h3>' * draw.randrange(2)}Note</div></div>"
+                for name in draw.choice(templates)
+            )
+            for _ in range(draw.choice([1, 3, 25]))
+        ]
+        expected += enumerate(by_plain_vote(list(map(read_layout, pages))), len(rows))
+        rows += [(n, f"{host}.example", page) for n, page in enumerate(pages, len(rows))]
+    assert sum(text != own_choice(row[2]) for row, (_, text) in zip(rows, expected)) > 50
+    assert_same_rows(extracted(spark, rows), expected)
 
 
 def test_very_deep_and_very_long_pages_are_read_whole():
