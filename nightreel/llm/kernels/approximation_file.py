@@ -7,89 +7,86 @@ from typing import NamedTuple
 
 import numpy as np
 
-_QUERIES_AT_ONCE = 128
+_BOUNDS_AT_ONCE = 1 << 21
 # Bounds are widened by this share of their terms, far more than rounding can cost.
 _SLACK = 1e-10
 _LARGEST = np.iinfo(np.int64).max
 _NEARLY_LARGEST = 9.2e18
 
 
-class Found(NamedTuple):
-    """A query's best rows of the block, and the number of exact vectors that were read for them."""
+class Hopefuls(NamedTuple):
+    """The rows of a block that may be among a query's nearest, and their least distances."""
 
-    ids: np.ndarray
-    scores: np.ndarray
-    reads: int
+    rows: np.ndarray
+    lower: np.ndarray
 
 
 @dataclass
 class ApproximationFile:
-    """Each component as the number of its cell, in a few bits, beside the exact `vectors`.
+    """Each component as the number of its cell, in a few bits. It holds no exact vector.
 
     `marks` cut each dimension into cells that hold equally many rows. The distance of a row is its
     negated inner product with the query, so that the nearest rows are those that score highest.
+    The rows are in the order of their `ids`.
     """
 
     ids: np.ndarray
     marks: np.ndarray
     cell_bits: np.ndarray
-    vectors: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, bits: int) -> "ApproximationFile":
-        """Approximate each component with so many bits."""
+        """Approximate each component with so many bits, or fewer if the rows need no more."""
+        bits = min(bits, len(ids).bit_length())
         ranks = np.linspace(0, len(ids) - 1, (1 << bits) + 1).astype(np.int64)
         marks = np.sort(vectors, axis=0)[ranks]
         cells = np.zeros(vectors.shape, np.uint8)
         for axis in range(vectors.shape[1]):
             cells[:, axis] = marks[1:-1, axis].searchsorted(vectors[:, axis])
         planes = [np.packbits(cells >> bit & 1) for bit in range(bits)]
-        return cls(ids, marks, np.array(planes), vectors)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[Found]:
-        """Each query's `k` nearest rows but those with its own id. Ties go to the smaller id."""
-        width = self.vectors.shape[1]
-        queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
-        centres, radii = self._cells()
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = queries[first : first + _QUERIES_AT_ONCE]
-            rounded = some.astype(np.float64)
-            middles, margins = -rounded @ centres.T, np.abs(rounded) @ radii.T
-            for own, query, middle, margin in zip(query_ids[first:], some, middles, margins):
-                rows = np.flatnonzero(self.ids != own)
-                yield self._refine(query, rows, (middle - margin)[rows], (middle + margin)[rows], k)
+        return cls(ids, marks, np.array(planes))
+
+    def scan(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, bars: np.ndarray
+    ) -> Iterator[Hopefuls]:
+        """For each query, the rows that may reach its bar and that `k` others do not surely beat.
+
+        Rows with its own id are left out.
+        """
+        width = min(self.marks.shape[1], queries.shape[1])
+        queries, centres, radii = (matrix[:, :width] for matrix in (queries, *self._cells()))
+        step = max(_BOUNDS_AT_ONCE // len(self.ids), 1)
+        for first in range(0, len(queries), step):
+            some = queries[first : first + step].astype(np.float64)
+            middles, margins = -some @ centres.T, np.abs(some) @ radii.T
+            for own, bar, middle, margin in zip(query_ids[first:], bars[first:], middles, margins):
+                rows, lower = self._hopefuls(own, middle - margin, middle + margin, k)
+                yield Hopefuls(rows[lower <= bar], lower[lower <= bar])
 
     def _cells(self) -> tuple[np.ndarray, np.ndarray]:
-        cells = np.zeros(self.vectors.size, np.int64)
+        marks = self.marks.astype(np.float64)
+        cells = np.zeros((len(self.ids), marks.shape[1]), np.uint8)
         for bit, plane in enumerate(self.cell_bits):
-            cells |= np.unpackbits(plane, count=len(cells)) << bit
-        cells, marks = cells.reshape(self.vectors.shape), self.marks.astype(np.float64)
-        low, high = np.take_along_axis(marks, cells, 0), np.take_along_axis(marks, cells + 1, 0)
-        return (low + high) / 2, (high - low) / 2 + _SLACK * (np.abs(low) + np.abs(high))
-
-    def _refine(
-        self, query: np.ndarray, rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
-    ) -> Found:
-        """Read exact vectors by ascending lower bound, until the next one cannot be among `k`."""
-        if self.vectors.dtype == np.int64:
-            lower, upper = (
-                bound.clip(-_NEARLY_LARGEST, _NEARLY_LARGEST) for bound in (lower, upper)
-            )
-        if len(rows) > k:
-            hopeful = lower <= np.partition(upper, k - 1)[k - 1]
-            rows, lower = rows[hopeful], lower[hopeful]
-        order = np.argsort(lower)
-        ids, scores, reads = self.ids[:0], np.zeros(0, self.vectors.dtype), 0
-        while reads < len(order):
-            if len(ids) == k and lower[order[reads]] > max(-scores[-1], lower[order[0]]):
-                break
-            visited = rows[order[reads : reads + max(k, reads // 2)]]
-            reads += len(visited)
-            ids = np.append(ids, self.ids[visited])
-            scores = np.append(scores, _scores(self.vectors[visited], query))
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-        return Found(ids, scores, reads)
+            cells |= np.unpackbits(plane, count=cells.size).reshape(cells.shape) << bit
+        low, high = marks[:-1], marks[1:]
+        shapes = (low + high) / 2, (high - low) / 2 + _SLACK * (np.abs(low) + np.abs(high))
+        return tuple(np.take_along_axis(shape, cells, 0) for shape in shapes)
+
+    def _hopefuls(self, own: int, lower: np.ndarray, upper: np.ndarray, k: int) -> Hopefuls:
+        if self.marks.dtype == np.int64:
+            for bound in lower, upper:
+                saturated = np.abs(bound) >= _NEARLY_LARGEST
+                bound[saturated] = np.sign(bound[saturated]) * _LARGEST
+        is_hopeful = self.ids != own
+        if is_hopeful.sum() > k:
+            upper[~is_hopeful] = np.inf
+            bar = np.partition(upper, k - 1)[k - 1]
+            # Of the rows that can at best tie with the bar, only the first ones can win.
+            last = np.flatnonzero(upper == bar)[k - 1 - np.count_nonzero(upper < bar)]
+            is_hopeful &= lower <= bar
+            is_hopeful[last + 1 :] &= lower[last + 1 :] < bar
+        rows = np.flatnonzero(is_hopeful)
+        return Hopefuls(rows, lower[rows])
 
 
 def to_bytes(*parts: np.ndarray) -> bytes:
@@ -103,12 +100,13 @@ def from_bytes(data: bytes) -> list[np.ndarray]:
     return list(np.load(io.BytesIO(data)).values())
 
 
-def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Summed row by row, so that equal vectors score exactly alike. Integers saturate."""
-    exact = (vectors * query).sum(axis=1)
-    if exact.dtype != np.int64:
-        return exact
-    rough = vectors.astype(np.float64) @ query.astype(np.float64)
-    return np.where(
-        np.abs(rough) < _NEARLY_LARGEST, exact, np.where(rough > 0, _LARGEST, -_LARGEST)
-    )
+def exact_scores(ours: np.ndarray, theirs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The inner products of vectors of those lengths, which lie end to end. Integers saturate."""
+    pair = np.arange(len(lengths)).repeat(lengths)
+    rough = np.bincount(pair, ours.astype(np.float64) * theirs, len(lengths))
+    if ours.dtype != np.int64:
+        return rough
+    exact = np.zeros(len(lengths), np.int64)
+    np.add.at(exact, pair, ours * theirs)
+    saturated = np.where(rough > 0, _LARGEST, -_LARGEST)
+    return np.where(np.abs(rough) < _NEARLY_LARGEST, exact, saturated)

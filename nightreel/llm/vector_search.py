@@ -1,13 +1,22 @@
 """Exact top-k search by inner product, through vector-approximation files.
 
 The rows are dealt into blocks of bounded size, each with its own approximation file, and so are the
-queries. A tile scans one file's cells for bounds on each distance, and then reads exact vectors in
-order of their lower bound until the k-th result is certain. It emits k rows per query. Nothing is
-broadcast, so the queries may grow with the table.
+queries. A tile scans one file's cells for bounds on each distance, and emits the few rows that may
+be among a query's nearest. No exact vector of a row enters a tile.
+
+Those are then read in order of their lower bound, over many blocks at once. The first few give each
+query a k-th distance, and of the others only those are read whose bound does not exceed it. Then
+the result is certain.
+
+The files are scanned in waves of growing size, and each query takes its k-th distance into the next
+wave. So the rows that tiles emit grow with the logarithm of the table. No broadcast is forced, and
+the queries may grow with the table.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import astuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +25,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from nightreel.llm import tasks
-from nightreel.llm.kernels.approximation_file import ApproximationFile, from_bytes, to_bytes
+from nightreel.llm.kernels.approximation_file import (
+    ApproximationFile,
+    exact_scores,
+    from_bytes,
+    to_bytes,
+)
+from nightreel.llm.storage import stored
+from nightreel.operators.conform import union_all
+from nightreel.operators.joins import skew_join
 from nightreel.operators.ranking import top_per_group
+from nightreel.sources.workspace import discard, materialize
 
-BLOCK_VALUES = 1 << 19
+BLOCK_VALUES = 1 << 21
 
 _LEAST_ROW_VALUES = 32
+# Queries are exact, and so get smaller blocks than the cells do.
+_QUERY_BLOCKS_PER_FILE = 8
+_FIRST_READS_PER_RESULT = 2
+_WAVE_GROWTH = 8
 
 
 def top_matches(
@@ -43,31 +65,24 @@ def top_matches(
     elements = [table.schema["embedding"].dataType.elementType for table in (vectors, queries)]
     kind = "long" if all(isinstance(one, IntegralType) for one in elements) else "double"
 
-    def approximate(ids: np.ndarray, matrix: np.ndarray, _: np.ndarray) -> bytes:
-        return to_bytes(*astuple(ApproximationFile.of(ids, matrix, bits)))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for tile in (row for batch in batches for row in batch.to_struct_array()):
-            query_ids, matrix, draws = from_bytes(tile["queries"].as_py())
-            file = ApproximationFile(*from_bytes(tile["file"].as_py()))
-            ids, scores, _ = zip(*file.search(query_ids, matrix, k))
-            query = np.repeat(np.arange(len(ids)), [len(found) for found in ids])
-            yield query_ids[query], draws[query], np.concatenate(ids), np.concatenate(scores)
-
-    files, n_files = _blocks(_usable(vectors, kind), approximate, block_values)
-    asked, n_asked = _blocks(_usable(queries, kind).distinct(), to_bytes, block_values)
-    tiles = files.selectExpr(
-        "block AS i", f"explode(sequence(0L, {n_asked - 1}L)) AS j", "data AS file"
-    ).join(
-        asked.selectExpr(
-            f"explode(sequence(0L, {n_files - 1}L)) AS i", "block AS j", "data AS queries"
-        ).hint("merge"),
-        ["i", "j"],
-    )
-    found = tasks.map_partitions(
-        tiles, search, f"query_id long, draw long, vec_id long, score {kind}"
-    )
-    best = top_per_group(found, ["query_id", "draw"], [F.desc("score"), "vec_id"], k, name="rank")
+    def approximate(block: pa.Table, matrix: np.ndarray) -> bytes:
+        file = ApproximationFile.of(block["vec_id"].to_numpy(), matrix, bits)
+        return to_bytes(block["key"].to_numpy(), *astuple(file))
+
+    rows = materialize(_keyed(_findable(_usable(vectors, kind), k)))
+    asked = materialize(_keyed(_usable(queries, kind).distinct()))
+    files, n_files = _blocks(rows, approximate, block_values)
+    scratch = [rows, asked]
+    if n_files > _WAVE_GROWTH:
+        scratch.append(files := stored(files))
+    best, wave = None, range(0)
+    while wave.stop < n_files:
+        wave = range(wave.stop, min(n_files, _WAVE_GROWTH * max(wave.stop, 1)))
+        hopefuls = stored(_hopefuls(files, wave, _with_bars(asked, best, k), k, block_values))
+        scratch.append(best := _refined(hopefuls, best, partial(_scored, rows, asked, kind), k))
+        discard(hopefuls)
+    for table in scratch[:-1]:
+        discard(table)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -77,22 +92,117 @@ def _usable(table: DataFrame, kind: str) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND forall(vector, x -> {is_finite})")
 
 
+def _findable(rows: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, the first 2k with at most k of one id. No later one can be found."""
+    few_repeats = top_per_group(rows, ["vector", "vec_id"], ["vec_id"], k).drop("place")
+    return top_per_group(few_repeats, ["vector"], ["vec_id"], 2 * k).drop("place")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add a `key`, which is unique once stored, and the power of two that is the row's `width`."""
+    width = F.expr(f"shiftleft(1L, int(ceil(log2(greatest(size(vector), {_LEAST_ROW_VALUES})))))")
+    return rows.withColumns({"key": F.monotonically_increasing_id(), "width": width})
+
+
+def _with_bars(asked: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add each query's k-th distance so far as its `bar`."""
+    if best is None:
+        return asked.withColumn("bar", F.lit(math.inf))
+    bars = best.where(F.col("rank") == k).selectExpr("query AS key", "-double(score) AS bar")
+    return asked.join(bars, "key", "left").fillna(math.inf, ["bar"])
+
+
+def _hopefuls(
+    files: DataFrame, wave: range, asked: DataFrame, k: int, block_values: int
+) -> DataFrame:
+    def listed(block: pa.Table, matrix: np.ndarray) -> bytes:
+        return to_bytes(*(block[name].to_numpy() for name in ("key", "bar", "vec_id")), matrix)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for tile in (row for batch in batches for row in batch.to_struct_array()):
+            query_keys, bars, *questions = from_bytes(tile["queries"].as_py())
+            keys, *parts = from_bytes(tile["file"].as_py())
+            file = ApproximationFile(*parts)
+            found = list(file.scan(*questions, k, bars))
+            places, lower = map(np.concatenate, zip(*found))
+            query = query_keys.repeat([len(one.rows) for one in found])
+            yield query, keys[places], file.ids[places], lower
+
+    lists, n_lists = _blocks(asked, listed, max(block_values // _QUERY_BLOCKS_PER_FILE, 1))
+    tiles = files.where(F.col("block").between(wave[0], wave[-1])).selectExpr(
+        "block AS i", f"explode(sequence(0L, {n_lists - 1}L)) AS j", "data AS file"
+    ).join(
+        lists.selectExpr(
+            f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS i", "block AS j", "data AS queries"
+        ).hint("merge"),
+        ["i", "j"],
+    )
+    return tasks.map_partitions(tiles, scan, "query long, key long, vec_id long, lower double")
+
+
 def _blocks(
     rows: DataFrame, encode: Callable[..., bytes], block_values: int
 ) -> tuple[DataFrame, int]:
-    """One row per block, of what `encode` makes of its ids, vectors and row hashes."""
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = tasks.parts_for(count * max(width or 0, _LEAST_ROW_VALUES), block_values)
+    """One row per block, of what `encode` makes of its rows and their matrix, and their number.
+
+    Each of the at most 27 widths has blocks of its own, so a long vector widens no short one.
+    """
+    block, blocks = F.lit(0).cast("long"), 0
+    for width, count in rows.groupBy("width").count().collect():
+        own = tasks.parts_for(count * width, block_values)
+        number = blocks + F.pmod(F.xxhash64("key"), F.lit(own))
+        block, blocks = F.when(F.col("width") == width, number).otherwise(block), blocks + own
 
     def gather(group: pa.Table) -> tasks.Columns:
+        group = group.sort_by("vec_id")
         listed = group["vector"].combine_chunks()
-        values = listed.flatten().to_numpy()
-        matrix = np.zeros((len(group), width), values.dtype)
-        matrix[np.arange(width) < listed.value_lengths().to_numpy()[:, None]] = values
-        data = encode(group["vec_id"].to_numpy(), matrix, group["draw"].to_numpy())
-        return group["block"][:1], [data]
-
-    dealt = rows.selectExpr(
-        "*", "xxhash64(vec_id, vector) AS draw", f"pmod(draw, {blocks}) AS block"
+        values, lengths = listed.flatten().to_numpy(), listed.value_lengths().to_numpy()
+        matrix = np.zeros((len(group), lengths.max()), values.dtype)
+        matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+        return group["block"][:1], [encode(group, matrix)]
+
+    dealt = rows.withColumn("block", block)
+    return tasks.map_groups(dealt, ["block"], gather, "block long, data binary"), max(blocks, 1)
+
+
+def _refined(
+    hopefuls: DataFrame, best: DataFrame | None, scored: Callable[[DataFrame], DataFrame], k: int
+) -> DataFrame:
+    """Each query's best `k` among the hopefuls and its `best` of earlier waves, stored."""
+    order, reads = ["lower", "vec_id", "key"], _FIRST_READS_PER_RESULT * k
+    first = materialize(scored(top_per_group(hopefuls, ["query"], order, reads).drop("place")))
+    known = first.withColumn("read", F.struct(*order))
+    known = known if best is None else union_all([known, best.drop("rank")])
+    bars = known.groupBy("query").agg(
+        F.expr(f"get(sort_array(collect_list((-double(score) AS lower, vec_id))), {k - 1}) AS bar"),
+        F.max("read").alias("last_read"),
+    )
+    unread = hopefuls.join(bars, "query").where(F.struct(*order) > F.col("last_read"))
+    uncertain = unread.where("(lower, vec_id) <= bar").select(hopefuls.columns)
+    found = known.drop("read").unionByName(scored(uncertain))
+    best = materialize(top_per_group(found, ["query"], [F.desc("score"), "vec_id"], k, "rank"))
+    discard(first)
+    return best
+
+
+def _scored(rows: DataFrame, asked: DataFrame, kind: str, pairs: DataFrame) -> DataFrame:
+    """Read the exact vectors of the pairs, and add their `query_id` and `score`."""
+    kept = [*pairs.columns, "query_id"]
+
+    def score(batch: pa.RecordBatch) -> tasks.Columns:
+        sides = (batch[name].flatten().to_numpy() for name in ("ours", "theirs"))
+        scores = exact_scores(*sides, batch["ours"].value_lengths().to_numpy())
+        return *batch.select(kept).columns, scores
+
+    questions = asked.selectExpr("key AS query", "vec_id AS query_id", "vector AS question")
+    both = (
+        skew_join(pairs, rows.select("key", "vector"), ["key"], "inner")
+        .join(questions, "query")
+        .selectExpr(
+            *kept,
+            "slice(question, 1, size(vector)) AS ours",
+            "slice(vector, 1, size(question)) AS theirs",
+        )
     )
-    return tasks.map_groups(dealt, ["block"], gather, "block long, data binary"), blocks
+    schema = f"{both.select(kept).schema.toDDL()}, score {kind}"
+    return tasks.map_partitions(both, lambda batches: map(score, batches), schema)

@@ -1,15 +1,17 @@
 """The search returns what scoring every row does, while it reads few exact vectors."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from nightreel.llm import queries
-from nightreel.llm.kernels.approximation_file import ApproximationFile
+from nightreel.llm.kernels.approximation_file import ApproximationFile, to_bytes
 from nightreel.llm.vector_search import top_matches
 from tests.llm.corpus import sql_rows
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def table_of(spark, rows, kind="long"):
@@ -26,23 +28,47 @@ def by_scoring_all(rows, asked, k):
 
 
 @pytest.mark.parametrize(("bits", "spread"), [(6, 200), (1, 2), (8, 10**8)])
-def test_matches_equal_those_of_all_rows_with_ties_and_a_common_vector(spark, bits, spread):
+def test_matches_equal_those_of_all_rows_with_ties_and_a_common_vector(
+    spark, configure, monkeypatch, bits, spread
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     vectors = np.random.default_rng(bits).integers(-spread, spread, (600, 12))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     table = table_of(spark, rows)
-    found = top_matches(table, table.where("vec_id % 5 = 0"), 7, bits, block_values=3000)
+    found = top_matches(table, table.where("vec_id % 5 = 0"), 7, bits, block_values=1200)
     assert_same_rows(rows_of(found), by_scoring_all(rows, rows[::5], 7))
-    assert not any(join in executed_plan(found) for join in ("Cartesian", "Broadcast"))
+    assert not any(join in plan for plan in plans for join in ("Cartesian", "Broadcast"))
 
 
-def test_few_exact_vectors_are_read():
+def test_the_cells_alone_leave_few_exact_vectors_to_read():
     vectors, ids = np.random.default_rng(0).normal(size=(8000, 64)), np.arange(8000)
-    found = list(ApproximationFile.of(ids, vectors, bits=6).search(ids[:50], vectors[:50], k=5))
+    file = ApproximationFile.of(ids, vectors, bits=6)
+    assert len(to_bytes(*astuple(file))) < vectors.nbytes / 8
+    found = list(file.scan(ids[:50], vectors[:50], 5, np.full(50, np.inf)))
     scores = vectors[:50] @ vectors.T
     np.fill_diagonal(scores, -np.inf)
-    assert [one.ids.tolist() for one in found] == np.argsort(-scores)[:, :5].tolist()
-    assert np.mean([one.reads for one in found]) < 0.01 * len(ids)
+    assert all(set(best) <= set(one.rows) for one, best in zip(found, np.argsort(-scores)[:, :5]))
+    within_bars = file.scan(ids[:50], vectors[:50], 5, np.sort(-scores)[:, 4])
+    assert 5 <= np.mean([len(one.rows) for one in within_bars]) < 0.01 * len(ids)
+    (all_tied,) = file.scan(ids[:1], np.zeros((1, 64)), 5, np.zeros(1))
+    assert all_tied.rows.tolist() == [1, 2, 3, 4, 5]
+
+
+def test_a_very_long_vector_widens_no_other(spark):
+    # Padded to the long one's width, these rows would take 80 GB.
+    rows = list(enumerate(np.random.default_rng(1).integers(-9, 9, (20_000, 4)).tolist()))
+    rows.append((-1, [3, -2] * 250_000))
+    table = table_of(spark, rows)
+    found = top_matches(table, table.where("vec_id < 3"), 2)
+    assert_same_rows(rows_of(found), by_scoring_all(rows, [*rows[:3], rows[-1]], 2))
 
 
 def test_odd_vectors_take_no_part_or_are_padded(spark):
