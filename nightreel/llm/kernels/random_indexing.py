@@ -3,16 +3,18 @@
 Every row has a sparse random index vector. Its context vector is the sum of the index vectors of
 the words next to its occurrences, rotated one way for the left and the other for the right. A word
 has two rows: one by the hash of its spelling, and one by its shape, which also rare words share.
+A run without spaces that is too long for a word counts as many, so that it weighs what it holds.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from nightreel.llm.kernels.arrays import owners, raw_bytes, scramble
+from nightreel.llm.kernels.arrays import binaries, offsets_of, owners, ranges, raw_bytes, scramble
 from nightreel.llm.kernels.words import Words, split_words
 
 WORD_ROWS, SHAPE_ROWS, DIMENSIONS = 1 << 15, 1 << 13, 64
 ROWS = WORD_ROWS + SHAPE_ROWS
+LONGEST_WORD, PIECE_BYTES = 64, 8
 FEATURES = 2 * (DIMENSIONS + 2) + 1
 
 _SIGNS = (1, -1, 1, -1)
@@ -28,7 +30,7 @@ def index_places() -> np.ndarray:
 
 def add_contexts(table: np.ndarray, texts: pa.Array) -> None:
     """Add the neighbours of all the texts' words to the table of context vectors."""
-    words, places = split_words(texts), index_places()
+    words, places = _words(texts), index_places()
     doc = owners(words.offsets)
     adjacent = doc[1:] == doc[:-1]
     for rows in _rows(words):
@@ -49,7 +51,7 @@ def word_vectors(contexts: np.ndarray) -> np.ndarray:
 
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """Each text's length and, for both kinds of row, its mean vector, variety and repetition."""
-    words = split_words(texts)
+    words = _words(texts)
     kinds, pools = _rows(words), np.zeros((len(texts), FEATURES), np.float32)
     for pool, start, size in zip(pools, words.offsets, np.diff(words.offsets)):
         if size:
@@ -68,6 +70,21 @@ def deviations(pools: np.ndarray, typical: np.ndarray) -> np.ndarray:
     return (pools - typical)[:, 1:] * np.sqrt(DIMENSIONS) * sizes / (sizes + _IMAGINED_WORDS)
 
 
+def _words(texts: pa.Array) -> Words:
+    """The words, with those of more than `LONGEST_WORD` bytes cut into pieces."""
+    words = split_words(texts)
+    data, bounds = raw_bytes(words.vocabulary)
+    sizes = np.diff(bounds)
+    if sizes.max(initial=0) <= LONGEST_WORD:
+        return words
+    pieces = np.where(sizes > LONGEST_WORD, -(-sizes // PIECE_BYTES), 1)
+    starts = bounds[:-1].repeat(pieces) + PIECE_BYTES * ranges(np.zeros_like(pieces), pieces)
+    counts = pieces[words.codes]
+    codes = ranges(offsets_of(pieces)[words.codes], counts)
+    vocabulary = binaries(data, np.append(starts, len(data)))
+    return Words(vocabulary, codes, offsets_of(counts)[words.offsets])
+
+
 def _rows(words: Words) -> list[np.ndarray]:
     """Each word's row by spelling, and by its rough length and the classes of four of its bytes."""
     classes = np.arange(256, dtype=np.uint64)

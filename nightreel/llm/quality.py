@@ -5,8 +5,11 @@ vectors, and a small network with a calibrated output tells the good pools from
 has a fixed size of about 10 MB, and no text is ever shuffled.
 """
 
+import random
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,14 @@ MAX_EXAMPLES = 40_000
 
 _SLABS, _TASKS_PER_SUM = 64, 1024
 
+_NOISE_SHARE, _MOST_NOISE = 0.02, 400
+_NOISE_ALPHABETS = (
+    string.ascii_lowercase,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + string.punctuation,
+    "0123456789abcdef",
+)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -70,6 +81,9 @@ def fit_quality_model(
     ones, chosen by the hash of their ids. Null ids and other labels are ignored, and of conflicting
     labels the majority counts, with ties as 1. Unless both classes have examples, every text gets
     the share of good ones as its score, or 1 if there are none at all.
+
+    Labels seldom cover encoded data and the like, so a few runs of random characters are added as
+    bad examples.
     """
     texts = tasks.texts_of(docs)
     vectors = random_indexing.word_vectors(_context_vectors(texts))
@@ -78,10 +92,20 @@ def fit_quality_model(
     if prior in (0, 1):
         return QualityModel(vectors, prior)
     typical = np.median(pools, axis=0)
+    noise = random_indexing.pooled(vectors, _noise(len(targets)))
+    pools, targets = np.vstack([pools, noise]), np.pad(targets, (0, len(noise)))
     network = Network.fit(random_indexing.deviations(pools, typical), targets)
     return QualityModel(vectors, prior, network, typical)
 
 
+def _noise(examples: int) -> pa.Array:
+    """Runs of 200 to 20,000 random characters, as many as suit that number of labelled examples."""
+    draw, count = random.Random(0), min(int(_NOISE_SHARE * examples), _MOST_NOISE)
+    alphabets = islice(cycle(_NOISE_ALPHABETS), count)
+    runs = (draw.choices(one, k=int(200 * 100 ** draw.random())) for one in alphabets)
+    return pa.array(map("".join, runs), pa.string())
+
+
 def _context_vectors(texts: DataFrame) -> np.ndarray:
     """Each task sums up its own table. The tables are added slab by slab, in two levels."""
     shape = random_indexing.ROWS, random_indexing.DIMENSIONS

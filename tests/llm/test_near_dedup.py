@@ -1,6 +1,7 @@
 """Near-duplicate classes equal the components that comparing every pair gives."""
 
 import itertools
+import math
 import random
 import re
 from collections import Counter
@@ -43,9 +44,11 @@ def by_comparing_all(rows, similarity):
         starts = range(max(1, len(words) - size + 1))
         bags.append(Counter(tuple(words[start : start + size]) for start in starts))
     df = Counter(shingle for bag in bags for shingle in bag)
+    smoothing = 1 + similarity.idf_smoothing * len(rows)
     for bag in bags:
-        tf, frequencies = np.array([(count, df[shingle]) for shingle, count in bag.items()]).T
-        dict.update(bag, zip(list(bag), similarity.weights(tf, frequencies, len(rows)).tolist()))
+        for shingle, tf in bag.items():
+            idf = 1 + math.log((len(rows) + smoothing) / (df[shingle] + smoothing))
+            bag[shingle] = round(1024 * (1 + math.log(tf)) * idf)
 
     labels, totals = list(range(len(rows))), [bag.total() for bag in bags]
     for a, b in itertools.combinations(range(len(rows)), 2):

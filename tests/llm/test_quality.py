@@ -1,12 +1,22 @@
 """The classifier learns from texts alone, is accurate on held-out labels and is calibrated."""
 
+import math
+import random
+import re
+import string
+import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from nightreel.llm import queries
 from nightreel.llm.kernels import random_indexing
+from nightreel.llm.kernels.arrays import scramble
 from nightreel.llm.kernels.network import Network
 from nightreel.llm.quality import fit_quality_model
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows
@@ -44,6 +54,67 @@ def test_word_vectors_sum_up_all_documents_whatever_their_partition(model):
     assert np.array_equal(model.vectors, random_indexing.word_vectors(contexts))
 
 
+def plain_rows_of(text):
+    """The table rows of a text's words: those by spelling, and those by shape."""
+    spellings, shapes = [], []
+    for run in (text or "").encode().split():
+        for word in [run] if len(run) <= 64 else re.findall(b"(?s).{1,8}", run):
+            ends = bytes([word[0], word[:2][-1], word[-2:][0], word[-1]])
+            for letters in b"A-Z", b"a-z", b"0-9", b"\x80-\xff":
+                ends = re.sub(b"[%s]" % letters, letters[:1], ends)
+            spellings.append(xxhash.xxh3_64_intdigest(word) % 2**15)
+            shapes.append(len(word).bit_length() << 32 | int.from_bytes(ends))
+    return spellings, (2**15 + scramble(np.array(shapes, np.uint64)) % 2**13).tolist()
+
+
+def test_scores_equal_those_of_plain_dictionaries(spark, model):
+    index = [list(zip(one, (1, -1, 1, -1))) for one in random_indexing.index_places().T.tolist()]
+    contexts = defaultdict(Counter)
+    for rows in (rows for _, text in [*ROWS, *ODD_ROWS] for rows in plain_rows_of(text)):
+        for left, right in pairwise(rows):
+            for focus, neighbour, turn in (left, right, 1), (right, left, -1):
+                for place, sign in index[neighbour]:
+                    contexts[focus][(place + turn) % 64] += sign
+
+    def vector(row):
+        context, own = [contexts[row][place] for place in range(64)], dict(index[row])
+        length = max(math.hypot(*context), 1)
+        return [value / length + own.get(place, 0) / 2 for place, value in enumerate(context)]
+
+    asked = [*ROWS[175:185], ODD_ROWS[3], ODD_ROWS[6]]
+    found = dict(rows_of(model.scores(documents(spark, asked)).select("doc_id", "score")))
+    for doc_id, text in asked:
+        pool = []
+        for rows in plain_rows_of(text):
+            shares = {row: times / len(rows) for row, times in Counter(rows).items()}
+            pool += list(sum(share * np.array(vector(row)) for row, share in shares.items()))
+            pool += len(shares) / len(rows), math.log(sum(share**2 for share in shares.values()))
+        inputs = (pool - model.typical_pool[1:]) * 8 * len(rows) / (len(rows) + 20)
+        logit = model.network.logits(inputs[None])[0] / model.network.temperature
+        assert found[doc_id] == pytest.approx((1 + math.tanh(logit / 2)) / 2, abs=1e-4)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores(flips):
+        folder = tmp_path / str(flips)
+        labels = [(n, good ^ (flips and zlib.crc32(b"%d" % n) % 4 == 2)) for n, good in LABELS]
+        documents(spark, ROWS).write.parquet(str(folder / "documents.parquet"))
+        labels_of(spark, labels).write.parquet(str(folder / "labels.parquet"))
+        return sorted(rows_of(queries.quality_scores(spark, str(folder))))
+
+    assert scores(flips=True) == scores(flips=False)
+
+
+def test_long_junk_without_spaces_is_rejected(spark, samples):
+    # The junk is made up for the test.
+    draw, folder = random.Random(7), str(samples / "sf0.1")
+    alphabets = "a", string.ascii_lowercase, string.ascii_letters, string.printable[:94]
+    junk = [(n, "".join(draw.choices(one, k=30_000))) for n, one in enumerate(alphabets)]
+    tables = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    accepted = fit_quality_model(*tables).accepted(documents(spark, junk))
+    assert rows_of(accepted.select("doc_id")) == []
+
+
 def test_the_temperature_tames_a_network_that_has_learned_noise():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(4400, 40))
