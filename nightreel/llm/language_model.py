@@ -56,7 +56,11 @@ class ScoredCorpus:
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, order: int = 3, sizes: Sizes = Sizes()
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    sizes: Sizes = Sizes(),
+    leave_one_out: bool = False,
 ) -> ScoredCorpus:
     """Train on all documents that are not `held_out`, and score every document.
 
@@ -65,6 +69,9 @@ def score_documents(
     `perplexity`. Tokens are the words between ASCII white space, with A to Z in lower case, and
     then an end. No n-gram is pruned.
 
+    A training document predicts itself, and so scores far better than others. With `leave_one_out`
+    it is scored on the counts of all the rest, which makes perplexities fit to filter a corpus by.
+
     A null text is empty and so has one token. Where `held_out` is null the row trains. Each
     repeated row counts. Without training documents, every token is unknown and has probability 1.
     Texts of any length are taken whole, other columns are ignored, and no rows give no rows.
@@ -79,7 +86,7 @@ def score_documents(
     counted = stored(
         blocks.map_with_totals(
             totals,
-            lambda block, found: _count_and_delete(block, found, training),
+            lambda block, found: _count_and_delete(block, found, training, leave_one_out),
             f"documents array<struct<{_DOCUMENT}>>, lengths binary, counts array<binary>,"
             " cells array<struct<cell: long, events: long>>",
         )
@@ -87,8 +94,8 @@ def score_documents(
     weights = _learn_weights(counted.select(F.inline("cells")), order, training)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for batch in batches:
-            yield from (_score(row, weights, training) for row in batch.to_struct_array())
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        return (_score(row, weights, training, leave_one_out) for row in rows)
 
     scores = tasks.map_partitions(counted.drop("cells"), score, _SCORES)
     return ScoredCorpus(
@@ -112,7 +119,9 @@ def _training_size(blocks: WordBlocks) -> tuple[int, int]:
     return size[0], size[1] or 0
 
 
-def _contexts(counts: list[np.ndarray], offsets: np.ndarray, documents: int) -> list[np.ndarray]:
+def _contexts(
+    counts: list[np.ndarray], offsets: np.ndarray, documents: np.ndarray | int
+) -> list[np.ndarray]:
     """How often each token's contexts were seen, which is the count of the n-gram before it."""
     return [arrays.shifted(shorter, offsets, documents) for shorter in counts[:-1]]
 
@@ -128,14 +137,17 @@ def _estimates(
     return bucket, estimates
 
 
-def _count_and_delete(block: Block, totals: list[np.ndarray], training: _Training) -> tasks.Columns:
+def _count_and_delete(
+    block: Block, totals: list[np.ndarray], training: _Training, leave_one_out: bool
+) -> tasks.Columns:
     """Each token's training counts, and the cells of the training tokens without their document."""
     lengths, packed, others = np.diff(block.offsets), [], []
     for size, total in enumerate(totals, 1):
         ranks = arrays.dense_ranks(block.ngrams(size))
         others.append(total[ranks])
-        packed.append(arrays.pack(others[-1]))
-        others[-1] -= arrays.repeats_in_segment(ranks, block.offsets)[0]
+        own = arrays.repeats_in_segment(ranks, block.offsets)[0] * _trains(block)
+        packed.append(arrays.pack(others[-1] - own if leave_one_out else others[-1]))
+        others[-1] -= own
     contexts = _contexts(others, block.offsets, training.documents - 1)
     contexts.insert(0, np.repeat(training.tokens - lengths, lengths))
 
@@ -189,12 +201,16 @@ def _learn_weights(cells: DataFrame, order: int, training: _Training) -> dict[in
     return dict(fitted.collect())
 
 
-def _score(row: pa.StructScalar, weights: dict, training: _Training) -> tasks.Columns:
+def _score(
+    row: pa.StructScalar, weights: dict, training: _Training, leave_one_out: bool
+) -> tasks.Columns:
     lengths = arrays.unpack(row["lengths"].as_py())
     offsets = arrays.offsets_of(lengths)
     counts = [arrays.unpack(packed) for packed in row["counts"].as_py()]
-    contexts = _contexts(counts, offsets, training.documents)
-    contexts.insert(0, np.broadcast_to(training.tokens, offsets[-1]))
+    is_left_out = ~np.array(row["documents"].values.field("held_out")) & leave_one_out
+    train_tokens = training.tokens - lengths * is_left_out
+    contexts = _contexts(counts, offsets, training.documents - is_left_out)
+    contexts.insert(0, train_tokens.repeat(lengths))
 
     mixed = np.empty(offsets[-1])
     for first in range(0, len(mixed), _TOKENS_AT_ONCE):
@@ -206,12 +222,12 @@ def _score(row: pa.StructScalar, weights: dict, training: _Training) -> tasks.Co
         terms = zip(table, [1 / training.vocabulary, *estimates])
         mixed[chosen] = sum(weight[bucket] * term for weight, term in terms)
 
-    base = (counts[0] + 0.5) / (training.tokens + 0.5 * training.vocabulary)
+    base = (counts[0] + 0.5) / (contexts[0] + 0.5 * training.vocabulary)
     return (
         *row["documents"].values.flatten(),
         lengths,
         np.add.reduceat(counts[0] > 0, offsets[:-1], dtype=np.int64),
-        np.full(len(lengths), training.tokens),
+        train_tokens,
         np.add.reduceat(np.log10(base), offsets[:-1]),
         np.add.reduceat(np.log10(mixed), offsets[:-1]),
     )

@@ -56,18 +56,28 @@ def fitted(request, spark):
     return order, training, counts_of(training, order), scored
 
 
+def log_probability(weights, found):
+    def probability(bucket, estimates):
+        usable = np.array([1, 1, *bucket]) > 0
+        return np.dot(weights.get(bucket, usable / usable.sum()), estimates)
+
+    return sum(math.log10(probability(*event)) for event in found)
+
+
 def test_scores_mix_the_exact_counts_by_the_learned_weights(fitted):
     order, _, counts, scored = fitted
+    expected = [(n, log_probability(scored.weights, events(one, order, counts))) for n, one in ROWS]
+    assert_same_rows(rows_of(scored.scores.select("doc_id", "score")), expected)
 
-    def probability(bucket, estimates):
-        usable = np.array([1, 1, *bucket]) > 0
-        return np.dot(scored.weights.get(bucket, usable / usable.sum()), estimates)
 
-    expected = [
-        (doc_id, sum(math.log10(probability(*event)) for event in events(text, order, counts)))
-        for doc_id, text in ROWS
-    ]
+def test_a_training_document_can_be_scored_without_its_own_counts(spark):
+    scored = score_documents(documents(spark, ROWS), F.col("doc_id") % 4 == 1, leave_one_out=True)
+    counts = counts_of([text for doc_id, text in ROWS if trains(doc_id)], 3)
+    found = (events(text, 3, counts, counts_of([text] * trains(n), 3)) for n, text in ROWS)
+    expected = [(row[0], log_probability(scored.weights, own)) for row, own in zip(ROWS, found)]
     assert_same_rows(rows_of(scored.scores.select("doc_id", "score")), expected)
+    medians = dict(rows_of(scored.scores.groupBy("held_out").agg(F.median("perplexity"))))
+    assert medians[False] == pytest.approx(medians[True], rel=0.2)
 
 
 def test_the_weights_are_as_likely_as_those_of_plain_expectation_maximisation(fitted):
