@@ -48,7 +48,8 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """One row per input row: `doc_id`, its `ids`, and the bytes that they spell as `decoded`.
 
     A null list is empty. A null or unknown id spells the replacement character.
-    Null document ids and repeated rows pass through, and other columns are ignored.
+    Null document ids and repeated rows pass through. Lists of any length are taken whole, other
+    columns are ignored, and no rows give no rows.
     """
 
     def build(ranks: dict[bytes, int]) -> pa.Array:

@@ -1,6 +1,10 @@
 """Byte-pair merging with a bucket queue over the ranks, in time about linear in the bytes."""
 
 import base64
+from array import array
+from collections.abc import MutableSequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +14,9 @@ from nightreel.llm.kernels.arrays import offsets_of
 
 _NONE = -1
 
+# Lists are quicker, but take ten times the memory of typed arrays.
+_LONGEST_LIST = 1 << 18
+
 
 class RankQueue:
     """Positions in one bucket per merge rank, under a hierarchy of 64-bit occupancy words.
@@ -19,7 +26,7 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
+        self.buckets = [array("i") for _ in range(ranks)]
         self._levels = [[0] * ((ranks + 63) // 64)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * ((len(self._levels[-1]) + 63) // 64))
@@ -66,7 +73,7 @@ class PairMerger:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self._ranks, self._pattern = ranks, regex.compile(pattern)
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._merges = {
             (ranks[token[:cut]] << 32) | ranks[token[cut:]]: rank
@@ -91,15 +98,17 @@ class PairMerger:
                 tokens[start : start + len(piece)] = _NONE
                 tokens[start] = self._ranks[piece]
 
-        merged = np.array(self._merged(tokens.tolist()), np.int32)
+        merged = np.array(self._merged(tokens), np.int32)
         text_starts = starts[offsets_of([len(found) for found in matches])]
         return merged[merged != _NONE], np.diff(offsets_of(merged != _NONE)[text_starts])
 
-    def _merged(self, tokens: list[int]) -> list[int]:
+    def _merged(self, single: np.ndarray) -> MutableSequence[int]:
         """Merge in place. A token stays at its first byte, and its other positions are voided."""
         queue, push, rank_of = self._queue, self._queue.push, self._merges.get
-        before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
-        pending = [rank_of((left << 32) | right, _NONE) for left, right in zip(tokens, tokens[1:])]
+        held = list if len(single) <= _LONGEST_LIST else partial(array, "i")
+        tokens = held(single.data)
+        before, after = held(range(-1, len(tokens) - 1)), held(range(1, len(tokens) + 1))
+        pending = held(rank_of((left << 32) | right, _NONE) for left, right in pairwise(tokens))
         pending.append(_NONE)
         for position, rank in enumerate(pending):
             if rank != _NONE:
@@ -111,7 +120,7 @@ class PairMerger:
             # Merging only lengthens tokens, so a bucket gets no entries once work on it has begun.
             if rank not in begun:
                 begun.add(rank)
-                bucket.sort(reverse=True)
+                bucket[:] = array("i", sorted(bucket, reverse=True))
             while bucket:
                 position = bucket.pop()
                 if pending[position] != rank:

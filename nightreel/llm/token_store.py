@@ -106,7 +106,10 @@ class TokenStore:
         return self._map(shards, read, "position long, token_id long")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
-        """The number of `occurrences` of each `token_id`, without decoding a shard."""
+        """The number of `occurrences` of each `token_id`, without decoding a shard.
+
+        An id that does not occur has 0, and an empty store gives no rows.
+        """
         wanted = sorted(set(token_ids))
 
         def read(shard: _Shard) -> tasks.Columns:

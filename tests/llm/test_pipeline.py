@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, plain_rows, prose
+from tests.support import assert_same_rows, rows_of
 
 CLEAN = plain_rows(80)
 # These texts are deliberately spoiled for the test.
@@ -64,3 +65,11 @@ def test_the_code_reaches_workers_without_the_package(samples, tmp_path):
     repository = Path(corpus_pipeline.__file__).parent
     command = [sys.executable, "-c", IN_A_PLAIN_SESSION, repository, samples / "sf0.001"]
     subprocess.run(command, cwd=tmp_path, check=True, timeout=600)
+
+
+def test_odd_rows_end_as_the_stages_promise_if_none_is_labelled_bad(spark, tmp_path):
+    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, ODD_ROWS))
+    # The longest blank text stands for the null and empty ones, and one of a repeated row stays.
+    kept = {row for row in ODD_ROWS if row[1]}
+    expected = [(n, len(library_ids("word_bpe_49k.json", text)) + 1) for n, text in kept]
+    assert_same_rows(rows_of(pieces.where("start = 0").select("doc_id", "doc_tokens")), expected)

@@ -80,8 +80,11 @@ def test_no_rows_and_no_spans_give_no_counts(spark):
 def test_the_query_adds_up_to_each_document_without_a_shuffle(spark, samples):
     sections = queries.sentence_token_counts(spark, str(samples / "sf0.001"))
     assert "Exchange" not in executed_plan(sections)
-    totals = Counter()
-    for row in sections.collect():
+    totals, found = Counter(), sections.collect()
+    for row in found:
         totals[row.doc_id] += row.n_tokens
     docs = pq.read_table(samples / "sf0.001" / "documents.parquet").to_pylist()
     assert totals == {row["doc_id"]: len(library_ids(BYTES, row["text"])) for row in docs}
+    texts = {row["doc_id"]: row["text"] for row in docs}
+    for row in found[::20]:
+        assert row[2:] == token_by_token(BYTES, texts[row.doc_id], row.start, row.end, "middle")

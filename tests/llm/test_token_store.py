@@ -67,6 +67,7 @@ def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_
     arguments = documents(spark, []), str(tmp_path / "tokens"), tokenizer_file(BYTES), 0
     store = write_tokens(*arguments)
     assert rows_of(store.documents()) == rows_of(store.tokens_at([0])) == []
+    assert rows_of(store.counts([0])) == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_tokens(*arguments)
 
