@@ -5,10 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from nightreel.llm.kernels.arrays import dense_ranks, offsets_of, scramble
+from nightreel.llm.kernels.arrays import dense_ranks, offsets_of, ranges, scramble
 
 _TABLE_BITS = 13
 _SHINGLES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1 << 15
 
 
 class WeightedSet(NamedTuple):
@@ -77,6 +78,40 @@ def is_similar(overlap, one_total, other_total, threshold: float):
     return overlap / (one_total + other_total - overlap) >= threshold
 
 
+def parity_sketch(keys: np.ndarray, units: np.ndarray, bits: int) -> bytes:
+    """At least so many bits, a power of two, of which each key flips one for each of its units."""
+    width = max(64, 1 << (bits - 1).bit_length())
+    draws = scramble(keys.repeat(units) + ranges(np.zeros_like(units), units).view(np.uint64))
+    flips = np.bincount(draws.view(np.int64) & width - 1, minlength=width)
+    return np.packbits(flips & 1).tobytes()
+
+
+def with_near_sketch(
+    sketches: Sequence[bytes],
+    allowances: np.ndarray,
+    groups: np.ndarray,
+    seekers: np.ndarray,
+    targets: np.ndarray,
+) -> np.ndarray:
+    """Marks both ends of each pair from two groups that differs within their summed allowances.
+
+    Two sketches differ in no more bits than there are units of keys that only one of them has.
+    That also holds once the longer is folded onto itself to the length of the shorter.
+    """
+    width = min(map(len, sketches)) // 8
+    folds = (np.frombuffer(one, np.uint64).reshape(-1, width) for one in sketches)
+    words = np.array([np.bitwise_xor.reduce(fold) for fold in folds]).T
+    theirs, is_near = words.take(targets, axis=1), np.zeros(len(sketches), bool)
+    for some in np.array_split(seekers, 1 + len(seekers) * len(targets) // _PAIRS_AT_ONCE):
+        spare = allowances[some, None] + allowances[targets]
+        for ours, others in zip(words.take(some, axis=1), theirs):
+            spare -= np.bitwise_count(ours[:, None] ^ others)
+        near = (spare >= 0) & (groups[some, None] != groups[targets])
+        is_near[some] |= near.any(axis=1)
+        is_near[targets] |= near.any(axis=0)
+    return is_near
+
+
 def spanning_links(
     sets: Sequence[WeightedSet],
     totals: np.ndarray,

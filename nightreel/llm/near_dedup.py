@@ -8,6 +8,8 @@
    near copies with a number of comparisons in proportion to it.
 4. What is then still apart within a bucket is compared exactly, in tiles of bounded size that emit
    only links which unite groups. So no bucket is capped and no bucket's pairs are ever listed.
+   If there are crowds, such as the pages of one template, buckets are first screened by parity
+   sketches of a few bits a shingle. Those prove of most nodes that they have no partner there.
 5. The classes are the connected components of the verified links.
 """
 
@@ -23,7 +25,14 @@ from pyspark.sql import functions as F
 
 from nightreel.llm import tasks
 from nightreel.llm.kernels import arrays
-from nightreel.llm.kernels.weighted_minhash import Sampler, WeightedSet, is_similar, spanning_links
+from nightreel.llm.kernels.weighted_minhash import (
+    Sampler,
+    WeightedSet,
+    is_similar,
+    parity_sketch,
+    spanning_links,
+    with_near_sketch,
+)
 from nightreel.llm.ngram_counts import Block, Sizes, WordBlocks
 from nightreel.llm.storage import stored
 from nightreel.operators.components import connected_components
@@ -33,6 +42,8 @@ WEIGHT_UNIT = 1024
 
 # However short its texts are, each side of a tile has only about so many.
 _CHUNK_NODES = 128
+# A tile of sketches holds so many times the nodes of a tile of shingles.
+_CHUNKS_SCREENED_TOGETHER = 64
 
 
 @dataclass(frozen=True)
@@ -100,7 +111,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spokes = _links_to_centres(members, nodes, similarity)
     # Nodes that have the same anchor are connected through it.
     anchors = stored(spokes.groupBy("node").agg(F.min("centre")["node"].alias("anchor")))
-    tiles = _tiles(_anchored(members, anchors, "node", "anchor"), similarity)
+    tiles = _tiles(_anchored(members, anchors, "node", "anchor"), nodes, similarity)
     ends = spokes.selectExpr("node AS a", "centre.node AS b")
     links = _anchored(_anchored(ends, anchors, "a", "a"), anchors, "b", "b")
     components = connected_components(links.unionByName(_links_in_tiles(tiles, nodes, similarity)))
@@ -160,12 +171,15 @@ def _weighted_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 described.add(nodes[n])
                 shingles = WeightedSet(whole.keys[is_shared], whole.weights[is_shared]).to_bytes()
                 rarity = np.mean(1 / df[own])
-                descriptions[n] = total[n], shared[n], rarity, is_shared.sum(), shingles
+                # A shingle has the same units in every text, and weighs at least that much in each.
+                units = similarity.weights(1, df[own][is_shared], documents) // WEIGHT_UNIT
+                sketch = parity_sketch(whole.keys[is_shared], units, int(total[n]) // WEIGHT_UNIT)
+                descriptions[n] = total[n], shared[n], rarity, is_shared.sum(), shingles, sketch
         return *block.documents.flatten(), nodes, descriptions
 
     schema = (
-        "doc_id long, row_key string, node binary, description"
-        " struct<total: long, shared: long, rarity: double, size: long, shingles: binary>"
+        "doc_id long, row_key string, node binary, description struct<"
+        "total: long, shared: long, rarity: double, size: long, shingles: binary, sketch: binary>"
     )
     weighted = blocks.map_with_totals([blocks.total(frequencies)], weigh, schema)
     return stored(weighted.withColumn("row", F.monotonically_increasing_id()))
@@ -230,19 +244,25 @@ def _links_to_centres(members: DataFrame, nodes: DataFrame, similarity: Similari
     return stored(tasks.map_partitions(both, verify, pairs.schema))
 
 
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the nodes of buckets with several anchors into tiles, so that all that differ meet.
-
-    The nodes outside a bucket's largest group fill the chunks below `outer`, and that group the
-    rest. There is a tile for each pair of chunks of which the first is an outer one.
-    """
+def _tiles(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the nodes of buckets with several anchors into tiles, so that all that may link meet."""
     # No partner can do better than to hold all of a node's shared shingles and little else.
     reach = F.expr("shared / (total - shared + greatest(shared, lightest))")
     hopeful = members.where((F.col("nodes") > 2) & (reach >= similarity.threshold))
     chunk = similarity.tile_shingles
     size = f"greatest(size, {chunk // _CHUNK_NODES:d}) AS size"
     hopeful = stored(hopeful.selectExpr("bucket", "node", "anchor", size))
-    buckets = (
+    grids = stored(_grids(hopeful, chunk))
+    if grids.where("outer > 1").isEmpty():
+        return _dealt(hopeful, grids)
+    coarse = {side: F.ceil(F.col(side) / _CHUNKS_SCREENED_TOGETHER) for side in ("outer", "inner")}
+    near = stored(_screened(_dealt(hopeful, grids.withColumns(coarse)), nodes, similarity))
+    return _dealt(near, _grids(near, chunk))
+
+
+def _grids(hopeful: DataFrame, chunk: int) -> DataFrame:
+    """Each bucket's largest group, `main`, with its `inner` chunks and the others' `outer` ones."""
+    return (
         hopeful.groupBy("bucket", "anchor")
         .agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
         .groupBy("bucket")
@@ -262,26 +282,49 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
             f"ceil(main.size / {chunk:d}) AS inner",
         )
     )
+
+
+def _dealt(hopeful: DataFrame, grids: DataFrame) -> DataFrame:
+    """There is a tile for each pair of a bucket's chunks of which the first is an outer one."""
     own = "IF(anchor = main, outer + pmod(hash(node), inner), pmod(hash(node), outer))"
     partners = "sequence(0L, IF(anchor = main, outer, outer + inner) - 1)"
     return (
-        skew_join(hopeful, buckets, ["bucket"], "inner")
-        .selectExpr("bucket", "node", "anchor", f"{own} AS chunk", f"explode({partners}) AS other")
+        skew_join(hopeful, grids, ["bucket"], "inner")
+        .selectExpr(*hopeful.columns, f"{own} AS chunk", f"explode({partners}) AS other")
         .selectExpr("* EXCEPT (other)", "least(chunk, other) AS i", "greatest(chunk, other) AS j")
     )
 
 
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each row's group, and the rows of the tile's two chunks."""
+    chunk, anchors = tile["chunk"].to_numpy(), tile["anchor"].combine_chunks()
+    rows = (np.flatnonzero(chunk == tile[side][0].as_py()) for side in "ij")
+    return anchors.dictionary_encode().indices.to_numpy(), *rows
+
+
+def _screened(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the tiles' buckets whose sketches do not rule out every partner."""
+    member = ["bucket", "node", "anchor", "size"]
+
+    def screen(tile: pa.Table) -> tasks.Columns:
+        sketches, allowances = tile["sketch"].to_pylist(), tile["allowance"].to_numpy()
+        is_near = with_near_sketch(sketches, allowances, *_sides(tile))
+        return tile.select(member).filter(is_near).columns
+
+    # Similar texts differ in at most this share of their summed weights, private shingles included.
+    share = (1 - similarity.threshold) / (1 + similarity.threshold)
+    allowance = F.floor((share * F.col("total") - F.expr("total - shared")) / WEIGHT_UNIT) + 1
+    sketches = nodes.select("node", "sketch", allowance.cast("int").alias("allowance"))
+    filled = skew_join(tiles, sketches, ["node"], "inner")
+    schema = "bucket long, node binary, anchor binary, size long"
+    return tasks.map_groups(filled, ["bucket", "i", "j"], screen, schema).distinct()
+
+
 def _links_in_tiles(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     def search(tile: pa.Table) -> tasks.Columns:
-        anchors, chunk = tile["anchor"].combine_chunks(), tile["chunk"].to_numpy()
-        links = spanning_links(
-            [WeightedSet.from_bytes(data) for data in tile["shingles"].to_pylist()],
-            tile["total"].to_numpy(),
-            anchors.dictionary_encode().indices.to_numpy(),
-            np.flatnonzero(chunk == tile["i"][0].as_py()),
-            np.flatnonzero(chunk == tile["j"][0].as_py()),
-            similarity.threshold,
-        )
+        sets = [WeightedSet.from_bytes(data) for data in tile["shingles"].to_pylist()]
+        links = spanning_links(sets, tile["total"].to_numpy(), *_sides(tile), similarity.threshold)
+        anchors = tile["anchor"].combine_chunks()
         return [anchors.take(end) for end in np.array(list(links), np.int64).reshape(-1, 2).T]
 
     filled = skew_join(tiles, nodes.select("node", "total", "shingles"), ["node"], "inner")

@@ -9,9 +9,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from nightreel.llm import queries
-from nightreel.llm.kernels.weighted_minhash import Sampler
+from nightreel.llm import near_dedup, queries
+from nightreel.llm.kernels.weighted_minhash import Sampler, parity_sketch, with_near_sketch
 from nightreel.llm.near_dedup import Similarity, duplicate_classes, without_near_duplicates
 from nightreel.llm.ngram_counts import Sizes
 from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose
@@ -89,6 +91,32 @@ def test_classes_equal_those_of_all_pairs(spark, configure, similarity):
     assert_same_rows(rows_of(duplicate_classes(documents(spark, rows), similarity)), expected)
 
 
+@given(st.sets(st.integers(0, 99)), st.sets(st.integers(0, 99)), st.integers(1, 3000))
+def test_sketches_never_differ_by_more_than_their_sets(one, other, bits):
+    keys = (np.array(sorted(members), np.int64) for members in (one, other))
+    sketches = [parity_sketch(k.view("u8"), 1 + k % 4, size) for k, size in zip(keys, (200, bits))]
+    allowances = np.array([sum(1 + key % 4 for key in one ^ other), 0], np.int32)
+    assert with_near_sketch(sketches, allowances, np.arange(2), np.array([0]), np.array([1])).all()
+
+
+def test_a_crowd_from_one_template_is_screened_and_keeps_its_true_pairs(spark, monkeypatch):
+    draw, words, count = random.Random(9), prose(7, 300).split(), 4000
+    rows, verified, verify = [], [], near_dedup._links_in_tiles
+    for number in range(count):
+        words[12::25] = [f"value{draw.randrange(30)}" for _ in range(12)]
+        rows.append((number, " ".join(words)))
+    rows += [(count + number, f"{text} again") for number, text in rows[:20]]
+
+    def counted(tiles, *arguments):
+        verified.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", counted)
+    dropped = duplicate_classes(documents(spark, rows)).where("NOT kept")
+    assert sorted(rows_of(dropped)) == [(count + number, number, 2, False) for number in range(20)]
+    assert verified[0] < count / 10
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = [*ODD_ROWS, (20, prose(9, 80) + " more"), (None, prose(12, 40))]
     docs = documents(spark, rows)
