@@ -4,6 +4,7 @@ import logging
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -186,7 +187,9 @@ class Warehouse:
         **options: object,
     ) -> None:
         partition = self._layout(name).partition(name)
-        folders = [] if partition is None else [PART]
+        has_parts = partial(files.has_match, self.spark, files.child(path, f"{PART}=*"))
+        # A table that was stored plain stays so, since partitions beside its files would hide them.
+        folders = [] if partition is None or mode == "append" and not has_parts() else [PART]
         placed = table.withColumn(PART, partition) if folders else table
         if together:
             placed = placed.repartition(together)
@@ -195,7 +198,7 @@ class Warehouse:
         with _counting(placed, path) as rows:
             settings = {"partitionOverwriteMode": "static", **options}
             writer(rows).options(**settings).save(path, mode=mode, partitionBy=folders or None)
-        if folders and not files.has_match(self.spark, files.child(path, f"{PART}=*")):
+        if folders and not has_parts():
             _write_empty_partition(table, path, writer, 0)
 
 

@@ -34,6 +34,17 @@ def test_only_the_touched_years_are_rewritten_and_one_may_become_empty(spark, wa
     assert_same_rows(rows_of(reopened), [old[0], old[2], *new])
     assert {file.parent.name for file in before & data_files(warehouse.root)} == {"part=1990"}
 
+    before = data_files(warehouse.root)
+    warehouse.replace("films_combined", Allowlist.of(films().select("id")), films(), films())
+    assert data_files(warehouse.root) == before
+
+
+def test_a_view_that_was_stored_plain_keeps_its_rows_in_an_append(spark, warehouse):
+    films = spark.range(4).selectExpr("id", "1999 AS release_year")
+    films.limit(2).write.parquet(warehouse.path("films_combined"))
+    warehouse.append_new("films_combined", films, "id")
+    assert_same_rows(rows_of(warehouse.table("films_combined")), rows_of(films))
+
 
 def test_a_sharded_report_and_its_export_change_together(spark, warehouse):
     def titles(*ids, note):
