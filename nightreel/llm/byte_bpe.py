@@ -26,7 +26,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
 
     Each match of the pattern is merged by itself, and there are no special tokens. Merges come off
     a queue of rank buckets, so a pre-token of a million bytes costs no more per byte than a word.
-    What counts as a letter follows the Unicode version of the `regex` package.
+    Letters and numbers are those of Unicode 16.0, so the ids equal tiktoken's for any character.
 
     A null text has no ids. Null ids and repeated rows pass through as they are.
     Texts of any length are taken whole, other columns are ignored, and no rows give no rows.

@@ -11,6 +11,7 @@ import pyarrow as pa
 import regex
 
 from nightreel.llm.kernels.arrays import offsets_of
+from nightreel.llm.kernels.pre_tokens import pre_tokens
 
 _NONE = -1
 
@@ -87,8 +88,7 @@ class PairMerger:
 
         All pre-tokens share one linked list, with a barrier after each, and one pass of the queue.
         """
-        searches = map(self._pattern.finditer, np.array(texts))
-        matches = [[found[0].encode() for found in search] for search in searches]
+        matches = [pre_tokens(self._pattern, text) for text in np.array(texts)]
         pieces = [piece for found in matches for piece in found]
         starts = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)
         tokens = self._byte_ids[np.frombuffer(b" ".join([*pieces, b""]), np.uint8)]

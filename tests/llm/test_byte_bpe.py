@@ -10,11 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightreel.llm import byte_bpe, queries
 from nightreel.llm.kernels.chunk_memo import ChunkMemo
+from nightreel.llm.kernels.pre_tokens import pre_tokens
 from nightreel.llm.kernels.rank_queue import PairMerger, RankQueue, parse_ranks
 from nightreel.llm.queries import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, rank_encoding
@@ -51,6 +54,21 @@ def test_remembered_chunks_give_the_ids_of_whole_texts(encoders, texts):
     assert found == [library.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("characters", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_same_class_as_for_the_library(characters):
+    text = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, 0x110000))))
+    single = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("", pat_str=characters, mergeable_ranks=single, special_tokens={})
+    found = b"".join(pre_tokens(regex.compile(characters), text)).decode()
+    assert not set(found) ^ set(library.decode(library.encode_ordinary(text)))
+
+
+def test_letters_of_newer_unicode_versions_keep_their_bytes_and_split_as_signs(encoders):
+    memo, library = encoders
+    text = " ".join(f"{one}'s a{one}b 1{one}2" for one in "\u088f\U00011de0\U000323b0\uffff")
+    assert memo.encode(pa.array([text])).values.tolist() == library.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_ranks_in_any_order_merge_lowest_and_leftmost_first(tmp_path, seed):
     draw = random.Random(seed)
