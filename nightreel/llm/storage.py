@@ -1,7 +1,9 @@
 """Intermediate tables in the shared folder, from which a job resumes if executors are lost."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +15,30 @@ _LEAN = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+_lock = Lock()
+_users: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+
 
 @contextmanager
 def lean_execution(spark: SparkSession) -> Iterator[None]:
-    """Send Python small batches, and drop a write's shuffle files as soon as it has ended."""
-    before = {key: spark.conf.get(key) for key in _LEAN}
+    """Send Python small batches, and drop a write's shuffle files as soon as it has ended.
+
+    Jobs in several threads may share the session. The last to leave restores its own settings.
+    """
+    with _lock:
+        if not _users[spark]:
+            _own_settings[spark] = {key: spark.conf.get(key) for key in _LEAN}
+            _configure(spark, _LEAN)
+        _users[spark] += 1
     try:
-        for key, value in _LEAN.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _lock:
+            _users[spark] -= 1
+            if not _users[spark]:
+                del _users[spark]
+                _configure(spark, _own_settings.pop(spark))
 
 
 def stored(table: DataFrame) -> DataFrame:
@@ -38,3 +52,8 @@ def stored_with_sums(table: DataFrame, *names: str) -> tuple[DataFrame, dict[str
     observation = Observation()
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
     return stored(table.observe(observation, *sums)), observation.get
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
