@@ -16,9 +16,12 @@ from nightreel.operators.conform import MissingColumnsError
 from nightreel.queries.index import AREAS, QUERIES
 from nightreel.rules import DEFAULT_RULES
 from nightreel.session import build_session
+from nightreel.sources.split_records import OverlongRecordError
 from nightreel.sources.warehouse import Warehouse
 from nightreel.study import UnfitWarehouseError
 
+_INPUT_ERRORS = FileNotFoundError, MissingColumnsError, OverlongRecordError, UnfitWarehouseError
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -35,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     try:
         options.answer(spark, options).show(options.show, truncate=60)
-    except (FileNotFoundError, MissingColumnsError, UnfitWarehouseError) as error:
+    except _INPUT_ERRORS as error:
         print(f"nightreel: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,6 +7,7 @@ cases agree, may be left in pieces and need a shuffle.
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +17,36 @@ from pyspark.sql import functions as F
 
 from nightreel.functions.records import LATIN_1, decoded, ends_inside_quotes, is_tab_separated
 from nightreel.functions.shipping import shipped
-from nightreel.sources.workspace import materialize
+from nightreel.sources.workspace import materialize, materialize_and_measure
+
+MAX_RECORD_BYTES = 256 << 20
 
 # For one case: whether a piece starts and ends inside quotes, and the records begun in its split.
 _CASE = "struct<starts_inside: boolean, ends_inside: boolean, records: long>"
 _PIECE = f"file string, split long, content binary, if_outside {_CASE}, if_inside {_CASE}"
 
 
-def numbered_records(spark: SparkSession, path: str) -> DataFrame:
+class OverlongRecordError(ValueError):
+    """A record is too large for one row, as when an unclosed quote takes in the rest of a file."""
+
+
+def numbered_records(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Each `record` of each `file` as text, and its `record_no` there, which is 0 for the header.
 
     `line_no` counts the other records from 1 through all files, in the order of their names. A file
     with any byte that is not UTF-8 is read wholly as Latin-1.
+
+    The pieces of a record are measured before they are brought together. More than
+    `max_record_bytes` raise `OverlongRecordError`, which says where the record starts.
     """
-    pieces = materialize(
+    pieces, found = materialize_and_measure(
         _lines(spark, path)
         .mapInArrow(_joined_lines, _PIECE)
-        .selectExpr("*", "monotonically_increasing_id() AS place")
-        .withColumn("is_valid", F.is_valid_utf8(F.col("content").cast("string")))
+        .selectExpr("*", "monotonically_increasing_id() AS place", "octet_length(content) AS bytes")
+        .withColumn("is_valid", F.is_valid_utf8(F.col("content").cast("string"))),
+        bytes=F.zeroifnull(F.sum("bytes")),
     )
     settled = (
         pieces.join(materialize(_splits(pieces)), ["file", "split"])
@@ -42,6 +55,8 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     )
     keys = ["file", "record_no", "line_no", "is_utf8"]
     is_part = F.expr("own.starts_inside OR own.ends_inside")
+    if found["bytes"] > max_record_bytes:
+        _refuse_overlong(settled.where(is_part), max_record_bytes)
     parts = "sort_array(collect_list(struct(split, place, string(content) AS text))).text"
     joined = settled.where(is_part).groupBy(keys).agg(F.expr(f"binary(concat_ws('', {parts}))"))
     whole = settled.where(~is_part & F.expr(r"btrim(string(content), '\r\n') <> ''"))
@@ -49,6 +64,15 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     return records.select(*keys[:-1], decoded("content", F.col("is_utf8")).alias("record"))
 
 
+def _refuse_overlong(parts: DataFrame, most: int) -> None:
+    sizes = parts.groupBy("file", "record_no").agg(F.sum("bytes").alias("bytes"))
+    if first := sizes.where(F.col("bytes") > most).orderBy("file", "record_no").first():
+        raise OverlongRecordError(
+            f"record {first.record_no} of {unquote(first.file)} has {first.bytes:,} bytes;"
+            " it probably opens a quote that is not closed"
+        )
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line with its end, and whether it ends inside quotes if it starts outside or inside."""
     ended = r"binary(concat(value, '\n'))"

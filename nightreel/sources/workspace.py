@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
-from functools import cache
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,7 +25,11 @@ LARGE_ROWS = {
     "compression": "zstd",
 }
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stored_by_step: ContextVar[list[DataFrame]] = ContextVar("stored_by_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +65,7 @@ def materialize(table: DataFrame, options: Mapping[str, str] | None = None) -> D
     file_system.deleteOnExit(own_folder)
     stored = spark.read.schema(table.schema).parquet(path)
     _own_folders[stored] = path
+    _stored_by_step.get([]).append(stored)
     return stored
 
 
@@ -69,6 +76,37 @@ def discard(stored: DataFrame) -> None:
     file_system.cancelDeleteOnExit(own_folder)
 
 
+def tidy(step: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a step discard the tables that it has materialized, but for those that it returns.
+
+    A table that it returns, alone or in a tuple, must come straight from `materialize`, so that it
+    rests on no other. The step must not leave one in a cache. A step that fails discards them all.
+    Tables that were stored before the call, or in other threads, stay.
+    """
+
+    @wraps(step)
+    def tidied(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        stored, kept = [], set()
+        outer = _stored_by_step.set(stored)
+        try:
+            result = step(*arguments, **options)
+            values = result if isinstance(result, tuple) else (result,)
+            tables = {value for value in values if isinstance(value, DataFrame)}
+            if not all(table in _own_folders for table in tables):
+                raise ValueError("a tidy step must materialize the tables that it returns")
+            kept = tables
+            return result
+        finally:
+            _stored_by_step.reset(outer)
+            for table in stored:
+                if table in kept:
+                    _stored_by_step.get([]).append(table)
+                elif table in _own_folders:
+                    discard(table)
+
+    return tidied
+
+
 def materialize_and_measure(
     table: DataFrame, options: Mapping[str, str] | None = None, /, **measures: Column
 ) -> tuple[DataFrame, dict]:

@@ -24,6 +24,7 @@ from nightreel.sources import workspace
 from nightreel.sources.inputs import Inputs
 from nightreel.sources.keyed_table import KeyedTable
 from nightreel.sources.landed import UnpackedFiles
+from nightreel.sources.split_records import OverlongRecordError, numbered_records
 from tests.support import assert_same_rows, data_files, executed_plan, rows_of
 
 LISTING_HEADER = "id,title,releaseDateTheaters,genre"
@@ -270,3 +271,58 @@ def test_only_a_scratch_table_can_be_discarded(spark, warehouse):
     assert not folder.exists()
     with pytest.raises(KeyError):
         workspace.discard(warehouse.save("kept", spark.range(3)))
+
+
+def folder_of(table) -> Path:
+    return Path(urlparse(table.inputFiles()[0]).path).parent
+
+
+def test_tidy_steps_leave_only_their_inputs_and_the_last_result(spark):
+    given, folders = workspace.materialize(spark.range(3)), []
+
+    def doubled(table):
+        stored = workspace.materialize(table.selectExpr("2 * id AS id"))
+        folders.append(folder_of(stored))
+        return stored
+
+    @workspace.tidy
+    def inner(table):
+        workspace.discard(doubled(table))
+        return doubled(doubled(table))
+
+    @workspace.tidy
+    def outer(table):
+        halfway = inner(table)
+        return doubled(halfway), [folder.exists() for folder in folders]
+
+    result, meanwhile = outer(given)
+    assert meanwhile == [False, False, True, True]
+    assert [folder.exists() for folder in folders] == [False, False, False, True]
+    assert sorted(rows_of(result)) == [(0,), (8,), (16,)]
+    assert folder_of(given).exists()
+
+
+def test_a_tidy_step_may_not_return_a_plan_over_its_own_tables(spark):
+    folders = []
+
+    @workspace.tidy
+    def lazy():
+        stored = workspace.materialize(spark.range(3))
+        folders.append(folder_of(stored))
+        return stored.where("id > 0")
+
+    with pytest.raises(ValueError, match="must materialize"):
+        lazy()
+    assert not folders[0].exists()
+
+
+def test_an_unclosed_quote_is_reported_before_one_task_gathers_the_rest(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    # This file is deliberately corrupted for the test: its third record never closes its quote.
+    rest = '3,"Open\n' + "4,Plain title\n" * 1500
+    (path := tmp_path / "a b.csv").write_text(f'id,title\n1,"Two\nlines"\n2,Fine\n{rest}')
+
+    with pytest.raises(OverlongRecordError, match=f"record 3 of .*a b.csv has {len(rest):,} bytes"):
+        numbered_records(spark, str(path), max_record_bytes=len(rest) - 1)
+    records = numbered_records(spark, str(path), max_record_bytes=len(rest))
+    assert max(rows_of(records.select("record_no", "record"))) == (3, rest)
