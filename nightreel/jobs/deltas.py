@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nightreel import schemas
 from nightreel.concurrency import side_by_side
 from nightreel.jobs import catalogues
+from nightreel.operators.changes import changed_rows
 from nightreel.operators.conform import union_all
 from nightreel.operators.dedup import distinct_keys, first_per_key
 from nightreel.operators.joins import Allowlist, with_partner
@@ -20,7 +21,7 @@ from nightreel.plans.combined import TITLE_AND_YEAR
 from nightreel.plans.deliveries import ARRIVAL, IMDB_FEEDS
 from nightreel.sources.ledger import Ledger
 from nightreel.sources.warehouse import Warehouse
-from nightreel.sources.workspace import materialize
+from nightreel.sources.workspace import materialize, tidy
 from nightreel.study import EnlargedStudy, Study
 
 
@@ -73,9 +74,8 @@ def relink_imdb(study: Study, ledger: Ledger) -> DataFrame:
     stale = Allowlist.of(links.select("imdb_id").union(delivered.keys).distinct())
 
     tables = catalogues.imdb_tables(links, part.imdb_titles, study.genres) | {"imdb_links": links}
-    new = tables["imdb_ratings"]
-    old = stale.keep(warehouse.table("imdb_ratings")).select(new.columns)
-    touched = materialize(combined.joinable(old.exceptAll(new).union(new.exceptAll(old))))
+    ratings = changed_rows(stale.keep(warehouse.table("imdb_ratings")), tables["imdb_ratings"])
+    touched = materialize(combined.joinable(ratings))
     writes = [partial(warehouse.replace, name, stale, rows) for name, rows in tables.items()]
     offered = delivered.under("rating_id"), part.imdb_pairs.offers
     side_by_side(study.spark, [*writes, partial(warehouse.replace, "imdb_candidates", *offered)])
@@ -91,6 +91,7 @@ def add_reviews(study: Study, ledger: Ledger) -> None:
     catalogues.note_review_yield(study, warehouse)
 
 
+@tidy
 def renew_view(study: Study, warehouse: Warehouse, touched: DataFrame) -> None:
     """Join again just the films of some titles and years, and rewrite just their partitions."""
     titles = Allowlist.of(distinct_keys(touched, "title"))

@@ -18,7 +18,7 @@ from nightreel.sources.landed import UnpackedFiles
 from nightreel.sources.ledger import Ledger
 from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
-from nightreel.sources.workspace import materialize
+from nightreel.sources.workspace import materialize, tidy
 from nightreel.study import Study
 
 _ROWS_BEFORE = "deliveries/rows_before"
@@ -33,7 +33,7 @@ class _Delta(NamedTuple):
 
 
 _FILMS = _Delta(("tmdb_films",), deltas.add_films, (refresh.FILMS, refresh.GENRES))
-_IMDB = _Delta(deliveries.IMDB_FEEDS, deltas.relink_imdb, (refresh.IMDB,))
+_IMDB = _Delta(deliveries.IMDB_FEEDS, tidy(deltas.relink_imdb), (refresh.IMDB,))
 _REVIEWS = _Delta(("rt_reviews",), deltas.add_reviews, (refresh.RT_REVIEWS,))
 
 
@@ -54,7 +54,7 @@ def merge_deliveries(study: Study, warehouse: Warehouse) -> DataFrame:
     last, current = Run.latest(warehouse), refresh.fingerprint(study, warehouse)
     is_current = last and last.is_finished and last.fingerprint == current
     if not (is_current and all(map(warehouse.has, catalogues.IMDB_STATE))):
-        refresh.full_refresh(study, warehouse)
+        refresh.run_stages(study, warehouse)
 
     ledger = Ledger(warehouse)
     if not ledger.batches:
@@ -82,13 +82,14 @@ def _new_files(landed: DataFrame, ledger: Ledger) -> DataFrame:
     return refused.drop(accepted.drop(landed).withColumn("digest", digest))
 
 
+@tidy
 def _take_in(arrivals: DataFrame, ledger: Ledger) -> None:
     files = UnpackedFiles(arrivals)
-    films = materialize(deliveries.film_records(files))
-    records = {
-        feed: deliveries.accepted_films(films) if feed == "tmdb_films" else files.records(feed)
-        for feed in schemas.FEEDS
-    }
+    readers = {feed: partial(files.records, feed) for feed in schemas.FEEDS}
+    readers["tmdb_films"] = partial(deliveries.film_records, files)
+    records = dict(zip(readers, side_by_side(arrivals.sparkSession, readers.values())))
+    films = materialize(records["tmdb_films"])
+    records["tmdb_films"] = deliveries.accepted_films(films)
     refused = union_all([deliveries.refused_files(files), deliveries.faulty_film_files(films)])
     listed = arrivals.select("file_name", "feed", "digest").join(refused, "file_name", "left")
     ledger.add(records, listed.distinct())
@@ -114,4 +115,4 @@ def _apply_latest_batch(study: Study, ledger: Ledger) -> None:
         if touched := [keys for keys in results if keys is not None]:
             deltas.renew_view(study, warehouse, union_all(touched))
         run.mark_done(refresh.COMBINED.name)
-    refresh.full_refresh(study, warehouse)
+    refresh.run_stages(study, warehouse)

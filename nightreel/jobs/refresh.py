@@ -80,7 +80,13 @@ OUTPUTS = [name for chain in (*CHAINS, (COMBINED,)) for stage in chain for name
 
 
 def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Rebuild every cleaned table and report, and return their row counts as stored.
+    """Rebuild every cleaned table and report, and return their row counts as stored."""
+    run_stages(study, warehouse)
+    return warehouse.row_counts(OUTPUTS)
+
+
+def run_stages(study: Study, warehouse: Warehouse) -> None:
+    """Run the stages of a full refresh, the independent ones side by side.
 
     A run marks each finished stage under `<root>/_runs`. If the last run stopped early and the
     inputs and rules are still the same, its finished stages are kept. Otherwise all are redone.
@@ -100,7 +106,6 @@ def full_refresh(study: Study, warehouse: Warehouse) -> DataFrame:
     side_by_side(study.spark, (partial(work_off, *chain) for chain in CHAINS))
     work_off(COMBINED)
     run.finish()
-    return warehouse.row_counts(OUTPUTS)
 
 
 def incremental_refresh(study: Study, warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from nightreel.operators.changes import GAIN, changed_rows
 from nightreel.operators.conform import union_all
 from nightreel.operators.fuzzy import best_match_join
 from nightreel.operators.joins import with_partner, without_partner
@@ -31,15 +32,8 @@ class Offers(NamedTuple):
     @classmethod
     def after(cls, untouched: DataFrame, old: DataFrame, new: DataFrame) -> "Offers":
         """The candidates once `new` rows have replaced the `old`. Equal rows cancel out."""
-        changes = materialize(
-            union_all(
-                [
-                    new.exceptAll(old).selectExpr("*", "true AS _is_added"),
-                    old.exceptAll(new).selectExpr("*", "false AS _is_added"),
-                ]
-            )
-        )
-        sides = (changes.where(one).drop("_is_added") for one in ("_is_added", "NOT _is_added"))
+        changes = materialize(changed_rows(old, new))
+        sides = (changes.where(f"{GAIN} {sign} 0").drop(GAIN) for sign in "><")
         return cls(untouched.unionByName(new), *sides)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightreel.concurrency import side_by_side
+from nightreel.operators.changes import changed_rows
 from nightreel.operators.conform import union_all
 from nightreel.operators.joins import Allowlist
 from nightreel.sources import files
@@ -101,9 +103,10 @@ class Warehouse:
     ) -> None:
         """Put the rows in place of those with a stale key, in the table and in any CSV export.
 
-        All their keys must be among the stale ones. Only the partitions of those keys are read and
-        rewritten. Where a key alone does not tell its partition, `located` has the columns that do.
-        A stop may leave some partitions changed and others not.
+        All their keys must be among the stale ones. Only the partitions of those keys are read, and
+        only those in which a row differs are rewritten. Where a key alone does not tell its
+        partition, `located` has the columns that do. A stop may leave some partitions changed and
+        others not.
         """
         partition, stored = self._layout(name).partition(name), self._read(name)
         has_export = files.exists(self.spark, self.csv_path(name))
@@ -113,11 +116,17 @@ class Warehouse:
             discard(content)
             return
 
-        places = (stale.keys if located is None else located).select(partition).distinct()
-        touched = {part for (part,) in places.collect()}
+        def parts_of(table: DataFrame) -> set[int]:
+            return {part for (part,) in table.select(partition).distinct().collect()}
+
+        places = parts_of(stale.keys if located is None else located)
+        touched = parts_of(changed_rows(stale.keep(stored.where(F.col(PART).isin(places))), rows))
+        if not touched:
+            files.touch(self.spark, self.path(name, "_SUCCESS"), anew=True)
+            return
         others = stale.drop(stored.where(F.col(PART).isin(touched))).drop(PART)
         content, found = materialize_and_measure(
-            rows.unionByName(others), parts=F.collect_set(partition)
+            rows.where(partition.isin(touched)).unionByName(others), parts=F.collect_set(partition)
         )
         copies = [(self.path(name), _parquet_writer), (self.csv_path(name), csv_writer)]
         for path, writer in copies[: 1 + has_export]:
@@ -148,8 +157,9 @@ class Warehouse:
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """The `output_name` and `row_count` of each table, counted in storage."""
         count = F.count("*").alias("row_count")
+        tables = zip(names, side_by_side(self.spark, (partial(self.table, one) for one in names)))
         return union_all(
-            [self.table(name).select(F.lit(name).alias("output_name"), count) for name in names]
+            [table.select(F.lit(name).alias("output_name"), count) for name, table in tables]
         )
 
     def _layout(self, name: str) -> Layout:

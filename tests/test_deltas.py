@@ -8,6 +8,8 @@ import pytest
 from nightreel import Study
 from nightreel.jobs import catalogues, refresh
 from nightreel.operators import rematch
+from nightreel.operators.changes import changed_rows
+from nightreel.operators.joins import Allowlist
 from nightreel.queries.catalogues import warehouse_delivery_merge
 from nightreel.sources.layouts import Layout
 from nightreel.sources.warehouse import Warehouse
@@ -159,3 +161,25 @@ def test_changed_matches_give_what_searching_all_pairs_again_gives(spark):
     assert len(left[120:]) + 20 < len(found) < len(left)
     current = {row[0]: row for row in earlier + found}
     assert sorted(current.values()) == all_pairs_best(left, untouched + new, 75)
+
+
+def test_changed_rows_count_copies_and_take_nulls_as_equal(spark):
+    old = spark.sql("VALUES (1, NULL), (2, 'b'), (2, 'b'), (3, 'c') AS old(id, name)")
+    new = spark.sql("VALUES (NULL, 1), ('b', 2), ('d', 3), ('d', 3) AS new(name, id)")
+    assert sorted(rows_of(changed_rows(old, new))) == [("b", 2, -1), ("c", 3, -1), ("d", 3, 2)]
+
+
+def test_rows_that_come_again_unchanged_rewrite_no_partition(spark, warehouse):
+    def ratings(count, votes="id"):
+        return spark.range(count).selectExpr("concat('tt', id) AS imdb_id", f"{votes} AS votes")
+
+    warehouse.lay_out(Layout(4))
+    warehouse.save("imdb_ratings", ratings(80))
+    before, stale = data_files(warehouse.root), Allowlist.of(ratings(40).select("imdb_id"))
+    warehouse.replace("imdb_ratings", stale, ratings(40))
+    assert data_files(warehouse.root) == before
+
+    one_changed = "IF(id = 7, NULL, id)"
+    warehouse.replace("imdb_ratings", stale, ratings(40, one_changed))
+    assert len({file.parent for file in data_files(warehouse.root) ^ before}) == 1
+    assert_same_rows(rows_of(warehouse.table("imdb_ratings")), rows_of(ratings(80, one_changed)))
