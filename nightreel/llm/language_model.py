@@ -19,6 +19,7 @@ from nightreel.llm import tasks
 from nightreel.llm.kernels import arrays
 from nightreel.llm.ngram_counts import Block, Sizes, WordBlocks
 from nightreel.llm.storage import stored
+from nightreel.sources.workspace import tidy
 
 MAX_ORDER = 4
 
@@ -79,6 +80,25 @@ def score_documents(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     texts = tasks.texts_of(docs, held_out.eqNullSafe(True).alias("held_out"))
+    counted, training = _counted_blocks(texts, order, sizes, leave_one_out)
+    weights = _learn_weights(counted.select(F.inline("cells")), order, training)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        return (_score(row, weights, training, leave_one_out) for row in rows)
+
+    scores = tasks.map_partitions(counted.drop("cells"), score, _SCORES)
+    return ScoredCorpus(
+        scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")),
+        {tuple(_digits(key, order - 1, _BUCKET_BITS)): mix for key, mix in weights.items()},
+    )
+
+
+@tidy
+def _counted_blocks(
+    texts: DataFrame, order: int, sizes: Sizes, leave_one_out: bool
+) -> tuple[DataFrame, _Training]:
+    """Blocks of documents with the training counts of each token's n-grams, and the totals."""
     blocks = WordBlocks(texts, pc.ascii_lower, sizes)
     totals = [blocks.total(_tally(size)) for size in range(1, order + 1)]
     training = _Training(*_training_size(blocks), totals[0].distinct + 1)
@@ -91,17 +111,7 @@ def score_documents(
             " cells array<struct<cell: long, events: long>>",
         )
     )
-    weights = _learn_weights(counted.select(F.inline("cells")), order, training)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        rows = (row for batch in batches for row in batch.to_struct_array())
-        return (_score(row, weights, training, leave_one_out) for row in rows)
-
-    scores = tasks.map_partitions(counted.drop("cells"), score, _SCORES)
-    return ScoredCorpus(
-        scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")),
-        {tuple(_digits(key, order - 1, _BUCKET_BITS)): mix for key, mix in weights.items()},
-    )
+    return counted, training
 
 
 def _trains(block: Block) -> np.ndarray:

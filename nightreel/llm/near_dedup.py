@@ -37,6 +37,7 @@ from nightreel.llm.ngram_counts import Block, Sizes, WordBlocks
 from nightreel.llm.storage import stored
 from nightreel.operators.components import connected_components
 from nightreel.operators.joins import Allowlist, skew_join
+from nightreel.sources.workspace import tidy
 
 WEIGHT_UNIT = 1024
 
@@ -104,8 +105,24 @@ def _row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("row_key")
 
 
+def _ranked_rows(weighted: DataFrame) -> DataFrame:
+    preference = "struct(doc_id IS NULL AS unnamed, doc_id, row_key, row)"
+    return weighted.selectExpr("doc_id", "row_key", "node", f"{preference} AS own")
+
+
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     weighted = _weighted_documents(docs, similarity)
+    rows, labelled = _ranked_rows(weighted), _labelled_rows(weighted, similarity)
+    classes = labelled.groupBy("node").agg(F.min("own").alias("best"), F.count("*").alias("size"))
+    unique = rows.where("node IS NULL").selectExpr("*", "own AS best", "1L AS size")
+    return unique.unionByName(skew_join(labelled, classes, ["node"], "inner")).selectExpr(
+        "doc_id", "best.doc_id AS class_id", "size AS class_size", "own = best AS kept", "row_key"
+    )
+
+
+@tidy
+def _labelled_rows(weighted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows that may have a duplicate, each with the `node` that stands for its class."""
     nodes = _sampled_nodes(weighted, similarity)
     members = _bucket_members(nodes)
     spokes = _links_to_centres(members, nodes, similarity)
@@ -116,15 +133,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     links = _anchored(_anchored(ends, anchors, "a", "a"), anchors, "b", "b")
     components = connected_components(links.unionByName(_links_in_tiles(tiles, nodes, similarity)))
 
-    preference = "struct(doc_id IS NULL AS unnamed, doc_id, row_key, row)"
-    rows = weighted.selectExpr("doc_id", "row_key", "node", f"{preference} AS own")
-    anchored = _anchored(rows.where("node IS NOT NULL"), anchors, "node", "node")
-    labelled = stored(_anchored(anchored, components.toDF("node", "anchor"), "node", "node"))
-    classes = labelled.groupBy("node").agg(F.min("own").alias("best"), F.count("*").alias("size"))
-    unique = rows.where("node IS NULL").selectExpr("*", "own AS best", "1L AS size")
-    return unique.unionByName(skew_join(labelled, classes, ["node"], "inner")).selectExpr(
-        "doc_id", "best.doc_id AS class_id", "size AS class_size", "own = best AS kept", "row_key"
-    )
+    rows = _anchored(_ranked_rows(weighted).where("node IS NOT NULL"), anchors, "node", "node")
+    return stored(_anchored(rows, components.toDF("node", "anchor"), "node", "node"))
 
 
 def _anchored(table: DataFrame, anchors: DataFrame, node: str, name: str) -> DataFrame:
@@ -146,6 +156,7 @@ def _shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return distinct, (pairs >> 32).astype(np.int32), pairs.astype(np.int32), tf
 
 
+@tidy
 def _weighted_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row with its `node`, unless it is unique. A block describes each of its nodes once."""
     texts = tasks.texts_of(docs).select("*", _row_key())
