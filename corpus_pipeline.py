@@ -5,6 +5,8 @@ tables. All but the last return those documents' columns unchanged, whatever the
 stage takes texts of any length whole, and gives an empty result for an empty table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightreel.llm.exact_dedup import without_copies
@@ -12,6 +14,7 @@ from nightreel.llm.near_dedup import without_near_duplicates
 from nightreel.llm.quality import fit_quality_model
 from nightreel.llm.queries import packed_pieces, read_table
 from nightreel.llm.storage import stored
+from nightreel.sources.workspace import discard, tidy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +63,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    Once it is stored, the stage's scratch tables and the result before it are discarded.
+    """
+    docs = raw = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        earlier, docs = docs, _stored_result(stage, spark, docs, sf_dir)
+        if earlier is not raw:
+            discard(earlier)
     return docs
+
+
+@tidy
+def _stored_result(stage: Callable, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return stored(stage(spark, docs, sf_dir))
