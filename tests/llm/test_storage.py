@@ -1,10 +1,14 @@
-"""Jobs leave the session's settings as they found them."""
+"""Jobs leave the session's settings as they found them, and no table that nothing reads."""
 
 from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 
+import corpus_pipeline
+from nightreel.llm import queries
 from nightreel.llm.storage import lean_execution
+from nightreel.sources.workspace import shared_folder
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,3 +27,16 @@ def test_a_failed_job_restores_the_settings(spark, configure):
     with pytest.raises(OSError), lean_execution(spark):
         raise OSError
     assert spark.conf.get(BATCH_BYTES) == "48m"
+
+
+@pytest.mark.parametrize(
+    "job", [queries.language_model_scores, queries.near_duplicates, corpus_pipeline.run]
+)
+def test_only_the_tables_behind_the_result_stay(spark, samples, job):
+    def scratch_tables() -> set[str]:
+        return {folder.name for folder in Path(shared_folder(spark)).glob("*/scratch-*")}
+
+    before = scratch_tables()
+    result = job(spark, str(samples / "sf0.001"))
+    assert scratch_tables() - before == {Path(file).parent.name for file in result.inputFiles()}
+    assert len(result.collect()) > 100
