@@ -23,7 +23,7 @@ ARRIVAL = ("landed_at", "file_name", "record_no")
 def refused_files(files: UnpackedFiles) -> DataFrame:
     """The files that cannot be read into their table, each with its `status` and `reason`."""
     refusal = """CASE
-        WHEN status = 'unreadable' THEN (status, 'empty or broken' AS reason)
+        WHEN status = 'unreadable' THEN (status, flaw AS reason)
         WHEN status = 'missing_columns' THEN (status, concat('lacks ', missing_columns) AS reason)
         WHEN feed = 'tmdb_films' AND encoding <> 'utf-8'
             THEN ('encoding' AS status, 'not UTF-8' AS reason)

@@ -3,6 +3,9 @@
 Spark has no function to unzip a value, so Python streams each file and cuts it into blocks of whole
 records. Each block carries its file's header and encoding, so that Spark can split its records and
 fields, and judge the file, without bringing the file's blocks together.
+
+A block cannot be smaller than a record, and an unclosed quote makes one record of the rest of its
+file. So a file with a record too large for a row is refused, before that record has been gathered.
 """
 
 import codecs
@@ -16,38 +19,46 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from nightreel.functions import records
 from nightreel.functions.literals import literal
 from nightreel.functions.records import TAB_SUFFIXES
 from nightreel.functions.shipping import shipped
-from nightreel.schemas import BINARY, BOOLEAN, FEEDS, INT, record
+from nightreel.schemas import BINARY, BOOLEAN, FEEDS, INT, TEXT, record
+from nightreel.sources.split_records import MAX_RECORD_BYTES
 from nightreel.sources.workspace import LARGE_ROWS, materialize, materialize_and_measure
 
 BLOCK_BYTES = 1 << 20
 
 _FILE = ["file_no", "file_name", "feed", "landed_at"]
 _VERDICT = ["file_name", "feed", "status", "encoding", "missing_columns"]
-_BLOCK = {"block_no": "int32", "block": "binary", "header": "binary", "is_utf8": "bool"}
+_BLOCK = {"block_no": INT, "block": BINARY, "header": BINARY, "is_utf8": BOOLEAN, "flaw": TEXT}
 
 # The patterns of one record, and of any number of whole records.
 _Grammar = tuple[re.Pattern, re.Pattern]
 
 
-def check_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row per file with its `status`: `ok`, `missing_columns` or `unreadable`.
 
-    A file is unreadable if its gzip is broken or it has no header. A bad file never fails the job.
+    A file is unreadable if its gzip is broken, it has no header, or one of its records exceeds
+    `max_record_bytes`. A bad file never fails the job.
     """
-    return _with_record_counts(_blocks(files, BLOCK_BYTES))
+    return _with_record_counts(_blocks(files, BLOCK_BYTES, max_record_bytes))
 
 
 class UnpackedFiles:
     """A stored index of some files: each block's records, split once, and its file's verdict."""
 
-    def __init__(self, files: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(
+        self,
+        files: DataFrame,
+        block_bytes: int = BLOCK_BYTES,
+        max_record_bytes: int = MAX_RECORD_BYTES,
+    ):
         self._blocks, found = materialize_and_measure(
-            _blocks(files, block_bytes), LARGE_ROWS, last_block=F.max("block_no")
+            _blocks(files, block_bytes, max_record_bytes), LARGE_ROWS, last_block=F.max("block_no")
         )
         self._starts = materialize(_block_starts(self._blocks)) if found["last_block"] else None
 
@@ -56,8 +67,8 @@ class UnpackedFiles:
         return _with_record_counts(self._blocks)
 
     def verdicts(self) -> DataFrame:
-        """The same without the numbers of records, which takes no shuffle."""
-        return self._blocks.where("block_no = 0").select(_VERDICT)
+        """The same with an unreadable file's `flaw` in place of the records, without a shuffle."""
+        return self._blocks.where("block_no = 0").select(*_VERDICT, "flaw")
 
     def records(self, feed: str, *, only_complete: bool = True) -> DataFrame:
         """The records of the feed's readable files, as text columns found by header name.
@@ -85,14 +96,12 @@ class UnpackedFiles:
         return records.fields_by_header(rows, F.col("record"), has_tabs, columns, *kept)
 
 
-def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+def _blocks(files: DataFrame, block_bytes: int, max_record_bytes: int) -> DataFrame:
     """At least one block of each file, with the records `found` in it and the file's verdict."""
     numbered = files.withColumn("file_no", F.monotonically_increasing_id())
     patterns = records.record_pattern, records.whole_records_pattern
     grammars = {one: tuple(re.compile(of(one).encode()) for of in patterns) for one in ",\t"}
-    schema = record(
-        *numbered.select(_FILE).schema, block_no=INT, block=BINARY, header=BINARY, is_utf8=BOOLEAN
-    )
+    schema = record(*numbered.select(_FILE).schema, **_BLOCK)
     has_tabs, is_utf8 = records.is_tab_separated("file_name"), F.col("is_utf8")
     required = {feed: source.required_headers for feed, source in FEEDS.items()}
     wanted = F.coalesce(literal(required, "map<string, array<string>>")[F.col("feed")], F.array())
@@ -102,7 +111,7 @@ def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     }
     return (
         numbered.select(*_FILE, "file_bytes")
-        .mapInArrow(partial(_unpack, grammars, block_bytes), schema)
+        .mapInArrow(partial(_unpack, grammars, block_bytes, max_record_bytes), schema)
         .withColumns(parsed)
         .withColumn("missing_columns", F.array_join(F.array_except(wanted, "headers"), ","))
         .selectExpr(
@@ -129,13 +138,16 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
 
 @shipped
 def _unpack(
-    grammars: dict[str, _Grammar], block_bytes: int, batches: Iterable[pa.RecordBatch]
+    grammars: dict[str, _Grammar],
+    block_bytes: int,
+    max_record_bytes: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def rows_of(files: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
         owners, *columns = zip(*blocks)
         rows = files.drop_columns("file_bytes").take(list(owners))
         for (name, kind), values in zip(_BLOCK.items(), columns):
-            rows = rows.append_column(name, pa.array(values, kind))
+            rows = rows.append_column(name, pa.array(values, to_arrow_type(kind)))
         return rows
 
     for files in batches:
@@ -143,7 +155,8 @@ def _unpack(
         for row, name in enumerate(files["file_name"].fill_null("").to_pylist()):
             opened = partial(_opened, files["file_bytes"][row].as_py(), name.endswith(".gz"))
             grammar = grammars["\t" if name.endswith(TAB_SUFFIXES) else ","]
-            for number, (block, *facts) in enumerate(_described(opened, grammar, block_bytes)):
+            blocks = _described(opened, grammar, block_bytes, max_record_bytes)
+            for number, (block, *facts) in enumerate(blocks):
                 waiting.append((row, number, block, *facts))
                 size += len(block or b"")
                 if size >= block_bytes:
@@ -157,16 +170,21 @@ def _opened(content: bytes | None, is_zipped: bool) -> io.IOBase:
     return gzip.GzipFile(fileobj=io.BytesIO(content)) if is_zipped else io.BytesIO(content)
 
 
-def _described(opened: Callable[[], io.IOBase], grammar: _Grammar, size: int) -> Iterator[tuple]:
-    """Each block with the file's header and whether it is UTF-8. An unreadable file has nulls."""
+def _described(
+    opened: Callable[[], io.IOBase], grammar: _Grammar, size: int, most: int
+) -> Iterator[tuple]:
+    """Each block with the file's header and whether it is UTF-8, or else only the file's flaw."""
     one_record, whole_records = grammar
-    header, is_utf8 = None, _is_utf8(opened(), size)
+    header, is_utf8 = None, _is_utf8(stream := opened(), size)
     if is_utf8 is not None:
+        if stream.tell() > most and _has_overlong_record(opened(), whole_records, size, most):
+            yield None, None, None, f"has a record of over {most:,} bytes"
+            return
         for block in _cut(opened(), whole_records, size):
             if header := header or one_record.search(block):
-                yield block, header[0], is_utf8
+                yield block, header[0], is_utf8, None
     if not header:
-        yield None, None, None
+        yield None, None, None, "empty or broken"
 
 
 def _is_utf8(stream: io.IOBase, size: int) -> bool | None:
@@ -183,6 +201,18 @@ def _is_utf8(stream: io.IOBase, size: int) -> bool | None:
     return is_utf8
 
 
+def _has_overlong_record(
+    stream: io.IOBase, whole_records: re.Pattern, size: int, most: int
+) -> bool:
+    """Whether a record exceeds `most` bytes without its line end. Reading stops a byte beyond."""
+    rest = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while len(rest := rest[whole_records.match(rest).end() :]) <= most:
+        if not (more := stream.read(min(max(size, len(rest)), most + 1 - len(rest)))):
+            return False
+        rest += more
+    return True
+
+
 def _cut(stream: io.IOBase, whole_records: re.Pattern, size: int) -> Iterator[bytes]:
     """Blocks that start with a record."""
     rest = stream.read(max(size, len(codecs.BOM_UTF8))).removeprefix(codecs.BOM_UTF8)
