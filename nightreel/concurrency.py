@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,11 +12,11 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the tasks in the caller's job group and return their results in order.
+    """Run the tasks in the caller's job group and context, and return their results in order.
 
     A failure is raised only after all of them have ended, so none writes behind a failed run.
     """
     inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
     with ThreadPoolExecutor(max(len(inheriting), 1)) as pool:
-        futures = [pool.submit(task) for task in inheriting]
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]

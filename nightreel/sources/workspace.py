@@ -81,7 +81,8 @@ def tidy(step: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
 
     A table that it returns, alone or in a tuple, must come straight from `materialize`, so that it
     rests on no other. The step must not leave one in a cache. A step that fails discards them all.
-    Tables that were stored before the call, or in other threads, stay.
+    The tasks that it runs `side_by_side` are part of it. Tables that were stored before the call,
+    or in any other thread, stay.
     """
 
     @wraps(step)

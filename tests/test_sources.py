@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightreel import schemas
+from nightreel.concurrency import side_by_side
 from nightreel.operators.conform import MissingColumnsError
 from nightreel.operators.joins import Allowlist
 from nightreel.plans import rt
@@ -302,6 +303,17 @@ def test_tidy_steps_leave_only_their_inputs_and_the_last_result(spark):
     assert folder_of(given).exists()
 
 
+def test_a_tidy_step_also_frees_what_its_tasks_have_stored_side_by_side(spark):
+    @workspace.tidy
+    def step():
+        tables = side_by_side(spark, [lambda: workspace.materialize(spark.range(3))] * 2)
+        return tables[0], list(map(folder_of, tables))
+
+    kept, folders = step()
+    assert [folder.exists() for folder in folders] == [True, False]
+    assert kept.count() == 3
+
+
 def test_a_tidy_step_may_not_return_a_plan_over_its_own_tables(spark):
     folders = []
 
