@@ -18,7 +18,7 @@ from nightreel.sources.landed import UnpackedFiles
 from nightreel.sources.ledger import Ledger
 from nightreel.sources.run_log import Run
 from nightreel.sources.warehouse import Warehouse
-from nightreel.sources.workspace import materialize, tidy
+from nightreel.sources.workspace import discard, materialize, tidy
 from nightreel.study import Study
 
 _ROWS_BEFORE = "deliveries/rows_before"
@@ -43,33 +43,46 @@ def merge_deliveries(study: Study, warehouse: Warehouse) -> DataFrame:
     A file is new unless one of its name has been accepted, or the same bytes have been refused
     under that name. So a refused file can be mended and delivered again.
 
-    The files' records are first added to the ledger, all at once. Then each catalogue changes only
-    the rows that they affect. After a stop, the stages that had not finished are rebuilt from the
-    inputs and the ledger, so no row is doubled.
+    The files are unpacked while any refresh that is due runs, and their records are added to the
+    ledger after it, all at once. Then each catalogue changes only the rows that they affect. After
+    a stop, the stages that had not finished are rebuilt from the inputs and the ledger, so no row
+    is doubled.
 
     Returns each output's `rows_before` any delivery and its `row_count` now. The report
     `deliveries_refused` lists every file that is still refused, with the reason.
     """
     study.check(*refresh.CATALOGUE_INPUTS, schemas.LANDED_FILES)
+    ledger = Ledger(warehouse)
+    preparations = partial(_catch_up, study, ledger), partial(_stage, study.landed_files, ledger)
+    _, staged_files = side_by_side(study.spark, preparations)
+
+    steps = [partial(_report_refused, ledger)]
+    if staged_files is not None:
+        ledger.commit(staged_files)
+        discard(staged_files)
+        steps.append(partial(_apply_latest_batch, study, ledger))
+    side_by_side(study.spark, steps)
+
+    before = warehouse.table(_ROWS_BEFORE).withColumnRenamed("row_count", "rows_before")
+    return before.join(warehouse.row_counts(refresh.OUTPUTS), "output_name")
+
+
+def _catch_up(study: Study, ledger: Ledger) -> None:
+    """Make the outputs agree with the inputs and the batches so far, unless they do."""
+    warehouse = ledger.warehouse
     last, current = Run.latest(warehouse), refresh.fingerprint(study, warehouse)
     is_current = last and last.is_finished and last.fingerprint == current
     if not (is_current and all(map(warehouse.has, catalogues.IMDB_STATE))):
         refresh.run_stages(study, warehouse)
-
-    ledger = Ledger(warehouse)
     if not ledger.batches:
         warehouse.save(_ROWS_BEFORE, warehouse.row_counts(refresh.OUTPUTS))
-    arrivals = _new_files(study.landed_files, ledger)
-    if not arrivals.isEmpty():
-        _take_in(arrivals, ledger)
-        _apply_latest_batch(study, ledger)
+
+
+def _report_refused(ledger: Ledger) -> None:
     if ledger.batches:
         listed = ledger.files().drop("digest").distinct()
         refused = without_partner(listed, listed.where("reason IS NULL"), "file_name")
-        warehouse.export("deliveries_refused", refused)
-
-    before = warehouse.table(_ROWS_BEFORE).withColumnRenamed("row_count", "rows_before")
-    return before.join(warehouse.row_counts(refresh.OUTPUTS), "output_name")
+        ledger.warehouse.export("deliveries_refused", refused)
 
 
 def _new_files(landed: DataFrame, ledger: Ledger) -> DataFrame:
@@ -83,7 +96,11 @@ def _new_files(landed: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 @tidy
-def _take_in(arrivals: DataFrame, ledger: Ledger) -> None:
+def _stage(landed: DataFrame, ledger: Ledger) -> DataFrame | None:
+    """Stage the records of the new files, if there are any, and return the list of those files."""
+    arrivals = _new_files(landed, ledger)
+    if arrivals.isEmpty():
+        return None
     files = UnpackedFiles(arrivals)
     readers = {feed: partial(files.records, feed) for feed in schemas.FEEDS}
     readers["tmdb_films"] = partial(deliveries.film_records, files)
@@ -92,7 +109,8 @@ def _take_in(arrivals: DataFrame, ledger: Ledger) -> None:
     records["tmdb_films"] = deliveries.accepted_films(films)
     refused = union_all([deliveries.refused_files(files), deliveries.faulty_film_files(films)])
     listed = arrivals.select("file_name", "feed", "digest").join(refused, "file_name", "left")
-    ledger.add(records, listed.distinct())
+    writes = partial(materialize, listed.distinct()), partial(ledger.stage, records)
+    return side_by_side(landed.sparkSession, writes)[0]
 
 
 def _apply_latest_batch(study: Study, ledger: Ledger) -> None:

@@ -11,12 +11,14 @@ kinds of pairs are searched again:
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nightreel.concurrency import side_by_side
 from nightreel.operators.changes import GAIN, changed_rows
 from nightreel.operators.conform import union_all
 from nightreel.operators.fuzzy import best_match_join
 from nightreel.operators.joins import with_partner, without_partner
-from nightreel.sources.workspace import materialize
+from nightreel.sources.workspace import materialize, materialize_and_measure
 
 
 class Offers(NamedTuple):
@@ -62,15 +64,19 @@ def changed_matches(
         texts = left_text, right_text
         return best_match_join(seekers, candidates, *texts, min_score, [offer_id], bar=bar)
 
-    own = newcomers.columns
-    bereft = with_partner(standing, offers.withdrawn, offer_id).select(own)
-    found, unattached = [standing.limit(0)], materialize(newcomers.union(bereft))
-    if not unattached.isEmpty():
-        found.append(search(unattached, offers.current))
-    if not offers.added.isEmpty():
+    def among_all() -> DataFrame:
+        bereft = with_partner(standing, offers.withdrawn, offer_id).select(newcomers.columns)
+        unattached, found = materialize_and_measure(newcomers.union(bereft), rows=F.count("*"))
+        return search(unattached, offers.current) if found["rows"] else standing.limit(0)
+
+    def among_added() -> DataFrame:
+        if offers.added.isEmpty():
+            return standing.limit(0)
         holders = without_partner(standing, offers.withdrawn, offer_id).selectExpr(
-            *own, "score AS _held", f"{offer_id} AS _partner"
+            *newcomers.columns, "score AS _held", f"{offer_id} AS _partner"
         )
         wins = f"score > coalesce(_held, 0) OR score = _held AND {offer_id} < _partner"
-        found.append(search(holders, offers.added, bar="_held").where(wins))
-    return union_all(found).select(standing.columns)
+        return search(holders, offers.added, bar="_held").where(wins)
+
+    changed = side_by_side(standing.sparkSession, [among_all, among_added])
+    return union_all(changed).select(standing.columns)

@@ -41,15 +41,20 @@ class Ledger:
         """The files of all batches. One that was refused has a `status` and a `reason`."""
         return self.warehouse.spark.read.schema(_LISTED_FILE).parquet(*self._paths(_FILES))
 
-    def add(self, records: Mapping[str, DataFrame], file_list: DataFrame) -> None:
-        """Store one more batch."""
-        batch, save = f"{len(self.batches):08d}", self.warehouse.save
-        writes = (
-            partial(save, f"{_FOLDER}/{batch}/{feed}", rows) for feed, rows in records.items()
-        )
+    def stage(self, records: Mapping[str, DataFrame]) -> None:
+        """Store each feed's records for the next batch. No job sees them before `commit`."""
+        folder, save = f"{_FOLDER}/{self._next_batch}", self.warehouse.save
+        writes = (partial(save, f"{folder}/{feed}", rows) for feed, rows in records.items())
         side_by_side(self.warehouse.spark, writes)
-        save(f"{_FOLDER}/{batch}/{_FILES}", file_list)
-        self.batches.append(batch)
+
+    def commit(self, file_list: DataFrame) -> None:
+        """Make the staged records one more batch, which came in the listed files."""
+        self.warehouse.save(f"{_FOLDER}/{self._next_batch}/{_FILES}", file_list)
+        self.batches.append(self._next_batch)
+
+    @property
+    def _next_batch(self) -> str:
+        return f"{len(self.batches):08d}"
 
     def _paths(self, name: str) -> list[str]:
         return [self.warehouse.path(_FOLDER, batch, name) for batch in self.batches]

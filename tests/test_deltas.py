@@ -114,7 +114,7 @@ def test_imdb_records_search_and_rewrite_only_what_they_affect(deliveries):
     films = film_file(film(1, title="Late"), film(9, title="Grey Moore", release_date="2010-01-01"))
     rewritten = deliveries.merge(2, imdb_basics=TITLES + titles, tmdb_films=films)
     assert rewritten == {"part=2003", "part=2010"}
-    assert deliveries.searches == [
+    assert sorted(deliveries.searches) == [
         [["tt0"], ["tt6", "tt8", "tt9"]],
         [["tt1", "tt2", "tt3", "tt4"], ["tt6"]],
     ]

@@ -8,6 +8,7 @@ from nightreel import Study, cli
 from nightreel.jobs import refresh
 from nightreel.jobs.deliveries import convert_dump_files
 from nightreel.queries.catalogues import warehouse_delivery_merge
+from nightreel.sources.ledger import Ledger
 from nightreel.sources.warehouse import Warehouse
 from tests.support import (
     assert_same_rows,
@@ -96,6 +97,17 @@ def test_merges_with_a_stop_between_end_like_a_refresh(spark, tmp_path, warehous
         assert_same_rows(rows_of(warehouse.table(name)), rows_of(rebuilt.table(name)))
 
 
+def test_staged_records_count_only_once_they_are_committed(spark, warehouse):
+    Ledger(warehouse).stage({"imdb_ratings": spark.range(5)})
+    restarted = Ledger(warehouse)
+    assert restarted.batches == []
+
+    restarted.stage({"imdb_ratings": spark.range(7, 8)})
+    restarted.commit(spark.sql("SELECT 'a.csv' AS file_name"))
+    assert Ledger(warehouse).batches == restarted.batches == ["00000000"]
+    assert rows_of(Ledger(warehouse).table("imdb_ratings")) == [(7,)]
+
+
 def test_a_dump_keeps_its_header_and_text(spark, tmp_path, warehouse, monkeypatch):
     basics, ratings = tmp_path / "title.basics.tsv", tmp_path / "title.ratings.tsv"
     basics.write_bytes(b'primaryTitle\ttconst\tnote\r\n" a,""b""\r\n\\"\ttt1\t\\N\nNA\ttt2\tx\r\n')
