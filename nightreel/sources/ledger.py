@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,9 @@ class Ledger:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         names = files.names_descending(warehouse.spark, warehouse.path(_FOLDER))
-        self.batches = sorted(one for one in names if warehouse.has(f"{_FOLDER}/{one}/{_FILES}"))
+        # Only the last can be unfinished, so the others cost no call to the file system.
+        finished = dropwhile(lambda one: not warehouse.has(f"{_FOLDER}/{one}/{_FILES}"), names)
+        self.batches = sorted(finished)
 
     def table(self, feed: str) -> DataFrame:
         """A feed's records of all batches. There must be one."""
