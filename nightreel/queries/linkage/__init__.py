@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightreel.jobs.master import store_master_catalogue
-from nightreel.plans import combined, imdb, linkage
+from nightreel.plans import combined, imdb, linkage, match_quality
 from nightreel.rules import DEFAULT_RULES, Rules
 from nightreel.sources.warehouse import Warehouse
 from nightreel.study import Study
@@ -28,6 +28,13 @@ def imdb_fuzzy_review_queue(
     return Warehouse(spark, output).export("fuzzy_review", queue).fillna("", ["best_match"])
 
 
+def imdb_match_threshold_audit(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Measure how many title matches are right at each threshold, where ids give the truth."""
+    return match_quality.threshold_audit(Study(spark, folder, rules).imdb_pairs, rules)
+
+
 def rt_link_by_match_keys(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
